@@ -14,18 +14,29 @@ from roadtally.grains import WINDOW_KEY, Grain
 from roadtally.operators.joins import join_matching_nulls
 
 
-def summarise(
-    readings: DataFrame, grain: Grain, measures: Sequence[Column] | None = None, keys: Sequence[str] = ("location",)
+def summarise(readings: DataFrame, grain: Grain, measures: Sequence[Column] | None = None) -> DataFrame:
+    """One row per epoch-aligned window and location, with the grain's measures unless others are given."""
+    return aggregate_windows(assign_windows(readings, grain), grain, measures)
+
+
+def assign_windows(readings: DataFrame, grain: Grain) -> DataFrame:
+    """Each reading with the `start_time` of its window, or once for each window if they slide."""
+    window = F.window("timestamp", interval(grain.width), interval(grain.step))
+    return readings.select("*", window["start"].alias("start_time"))
+
+
+def aggregate_windows(
+    windowed: DataFrame, grain: Grain, measures: Sequence[Column] | None = None, also_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per epoch-aligned window and location, with the grain's measures unless others are given.
+    """Aggregate readings that have been assigned to windows; batch jobs and streams share this step.
 
-    Batch jobs and streams share this step. The window is part of the key and all measures are
-    combined before the shuffle, so a busy location needs no salting.
+    The window is part of the key and all measures are combined before the shuffle, so a busy
+    location needs no salting.
     """
-    window = F.window("timestamp", interval(grain.width), interval(grain.step))
-    summary = readings.groupBy(window, *keys).agg(*(measures or traffic_measures(grain.measures)))
-    bounds = [F.col("window.start").alias("start_time"), F.col("window.end").alias("end_time")]
-    return summary.select(*bounds, *summary.columns[1:])
+    keys = ["start_time", "location", *also_by]
+    summary = windowed.groupBy(*keys).agg(*(measures or traffic_measures(grain.measures)))
+    end_time = shift("start_time", grain.width).alias("end_time")
+    return summary.select("start_time", end_time, "location", *summary.columns[len(keys) :])
 
 
 def stack_grains(summaries: Mapping[Grain, DataFrame]) -> DataFrame:

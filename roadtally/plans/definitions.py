@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # Shared views, each after those that it builds on.
 _VIEWS = (
@@ -23,13 +24,21 @@ _VIEWS = (
 )
 
 
+def has_definition(job: Callable) -> bool:
+    """Whether SQL can state the job's result; it cannot for estimates, fitted models and timings."""
+    return _sql_file(job).is_file()
+
+
 def sql_definition(job: Callable) -> str:
     """One self-contained query over the input tables that gives the same rows as the job."""
-    package = job.__module__.rpartition(".")[0]
-    query = files(package).joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")
+    query = _sql_file(job).read_text(encoding="utf-8")
     views: list[str] = []
     for name in reversed(_VIEWS):
         if re.search(rf"\b{name}\b", query + "".join(views)):
             body = files(__package__).joinpath("views", f"{name}.sql").read_text(encoding="utf-8")
             views.insert(0, f"{name} AS (\n{body})")
     return f"WITH {', '.join(views)}\nSELECT * FROM (\n{query})" if views else query
+
+
+def _sql_file(job: Callable) -> Traversable:
+    return files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
-from roadtally.functions.clock import floor_to, interval, micros, utc_date
+from roadtally.functions.clock import EPOCH, SECOND, instant, interval, utc_date
 from roadtally.grains import Grain
-from roadtally.operators.windows import summarise
+from roadtally.operators.windows import aggregate_windows, assign_windows
 from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.stores import Store
 from roadtally.streaming.group import StreamGroup
@@ -26,19 +26,17 @@ def live_summary(
     A window is forgotten, and readings for it are dropped, once it lies more than the grain's
     lateness behind the newest reading. With `drop_repeats`, a resent reading counts only once.
 
-    Spark's watermark starts at 1970, so a reading from a clock that was reset to before then would
-    be late from the start. Such readings are lifted by whole windows, which are lowered again after.
+    The watermark follows the start of windows, so its delay includes their width. It begins at
+    1970, and windows up to then count as just after: a reset clock must not be late from the outset.
     """
-    lift = F.greatest(micros(grain.step) - F.unix_micros(floor_to("timestamp", grain.step)), F.lit(0))
-    lifted = (
-        readings.withColumn("lift", lift)
-        .withColumn("timestamp", _moved("timestamp", F.col("lift")))
-        .withWatermark("timestamp", interval(grain.lateness))
+    windowed = (
+        assign_windows(readings, grain)
+        .withColumn("opened_at", F.greatest("start_time", instant(EPOCH + SECOND)))
+        .withWatermark("opened_at", interval(grain.width + grain.lateness))
     )
     if drop_repeats:
-        lifted = lifted.dropDuplicates(["timestamp", "lift", "location", "value"])
-    summary = summarise(lifted, grain, measures, keys=("location", "lift"))
-    return summary.withColumns({name: _moved(name, -F.col("lift")) for name in ("start_time", "end_time")}).drop("lift")
+        windowed = windowed.dropDuplicates(["opened_at", "start_time", "timestamp", "location", "value"])
+    return aggregate_windows(windowed, grain, measures, also_by=["opened_at"])
 
 
 def version_writer(streams: StreamGroup, store: Store, table: str) -> VersionWriter:
@@ -78,7 +76,3 @@ def start_closed_windows(streams: StreamGroup, readings: DataFrame, grain: Grain
     summary = live_summary(readings, grain).withColumn("start_date", utc_date("start_time"))
     writer = summary.writeStream.outputMode("append").format("parquet").partitionBy("start_date").option("path", path)
     return streams.start(f"{grain.name}_closed_windows", writer, emit_when_idle=True)
-
-
-def _moved(time: str, by_micros: Column) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + by_micros)

@@ -1,7 +1,9 @@
 """Comparing results without regard to row order, and with a tolerance for floating-point sums."""
 
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,7 +19,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Assert that both hold the same rows, equally often."""
     got = sorted(rows_of(actual), key=_sort_key)
     wanted = sorted(rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else expected, key=_sort_key)
@@ -37,16 +39,24 @@ def run_sql(query: str, data_dir: str | Path) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
-def assert_matches_definition(job: Callable, result: DataFrame, data_dir: str | Path) -> None:
-    """Assert that a job's result has the columns, types and rows of its SQL definition."""
+def assert_matches_definition(job: Callable, result: DataFrame, data_dir: str | Path) -> int:
+    """Assert that a job's result has the columns, types and rows of its SQL definition; return the row count."""
     expected, actual = run_sql(sql_definition(job), data_dir), result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, expected)
+    return actual.num_rows
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if value is not None and not isinstance(value, float)]
+    exact = [value for value in row if value is not None and not isinstance(value, float)]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
 
 
