@@ -8,7 +8,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import MINUTE, floor_to, interval
+from roadtally.functions.clock import MINUTE, floor_to, interval, shift
 from roadtally.functions.measures import mean_weight, traffic_measures, weighted_mean
 from roadtally.grains import WINDOW_KEY, Grain
 from roadtally.operators.joins import join_matching_nulls

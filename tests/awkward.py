@@ -8,7 +8,7 @@ from roadtally.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, SECOND
 from tests.building import at, body, write_tables
 
 # The last two sort differently by code point than by UTF-16 unit.
-NAMES = ["hot", "HOT", "hot ", "", "café", "café", 'St. "A", b/c\\d', "x" * 300, "～", "\U0001f6a6"]
+NAMES = ["hot", "HOT", "hot ", "", "caf\u00e9", "cafe\u0301", 'St. "A", b/c\\d', "x" * 300, "\uff5e", "\U0001f6a6"]
 NAMES += [f"site_{number}" for number in range(4)]
 ZONES = ["Europe/Berlin", "Asia/Kathmandu", None, "local time", "PST", "+02:00", "europe/london", "Africa/Monrovia", "EST"]
 VALUES = [None, -1, 0, 999, 2**31 - 1, -(2**31)]

@@ -142,7 +142,7 @@ def test_fields_come_from_the_last_top_level_key_of_exactly_their_name(spark):
         b'{"location": "a", "location": null}': NOTHING,
         b'{"Value": 1, "battery": {"value": 2}, "malformed": "x", "complete": false}': NOTHING,
         b'\n{ "v\\u0061lue"\t:3 ,"location" : 17}\r\n': (None, "17", None, 3),
-        b'{"location": " E\\u0301 \\"x\\"\\/ ", "sensor_type": ""}': (None, ' É "x"/ ', "", None),
+        b'{"location": " E\\u0301 \\"x\\"\\/ ", "sensor_type": ""}': (None, ' E\u0301 "x"/ ', "", None),
     }
     assert dict(zip(cases, decoded(spark, cases), strict=True)) == cases
 
