@@ -7,7 +7,7 @@ from roadtally import schemas
 from roadtally.functions.clock import SECOND, on_grid
 
 _UP_TO_MINUTES = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
+_SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _FIRST_EPOCH_SECOND = -62_135_596_800  # 0001-01-01T00:00:00Z
 _LAST_EPOCH_SECOND = 253_402_300_799  # 9999-12-31T23:59:59Z
@@ -18,21 +18,50 @@ _USUAL_BODY = (
     rf'^\{{"timestamp": ?"{_UP_TO_MINUTES}{_SECONDS}Z?", ?"location": ?{_PLAIN_TEXT}, ?'
     rf'"sensor_type": ?{_PLAIN_TEXT}, ?"value": ?(?:0|[1-9]\d{{0,8}})\}}\z'
 )
+_CUT_AT_QUOTES = (
+    f"""IF(_text RLIKE r'{_USUAL_BODY}', split(_text, '"'), NULL) AS _pieces""",
+    """IF(_pieces IS NULL, NULL, struct(
+        try_cast(IF(endswith(_pieces[3], 'Z'), _pieces[3], _pieces[3] || 'Z') AS TIMESTAMP_LTZ) AS timestamp,
+        _pieces[7] AS location,
+        _pieces[11] AS sensor_type,
+        int(substring(_pieces[14], 2, length(_pieces[14]) - 2)) AS value
+    )) AS _usual""",
+)
 
-# from_json stops reading after the first complete value. Nested in this envelope, a body with
+# from_json stops reading after the first complete value. Nested in the envelope, a body with
 # anything after its closing brace is a syntax error, or leaves `complete` unread.
-_ENVELOPE_OPEN = '{"body":['
-_ENVELOPE_CLOSE = '],"complete":true}'
-_ENVELOPE_SCHEMA = """
-    body ARRAY<STRUCT<timestamp VARIANT, location STRING, sensor_type STRING, value VARIANT>>,
-    complete BOOLEAN,
-    malformed STRING
-"""
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+_PARSE_AS_JSON = (
+    """from_json(
+        IF(_usual IS NULL, '{"body":[' || _text || '],"complete":true}', NULL),
+        'body ARRAY<STRUCT<timestamp VARIANT, location STRING, sensor_type STRING, value VARIANT>>,
+         complete BOOLEAN, malformed STRING',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed')
+    ) AS _envelope""",
+    """IF(
+        _envelope.complete AND _envelope.malformed IS NULL AND size(_envelope.body) = 1, get(_envelope.body, 0), NULL
+    ) AS _body""",
+)
+
+# Plain casts would also take a bare year or time of day for a timestamp, and 60.5 or "60" for a value.
+_CHECK_FIELDS = (
+    "try_cast(_body.timestamp AS STRING) AS _time",
+    rf"""CASE
+        WHEN _time RLIKE r'^{_UP_TO_MINUTES}{_SECONDS}\z' THEN _time || 'Z'
+        WHEN _time RLIKE r'^{_UP_TO_MINUTES}{_SECONDS}{_ZONE}\z' THEN _time
+        WHEN _time RLIKE r'^{_UP_TO_MINUTES}\z' THEN _time || ':00Z'
+        WHEN _time RLIKE r'^{_UP_TO_MINUTES}{_ZONE}\z' THEN overlay(_time, ':00', length('yyyy-MM-ddTHH:mm') + 1, 0)
+    END AS _zoned_time""",
+    "IF(schema_of_variant(_body.timestamp) = 'BIGINT', try_cast(_body.timestamp AS BIGINT), NULL) AS _seconds",
+    f"""struct(
+        coalesce(
+            try_cast(_zoned_time AS TIMESTAMP_LTZ),
+            timestamp_seconds(IF(_seconds BETWEEN {_FIRST_EPOCH_SECOND} AND {_LAST_EPOCH_SECOND}, _seconds, NULL))
+        ) AS timestamp,
+        _body.location AS location,
+        _body.sensor_type AS sensor_type,
+        IF(schema_of_variant(_body.value) = 'BIGINT', try_cast(_body.value AS INT), NULL) AS value
+    ) AS _parsed""",
+)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -45,22 +74,10 @@ def decode(messages: DataFrame) -> DataFrame:
     therefore cut at their quotes, and only the others go through the JSON parser.
     """
     others = [name for name in messages.columns if name != "value"]
-    text, pieces = F.col("_text"), F.col("_pieces")
-    unusual = F.when(pieces.isNull(), F.concat(F.lit(_ENVELOPE_OPEN), text, F.lit(_ENVELOPE_CLOSE)))
-    return (
-        messages.select(*others, F.try_validate_utf8(F.col("value").cast("string")).alias("_text"))
-        .select("*", F.when(text.rlike(_USUAL_BODY), F.split(text, '"')).alias("_pieces"))
-        .select(
-            *others,
-            F.when(pieces.isNotNull(), _reading_in_pieces(pieces)).alias("_usual"),
-            F.from_json(unusual, _ENVELOPE_SCHEMA, _STRICT_JSON).alias("_envelope"),
-        )
-        .select(*others, "_usual", _sound_body(F.col("_envelope")).alias("_body"))
-        .select("*", F.col("_body.timestamp").try_cast("string").alias("_time"))
-        .select(*others, F.coalesce("_usual", _reading_in_body(F.col("_body"), F.col("_time"))).alias("_reading"))
-        # Filters cannot be pushed below a generator, where each would decode the body again.
-        .select(*others, F.inline(F.array("_reading")))
-    )
+    text = "try_validate_utf8(string(value)) AS _text"
+    both_ways = messages.selectExpr("*", text, *_CUT_AT_QUOTES, *_PARSE_AS_JSON, *_CHECK_FIELDS)
+    # Filters cannot be pushed below a generator, where each would decode the body again.
+    return both_ways.select(*others, F.expr("inline(array(coalesce(_usual, _parsed)))"))
 
 
 def encode(readings: DataFrame) -> DataFrame:
@@ -73,52 +90,3 @@ def encode(readings: DataFrame) -> DataFrame:
     whole, fractional = as_json("yyyy-MM-dd'T'HH:mm:ss"), as_json("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     body = F.when(on_grid("timestamp", SECOND), whole).otherwise(fractional)
     return readings.select(body.cast("binary").alias("value"))
-
-
-def _reading_in_pieces(pieces: Column) -> Column:
-    """The reading in a usual body that has been split at its quotes."""
-    time, location, sensor_type, tail = pieces[3], pieces[7], pieces[11], pieces[14]
-    return F.struct(
-        F.when(time.endswith("Z"), time).otherwise(_as_utc(time)).try_cast("timestamp").alias("timestamp"),
-        location.alias("location"),
-        sensor_type.alias("sensor_type"),
-        F.substring(tail, len(":") + 1, F.length(tail) - len(":}")).cast("int").alias("value"),
-    )
-
-
-def _sound_body(envelope: Column) -> Column:
-    """The parsed body, or null unless the envelope held exactly one well-formed object."""
-    sound = envelope["complete"] & envelope["malformed"].isNull() & (F.size(envelope["body"]) == 1)
-    return F.when(sound, F.get(envelope["body"], 0))
-
-
-def _reading_in_body(body: Column, time_text: Column) -> Column:
-    epoch_seconds = _integer(body["timestamp"])
-    in_range = epoch_seconds.between(_FIRST_EPOCH_SECOND, _LAST_EPOCH_SECOND)
-    return F.struct(
-        F.coalesce(_iso_time(time_text), F.timestamp_seconds(F.when(in_range, epoch_seconds))).alias("timestamp"),
-        body["location"].alias("location"),
-        body["sensor_type"].alias("sensor_type"),
-        _integer(body["value"]).try_cast("int").alias("value"),
-    )
-
-
-def _integer(variant: Column) -> Column:
-    """A JSON integer; a plain cast would also accept 60.5, "60" and true."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("long"))
-
-
-def _iso_time(text: Column) -> Column:
-    """An ISO-8601 date and time; a plain cast would also accept a bare year or a bare time of day."""
-    with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-MM-ddTHH:mm") + 1, 0)
-    return (
-        F.when(text.rlike(rf"^{_UP_TO_MINUTES}{_SECONDS}\z"), _as_utc(text))
-        .when(text.rlike(rf"^{_UP_TO_MINUTES}{_SECONDS}{_ZONE}\z"), text)
-        .when(text.rlike(rf"^{_UP_TO_MINUTES}\z"), _as_utc(with_seconds))
-        .when(text.rlike(rf"^{_UP_TO_MINUTES}{_ZONE}\z"), with_seconds)
-        .try_cast("timestamp")
-    )
-
-
-def _as_utc(zoneless: Column) -> Column:
-    return F.concat(zoneless, F.lit("Z"))

@@ -42,7 +42,8 @@ def cluster_day_shapes(hourly: DataFrame, clusters: int = 4, attempts: int = 3)
     centres = members.groupBy("cluster").agg(F.array(*map(F.avg, HOUR_COLUMNS)).alias("centre"))
     squares = F.zip_with(F.array(*HOUR_COLUMNS), "centre", lambda own, centre: (own - centre) * (own - centre))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return members.join(centres, "cluster").select("location", "hours", "cluster", distance.alias("distance"))
+    placed = members.join(F.broadcast(centres), "cluster")  # One row per cluster.
+    return placed.select("location", "hours", "cluster", distance.alias("distance"))
 
 
 def backtest_day_ahead(hourly: DataFrame, min_training_hours: int = 72) -> DataFrame:

@@ -30,16 +30,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return ranges.withColumn(name, first_of_part + F.col(name).bitwiseAND(2**_INDEX_BITS - 1))
 
 
-def with_slices(rows: DataFrame, *order: str) -> DataFrame:
-    """Add `slice`, which cuts the rows into consecutive stretches of the order, all about equally long.
-
-    A busy location or a burst spans many slices, so a window partitioned by slice stays small
-    however the rows are distributed. Spark chooses the cuts anew for each use of the result:
-    continue with one chain of steps, and do not join it with itself.
-    """
-    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
-
-
 def over_timeline(
     rows: DataFrame,
     columns: Callable[[WindowSpec], Mapping[str, Column]],

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import (
@@ -12,9 +12,6 @@ from roadtally.functions.clock import (
     SECOND,
     floor_to,
     instant,
-    micros,
-    micros_between,
-    micros_into,
     utc_date,
     utc_hour,
     utc_weekday,
@@ -23,8 +20,7 @@ from roadtally.functions.clock import (
 from roadtally.functions.day_parts import day_part, zone_or_utc
 from roadtally.functions.measures import added_totals, mean_of_totals, traffic_measures, value_totals
 from roadtally.operators.joins import with_district
-from roadtally.operators.ordering import with_slices
-from roadtally.operators.quantiles import percent_rank, values_at_ranks
+from roadtally.operators.quantiles import percentile_of, with_running_counts
 from roadtally.operators.readings import measured_traffic, traffic
 
 # Since then, every zone's offset and every change of it has fallen on a whole quarter of an hour.
@@ -77,8 +73,10 @@ def location_days(readings: DataFrame) -> DataFrame:
     """Each location's UTC day: count, mean, maximum, exact median and 95th percentile, and peak hour."""
     day = ["location", "day"]
     dated = measured_traffic(readings).withColumn("day", utc_date("timestamp"))
-    levels = values_at_ranks(
-        dated.groupBy(*day, "value").count(), day, "value", {"p50": percent_rank(50), "p95": percent_rank(95)}
+    levels = (
+        with_running_counts(dated.groupBy(*day, "value").count(), day, "value")
+        .groupBy(*day)
+        .agg(percentile_of("value", 50).alias("p50"), percentile_of("value", 95).alias("p95"))
     )
     earliest_highest = F.max(F.struct(mean_of_totals(), (-F.col("hour")).alias("earliness")))
     return (
@@ -121,49 +119,6 @@ def district_days(readings: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def vehicles_per_day(readings: DataFrame, max_hold: timedelta = 5 * MINUTE) -> DataFrame:
-    """Vehicles per location and UTC day, each rate holding until the next one but at most `max_hold`.
-
-    Rates are added up within slices of the time order that end at midnight at the latest. Only the
-    last rate of each needs to know the next slice, and only that one can run into the next day.
-    """
-    if max_hold > DAY:
-        raise ValueError("a rate cannot hold for more than a day")
-    limit = F.lit(micros(max_hold))
-    piece = ["slice", "location", "day"]
-    valid = measured_traffic(readings).where(F.col("value") >= 0).select("location", "timestamp", "value").distinct()
-    pause = micros_between("timestamp", F.lead("timestamp").over(Window.partitionBy(*piece).orderBy("timestamp")))
-    pieces = (
-        with_slices(valid, "location", "timestamp")
-        .groupBy("slice", "location", "timestamp")
-        .agg(F.avg("value").alias("rate"))
-        .withColumn("day", utc_date("timestamp"))
-        .withColumn("held", F.least(F.coalesce(pause, F.lit(0)), limit))
-        .groupBy(*piece)
-        .agg(
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
-            F.max_by("rate", "timestamp").alias("last_rate"),
-            F.sum("held").alias("held"),
-            F.sum(F.col("rate") * F.col("held")).alias("flow"),
-        )
-    )
-    next_seen = F.lead("first_seen").over(Window.partitionBy("location").orderBy("first_seen"))
-    tail, rate = F.col("tail"), F.col("last_rate")
-    today = F.least(tail, micros(DAY) - micros_into("last_seen", DAY))
-    shares = F.array(
-        F.struct("day", (F.col("held") + today).alias("held"), (F.col("flow") + rate * today).alias("flow")),
-        F.struct(F.date_add("day", 1).alias("day"), (tail - today).alias("held"), (rate * (tail - today)).alias("flow")),
-    )
-    return (
-        pieces.withColumn("tail", F.least(micros_between("last_seen", next_seen), limit))
-        .select("location", F.inline(shares))
-        .where(F.col("held") > 0)
-        .groupBy("location", "day")
-        .agg((F.sum("held") / micros(MINUTE)).alias("covered_minutes"), (F.sum("flow") / micros(MINUTE)).alias("vehicles"))
-    )
-
-
 def chart_outline(readings: DataFrame, bucket: timedelta = 6 * HOUR) -> DataFrame:
     """Per location and bucket, its first, last, lowest and highest reading; ties go to the earlier one.
 

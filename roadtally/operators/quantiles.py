@@ -1,52 +1,34 @@
-"""Exact order statistics of large groups."""
+"""Exact order statistics of large groups.
 
-from collections.abc import Callable, Mapping, Sequence
+They are taken from a histogram: one row per group and value, with the value's `count`. Counting
+happens before the shuffle, so the busiest location brings no more rows than it has different values.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 16
-
-
-def values_at_ranks(
-    histogram: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """Per group, the values at given places in ascending order.
 
-    `histogram` holds non-null `keys`, an integer `value` and how often that occurs, as `count`.
-    Each of `ranks` turns the group's size into a place counted from 1, and names a result column.
-
-    The running count is taken within blocks of 65,536 neighbouring values and, separately, over the
-    blocks' totals. No window grows with the group, even if nearly all of its values differ.
-    """
-    block = [*keys, "_block"]
-    in_block = Window.partitionBy(*block).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    counted = histogram.withColumn("_block", F.shiftright(value, _BLOCK_BITS)).withColumn(
-        "_through", F.sum("count").over(in_block)
-    )
-    group = Window.partitionBy(*keys).orderBy("_block")
-    blocks = (
-        counted.groupBy(*block)
-        .agg(F.max("_through").alias("_size"))
-        .select(
-            *block,
-            (F.sum("_size").over(group) - F.col("_size")).alias("_before"),
-            F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_all"),
-        )
+def with_running_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the group's total count as `size`, and its count up to and including this row as `through`."""
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    return histogram.withColumns(
+        {
+            name: F.sum("count").over(ascending.rowsBetween(Window.unboundedPreceding, end))
+            for name, end in {"through": Window.currentRow, "size": Window.unboundedFollowing}.items()
+        }
     )
-    place = F.col("_before") + F.col("_through")
-    picks = [F.min(F.when(place >= rank(F.col("_all")), F.col(value))).alias(name) for name, rank in ranks.items()]
-    return counted.join(blocks, block).groupBy(*keys).agg(*picks)
 
 
-def percent_rank(percent: int) -> Callable[[Column], Column]:
-    """The first place with at least `percent` of the group at or before it."""
-    return lambda size: F.call_function("div", size * percent + 99, F.lit(100))
+def percentile_of(value: str, percent: int) -> Column:
+    """Over running counts, the aggregate for the least value with `percent` of the group at or below it."""
+    return F.min(F.when(F.col("through") * 100 >= F.col("size") * percent, F.col(value)))
 
 
-def doubled_median(histogram: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the sum of the two middle values: twice the median, and still an integer."""
-    middle = values_at_ranks(
-        histogram, keys, value, {"_low": percent_rank(50), "_high": lambda size: F.shiftright(size, 1) + 1}
-    )
-    return middle.select(*keys, (F.col("_low").cast("long") + F.col("_high")).alias(name))
+def with_median(histogram: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the running counts and the group's median, which is the mean of its two middle values."""
+    group = Window.partitionBy(*keys)
+    lower = percentile_of(value, 50).over(group)
+    upper = F.min(F.when(F.col("through") * 2 > F.col("size"), F.col(value))).over(group)
+    return with_running_counts(histogram, keys, value).withColumn(name, (lower.cast("double") + upper) / 2)

@@ -1,10 +1,12 @@
 """Choosing and cleaning decoded readings."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally import schemas
-from roadtally.operators.joins import join_matching_nulls
 
 TRAFFIC = "traffic"
 
@@ -28,21 +30,30 @@ def measured_traffic(readings: DataFrame) -> DataFrame:
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:
-    """One row per distinct timed reading, with its number of `copies`.
+    """One row per distinct timed reading, with its number of `copies`, in order of time.
 
-    `conflicting` marks instants at which one sensor gave several values. They are found by an
-    aggregate and joined back, so a sensor with a stopped clock is not gathered in one task.
+    `conflicting` marks instants at which one sensor gave several values. Copies are counted before
+    the first shuffle, so even a sensor with a stopped clock brings only its different values together.
     """
     instant = ["timestamp", "location", "sensor_type"]
-    distinct = (
+    return (
         readings.where(F.col("timestamp").isNotNull())
         .groupBy(*schemas.READINGS.names)
         .agg(F.count("*").alias("copies"))
+        .repartitionByRange(*instant)
+        .withColumn("conflicting", F.count("value").over(Window.partitionBy(*instant)) > 1)
     )
-    conflicts = (
-        readings.where(F.col("timestamp").isNotNull())
-        .groupBy(*instant)
-        .agg((F.min("value") < F.max("value")).alias("conflicting"))
-        .where("conflicting")
-    )
-    return join_matching_nulls(distinct, conflicts, instant, "left").fillna({"conflicting": False})
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch, without a shuffle.
+
+    A stream's dropDuplicates combines nothing before its shuffle, so all copies from a sender that
+    is stuck in a retry loop would otherwise go to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import SECOND, floor_to, micros, micros_between, utc_hour
 from roadtally.grains import FIVE_MINUTE
-from roadtally.operators.ordering import with_slices
-from roadtally.operators.quantiles import doubled_median
+from roadtally.operators.quantiles import with_median
 from roadtally.operators.readings import measured_traffic, traffic
+from roadtally.operators.slices import Slice, SliceReducer, reduce_slices, stretches
 from roadtally.sources.workspace import staged
 
+_RUNS = """
+    location STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, value INT, readings BIGINT,
+    opens_slice BOOLEAN, closes_slice BOOLEAN
+"""
+
 
 def outages(readings: DataFrame, longer_than: timedelta = FIVE_MINUTE.lookback) -> DataFrame:
     """Each location's silences; one that still lasts is measured up to the archive's newest reading.
@@ -38,27 +43,21 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     Runs are found within slices of the time order. Only those that touch the edge of a slice are
     then brought together by location, to be joined with their neighbours.
     """
-    order = ["location", "timestamp", "value"]
-    in_slice = Window.partitionBy("slice", "location").orderBy("timestamp", "value")
-    previous, following = F.lag("value").over(in_slice), F.lead("value").over(in_slice)
-    extent = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    at_edge = (F.col("piece") == 0) | F.col("ends_slice")
-    pieces = (
-        with_slices(measured_traffic(readings).select(*order).distinct(), *order)
-        .withColumns({"changes": previous != F.col("value"), "ends_slice": following.isNull()})
-        .withColumn("piece", F.count_if("changes").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumns({"first_seen": F.col("timestamp"), "last_seen": F.col("timestamp")})
-        .groupBy("slice", "location", "piece", "value")
-        .agg(*extent, F.count("*").alias("readings"), F.bool_or("ends_slice").alias("ends_slice"))
-        .where(at_edge | (F.col("readings") >= min_readings))
-        .withColumn("inner_slice", F.when(~at_edge, F.col("slice")))
-    )
-    across = Window.partitionBy("location", "inner_slice").orderBy("slice", "piece")
+    at_edge = F.col("opens_slice") | F.col("closes_slice")
+    in_order = Window.partitionBy("location", "apart").orderBy("first_seen", "value", "last_seen", "opens_slice")
+    continues = F.col("opens_slice") & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+    shares_reading = continues & (F.lag("last_seen").over(in_order) == F.col("first_seen"))
     return (
-        pieces.withColumn("starts_run", (F.col("piece") > 0) | (F.lag("value").over(across) != F.col("value")))
-        .withColumn("run", F.count_if("starts_run").over(across))
-        .groupBy("location", "inner_slice", "run", "value")
-        .agg(*extent, F.sum("readings").alias("readings"))
+        reduce_slices(measured_traffic(readings), _runs_in_slice(min_readings), _RUNS)
+        .withColumn("apart", F.when(~at_edge, F.col("first_seen")))
+        .withColumns({"continues": continues, "shares_reading": shares_reading})
+        .withColumn("run", F.count_if(~F.col("continues")).over(in_order))
+        .groupBy("location", "apart", "run", "value")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            (F.sum("readings") - F.count_if("shares_reading")).alias("readings"),
+        )
         .where(F.col("readings") >= min_readings)
         .select("location", "first_seen", "last_seen", "value", "readings")
     )
@@ -73,17 +72,31 @@ def outliers(readings: DataFrame, deviations: float = 6.0, min_readings: int = 1
     """
     group = ["location", "hour"]
     timed = measured_traffic(readings).withColumn("hour", utc_hour("timestamp"))
-    histogram = staged(timed.groupBy(*group, "value").count())
-    distances = staged(
-        histogram.join(doubled_median(histogram, group, "value", "median_x2"), group).withColumn(
-            "distance_x2", F.abs(F.col("value").cast("long") * 2 - F.col("median_x2"))
-        )
-    )
-    large_groups = histogram.groupBy(*group).agg(F.sum("count").alias("size")).where(F.col("size") >= min_readings)
+    centred = with_median(timed.groupBy(*group, "value").count(), group, "value", "median")
+    distances = centred.withColumn("distance", F.abs(F.col("value") - F.col("median")))
     wild_values = staged(
-        distances.join(doubled_median(distances, group, "distance_x2", "mad_x4").join(large_groups, group), group)
-        .withColumns({"median": F.col("median_x2") / 2, "mad": F.col("mad_x4") / 4})
-        .where(F.col("distance_x2") / 2 > deviations * F.greatest("mad", F.lit(1.0)))
+        with_median(distances, group, "distance", "mad")
+        .where((F.col("size") >= min_readings) & (F.col("distance") > deviations * F.greatest("mad", F.lit(1.0))))
         .select(*group, "value", "median", "mad")
     )
-    return timed.join(wild_values, [*group, "value"]).select("location", "timestamp", "value", "median", "mad").distinct()
+    wild = timed.join(wild_values, [*group, "value"])
+    return wild.select("location", "timestamp", "value", "median", "mad").distinct()
+
+
+def _runs_in_slice(min_readings: int) -> SliceReducer:
+    def runs(part: Slice) -> dict:
+        first, last = stretches(part.site, part.value)
+        end = last[-1]
+        kept = (first == 0) | (last == end) | (last - first + 1 >= min_readings)
+        first, last = first[kept], last[kept]
+        return {
+            "location": part.names.take(part.site[first]),
+            "first_seen": part.time[first],
+            "last_seen": part.time[last],
+            "value": part.value[first],
+            "readings": last - first + 1,
+            "opens_slice": first == 0,
+            "closes_slice": last == end,
+        }
+
+    return runs

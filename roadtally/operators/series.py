@@ -169,7 +169,7 @@ def top_locations(hourly: DataFrame, top: int = 10) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("start_time").orderBy(F.desc(MEAN), "location"))
     leaders = staged(means.withColumn("traffic_rank", rank).where(F.col("traffic_rank") <= top))
     hour_before = means.withColumn("start_time", shift("start_time", HOUR))
-    marks = (
+    marks = staged(
         hour_before.join(leaders.drop(MEAN), list(WINDOW_KEY))
         .groupBy("start_time")
         .agg(F.collect_list(F.struct("traffic_rank", "location", MEAN)).alias("marks"))

@@ -15,13 +15,16 @@ _REGISTER_BITS = 14
 def value_percentiles(readings: DataFrame) -> DataFrame:
     """Approximate median and high levels per location, and for all of them under a null location."""
     levels = {"p50": 0.5, "p85": 0.85, "p95": 0.95}
+    measures = [
+        F.count("*").alias("data_points"),
+        F.percentile_approx("value", list(levels.values()), _VALUE_ACCURACY).alias("levels"),
+    ]
+    measured = measured_traffic(readings)
+    # A rollup would save the second scan, but then sort every reading twice.
     return (
-        measured_traffic(readings)
-        .rollup("location")
-        .agg(
-            F.count("*").alias("data_points"),
-            F.percentile_approx("value", list(levels.values()), _VALUE_ACCURACY).alias("levels"),
-        )
+        measured.groupBy("location")
+        .agg(*measures)
+        .unionByName(measured.agg(*measures), allowMissingColumns=True)
         .where(F.col("data_points") > 0)
         .withColumns({name: F.col("levels")[index] for index, name in enumerate(levels)})
         .drop("levels")

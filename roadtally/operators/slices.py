@@ -1,0 +1,69 @@
+"""Work on raw readings that depends on their order, done with a single shuffle.
+
+A window per location would put a busy location into one task. Here Spark sorts all readings into
+ranges of about equal size. Each task reduces its range slice by slice to a few rows, and the caller
+joins up what lay at the edges of the slices.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Half a million readings, with Arrow batches of the default size.
+_BATCHES_PER_SLICE = 50
+
+
+class Slice(NamedTuple):
+    """Distinct readings in order. `site` is an index into `names`, and `time` is in epoch microseconds."""
+
+    names: pa.Array
+    site: np.ndarray
+    time: np.ndarray
+    value: np.ndarray
+
+
+SliceReducer = Callable[[Slice], Mapping[str, np.ndarray | pa.Array]]
+
+
+def reduce_slices(readings: DataFrame, reduce: SliceReducer, columns: str) -> DataFrame:
+    """Order readings by location, time and value, none of them null, and reduce each slice to `columns`.
+
+    A cut can fall anywhere, even between copies of one reading, which then ends one slice and begins
+    the next. Copies are told apart by their input partition, which stays the same if a task is retried.
+    """
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def reduce_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_PER_SLICE)):
+            yield pa.RecordBatch.from_pydict(reduce(_as_slice(pa.Table.from_batches(some))), arrow_schema)
+
+    order = ["location", "time", "value"]
+    return (
+        readings.select("location", F.unix_micros("timestamp").alias("time"), "value")
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
+        .select(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(reduce_range, schema)
+    )
+
+
+def stretches(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last index of each stretch of rows in which none of the columns changes."""
+    changes = np.flatnonzero(np.logical_or.reduce([column[1:] != column[:-1] for column in columns]))
+    return np.append(0, changes + 1), np.append(changes, len(columns[0]) - 1)
+
+
+def _as_slice(rows: pa.Table) -> Slice:
+    locations = rows["location"].dictionary_encode().combine_chunks()
+    columns = [locations.indices.to_numpy(), rows["time"].to_numpy(), rows["value"].to_numpy()]
+    distinct, _ = stretches(*columns)
+    return Slice(locations.dictionary, *(column[distinct] for column in columns))

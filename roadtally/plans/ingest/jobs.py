@@ -41,4 +41,4 @@ def publish_readings(
 def deduplicate_readings(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the archive without resent copies, marking instants at which a sensor contradicted itself."""
     cleaned = readings.deduplicate(read_readings(spark, data_dir))
-    return save(cleaned, f"{output_folder(spark, out_dir)}/distinct_readings", "timestamp")
+    return save(cleaned, f"{output_folder(spark, out_dir)}/distinct_readings", "timestamp", in_time_order=True)

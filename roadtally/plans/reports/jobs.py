@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.operators import profiles, sketches
+from roadtally.operators import profiles, sketches, volumes
 from roadtally.sources.snapshots import save
 from roadtally.sources.tables import read_readings, read_sites
 from roadtally.sources.workspace import output_folder
@@ -30,7 +30,7 @@ def daily_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_vehicle_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vehicles that passed each location per day, from irregularly spaced rates."""
-    return profiles.vehicles_per_day(read_readings(spark, data_dir))
+    return volumes.vehicles_per_day(read_readings(spark, data_dir))
 
 
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the call site of every expression more than doubles the time that a micro-batch's plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A compressed reading takes a few bytes, so one megabyte of them is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

@@ -25,6 +25,10 @@ class Location:
         """Whether there is a file or a folder here."""
         return self._fs.exists(self._hadoop_path)
 
+    def is_on_local_disk(self) -> bool:
+        """Whether the path is on a disk or mount of this machine."""
+        return self._fs.getScheme() == "file"
+
     def file_size(self) -> int | None:
         """The length in bytes, or None unless this is a single file."""
         if not self.exists():

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadtally.functions.clock import DAY, floor_to, utc_date, utc_hour
+from roadtally.functions.clock import DAY, period_number, utc_date
 from roadtally.sources.files import Location, write_parquet
 from roadtally.sources.stores import empty_table
 from roadtally.sources.workspace import cached
 
 _PERIOD = "period"
+# The name that Spark gives to the folder of a null partition value.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "all"
 
 
@@ -35,9 +37,12 @@ class _Commit:
     folders: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def includes(self, mark: BatchMark | None) -> bool:
+        return mark is not None and self.last_batches.get(mark.stream_id, -1) >= mark.batch_id
+
 
 class SnapshotTable:
-    """A table with one writer, kept in periods of `time_column` (whole days or hours), or in one piece.
+    """A table with one writer, kept in periods of `time_column`, or in one piece.
 
     Overwriting Parquet in place shows readers a half-written table, loses rows if the writer dies,
     and cannot use the old rows as input. Here each write goes to a new folder under `data/`, and
@@ -51,14 +56,15 @@ class SnapshotTable:
         self._commits = self._root / "commits"
         self._time_column = time_column
         self._period = period
+        self._known = _Commit()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits.names())
+        return self._last_commit().schema is not None
 
     def has_applied(self, mark: BatchMark) -> bool:
         """Whether this micro-batch is already part of the table."""
-        return self._last_commit().last_batches.get(mark.stream_id, -1) >= mark.batch_id
+        return self._last_commit().includes(mark)
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now. No other folder is needed any more."""
@@ -73,9 +79,13 @@ class SnapshotTable:
         """Begin an empty table; it is an error if there is one already."""
         self._save(_Commit(0, schema.jsonValue()))
 
-    def replace(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
-        """Make `rows` the whole content, creating the table if need be."""
-        self._commit(self._last_commit(), rows, {}, mark)
+    def replace(self, rows: DataFrame, mark: BatchMark | None = None, *, in_time_order: bool = False) -> None:
+        """Make `rows` the whole content, creating the table if need be.
+
+        Rows that are `in_time_order` lie together by period already, which saves a shuffle.
+        """
+        commit = self._last_commit()
+        self._commit(commit, rows.schema, self._write(commit, rows, in_time_order), mark)
 
     def merge(
         self,
@@ -87,28 +97,37 @@ class SnapshotTable:
 
         `combine` must leave every row in its period. A marked micro-batch is applied only once.
         """
-        if mark is not None and self.has_applied(mark):
-            return
         commit = self._last_commit()
+        if commit.includes(mark):
+            return
         if not commit.folders:
-            self._commit(commit, combine(self._read(commit, []), changes), {}, mark)
+            self.replace(combine(self._read(commit, []), changes), mark)
             return
         with cached(changes):
-            touched = {row[0] for row in changes.select(self._period_label()).distinct().collect()}
+            periods = changes.select(self._period_of_row()).distinct().select(F.col(_PERIOD).cast("string"))
+            touched = {period or _NO_PERIOD for (period,) in periods.collect()}
             untouched = {period: folder for period, folder in commit.folders.items() if period not in touched}
-            self._commit(commit, combine(self._read(commit, touched), changes), untouched, mark)
+            rows = combine(self._read(commit, touched), changes)
+            self._commit(commit, rows.schema, untouched | self._write(commit, rows), mark)
 
-    def _period_label(self) -> Column:
+    def _period_of_row(self) -> Column:
         if self._time_column is None:
-            return F.lit(_WHOLE_TABLE)
-        start = floor_to(self._time_column, self._period)
-        hour = F.lpad(utc_hour(start).cast("string"), 2, "0")
-        label = F.concat(utc_date(start).cast("string"), *([F.lit("T"), hour] if self._period < DAY else []))
-        return F.coalesce(label, F.lit("undated"))
+            return F.lit(_WHOLE_TABLE).alias(_PERIOD)
+        if self._period == DAY:
+            return utc_date(self._time_column).alias(_PERIOD)
+        return period_number(self._time_column, self._period).alias(_PERIOD)
 
     def _last_commit(self) -> _Commit:
-        names = self._commits.names()
-        return _Commit(**self._commits.read_note(names[-1])) if names else _Commit()
+        """Commits are numbered without gaps, so a few probes find the last one however many a stream has made."""
+        number, stride = self._known.number, 1
+        while stride:
+            if (self._commits / _note_name(number + stride)).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number != self._known.number:
+            self._known = _Commit(**self._commits.read_note(_note_name(number)))
+        return self._known
 
     def _read(self, commit: _Commit, periods: Iterable[str]) -> DataFrame:
         if commit.schema is None:
@@ -117,26 +136,33 @@ class SnapshotTable:
         paths = [f"{self._root.path}/{commit.folders[period]}" for period in periods if period in commit.folders]
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
 
-    def _commit(self, previous: _Commit, rows: DataFrame, kept: dict[str, str], mark: BatchMark | None) -> None:
-        number = previous.number + 1
-        folder = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, previous: _Commit, rows: DataFrame, in_time_order: bool = False) -> dict[str, str]:
+        """Write the rows to a new folder, and tell where each period lies."""
+        folder = f"data/{previous.number + 1:010d}-{uuid.uuid4().hex[:8]}"
         target = self._root / folder
         if self._time_column is None:
             write_parquet(rows, target.path)
-            written = {_WHOLE_TABLE: folder}
-        else:
-            # Rebalancing gives each period few, well-sized files and splits a large one over many tasks.
-            write_parquet(rows.withColumn(_PERIOD, self._period_label()).hint("rebalance", _PERIOD), target.path, _PERIOD)
-            written = {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in target.names()}
+            return {_WHOLE_TABLE: folder}
+        by_period = rows.select("*", self._period_of_row())
+        # Rebalancing gives each period few, well-sized files and splits a large one over many tasks.
+        write_parquet(by_period if in_time_order else by_period.hint("rebalance", _PERIOD), target.path, _PERIOD)
+        return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in target.names()}
+
+    def _commit(self, previous: _Commit, schema: StructType, folders: dict[str, str], mark: BatchMark | None) -> None:
         batches = previous.last_batches | ({mark.stream_id: mark.batch_id} if mark else {})
-        self._save(_Commit(number, rows.schema.jsonValue(), kept | written, batches))
+        self._save(_Commit(previous.number + 1, schema.jsonValue(), folders, batches))
 
     def _save(self, commit: _Commit) -> None:
-        self._commits.write_note(f"{commit.number:010d}.json", asdict(commit))
+        self._commits.write_note(_note_name(commit.number), asdict(commit))
+        self._known = commit
 
 
-def save(rows: DataFrame, path: str, time_column: str | None = None) -> DataFrame:
+def save(rows: DataFrame, path: str, time_column: str | None = None, *, in_time_order: bool = False) -> DataFrame:
     """Make `rows` the content of the table at `path`, and return them as read back from it."""
     table = SnapshotTable(rows.sparkSession, path, time_column)
-    table.replace(rows)
+    table.replace(rows, in_time_order=in_time_order)
     return table.read()
+
+
+def _note_name(number: int) -> str:
+    return f"{number:010d}.json"

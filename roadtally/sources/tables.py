@@ -19,8 +19,9 @@ def message_topic(data_dir: str) -> FolderTopic:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All recorded messages, as a batch."""
-    return message_topic(data_dir).read(spark)
+    """All recorded messages, as a batch that is ready to be decoded."""
+    topic = message_topic(data_dir)
+    return topic.share_out(topic.read(spark))
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:

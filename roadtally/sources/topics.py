@@ -18,7 +18,8 @@ from roadtally.sources.files import Location, write_parquet
 StartPosition = Literal["earliest", "latest"]
 
 _START_NOTE = "start_position.json"
-_ONE_SPLIT_BYTES = 128 * 1024 * 1024
+_FEW_SPLITS_BYTES = 16 * 1024 * 1024
+_SMALL_FILE_TASKS = 8
 _OFFSET_BITS = 48
 
 
@@ -58,6 +59,13 @@ class FolderTopic:
         )
         write_parquet(messages, self.path, append=True)
 
+    def share_out(self, messages: DataFrame) -> DataFrame:
+        """Spread this topic's messages if they lie in one small file, which one core would decode alone."""
+        size = Location(messages.sparkSession, self.path).file_size()
+        if size is None or size > _FEW_SPLITS_BYTES:
+            return messages
+        return messages.repartition(_SMALL_FILE_TASKS, "message_id")
+
     def _last_arrival(self, spark: SparkSession) -> int | None:
         return self.read(spark).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
 
@@ -67,15 +75,10 @@ class FolderTopic:
         reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        size = Location(spark, self.path).file_size()
-        if size is None:
+        if Location(spark, self.path).file_size() is None:
             return reader.parquet(self.path)
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        messages = reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path))
-        if size > _ONE_SPLIT_BYTES:
-            return messages
-        # A small file is a single split. Share it out, or one core would do all the decoding.
-        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
+        return self.share_out(reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path)))
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,14 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk a plain rename is atomic and Hadoop already keeps a checksum beside each file. The
+# default manager would start several shell commands for every file of every micro-batch.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def checkpoints_in(folder: str) -> str:
@@ -61,6 +69,8 @@ class StreamGroup:
         use only to a query that emits windows as they close, which sets `emit_when_idle`.
         """
         defaults = {**PARQUET_DEFAULTS, **_STATE_DEFAULTS}
+        if self._checkpoints.is_on_local_disk():
+            defaults.update(_LOCAL_DISK_DEFAULTS)
         if is_local(self.spark):
             defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         required = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emit_when_idle).lower()}
