@@ -1 +1,8 @@
 """Traffic analytics for road-sensor streams, built on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python functions that run inside tasks travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

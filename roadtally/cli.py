@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from roadtally.functions.clock import SECOND
 from roadtally.operators.codec import encode
+from roadtally.operators.panels import card_texts
 from roadtally.operators.readings import TRAFFIC
 from roadtally.plans import catalog
 from roadtally.plans.dashboard.jobs import dashboard_refresh
@@ -53,7 +54,8 @@ def _dashboard(arguments: argparse.Namespace) -> None:
     store = JdbcStore.from_settings(spark) if arguments.jdbc else None
     while True:
         as_of = _moment(arguments.as_of)
-        dashboard_refresh(spark, arguments.data_dir, out_dir=arguments.out_dir, as_of=as_of, store=store).show(vertical=True)
+        figures = dashboard_refresh(spark, arguments.data_dir, out_dir=arguments.out_dir, as_of=as_of, store=store)
+        card_texts(figures).show(truncate=False)
         if arguments.every is None:
             return
         time.sleep(arguments.every)

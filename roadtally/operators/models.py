@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -15,6 +15,7 @@ from roadtally.functions.clock import DAY, HOUR, MINUTE, WEEK, instant, shift, u
 from roadtally.functions.day_parts import RUSH_TRAFFIC
 from roadtally.operators.ordering import between, over_timeline, value_at
 from roadtally.operators.series import HOUR_COLUMNS, MEAN, known_means, means_by_hour_of_day
+from roadtally.session import side_by_side
 from roadtally.sources.stores import newest
 from roadtally.sources.workspace import staged
 
@@ -34,11 +35,16 @@ def cluster_day_shapes(hourly: DataFrame, clusters: int = 4, attempts: int = 3)
     shapes = staged(
         by_hour.withColumn("volume", volume).withColumns({name: F.col(name) / F.col("volume") for name in HOUR_COLUMNS})
     )
-    if shapes.isEmpty():
+    clusters = min(clusters, shapes.select(*HOUR_COLUMNS).distinct().count())
+    if clusters < 2:
         return shapes.select("location", "hours", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     points = VectorAssembler(inputCols=HOUR_COLUMNS, outputCol="features").transform(shapes)
-    fits = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points) for seed in range(attempts)]
-    members = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+
+    fits = side_by_side(hourly.sparkSession, fit, range(attempts)).values()
+    members = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     centres = members.groupBy("cluster").agg(F.array(*map(F.avg, HOUR_COLUMNS)).alias("centre"))
     squares = F.zip_with(F.array(*HOUR_COLUMNS), "centre", lambda own, centre: (own - centre) * (own - centre))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -102,7 +108,8 @@ def backtest_congestion(
         ahead=horizon,
     )
     examples = _with_features(staged(described.where(F.col("congested").isNotNull())), _congestion_features())
-    training = examples.where(shift("start_time", horizon) <= cut).withColumn("label", F.col("congested").cast("double"))
+    outcome_known = shift("start_time", horizon) <= cut
+    training = examples.where(outcome_known).withColumn("label", F.col("congested").cast("double"))
     tested = examples.where(F.col("start_time") > cut)
     share = training.agg(F.avg("label")).first()[0]
     if share is None or share in (0.0, 1.0):

@@ -47,7 +47,8 @@ def by_local_day_part(readings: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(*value_totals())
         .join(sites.withColumn("time_zone", zone_or_utc(F.col("time_zone"))), "location")
         .withColumn("wall_time", F.from_utc_timestamp("stretch", F.col("time_zone")))
-        .groupBy("district", utc_weekend("wall_time").alias("weekend"), day_part(utc_hour("wall_time")).alias("day_part"))
+        .withColumns({"weekend": utc_weekend("wall_time"), "day_part": day_part(utc_hour("wall_time"))})
+        .groupBy("district", "weekend", "day_part")
         .agg(*added_totals(), F.count_distinct("location").alias("locations"))
         .select("district", "weekend", "day_part", mean_of_totals(), "data_points", "locations")
     )
@@ -115,7 +116,9 @@ def district_days(readings: DataFrame, sites: DataFrame) -> DataFrame:
             F.max("max_traffic_count").alias("max_traffic_count"),
             F.count("*").alias("locations"),
         )
-        .select("day", "level", "district", "location", "data_points", mean_of_totals(), "max_traffic_count", "locations")
+        .select(
+            "day", "level", "district", "location", "data_points", mean_of_totals(), "max_traffic_count", "locations"
+        )
     )
 
 

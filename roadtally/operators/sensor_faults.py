@@ -1,11 +1,11 @@
-"""Sensors that misbehave: they fall silent, freeze on a value or send wild ones."""
+"""Sensors that misbehave: they fall silent, freeze, send wild values, or get their time or name wrong."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import SECOND, floor_to, micros, micros_between, utc_hour
+from roadtally.functions.clock import DAY, MINUTE, SECOND, floor_to, micros, micros_between, on_grid, utc_hour
 from roadtally.grains import FIVE_MINUTE
 from roadtally.operators.quantiles import with_median
 from roadtally.operators.readings import measured_traffic, traffic
@@ -83,6 +83,56 @@ def outliers(readings: DataFrame, deviations: float = 6.0, min_readings: int = 1
     return wild.select("location", "timestamp", "value", "median", "mad").distinct()
 
 
+def clock_faults(
+    readings: DataFrame, max_lead: timedelta = MINUTE, max_lag: timedelta = 365 * DAY, min_readings: int = 10
+) -> DataFrame:
+    """From decoded messages, one row per location and fault of its clock, with the readings `affected`.
+
+    A clock "runs_fast" if readings arrive more than `max_lead` before their own time. That moves the
+    watermark ahead, so that the streams drop other locations' readings too early. It "falls_back"
+    if they arrive more than `max_lag` after. It counts "whole_seconds" if there are `min_readings`
+    or more and none has a fraction, which makes different readings look like resent ones.
+    """
+    lead = micros_between("arrived_at", "timestamp")
+    symptoms = {
+        "runs_fast": lead > micros(max_lead),
+        "falls_back": lead < -micros(max_lag),
+        "whole_seconds": on_grid("timestamp", SECOND),
+    }
+    needed = F.when(F.col("fault") == "whole_seconds", F.greatest("readings", F.lit(min_readings))).otherwise(1)
+    return (
+        traffic(readings, "location")
+        .groupBy("location")
+        .agg(
+            F.count("*").alias("readings"),
+            F.max(lead).alias("max_lead_us"),
+            *[F.count_if(symptom).alias(name) for name, symptom in symptoms.items()],
+        )
+        .unpivot(["location", "readings", "max_lead_us"], list(symptoms), "fault", "affected")
+        .where(F.col("affected") >= needed)
+        .select("location", "fault", "affected", "readings", "max_lead_us")
+    )
+
+
+def unlisted_names(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """The locations that send traffic readings without being listed, each with the site it is `listed_as`.
+
+    That is the one site whose name differs only in case, outer spaces or the encoding of accents. It
+    is null if there is no such site, or several. Both sides are reduced to one row per name first.
+    """
+    spelling = F.collate(F.trim("location"), "UNICODE_CI").alias("spelling")
+    listed = sites.groupBy(spelling).agg(F.when(F.count("*") == 1, F.min("location")).alias("listed_as"))
+    return (
+        traffic(readings, "location")
+        .groupBy("location")
+        .agg(F.count("*").alias("readings"), F.max("timestamp").alias("last_seen"))
+        .join(sites, "location", "left_anti")
+        .select("*", spelling)
+        .join(listed, "spelling", "left")
+        .select("location", "listed_as", "readings", "last_seen")
+    )
+
+
 def _runs_in_slice(min_readings: int) -> SliceReducer:
     def runs(part: Slice) -> dict:
         first, last = stretches(part.site, part.value)

@@ -41,7 +41,8 @@ def smooth(hourly: DataFrame, level_rate: float = 0.05, season_rate: float = 0.3
 
     return (
         known_means(hourly)
-        .select("location", F.unix_micros("start_time").alias("start_micros"), utc_hour("start_time").alias("hour"), MEAN)
+        .withColumns({"start_micros": F.unix_micros("start_time"), "hour": utc_hour("start_time")})
+        .select("location", "start_micros", "hour", MEAN)
         .repartition("location")
         .sortWithinPartitions("location", "start_micros")
         .mapInArrow(follow, _SMOOTHED)

@@ -81,17 +81,19 @@ def replace_windows(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def fill_holes(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Add recomputed windows that are not stored, and give their mean to stored rows that lack one.
 
-    A stored mean always wins. `action` tells what happened to each row.
+    A stored mean always wins. `action` compares a row with the table as it was seeded, so it still
+    tells after further repairs which means came from the archive.
     """
     is_stored, mean = F.col("_stored"), F.col("avg_traffic_count")
     stored_mean, new_mean = F.max(F.when(is_stored, mean)), F.max(F.when(~is_stored, mean))
+    gains_mean = stored_mean.isNull() & new_mean.isNotNull()
     return (
         _stacked(stored, recomputed)
         .groupBy(*WINDOW_KEY)
         .agg(
             F.max_by("end_time", is_stored).alias("end_time"),
             F.coalesce(stored_mean, new_mean).alias("avg_traffic_count"),
-            _action(~F.bool_or(is_stored), stored_mean.isNull() & new_mean.isNotNull()),
+            _action(updated=gains_mean),
         )
         .select("start_time", "end_time", "location", "avg_traffic_count", "action")
     )
@@ -103,11 +105,11 @@ def add_to_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     `action` compares a row with the table as it was seeded, so a row that an earlier micro-batch
     inserted stays "inserted" and the result does not depend on where the batches were cut.
     """
-    is_stored, action = F.col("_stored"), F.col("action")
+    is_stored = F.col("_stored")
     gained_values = F.bool_or(~is_stored & (F.col("data_points") > 0))
     kept_mean = F.max(F.when(is_stored, F.col("avg_traffic_count")))
     return (
-        _stacked(stored, fresh.withColumn("action", F.lit("inserted")))
+        _stacked(stored, fresh)
         .groupBy(*WINDOW_KEY)
         .agg(
             F.max_by("end_time", is_stored).alias("end_time"),
@@ -115,7 +117,7 @@ def add_to_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             F.max("max_traffic_count").alias("max_traffic_count"),
             F.min("min_traffic_count").alias("min_traffic_count"),
             F.sum("data_points").alias("data_points"),
-            _action(F.bool_and(action == "inserted"), F.bool_or(action != "unchanged")),
+            _action(updated=F.bool_or(~is_stored)),
         )
         .select(*fresh.columns, "action")
     )
@@ -128,14 +130,21 @@ def as_unchanged(summary: DataFrame) -> DataFrame:
 
 def _stacked(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Both sides of a merge in one table; grouping it matches null locations and needs no sort."""
-    return stored.withColumn("_stored", F.lit(True)).unionByName(
-        new.withColumn("_stored", F.lit(False)), allowMissingColumns=True
-    )
+    added = new.withColumns({"action": F.lit("inserted"), "_stored": F.lit(False)})
+    return stored.withColumn("_stored", F.lit(True)).unionByName(added)
 
 
-def _action(inserted: Column, updated: Column) -> Column:
-    return F.when(inserted, "inserted").when(updated, "updated").otherwise("unchanged").alias("action")
+def _action(updated: Column) -> Column:
+    """The aggregate for a merged row's `action`, given whether this merge has `updated` a stored row."""
+    action = F.col("action")
+    return (
+        F.when(F.bool_and(action == "inserted"), "inserted")
+        .when(F.bool_or(action == "updated") | updated, "updated")
+        .otherwise("unchanged")
+        .alias("action")
+    )
 
 
 def _period(length: timedelta) -> Column:
-    return F.struct(F.lit(length // MINUTE).alias("grain_minutes"), floor_to("start_time", length).alias("period_start"))
+    start = floor_to("start_time", length)
+    return F.struct(F.lit(length // MINUTE).alias("grain_minutes"), start.alias("period_start"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtally.grains import FIVE_MINUTE, HOURLY, Grain
 from roadtally.operators import panels
 from roadtally.plans.summary_tables import current_summary, latest_start, lookback_start, recent_log, recent_summary
+from roadtally.session import side_by_side
 from roadtally.sources.snapshots import save
 from roadtally.sources.stores import ParquetStore, Store
 from roadtally.sources.tables import read_sites
@@ -35,12 +36,29 @@ def dashboard_refresh(
     store = store or ParquetStore(spark, data_dir)
     as_of = as_of or latest_start(store, FIVE_MINUTE, HOURLY)
     folder = output_folder(spark, out_dir)
-    with cached(recent_summary(store, FIVE_MINUTE, as_of)) as live, cached(recent_summary(store, HOURLY, as_of)) as trend:
-        save(panels.line_points(live, "live"), f"{folder}/live_series")
-        save(panels.line_points(trend, "trend"), f"{folder}/trend_series")
-        save(panels.detail_table(live), f"{folder}/detail")
-        save(panels.heatmap_matrix(live), f"{folder}/heatmap")
-        return save(panels.headline(live, trend, read_sites(spark, data_dir), as_of), f"{folder}/headline")
+    with (
+        cached(recent_summary(store, FIVE_MINUTE, as_of)) as live,
+        cached(recent_summary(store, HOURLY, as_of)) as trend,
+    ):
+        contents = {
+            "live_series": lambda: panels.line_points(live, "live"),
+            "trend_series": lambda: panels.line_points(trend, "trend"),
+            "detail": lambda: panels.detail_table(live),
+            "heatmap": lambda: panels.heatmap_matrix(live),
+            "headline": lambda: panels.headline(live, trend, read_sites(spark, data_dir), as_of),
+        }
+        saved = side_by_side(spark, lambda panel: save(contents[panel](), f"{folder}/{panel}"), contents)
+    return saved["headline"]
+
+
+def headline_cards(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, store: Store | None = None
+) -> DataFrame:
+    """Give the headline figures, the state of the store and the refresh time as text that is ready to show."""
+    store = store or ParquetStore(spark, data_dir)
+    as_of = as_of or latest_start(store, FIVE_MINUTE, HOURLY)
+    live, trend = recent_summary(store, FIVE_MINUTE, as_of), recent_summary(store, HOURLY, as_of)
+    return panels.card_texts(panels.headline(live, trend, read_sites(spark, data_dir), as_of))
 
 
 def five_minute_lookback(
@@ -126,7 +144,8 @@ def summary_record_counts(
     store = store or ParquetStore(spark, data_dir)
     as_of = as_of or latest_start(store, *grains)
     counts = [
-        panels.record_counts(recent_log(store, grain, as_of), grain.table, store.exists(grain.table)) for grain in grains
+        panels.record_counts(recent_log(store, grain, as_of), grain.table, store.exists(grain.table))
+        for grain in grains
     ]
     return reduce(DataFrame.unionByName, counts)
 

@@ -1,5 +1,7 @@
 WITH located AS (SELECT * FROM current_five_minute WHERE location IS NOT NULL),
-ticks AS (SELECT DISTINCT start_time AS tick FROM located WHERE start_time = time_bucket(INTERVAL 5 MINUTE, start_time)),
+ticks AS (
+    SELECT DISTINCT start_time AS tick FROM located WHERE start_time = time_bucket(INTERVAL 5 MINUTE, start_time)
+),
 latest AS (
     SELECT tick, arg_max(avg_traffic_count, start_time) AS newest_mean, arg_max(data_points, start_time) AS newest_count
     FROM ticks

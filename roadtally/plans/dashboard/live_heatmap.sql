@@ -7,6 +7,10 @@ WITH cells AS (
 grid AS (
     SELECT location, unnest((SELECT list(DISTINCT slot) FROM cells)) AS slot FROM (SELECT DISTINCT location FROM cells)
 )
-SELECT location, slot, (dense_rank() OVER (ORDER BY slot))::INTEGER AS slot_position, coalesce(intensity, 0) AS intensity
+SELECT
+    location,
+    slot,
+    (dense_rank() OVER (ORDER BY slot))::INTEGER AS slot_position,
+    coalesce(intensity, 0) AS intensity
 FROM grid
 LEFT JOIN cells USING (location, slot)

@@ -21,6 +21,7 @@ _VIEWS = (
     "hourly_means",
     "dashboard_clock",
     "recent_five_minute",
+    "headline_figures",
 )
 
 

@@ -4,7 +4,9 @@ WITH calendar AS (
     GROUP BY ALL
 ),
 reported AS (
-    SELECT location, utc_time::DATE AS "day", count(DISTINCT hour(utc_time))::INTEGER AS seen FROM hourly_means GROUP BY ALL
+    SELECT location, utc_time::DATE AS "day", count(DISTINCT hour(utc_time))::INTEGER AS seen
+    FROM hourly_means
+    GROUP BY ALL
 )
 SELECT location, "day", expected_hours, coalesce(seen, 0) AS reported_hours, reported_hours / expected_hours AS coverage
 FROM (SELECT location, unnest((SELECT list("day") FROM calendar)) AS "day" FROM sensor_sites)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import HOUR, ceil_to, floor_to, instant
 from roadtally.grains import FIVE_MINUTE, HOURLY
-from roadtally.operators import arrivals, audits, sensor_faults, versions
+from roadtally.operators import arrivals, audits, codec, sensor_faults, versions
 from roadtally.plans.summary_tables import read_current
 from roadtally.sources.stores import time_range
 from roadtally.sources.tables import read_log, read_messages, read_readings, read_sites
@@ -36,8 +36,8 @@ def reconcile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = time_range(read_log(spark, data_dir, FIVE_MINUTE), "start_time")
     start = F.col("start_time")
     in_whole_hours = (start >= ceil_to(instant(first), HOUR)) & (start < floor_to(instant(last), HOUR))
-    five_minute, hourly = (read_current(spark, data_dir, grain).where(in_whole_hours) for grain in (FIVE_MINUTE, HOURLY))
-    return audits.compare_grains(five_minute, hourly)
+    five_minute, hourly = read_current(spark, data_dir, FIVE_MINUTE), read_current(spark, data_dir, HOURLY)
+    return audits.compare_grains(five_minute.where(in_whole_hours), hourly.where(in_whole_hours))
 
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,13 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag readings far from what is usual at their location and hour, such as fault codes."""
     return sensor_faults.outliers(read_readings(spark, data_dir))
+
+
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sensors whose clocks run fast, fall back or count only whole seconds."""
+    return sensor_faults.clock_faults(codec.decode(read_messages(spark, data_dir)))
+
+
+def unlisted_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names that report without being a listed site, each with the site that it misspells."""
+    return sensor_faults.unlisted_names(read_readings(spark, data_dir), read_sites(spark, data_dir))

@@ -19,7 +19,8 @@ paired AS (
         hourly_avg,
         five_minute_avg
     FROM stated
-    FULL JOIN derived ON stated.hour_start = derived.hour_start AND stated.location IS NOT DISTINCT FROM derived.location
+    FULL JOIN derived
+        ON stated.hour_start = derived.hour_start AND stated.location IS NOT DISTINCT FROM derived.location
 )
 SELECT
     *,

@@ -1,7 +1,9 @@
 WITH frontiers AS (
     SELECT
         time_bucket(INTERVAL 1 MINUTE, arrived_at) AS arrival_minute,
-        max(max("timestamp")) OVER (ORDER BY arrival_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+        max(max("timestamp")) OVER (
+            ORDER BY arrival_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS frontier
     FROM streamed_traffic
     GROUP BY arrival_minute
 ),
@@ -11,7 +13,8 @@ windowed AS (
     JOIN frontiers ON arrival_minute = time_bucket(INTERVAL 1 MINUTE, arrived_at)
 ),
 policies AS (
-    SELECT window_minutes, unnest([1, 10, 30, 60, 360]) AS lateness_minutes FROM (SELECT unnest([5, 60]) AS window_minutes)
+    SELECT window_minutes, unnest([1, 10, 30, 60, 360]) AS lateness_minutes
+    FROM (SELECT unnest([5, 60]) AS window_minutes)
 )
 SELECT
     policies.window_minutes,

@@ -9,7 +9,9 @@ WITH spans AS (
     GROUP BY location, utc_time
 ),
 shares AS (
-    SELECT *, (epoch_us(least(ends, "day" + INTERVAL 1 DAY)) - epoch_us(greatest(begins, "day"::TIMESTAMP))) / 6e7 AS held
+    SELECT
+        *,
+        (epoch_us(least(ends, "day" + INTERVAL 1 DAY)) - epoch_us(greatest(begins, "day"::TIMESTAMP))) / 6e7 AS held
     FROM (SELECT *, unnest([begins::DATE, begins::DATE + 1]) AS "day" FROM spans)
 )
 SELECT location, "day", sum(held) AS covered_minutes, sum(rate * held) AS vehicles

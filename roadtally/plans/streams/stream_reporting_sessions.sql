@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, "timestamp" > lag("timestamp") OVER (PARTITION BY location ORDER BY "timestamp") + INTERVAL 10 MINUTE AS breaks
+    SELECT
+        *,
+        "timestamp" > lag("timestamp") OVER (PARTITION BY location ORDER BY "timestamp") + INTERVAL 10 MINUTE AS breaks
     FROM streamed_traffic
     WHERE location IS NOT NULL
 ),

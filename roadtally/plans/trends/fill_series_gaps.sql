@@ -6,7 +6,9 @@ WITH kept AS (
         lead(avg_traffic_count) OVER line - avg_traffic_count AS rise,
         (epoch_us(lead(start_time) OVER line) - epoch_us(start_time)) // 60000000 AS gap_minutes
     FROM current_five_minute
-    WHERE location IS NOT NULL AND avg_traffic_count IS NOT NULL AND start_time = time_bucket(INTERVAL 5 MINUTE, start_time)
+    WHERE location IS NOT NULL
+        AND avg_traffic_count IS NOT NULL
+        AND start_time = time_bucket(INTERVAL 5 MINUTE, start_time)
     WINDOW line AS (PARTITION BY location ORDER BY start_time)
 )
 SELECT location, start_time, avg_traffic_count, false AS filled FROM kept

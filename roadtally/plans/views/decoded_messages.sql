@@ -14,7 +14,9 @@ SELECT
     END AS "timestamp",
     body ->> '$.location' AS location,
     body ->> '$.sensor_type' AS sensor_type,
-    CASE WHEN json_type(body, '$.value') IN ('BIGINT', 'UBIGINT') THEN try_cast(body ->> '$.value' AS INTEGER) END AS value
+    CASE
+        WHEN json_type(body, '$.value') IN ('BIGINT', 'UBIGINT') THEN try_cast(body ->> '$.value' AS INTEGER)
+    END AS value
 FROM (
     SELECT *, body ->> '$.timestamp' AS time_text
     FROM (

@@ -1,10 +1,16 @@
-"""Spark session settings."""
+"""The Spark session: its settings, and running several actions on it at once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -48,3 +54,11 @@ def session_defaults(
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run a Spark action for each item at the same time, so that short or narrow stages share the cluster."""
+    # Applied out here, the defaults cannot be taken back by one thread while another still writes.
+    with session_defaults(spark, PARQUET_DEFAULTS), ThreadPoolExecutor() as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: future.result() for item, future in running.items()}

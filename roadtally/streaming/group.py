@@ -14,6 +14,8 @@ from roadtally.sources.files import Location
 from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.topics import StartPosition, Topic
 
+BatchHandler = Callable[[DataFrame, BatchMark], None]
+
 _POLL_SECONDS = 0.5
 
 # Open windows grow with the number of locations, so state is kept on disk rather than on the heap.
@@ -45,7 +47,9 @@ class StreamGroup:
     done, unless `follow` is set; then they look for new messages `every` so often, or at once.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint_dir: str, *, follow: bool = False, every: timedelta = timedelta(0)):
+    def __init__(
+        self, spark: SparkSession, checkpoint_dir: str, *, follow: bool = False, every: timedelta = timedelta(0)
+    ):
         self.spark = spark
         self.queries: list[StreamingQuery] = []
         self._checkpoints = Location(spark, checkpoint_dir)
@@ -79,14 +83,14 @@ class StreamGroup:
             self.queries.append(writer.trigger(**self._trigger).start())
         return self.queries[-1]
 
-    def start_batches(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, BatchMark], None]) -> StreamingQuery:
+    def start_batches(self, name: str, rows: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start a query that hands each micro-batch's new or changed rows to `handle`.
 
         After a failure the last micro-batch is handed over again, with the same mark.
         """
         stream_id = self.remember(f"{name}.id", lambda: uuid.uuid4().hex)
-        writer = rows.writeStream.outputMode("update")
-        return self.start(name, writer.foreachBatch(lambda batch, batch_id: handle(batch, BatchMark(stream_id, batch_id))))
+        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, BatchMark(stream_id, batch_id)))
+        return self.start(name, writer.outputMode("update"))
 
     def remember(self, key: str, compute: Callable[[], Any]) -> Any:
         """A small value that is computed once and then kept with the checkpoint, across restarts."""

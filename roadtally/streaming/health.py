@@ -74,7 +74,7 @@ class ProgressRecorder:
         ]
         if finished:
             schema = StructType.fromDDL(_PROGRESS)
-            rows = pa.Table.from_pylist([self._row(report) for report in finished], to_arrow_schema(schema))
+            rows = pa.Table.from_pylist(list(map(_row, finished, self._backlogs(finished))), to_arrow_schema(schema))
             self._store.append(STREAM_PROGRESS, self._store.spark.createDataFrame(rows, schema))
             self._recorded.update({report["runId"]: report["batchId"] for report in finished})
 
@@ -82,30 +82,17 @@ class ProgressRecorder:
         """All recorded micro-batches."""
         return self._store.read(STREAM_PROGRESS, StructType.fromDDL(_PROGRESS))
 
-    def _row(self, report: dict[str, Any]) -> dict[str, Any]:
-        state, watermark = report["stateOperators"], report.get("eventTime", {}).get("watermark")
-        return {
-            "query_name": report["name"],
-            "batch_id": report["batchId"],
-            "start_time": datetime.fromisoformat(report["timestamp"]),
-            "messages": report["numInputRows"],
-            "duration_ms": report["batchDuration"],
-            "messages_per_second": report.get("processedRowsPerSecond"),
-            "backlog_messages": self._backlog(report),
-            "state_rows": sum(operator["numRowsTotal"] for operator in state),
-            "state_bytes": sum(operator["memoryUsedBytes"] for operator in state),
-            "late_state_updates": sum(operator["numRowsDroppedByWatermark"] for operator in state),
-            "watermark": watermark and datetime.fromisoformat(watermark),
-        }
-
-    def _backlog(self, report: dict[str, Any]) -> int | None:
-        """The messages in the topic beyond those that the micro-batch has read."""
+    def _backlogs(self, reports: list[dict[str, Any]]) -> list[int | None]:
+        """For each micro-batch, the messages in the topic beyond those that it has read."""
         if isinstance(self._topic, KafkaTopic):
-            return sum(offsets_behind(source) for source in report["sources"])
-        read_through = from_epoch(report.get("observedMetrics", {}).get(_ARRIVALS, {}).get("newest"))
-        if read_through is None:
-            return None
-        return self._topic.read(self._store.spark).where(F.col("arrived_at") > instant(read_through)).count()
+            return [sum(map(offsets_behind, report["sources"])) for report in reports]
+        reached = [from_epoch(report.get("observedMetrics", {}).get(_ARRIVALS, {}).get("newest")) for report in reports]
+        known = sorted(set(filter(None, reached)))
+        if not known:
+            return [None for _ in reports]
+        later = [F.col("arrived_at") > instant(moment) for moment in known]
+        counts = self._topic.read(self._store.spark).where(later[0]).agg(*map(F.count_if, later)).first()
+        return list(map(dict(zip(known, counts, strict=True)).get, reached))
 
 
 def offsets_behind(source: dict[str, Any]) -> int:
@@ -116,3 +103,20 @@ def offsets_behind(source: dict[str, Any]) -> int:
         for topic, partitions in (source["latestOffset"] or {}).items()
         for partition, latest in partitions.items()
     )
+
+
+def _row(report: dict[str, Any], backlog: int | None) -> dict[str, Any]:
+    state, watermark = report["stateOperators"], report.get("eventTime", {}).get("watermark")
+    return {
+        "query_name": report["name"],
+        "batch_id": report["batchId"],
+        "start_time": datetime.fromisoformat(report["timestamp"]),
+        "messages": report["numInputRows"],
+        "duration_ms": report["batchDuration"],
+        "messages_per_second": report.get("processedRowsPerSecond"),
+        "backlog_messages": backlog,
+        "state_rows": sum(operator["numRowsTotal"] for operator in state),
+        "state_bytes": sum(operator["memoryUsedBytes"] for operator in state),
+        "late_state_updates": sum(operator["numRowsDroppedByWatermark"] for operator in state),
+        "watermark": watermark and datetime.fromisoformat(watermark),
+    }

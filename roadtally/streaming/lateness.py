@@ -17,6 +17,7 @@ from roadtally.streaming.group import StreamGroup
 
 LATE_READINGS = "late_readings"
 
+_READING = ("timestamp", "location", "value")
 _COLUMNS = """
     message_id BIGINT, grain STRING, start_time TIMESTAMP, end_time TIMESTAMP,
     timestamp TIMESTAMP, location STRING, value INT
@@ -44,7 +45,7 @@ def start_late_capture(
             if frontier := from_epoch(frontier_after(mark.batch_id - 2)):
                 store.append(LATE_READINGS, late_readings(batch, frontier, grains))
 
-    return streams.start_batches(LATE_READINGS, readings.select("message_id", "timestamp", "location", "value"), capture)
+    return streams.start_batches(LATE_READINGS, readings.select("message_id", *_READING), capture)
 
 
 def late_readings(readings: DataFrame, frontier: datetime, grains: Sequence[Grain]) -> DataFrame:
@@ -55,7 +56,7 @@ def late_readings(readings: DataFrame, frontier: datetime, grains: Sequence[Grai
         end = shift(start, grain.width)
         window = F.struct(F.lit(grain.name).alias("grain"), start.alias("start_time"), end.alias("end_time"))
         closed.append(F.when(shift(end, grain.lateness) <= instant(frontier), window))
-    return readings.select("message_id", F.inline(F.array(*closed)), "timestamp", "location", "value").dropna(subset="grain")
+    return readings.select("message_id", F.inline(F.array(*closed)), *_READING).dropna(subset="grain")
 
 
 def read_late_readings(store: Store) -> DataFrame:

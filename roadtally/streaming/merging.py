@@ -7,6 +7,7 @@ replayed after a failure is not counted twice.
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,18 +27,19 @@ SESSION_GAP = 10 * MINUTE
 
 def start_upsert(streams: StreamGroup, readings: DataFrame, grain: Grain, target: SnapshotTable) -> StreamingQuery:
     """Merge traffic readings into a summary table that has one row per window and location."""
-    return _start_merging(streams, f"{grain.name}_upsert", readings, target, lambda batch: summarise(batch, grain), add_to_windows)
+    summaries = partial(summarise, grain=grain)
+    return _start_merging(streams, f"{grain.name}_upsert", readings, target, summaries, add_to_windows)
 
 
-def start_running_totals(streams: StreamGroup, readings: DataFrame, grain: Grain, target: SnapshotTable) -> StreamingQuery:
+def start_running_totals(
+    streams: StreamGroup, readings: DataFrame, grain: Grain, target: SnapshotTable
+) -> StreamingQuery:
     """Keep the exact sum and count of values per window and location, in a table kept by start_time."""
 
     def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         return stored.unionByName(fresh).groupBy("start_time", "end_time", "location").agg(*added_totals())
 
-    def totals(batch: DataFrame) -> DataFrame:
-        return summarise(batch, grain, value_totals())
-
+    totals = partial(summarise, grain=grain, measures=value_totals())
     return _start_merging(streams, f"{grain.name}_totals", readings, target, totals, add)
 
 

@@ -69,7 +69,8 @@ def start_offline_monitor(
             before = newest(stored, "last_seen")
             everyone = stored.join(changed, "location", "left_anti").unionByName(changed)
             judged = everyone.withColumn("online", online_at(max(reached, before or reached)))
-            alerts = judged.where(online_at(before) & ~F.col("online")).withColumn("start_time", shift("last_seen", silence))
+            went_offline = online_at(before) & ~F.col("online")
+            alerts = judged.where(went_offline).withColumn("start_time", shift("last_seen", silence))
             # Alerts go first: a failure in between repeats them, and never loses them.
             store.append(OFFLINE_ALERTS, alerts.select("start_time", "location", "last_seen", "last_value"))
             presence.replace(judged, mark)

@@ -1,6 +1,6 @@
 """Streams that keep window summaries in Spark's state and write them out as they change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,7 @@ from roadtally.operators.readings import thin_copies
 from roadtally.operators.windows import aggregate_windows, assign_windows
 from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.stores import Store
-from roadtally.streaming.group import StreamGroup
-
-VersionWriter = Callable[[DataFrame, BatchMark], None]
+from roadtally.streaming.group import BatchHandler, StreamGroup
 
 
 def live_summary(
@@ -43,7 +41,7 @@ def live_summary(
     return aggregate_windows(windowed, grain, measures, also_by=["opened_at"])
 
 
-def version_writer(streams: StreamGroup, store: Store, table: str) -> VersionWriter:
+def version_writer(streams: StreamGroup, store: Store, table: str) -> BatchHandler:
     """A micro-batch handler that appends rows to a log table, each with the batch's batch_id.
 
     A new checkpoint counts its batches from 0, which would lose against the versions already in

@@ -10,7 +10,8 @@ from tests.building import at, body, write_tables
 # The last two sort differently by code point than by UTF-16 unit.
 NAMES = ["hot", "HOT", "hot ", "", "caf\u00e9", "cafe\u0301", 'St. "A", b/c\\d', "x" * 300, "\uff5e", "\U0001f6a6"]
 NAMES += [f"site_{number}" for number in range(4)]
-ZONES = ["Europe/Berlin", "Asia/Kathmandu", None, "local time", "PST", "+02:00", "europe/london", "Africa/Monrovia", "EST"]
+ZONES = ["Europe/Berlin", "Asia/Kathmandu", None, "local time", "PST", "+02:00", "europe/london"]
+ZONES += ["Africa/Monrovia", "EST"]
 VALUES = [None, -1, 0, 999, 2**31 - 1, -(2**31)]
 RESET_CLOCKS = [at("1970-01-01"), at("1969-12-31T23:59:59.999999"), at("1969-07-20T20:17"), at("2000-01-01T00:00:05")]
 BROKEN_BODIES = [None, b"", b"{}", b"[]", b"modem ready", b"\x80\xfe", b'{"timestamp": "2025-04', b'{"value": 1}']
@@ -60,7 +61,8 @@ def _messages(dice: random.Random) -> list[tuple]:
         for _ in range(150):
             arrival = hour + dice.randrange(12) * 5 * MINUTE
             delay = dice.choice([0, 0, 0, -5, 5, 10, 15, 125, 190, 1440, 1800]) * MINUTE
-            sent.append((arrival, body(_near(dice, arrival - delay), _value(dice), _location(dice), _sensor_type(dice))))
+            moment = _near(dice, arrival - delay)
+            sent.append((arrival, body(moment, _value(dice), _location(dice), _sensor_type(dice))))
     sent.append((at("2025-04-01T22:00"), body("2025-04-01T22:00", None, "falls_silent")))
     return [(index, index % 3, arrival, value) for index, (arrival, value) in enumerate(_with_repeats(dice, sent))]
 
@@ -68,7 +70,8 @@ def _messages(dice: random.Random) -> list[tuple]:
 def _readings(dice: random.Random) -> list[tuple]:
     """Three days around a change to summer time, with a sensor that freezes over midnight."""
     times = [_near(dice, at("2025-03-29") + dice.randrange(3 * 288) * 5 * MINUTE) for _ in range(2500)]
-    rows = [(time, _location(dice), _sensor_type(dice), _value(dice)) for time in times + RESET_CLOCKS * 12 + [None] * 9]
+    times += RESET_CLOCKS * 12 + [None] * 9
+    rows = [(time, _location(dice), _sensor_type(dice), _value(dice)) for time in times]
     rows += [(at("2025-03-29T23:58") + step * 7 * SECOND, "hot", "traffic", 42) for step in range(120)]
     for first, count, value in (("01:00", 9, 5), ("02:00", 10, 6), ("04:09", 11, 5)):
         rows += [(at(first) + step * MINUTE, "frozen", "traffic", value) for step in range(count)]

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -12,18 +13,20 @@ from tests.building import Inbox, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session half an hour off UTC and with daylight saving, neither of which may show in a result."""
-    session = build_session(
-        "roadtally-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory):
+    """A session half an hour off UTC and with daylight saving, neither of which may show in a result.
+
+    It starts in an empty folder, so that its Python workers cannot import the package, as on a cluster.
+    """
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("roadtally-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -40,6 +43,13 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    """Hand rows to Python three at a time, so that every group straddles several Arrow batches."""
+    with session_defaults(spark, {}, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables."""
@@ -52,6 +62,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All tables, without rows."""

@@ -122,12 +122,14 @@ def decode_one_by_one(raw):
 
 
 def test_anything_but_one_json_object_gives_four_nulls(spark):
-    assert dict(zip(NOT_ONE_OBJECT, decoded(spark, NOT_ONE_OBJECT), strict=True)) == dict.fromkeys(NOT_ONE_OBJECT, NOTHING)
+    got = decoded(spark, NOT_ONE_OBJECT)
+    assert dict(zip(NOT_ONE_OBJECT, got, strict=True)) == dict.fromkeys(NOT_ONE_OBJECT, NOTHING)
 
 
 def test_an_unreadable_timestamp_is_null_and_the_rest_survives(spark):
     got = decoded(spark, [with_fields(timestamp=text) for text in TIMESTAMPS])
-    assert dict(zip(TIMESTAMPS, got, strict=True)) == {text: (time, "a", "traffic", 5) for text, time in TIMESTAMPS.items()}
+    expected = {text: (time, "a", "traffic", 5) for text, time in TIMESTAMPS.items()}
+    assert dict(zip(TIMESTAMPS, got, strict=True)) == expected
 
 
 def test_only_a_32_bit_json_integer_is_a_value(spark):
@@ -149,7 +151,8 @@ def test_fields_come_from_the_last_top_level_key_of_exactly_their_name(spark):
 
 def test_randomly_damaged_bodies_decode_as_they_do_one_by_one(spark):
     dice = random.Random(1)
-    sound = [body("07:05:09.120000", 73, "gate 7"), body("07:05", 0).replace(b" ", b""), with_fields('"2025-04-02T09:05:09+02:00"')]
+    sound = [body("07:05:09.120000", 73, "gate 7"), body("07:05", 0).replace(b" ", b"")]
+    sound.append(with_fields('"2025-04-02T09:05:09+02:00"'))
     damaged = []
     for _ in range(20_000):
         raw = dice.choice(sound)

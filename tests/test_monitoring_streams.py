@@ -19,8 +19,9 @@ from tests.comparing import assert_rows, rows_of, run_sql
 def test_a_location_is_reported_each_time_it_goes_offline(spark, inbox, store):
     def after(*bodies):
         inbox.send(*bodies)
-        online = jobs.stream_offline_monitor(spark, inbox.data_dir, out_dir=store.folder).where("location = 'a'").first()
-        return online.online, sorted(rows_of(monitors.read_offline_alerts(store).select("location", "last_seen")))
+        presence = jobs.stream_offline_monitor(spark, inbox.data_dir, out_dir=store.folder)
+        online = presence.where("location = 'a'").first().online
+        return online, sorted(rows_of(monitors.read_offline_alerts(store).select("location", "last_seen")))
 
     first, second = ("a", at("00:00")), ("a", at("03:00"))
     assert after(body("00:00", 1), body("02:00", 1, "b")) == (True, [])
@@ -84,7 +85,8 @@ def test_health_metrics_account_for_every_message(spark, awkward_dir):
     for grain in DASHBOARD_GRAINS:
         batches = metrics.where(metrics.query_name == grain.query_name)
         assert_rows(batches.select("batch_id", "messages", "backlog_messages"), run_sql(per_hour, awkward_dir))
-    assert metrics.where("least(duration_ms, messages_per_second, state_rows, state_bytes) > 0").count() == metrics.count()
+    all_positive = metrics.where("least(duration_ms, messages_per_second, state_rows, state_bytes) > 0")
+    assert all_positive.count() == metrics.count()
     assert not metrics.where("late_state_updates > 0").isEmpty()
 
 

@@ -74,7 +74,8 @@ def test_the_late_capture_holds_just_what_the_summaries_drop(spark, inbox, store
             for grain in (FIVE_MINUTE, HOURLY):
                 start_summary_log(streams, readings, grain, store)
             streams.wait()
-    assert_rows(read_late_readings(store).select("grain", "value"), [("five_minute", 2), ("five_minute", 3), ("hourly", 2)])
+    late = read_late_readings(store).select("grain", "value")
+    assert_rows(late, [("five_minute", 2), ("five_minute", 3), ("hourly", 2)])
     assert_rows(means(store), [(at("02:50"), 4.0), (at("03:00"), 1.0)])
     assert_rows(means(store, HOURLY), [(at("02:00"), 3.5), (at("03:00"), 1.0)])
 
@@ -103,8 +104,9 @@ def test_a_batch_that_is_written_twice_changes_nothing(spark, inbox, store, catc
 @pytest.mark.parametrize("failing", [FIVE_MINUTE, HOURLY], ids=lambda grain: grain.name)
 def test_when_either_query_fails_both_stop(spark, inbox, store, checkpoints, failing):
     inbox.send(body("00:01", 10))
+    unreliable = FailingStore(spark, store.folder, failing.table)
     with pytest.raises(StreamingQueryException, match="lost the connection"):
-        jobs.keep_summaries(spark, inbox.topic, FailingStore(spark, store.folder, failing.table), checkpoints, follow=True)
+        jobs.keep_summaries(spark, inbox.topic, unreliable, checkpoints, follow=True)
     assert spark.streams.active == []
 
 
@@ -139,7 +141,8 @@ def test_repeats_are_recognised_across_batches_and_spellings(inbox, store, catch
     for batch in ([body("00:01", 10), body("00:11", 1)], [body("00:01", 30)], [respelled, body("00:01", 30)]):
         inbox.send(*batch)
         catch_up(drop_repeats=True)
-    assert_rows(current_summary(store, FIVE_MINUTE).select("start_time", "data_points"), [(at("00:00"), 2), (at("00:10"), 1)])
+    counts = current_summary(store, FIVE_MINUTE).select("start_time", "data_points")
+    assert_rows(counts, [(at("00:00"), 2), (at("00:10"), 1)])
 
 
 def test_other_sensor_types_can_be_summarised(inbox, store, catch_up):
@@ -159,7 +162,8 @@ def test_versions_go_to_a_database_as_they_go_to_files(spark, inbox, catch_up):
 
 def test_a_closed_window_is_published_once_and_never_changes(spark, inbox, out_dir):
     def published():
-        return jobs.stream_closed_windows(spark, inbox.data_dir, out_dir=out_dir).select("start_time", "avg_traffic_count")
+        closed = jobs.stream_closed_windows(spark, inbox.data_dir, out_dir=out_dir)
+        return closed.select("start_time", "avg_traffic_count")
 
     inbox.send(body("00:10", 10), body("01:59:59.999999", 1))
     assert_rows(published(), [])
