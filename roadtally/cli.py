@@ -14,14 +14,16 @@ from roadtally.operators.panels import card_texts
 from roadtally.operators.readings import TRAFFIC
 from roadtally.plans import catalog
 from roadtally.plans.dashboard.jobs import dashboard_refresh
-from roadtally.plans.streams.jobs import keep_summaries
+from roadtally.plans.streams.running import keep_summaries
 from roadtally.session import build_session
 from roadtally.sources.files import write_parquet
-from roadtally.sources.stores import JdbcStore, ParquetStore, StoreUnavailable
+from roadtally.sources.stores import JdbcStore, ParquetStore, Store, StoreUnavailable
 from roadtally.sources.tables import read_readings
 from roadtally.sources.topics import FolderTopic, KafkaTopic, Topic
 from roadtally.streaming.group import checkpoints_in
 
+_START_POSITIONS = ("latest", "earliest")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -38,7 +40,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     keep_summaries(
         spark,
         _topic(arguments),
-        JdbcStore.from_settings(spark) if arguments.jdbc else ParquetStore(spark, arguments.out_dir),
+        _store(spark, arguments, arguments.out_dir),
         checkpoints_in(arguments.out_dir),
         sensor_type=arguments.sensor_type,
         start=arguments.start,
@@ -51,9 +53,9 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _dashboard(arguments: argparse.Namespace) -> None:
     """Write the data of every dashboard panel, and print the headline figures."""
     spark = _session(arguments)
-    store = JdbcStore.from_settings(spark) if arguments.jdbc else None
+    store = _store(spark, arguments, arguments.summaries or arguments.data_dir)
     while True:
-        as_of = _moment(arguments.as_of)
+        as_of = arguments.as_of()
         figures = dashboard_refresh(spark, arguments.data_dir, out_dir=arguments.out_dir, as_of=as_of, store=store)
         card_texts(figures).show(truncate=False)
         if arguments.every is None:
@@ -69,9 +71,14 @@ def _publish(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job, and print the start of its result or save all of it."""
     job = catalog.all_jobs()[arguments.job]
-    if arguments.out_dir and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"roadtally: {arguments.job} keeps no tables, so it takes no --out-dir; use --save")
-    options = {"out_dir": arguments.out_dir} if arguments.out_dir else {}
+    given = {"out_dir": arguments.out_dir, "topic": _topic(arguments), "start": arguments.start}
+    options = {name: value for name, value in given.items() if value is not None}
+    if arguments.every is not None:
+        options.update(follow=True, every=arguments.every * SECOND)
+    try:
+        inspect.signature(job).bind_partial(**options)
+    except TypeError as error:
+        raise SystemExit(f"roadtally: {arguments.job} {error}") from error
     result = job(_session(arguments), arguments.data_dir, **options)
     if arguments.save:
         write_parquet(result, arguments.save)
@@ -90,41 +97,60 @@ def _list(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stream, dashboard, publish, run, _ = (
-        _add_command(commands, command) for command in (_stream, _dashboard, _publish, _run, _list)
-    )
-    run.add_argument("job", choices=catalog.all_jobs(), metavar="job", help="see the list command")
-    for command in (dashboard, publish, run):
-        command.add_argument("data_dir", help="folder of the input tables")
-    for command in (stream, dashboard, publish, run):
-        command.add_argument("--conf", **_PAIRS, help="a Spark setting")
-    for command in (stream, publish):
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--folder", help="a folder of Parquet files that serves as the topic")
-        source.add_argument("--brokers", help="Kafka bootstrap servers")
-        command.add_argument("--topic", default="traffic-topic", help="the Kafka topic (default: %(default)s)")
-        command.add_argument("--kafka-option", **_PAIRS, help="an option of the Kafka connector")
-    for command in (stream, dashboard):
-        command.add_argument("--jdbc", action="store_true", help="use the database set by spark.roadtally.jdbc.url")
 
+    def add_command(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    stream = add_command("stream", _stream)
     stream.add_argument("out_dir", help="folder for the checkpoints and, without --jdbc, the summary tables")
-    stream.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a first start begins")
+    stream.add_argument("--jdbc", action="store_true", help="write to the database at spark.roadtally.jdbc.url")
+    stream.add_argument("--start", choices=_START_POSITIONS, default="latest", help="where a first start begins")
     stream.add_argument("--once", action="store_true", help="stop when the backlog is done")
     stream.add_argument("--every", type=float, default=0, metavar="SECONDS", help="time between micro-batches")
     stream.add_argument("--sensor-type", default=TRAFFIC, help="the readings to summarise (default: %(default)s)")
     stream.add_argument("--record-progress", action="store_true", help="log the metrics of every micro-batch")
+    _add_topic(stream, required=True)
+
+    dashboard = add_command("dashboard", _dashboard)
+    dashboard.add_argument("data_dir", help="folder of the input tables")
     dashboard.add_argument("out_dir", help="folder for the panels")
-    dashboard.add_argument("--as-of", type=_checked_moment, default="now", help="now, newest or an ISO-8601 time")
+    dashboard.add_argument("--as-of", type=_clock, default="now", help="now (default), newest or an ISO-8601 time")
     dashboard.add_argument("--every", type=float, metavar="SECONDS", help="refresh again and again with this pause")
-    run.add_argument("--out-dir", help="folder for the job's tables and checkpoints")
+    summaries = dashboard.add_mutually_exclusive_group()
+    summaries.add_argument("--summaries", metavar="FOLDER", help="read the summary tables from this folder")
+    summaries.add_argument("--jdbc", action="store_true", help="read them from spark.roadtally.jdbc.url")
+
+    publish = add_command("publish", _publish)
+    publish.add_argument("data_dir", help="folder of the input tables")
+    _add_topic(publish, required=True)
+
+    run = add_command("run", _run)
+    run.add_argument("job", choices=catalog.all_jobs(), metavar="job", help="see the list command")
+    run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--save", metavar="PATH", help="a new folder for the result as Parquet")
+    run.add_argument("--out-dir", help="folder for the tables and checkpoints of a job that keeps any")
+    run.add_argument("--start", choices=_START_POSITIONS, help="where a stream's first start begins")
+    run.add_argument("--every", type=float, metavar="SECONDS", help="keep a stream running at this pace")
+    _add_topic(run, required=False)
+
+    for command in (stream, dashboard, publish, run):
+        _add_pairs(command, "--conf", "a Spark setting")
+    add_command("list", _list)
     return parser
 
 
-def _add_command(commands: argparse.Action, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
-    parser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
-    parser.set_defaults(command=command)
-    return parser
+def _add_topic(command: argparse.ArgumentParser, *, required: bool) -> None:
+    source = command.add_mutually_exclusive_group(required=required)
+    source.add_argument("--folder", help="a folder of Parquet files that serves as the topic")
+    source.add_argument("--brokers", help="Kafka bootstrap servers")
+    command.add_argument("--topic", default="traffic-topic", help="the Kafka topic (default: %(default)s)")
+    _add_pairs(command, "--kafka-option", "an option of the Kafka connector")
+
+
+def _add_pairs(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    command.add_argument(flag, type=_pair, action="append", default=[], metavar="KEY=VALUE", help=meaning)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -134,28 +160,26 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-_PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
-
-
-def _moment(text: str) -> datetime | None:
-    if text == "newest":
-        return None
-    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
-
-
-def _checked_moment(text: str) -> str:
+def _clock(text: str) -> Callable[[], datetime | None]:
+    """A function that gives the moment from which a refresh looks back; None means the newest window."""
+    if text == "now":
+        return lambda: datetime.now(UTC)
     try:
-        _moment(text)
+        moment = None if text == "newest" else datetime.fromisoformat(text)
     except ValueError as error:
         raise argparse.ArgumentTypeError("expected now, newest or an ISO-8601 time") from error
-    return text
+    return lambda: moment
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(settings=dict(arguments.conf))
 
 
-def _topic(arguments: argparse.Namespace) -> Topic:
-    if arguments.folder:
-        return FolderTopic(arguments.folder)
-    return KafkaTopic(arguments.brokers, arguments.topic, dict(arguments.kafka_option))
+def _store(spark: SparkSession, arguments: argparse.Namespace, folder: str) -> Store:
+    return JdbcStore.from_settings(spark) if arguments.jdbc else ParquetStore(spark, folder)
+
+
+def _topic(arguments: argparse.Namespace) -> Topic | None:
+    if arguments.brokers:
+        return KafkaTopic(arguments.brokers, arguments.topic, dict(arguments.kafka_option))
+    return FolderTopic(arguments.folder) if arguments.folder else None

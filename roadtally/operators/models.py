@@ -22,6 +22,9 @@ from roadtally.sources.workspace import staged
 # A fault code can lift a mean into the millions. Model inputs stop at this multiple of the usual level.
 _INPUT_CEILING = 5.0
 _FORECAST_HISTORY = 4 * WEEK
+# A load is traffic as a share of the congestion threshold. Its mean is taken so far back, and rounded to this step.
+_LOAD_SPANS = {"quarter_hour": 10 * MINUTE, "hour": HOUR, "three_hours": 3 * HOUR}
+_LOAD_STEP = 1 / 32
 
 
 def cluster_day_shapes(hourly: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
@@ -97,26 +100,33 @@ def backtest_congestion(
     """For each window of the `test_period`, the chance that traffic is at `threshold` a `horizon` later.
 
     A logistic regression learns it from the location's last three hours. It is trained only on
-    windows whose outcome was already known when the test period began.
+    windows whose outcome was already known when the test period began. Windows with nearly the same
+    inputs are counted first, so that the solver's passes do not grow with the number of locations.
     """
-    means = known_means(five_minute)
-    cut = shift(instant(newest(means, "start_time")), -test_period)
-    described = over_timeline(
-        means.withColumn("load", _bounded(F.col(MEAN) / threshold)),
-        lambda timeline: {"congested": value_at(MEAN, timeline, horizon) >= threshold, **_recent_loads(timeline)},
-        behind=3 * HOUR,
-        ahead=horizon,
+    described = staged(
+        over_timeline(
+            known_means(five_minute).withColumn("load", _bounded(F.col(MEAN) / threshold)),
+            lambda timeline: {"congested": value_at(MEAN, timeline, horizon) >= threshold, **_recent_loads(timeline)},
+            behind=max(_LOAD_SPANS.values()),
+            ahead=horizon,
+        )
+    )
+    cut = shift(instant(newest(described, "start_time")), -test_period)
+    examples = described.where(F.col("congested").isNotNull())
+    inputs = ["load", *_LOAD_SPANS]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    training = assembler.transform(
+        examples.where(shift("start_time", horizon) <= cut)
+        .groupBy(F.col("congested").cast("double").alias("label"), *[_to_load_step(name) for name in inputs])
+        .count()
     )
-    examples = _with_features(staged(described.where(F.col("congested").isNotNull())), _congestion_features())
-    outcome_known = shift("start_time", horizon) <= cut
-    training = examples.where(outcome_known).withColumn("label", F.col("congested").cast("double"))
-    tested = examples.where(F.col("start_time") > cut)
-    share = training.agg(F.avg("label")).first()[0]
+    tested = assembler.transform(examples.where(F.col("start_time") > cut))
+    share = training.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
     if share is None or share in (0.0, 1.0):
         tested = tested.withColumn("probability", F.lit(0.5 if share is None else share))
     else:
-        tested = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training).transform(tested)
-        tested = tested.withColumn("probability", vector_to_array("probability")[1])
+        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, weightCol="count").fit(training)
+        tested = model.transform(tested).withColumn("probability", vector_to_array("probability")[1])
     return tested.select("location", "start_time", "congested", "probability")
 
 
@@ -152,12 +162,8 @@ def _forecast_features() -> dict[str, Column]:
 
 
 def _recent_loads(timeline: WindowSpec) -> dict[str, Column]:
-    return {
-        "quarter_hour": F.avg("load").over(between(timeline, -10 * MINUTE)),
-        "hour": F.avg("load").over(between(timeline, -HOUR)),
-        "three_hours": F.avg("load").over(between(timeline, -3 * HOUR)),
-    }
+    return {name: F.avg("load").over(between(timeline, -span)) for name, span in _LOAD_SPANS.items()}
 
 
-def _congestion_features() -> dict[str, Column]:
-    return {name: F.col(name) for name in ("load", "quarter_hour", "hour", "three_hours")}
+def _to_load_step(name: str) -> Column:
+    return (F.rint(F.col(name) / _LOAD_STEP) * _LOAD_STEP).alias(name)

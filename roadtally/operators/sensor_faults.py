@@ -24,12 +24,15 @@ def outages(readings: DataFrame, longer_than: timedelta = FIVE_MINUTE.lookback)
     No such silence fits inside a bucket of that length. So only the first and the last reading of
     each bucket are shuffled and ordered, however much the location sends.
     """
-    signs_of_life = traffic(readings, "location")
-    as_of = signs_of_life.agg(F.max("timestamp")).scalar()
-    return (
-        signs_of_life.groupBy("location", floor_to("timestamp", longer_than))
+    buckets = (
+        traffic(readings, "location")
+        .groupBy("location", floor_to("timestamp", longer_than))
         .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-        .withColumn("next_seen", F.lead("first_seen").over(Window.partitionBy("location").orderBy("first_seen")))
+    )
+    # As the subquery needs the same columns as the rest, Spark reuses the shuffle and scans only once.
+    as_of = buckets.agg(F.max(F.greatest("first_seen", "last_seen"))).scalar()
+    return (
+        buckets.withColumn("next_seen", F.lead("first_seen").over(Window.partitionBy("location").orderBy("first_seen")))
         .withColumn("silence", micros_between("last_seen", F.coalesce("next_seen", as_of)))
         .where(F.col("silence") > micros(longer_than))
         .withColumn("silent_seconds", F.call_function("div", F.col("silence"), F.lit(micros(SECOND))))

@@ -18,8 +18,9 @@ def current_rows(log: DataFrame, key: Sequence[str] = WINDOW_KEY, *, with_batch_
 
 def compact(log: DataFrame) -> DataFrame:
     """The current rows with their batch_id, and how many `versions` and `stored_rows` each stands for."""
-    counts = [F.count_distinct("batch_id").alias("versions"), F.count("*").alias("stored_rows")]
-    compacted = log.groupBy(*WINDOW_KEY).agg(*_newest_version(log.columns, WINDOW_KEY), *counts)
+    versions = log.groupBy(*log.columns).count()
+    counts = [F.count("*").alias("versions"), F.sum("count").alias("stored_rows")]
+    compacted = versions.groupBy(*WINDOW_KEY).agg(*_newest_version(log.columns, WINDOW_KEY), *counts)
     return compacted.select(*log.columns, "versions", "stored_rows")
 
 

@@ -1,218 +1,140 @@
-"""Jobs that stream the message topic until its backlog is done, and return what they have written.
+"""Jobs that stream the message topic, and return what they have written.
 
-All of them read the folder topic in `data_dir` unless they are given another `topic`. Tables and
-checkpoints go to `out_dir`; run a job again with the same one and it reads only new messages.
+By default they work off the backlog of the folder topic in `data_dir` and stop. With the options of
+`StreamRun`, each of them also reads Kafka, resumes an earlier run, or keeps following the topic.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import timedelta
-from typing import Any
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.clock import HOUR
-from roadtally.grains import DASHBOARD_GRAINS, FIVE_MINUTE, HOURLY, SLIDING_QUARTER_HOUR, Grain
+from roadtally.grains import DASHBOARD_GRAINS, FIVE_MINUTE, HOURLY, SLIDING_QUARTER_HOUR
 from roadtally.operators.codec import decode
 from roadtally.operators.panels import location_cards
-from roadtally.operators.readings import TRAFFIC, traffic
+from roadtally.operators.readings import traffic
 from roadtally.operators.windows import as_unchanged, stack_grains
+from roadtally.plans.streams.running import StreamOptions, StreamRun
 from roadtally.plans.summary_tables import current_summary, latest_start, read_current, recent_summary
 from roadtally.sources.snapshots import SnapshotTable
-from roadtally.sources.stores import JdbcStore, ParquetStore, Store
-from roadtally.sources.tables import message_topic, read_sites
-from roadtally.sources.topics import StartPosition, Topic
-from roadtally.sources.workspace import output_folder, staged
+from roadtally.sources.stores import JdbcStore
+from roadtally.sources.tables import read_sites
+from roadtally.sources.workspace import staged
 from roadtally.streaming import health, landing, merging, monitors, summaries
-from roadtally.streaming.group import StreamGroup, checkpoints_in
-
-
-def keep_summaries(
-    spark: SparkSession,
-    topic: Topic,
-    store: Store,
-    checkpoint_dir: str,
-    *,
-    grains: Sequence[Grain] = DASHBOARD_GRAINS,
-    sensor_type: str = TRAFFIC,
-    start: StartPosition = "earliest",
-    follow: bool = False,
-    every: timedelta = timedelta(0),
-    drop_repeats: bool = False,
-    record_progress: bool = False,
-) -> None:
-    """Run one named query per grain, each appending its changed windows to its table in the store.
-
-    Returns when the backlog is done, or with `follow` only when the queries are stopped. If the
-    store is out of reach nothing is started, and if any query fails all are stopped.
-    """
-    store.check()
-    recorder = health.ProgressRecorder(store, topic) if record_progress else None
-    with StreamGroup(spark, checkpoint_dir, follow=follow, every=every) as streams:
-        messages = streams.subscribe(topic, start)
-        readings = traffic(decode(recorder.watch(messages) if recorder else messages), sensor_type=sensor_type)
-        for grain in grains:
-            summaries.start_summary_log(streams, readings, grain, store, drop_repeats=drop_repeats)
-        streams.wait(recorder.record if recorder else None)
-
-
-def stream_both_summaries(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None, follow: bool = False
-) -> DataFrame:
+
+
+def stream_both_summaries(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep the 5-minute and the hourly table up to date from one topic, and return both."""
-    store = _summarise(spark, data_dir, out_dir, topic, follow=follow)
+    store = StreamRun(spark, data_dir, **options).summarise(DASHBOARD_GRAINS)
     return stack_grains({grain: current_summary(store, grain) for grain in DASHBOARD_GRAINS})
 
 
-def stream_five_minute_summary(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_five_minute_summary(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep the mean, maximum, minimum and count of traffic per location and 5 minutes."""
-    return current_summary(_summarise(spark, data_dir, out_dir, topic, grains=[FIVE_MINUTE]), FIVE_MINUTE)
+    store = StreamRun(spark, data_dir, **options).summarise([FIVE_MINUTE])
+    return current_summary(store, FIVE_MINUTE)
 
 
-def stream_hourly_summary(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_hourly_summary(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep the mean traffic per location and hour."""
-    return current_summary(_summarise(spark, data_dir, out_dir, topic, grains=[HOURLY]), HOURLY)
+    store = StreamRun(spark, data_dir, **options).summarise([HOURLY])
+    return current_summary(store, HOURLY)
 
 
-def stream_sliding_average(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_sliding_average(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep a smoother live figure per location: 15-minute windows that advance every 5 minutes."""
-    grain = SLIDING_QUARTER_HOUR
-    return current_summary(_summarise(spark, data_dir, out_dir, topic, grains=[grain]), grain)
+    store = StreamRun(spark, data_dir, **options).summarise([SLIDING_QUARTER_HOUR])
+    return current_summary(store, SLIDING_QUARTER_HOUR)
 
 
-def stream_deduplicated_summary(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_deduplicated_summary(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep 5-minute summaries in which a reading counts once, however often it is sent."""
-    store = _summarise(spark, data_dir, out_dir, topic, grains=[FIVE_MINUTE], drop_repeats=True)
+    store = StreamRun(spark, data_dir, **options).summarise([FIVE_MINUTE], drop_repeats=True)
     return current_summary(store, FIVE_MINUTE)
 
 
-def stream_relational_summaries(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_relational_summaries(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep both summary tables in the relational database that the session's settings name."""
     database = JdbcStore.from_settings(spark, or_embedded=True)
-    keep_summaries(spark, topic or message_topic(data_dir), database, checkpoints_in(output_folder(spark, out_dir)))
+    StreamRun(spark, data_dir, **options).summarise(DASHBOARD_GRAINS, into=database)
     return stack_grains({grain: current_summary(database, grain) for grain in DASHBOARD_GRAINS})
 
 
-def messages_to_dashboard(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def messages_to_dashboard(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Run the whole application once: from raw messages, through both tables, to each location's card."""
-    store = _summarise(spark, data_dir, out_dir, topic)
+    store = StreamRun(spark, data_dir, **options).summarise(DASHBOARD_GRAINS)
     as_of = latest_start(store, FIVE_MINUTE)
     return location_cards(recent_summary(store, FIVE_MINUTE, as_of), recent_summary(store, HOURLY, as_of))
 
 
-def stream_closed_windows(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_closed_windows(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Publish each hourly mean once it is final, for readers that cannot tell versions apart."""
-    folder = output_folder(spark, out_dir)
-    path = f"{folder}/closed_hours"
-    with _backlog(spark, data_dir, folder, topic) as (streams, messages):
+    run = StreamRun(spark, data_dir, **options)
+    path = f"{run.folder}/closed_hours"
+    with run.subscription() as (streams, messages):
         summaries.start_closed_windows(streams, traffic(decode(messages)), HOURLY, path)
     return spark.read.schema(HOURLY.schema).parquet(path).select(*HOURLY.columns)
 
 
-def stream_summary_upsert(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_summary_upsert(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Catch a copy of the stored 5-minute table up with the topic, keeping one row per window."""
-    folder = output_folder(spark, out_dir)
-    target = SnapshotTable(spark, f"{folder}/merged_five_minute", "start_time", HOUR)
+    run = StreamRun(spark, data_dir, **options)
+    target = SnapshotTable(spark, f"{run.folder}/merged_five_minute", "start_time", HOUR)
     if not target.exists():
         target.replace(as_unchanged(read_current(spark, data_dir, FIVE_MINUTE)))
-    with _backlog(spark, data_dir, folder, topic) as (streams, messages):
+    with run.subscription() as (streams, messages):
         merging.start_upsert(streams, traffic(decode(messages)), FIVE_MINUTE, target)
     return target.read()
 
 
-def stream_archive_readings(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_archive_readings(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Archive traffic readings by day and quarantine all other messages; return the archive."""
-    folder = output_folder(spark, out_dir)
-    path = f"{folder}/landed"
-    with _backlog(spark, data_dir, folder, topic) as (streams, messages):
+    run = StreamRun(spark, data_dir, **options)
+    path = f"{run.folder}/landed"
+    with run.subscription() as (streams, messages):
         landing.start_landing(streams, messages, path)
     return landing.read_archive(spark, path)
 
 
-def stream_reporting_sessions(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_reporting_sessions(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Track the stretches in which each location reported with no silence of more than 10 minutes."""
-    folder = output_folder(spark, out_dir)
-    sessions = SnapshotTable(spark, f"{folder}/reporting_sessions", "first_seen")
-    with _backlog(spark, data_dir, folder, topic) as (streams, messages):
+    run = StreamRun(spark, data_dir, **options)
+    sessions = SnapshotTable(spark, f"{run.folder}/reporting_sessions", "first_seen")
+    with run.subscription() as (streams, messages):
         merging.start_sessions(streams, traffic(decode(messages), "location"), sessions)
     return merging.read_sessions(sessions)
 
 
-def stream_offline_monitor(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_offline_monitor(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep each location's last reading, and write an alert when it has been silent for two hours."""
-    folder = output_folder(spark, out_dir)
-    presence = SnapshotTable(spark, f"{folder}/presence")
-    with _backlog(spark, data_dir, folder, topic) as (streams, messages):
-        readings = traffic(decode(messages), "location")
-        monitors.start_offline_monitor(streams, readings, presence, ParquetStore(spark, folder))
+    run = StreamRun(spark, data_dir, **options)
+    presence = SnapshotTable(spark, f"{run.folder}/presence")
+    with run.subscription() as (streams, messages):
+        monitors.start_offline_monitor(streams, traffic(decode(messages), "location"), presence, run.store)
     return presence.read()
 
 
-def stream_surge_alerts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_surge_alerts(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Alert on 5-minute means far above what the hourly history shows for that location and hour."""
-    store = ParquetStore(spark, output_folder(spark, out_dir))
+    run = StreamRun(spark, data_dir, **options)
     baselines = staged(monitors.usual_traffic(read_current(spark, data_dir, HOURLY)))
-    with _backlog(spark, data_dir, store.folder, topic) as (streams, messages):
-        monitors.start_surge_alerts(streams, traffic(decode(messages), "location"), baselines, store)
-    return monitors.read_surge_alerts(store)
+    with run.subscription() as (streams, messages):
+        monitors.start_surge_alerts(streams, traffic(decode(messages), "location"), baselines, run.store)
+    return monitors.read_surge_alerts(run.store)
 
 
-def stream_district_kpis(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def stream_district_kpis(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep the dashboard's headline figures for every district and 5-minute window."""
-    store = ParquetStore(spark, output_folder(spark, out_dir))
-    with _backlog(spark, data_dir, store.folder, topic) as (streams, messages):
+    run = StreamRun(spark, data_dir, **options)
+    with run.subscription() as (streams, messages):
         readings = traffic(decode(messages), "location")
-        monitors.start_district_figures(streams, readings, read_sites(spark, data_dir), store)
-    return monitors.read_district_figures(store)
+        monitors.start_district_figures(streams, readings, read_sites(spark, data_dir), run.store)
+    return monitors.read_district_figures(run.store)
 
 
-def topic_health(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
+def topic_health(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Count messages, bytes, and usable, delayed and early readings per topic partition and 5 minutes."""
-    store = ParquetStore(spark, output_folder(spark, out_dir))
-    with _backlog(spark, data_dir, store.folder, topic) as (streams, messages):
-        health.start_topic_health(streams, messages, store)
-    return health.read_topic_health(store)
-
-
-def _summarise(spark: SparkSession, data_dir: str, out_dir: str | None, topic: Topic | None, **options: Any) -> Store:
-    store = ParquetStore(spark, output_folder(spark, out_dir))
-    keep_summaries(spark, topic or message_topic(data_dir), store, checkpoints_in(store.folder), **options)
-    return store
-
-
-@contextmanager
-def _backlog(
-    spark: SparkSession, data_dir: str, folder: str, topic: Topic | None
-) -> Iterator[tuple[StreamGroup, DataFrame]]:
-    """Offer the topic's messages, and run the queries that the block starts until they have caught up."""
-    with StreamGroup(spark, checkpoints_in(folder)) as streams:
-        yield streams, streams.subscribe(topic or message_topic(data_dir))
-        streams.wait()
+    run = StreamRun(spark, data_dir, **options)
+    with run.subscription() as (streams, messages):
+        health.start_topic_health(streams, messages, run.store)
+    return health.read_topic_health(run.store)

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A compressed reading takes a few bytes, so one megabyte of them is already worth a task.
+SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "1m"}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,8 +22,7 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the call site of every expression more than doubles the time that a micro-batch's plan takes to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A compressed reading takes a few bytes, so one megabyte of them is already worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
+    **SCAN_DEFAULTS,
 }
 
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,10 @@ class Location:
         draft.move_to(self / name)
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str, append: bool = False) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, *partition_by: str, append: bool = False, options: Mapping[str, str] | None = None
+) -> None:
     """Write a new Parquet folder, or add to one; nothing is ever overwritten."""
+    writer = rows.write.options(**(options or {})).mode("append" if append else "errorifexists")
     with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
-        rows.write.parquet(path, mode="append" if append else "errorifexists", partitionBy=list(partition_by) or None)
+        writer.parquet(path, partitionBy=list(partition_by) or None)

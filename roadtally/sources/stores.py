@@ -8,6 +8,8 @@ import os
 import uuid
 from collections.abc import Mapping
 from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
@@ -26,7 +28,7 @@ JDBC_SETTINGS_PREFIX = "spark.roadtally.jdbc."
 PASSWORD_VARIABLE = "ROADTALLY_JDBC_PASSWORD"
 
 _DAY_COLUMN = "start_date"
-# SQLSTATE of "no such table": PostgreSQL; MySQL and H2; Derby (table, schema).
+# SQLSTATE of "no such table": PostgreSQL; H2; Derby (table, schema).
 _MISSING_TABLE_STATES = {"42P01", "42S02", "42X05", "42Y07"}
 _JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16", "fetchsize": "10000"}
 
@@ -83,11 +85,9 @@ class ParquetStore:
         """The rows that start at or after `since`, or all of them."""
         if not self.exists(table):
             return empty_table(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(table_path(self.folder, table))
-        if since is not None:
-            rows = rows.where(F.col("start_time") >= instant(since))
-            if _DAY_COLUMN in rows.columns:
-                rows = rows.where(F.col(_DAY_COLUMN) >= utc_date(instant(since)))
+        rows = _starting_from(self.spark.read.schema(schema).parquet(table_path(self.folder, table)), since)
+        if since is not None and _DAY_COLUMN in rows.columns:
+            rows = rows.where(F.col(_DAY_COLUMN) >= utc_date(instant(since)))
         return rows.select(*schema.names)
 
     def newest_start(self, table: str) -> datetime | None:
@@ -108,6 +108,7 @@ class JdbcStore:
     def __init__(self, spark: SparkSession, options: Mapping[str, str], table_names: Mapping[str, str] | None = None):
         self.spark = spark
         self._options = {**_JDBC_DEFAULTS, **options}
+        self._connections = int(self._options["numPartitions"])
         self._table_names = dict(table_names or {})
 
     @classmethod
@@ -128,7 +129,7 @@ class JdbcStore:
         if "url" not in settings:
             if not (or_embedded and is_local(spark)):
                 raise ValueError(f"set {JDBC_SETTINGS_PREFIX}url to a database that all executors can reach")
-            settings["url"] = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+            settings = {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "numPartitions": "4", **settings}
         elif PASSWORD_VARIABLE in os.environ:
             settings.setdefault("password", os.environ[PASSWORD_VARIABLE])
         return cls(spark, settings, names)
@@ -152,7 +153,8 @@ class JdbcStore:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows in bulk, creating the table if need be; each task commits one transaction."""
-        writer = rows.write.format("jdbc").options(**self._options)
+        # Left to itself Spark would coalesce, and so compute the rows in as few tasks as there are connections.
+        writer = rows.repartition(self._connections).write.format("jdbc").options(**self._options)
         writer.option("dbtable", self._name(table)).mode("append").save()
 
     def read(self, table: str, schema: StructType, since: datetime | None = None) -> DataFrame:
@@ -160,33 +162,34 @@ class JdbcStore:
 
         In a table that has no batch_id column, all rows count as loaded by hand.
         """
-        first, last = self._start_range(table)
-        if first is None:
+        if not self.exists(table):
             return empty_table(self.spark, schema)
-        reader = self._reader().option("dbtable", self._name(table))
-        lower = first if since is None else max(first, in_utc(since))
-        if lower < last:
-            reader = reader.options(
-                partitionColumn="start_time", lowerBound=lower.isoformat(), upperBound=last.isoformat()
-            )
-        rows = reader.load()
+        rows = _starting_from(self._reader().option("dbtable", self._name(table)).load(), since)
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(schemas.HAND_LOADED_BATCH))
-        if since is not None:
-            rows = rows.where(F.col("start_time") >= instant(since))
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+        bounds = pairwise([None, *self._even_cuts(table, since), None])
+        ranges = [_starting_before(_starting_from(rows, lower), upper) for lower, upper in bounds]
+        return reduce(DataFrame.union, ranges).select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
     def newest_start(self, table: str) -> datetime | None:
         """The greatest start_time, as found by the database."""
-        return self._start_range(table)[1]
-
-    def _start_range(self, table: str) -> tuple[datetime | None, datetime | None]:
         if not self.exists(table):
-            return None, None
-        query = f'SELECT MIN("start_time") AS lower_bound, MAX("start_time") AS upper_bound FROM {self._name(table)}'
-        bounds = self._reader().option("query", query).load()
-        first, last = bounds.select(F.unix_micros("lower_bound"), F.unix_micros("upper_bound")).first()
-        return from_epoch(first), from_epoch(last)
+            return None
+        return newest(self._query(f'SELECT MAX("start_time") AS newest FROM {self._name(table)}'), "newest")
+
+    def _even_cuts(self, table: str, since: datetime | None) -> list[datetime]:
+        """Start times that give each connection about as many rows.
+
+        Spark's own ranges are equally long instead. One sensor whose clock has fallen back by years
+        would leave all other rows in the last of them.
+        """
+        counts = self._query(f'SELECT "start_time", COUNT(*) AS n FROM {self._name(table)} GROUP BY "start_time"')
+        shares = [index / self._connections for index in range(self._connections)]
+        cuts = F.percentile(F.unix_micros("start_time"), shares, F.col("n").cast("long")).cast("array<long>")
+        return [from_epoch(cut) for cut in sorted(set(_starting_from(counts, since).agg(cuts).first()[0] or []))[1:]]
+
+    def _query(self, text: str) -> DataFrame:
+        return self._reader().option("query", text).load()
 
     def _name(self, table: str) -> str:
         return self._table_names.get(table, table)
@@ -206,3 +209,11 @@ class JdbcStore:
 
 
 Store = ParquetStore | JdbcStore
+
+
+def _starting_from(rows: DataFrame, moment: datetime | None) -> DataFrame:
+    return rows if moment is None else rows.where(F.col("start_time") >= instant(moment))
+
+
+def _starting_before(rows: DataFrame, moment: datetime | None) -> DataFrame:
+    return rows if moment is None else rows.where(F.isnull("start_time") | (F.col("start_time") < instant(moment)))

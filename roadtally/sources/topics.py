@@ -17,6 +17,9 @@ from roadtally.sources.files import Location, write_parquet
 
 StartPosition = Literal["earliest", "latest"]
 
+# Messages are slow to decode. Small row groups let several tasks share one file of them.
+MESSAGE_FILE_OPTIONS = {"parquet.block.row.count.limit": "20000"}
+
 _START_NOTE = "start_position.json"
 _FEW_SPLITS_BYTES = 16 * 1024 * 1024
 _SMALL_FILE_TASKS = 8
@@ -57,7 +60,7 @@ class FolderTopic:
             F.current_timestamp().alias("arrived_at"),
             "value",
         )
-        write_parquet(messages, self.path, append=True)
+        write_parquet(messages, self.path, append=True, options=MESSAGE_FILE_OPTIONS)
 
     def share_out(self, messages: DataFrame) -> DataFrame:
         """Spread this topic's messages if they lie in one small file, which one core would decode alone."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtally.functions.clock import interval
-from roadtally.session import PARQUET_DEFAULTS, is_local, session_defaults
+from roadtally.session import PARQUET_DEFAULTS, SCAN_DEFAULTS, is_local, session_defaults
 from roadtally.sources.files import Location
 from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.topics import StartPosition, Topic
@@ -72,7 +72,7 @@ class StreamGroup:
         When the watermark has moved, Spark can run an extra micro-batch without input. That is of
         use only to a query that emits windows as they close, which sets `emit_when_idle`.
         """
-        defaults = {**PARQUET_DEFAULTS, **_STATE_DEFAULTS}
+        defaults = {**PARQUET_DEFAULTS, **SCAN_DEFAULTS, **_STATE_DEFAULTS}
         if self._checkpoints.is_on_local_disk():
             defaults.update(_LOCAL_DISK_DEFAULTS)
         if is_local(self.spark):

@@ -8,6 +8,7 @@ from roadtally.operators.codec import decode
 from roadtally.operators.readings import traffic
 from roadtally.plans.replays.jobs import stream_health_metrics
 from roadtally.plans.streams import jobs
+from roadtally.plans.streams.running import keep_summaries
 from roadtally.sources.snapshots import SnapshotTable
 from roadtally.sources.topics import FolderTopic
 from roadtally.streaming import health, monitors
@@ -94,7 +95,7 @@ def test_progress_is_recorded_while_a_backlog_is_worked_off_in_steps(spark, inbo
     for minute in range(3):
         inbox.send(body("00:00", 1), body("00:00", 2), arrived=f"00:0{minute}")
     topic = FolderTopic(inbox.topic.path, max_files_per_batch=1)
-    jobs.keep_summaries(spark, topic, store, checkpoints, grains=[HOURLY], record_progress=True)
+    keep_summaries(spark, topic, store, checkpoints, grains=[HOURLY], record_progress=True)
     recorded = health.ProgressRecorder(store, topic).read()
     assert_rows(recorded.select("batch_id", "messages", "backlog_messages"), [(0, 2, 4), (1, 2, 2), (2, 2, 0)])
 

@@ -68,10 +68,15 @@ def test_older_days_of_a_parquet_table_are_never_opened(spark, store):
         store.read("hours", HOURLY.log_schema).count()
 
 
-def test_a_database_is_read_in_parallel(spark):
-    database = JdbcStore.from_settings(spark, or_embedded=True)
-    database.append("hours", frame(spark, HOURS, HOURLY.log_schema))
-    assert "numPartitions=16" in physical_plan(database.read("hours", HOURLY.log_schema))
+@pytest.mark.parametrize("connections", [1, 16])
+def test_a_database_is_read_in_even_ranges_despite_a_reset_clock(spark, connections):
+    database = JdbcStore(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4()};create=true", "numPartitions": connections})
+    starts = [at("2000-01-01"), *(at("00:00") + step * HOUR for step in range(159))]
+    hours = [(start, start + HOUR, "a", 1.5, 0) for start in starts]
+    database.append("hours", frame(spark, hours, HOURLY.log_schema))
+    rows = database.read("hours", HOURLY.log_schema)
+    assert_rows(rows, hours)
+    assert_rows(rows.groupBy(F.spark_partition_id()).count().select("count"), [(160 // connections,)] * connections)
 
 
 def test_an_unreachable_database_is_an_error_and_not_an_empty_table(spark):
@@ -124,6 +129,22 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, out_dir):
     assert earlier_read.agg(F.sum("n")).first()[0] == 10
 
 
+def test_a_table_sees_the_commits_of_another_handle(spark, out_dir):
+    reader, writer = SnapshotTable(spark, out_dir), SnapshotTable(spark, out_dir)
+    for numbers in ([0], [1], [2, 3, 4, 5]):
+        for number in numbers:
+            writer.replace(spark.range(number, number + 1))
+        assert_rows(reader.read(), [(number,)])
+        assert_rows(SnapshotTable(spark, out_dir).read(), [(number,)])
+
+
+def test_rows_without_a_time_are_merged_like_any_others(spark, out_dir):
+    table, rows = SnapshotTable(spark, out_dir, "time"), frame(spark, [(None, 1), (at("07:00"), 2)], COUNTS)
+    table.replace(rows)
+    table.merge(rows, add_counts)
+    assert_rows(table.read(), [(None, 2), (at("07:00"), 4)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, out_dir):
     table = SnapshotTable(spark, out_dir, "time")
     rows = frame(spark, [(at("07:10"), 1)], COUNTS)

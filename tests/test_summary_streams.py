@@ -8,6 +8,7 @@ from roadtally.operators.codec import decode
 from roadtally.operators.readings import traffic
 from roadtally.plans.ingest.jobs import publish_readings
 from roadtally.plans.streams import jobs
+from roadtally.plans.streams.running import keep_summaries
 from roadtally.plans.summary_tables import current_summary
 from roadtally.plans.upkeep.jobs import five_minute_windows
 from roadtally.sources.stores import JdbcStore, StoreUnavailable
@@ -31,7 +32,7 @@ def catch_up(spark, inbox, store, checkpoints):
     """Start the 5-minute stream, let it finish the backlog and stop it."""
 
     def run(into=store, checkpoint_dir=checkpoints, grains=(FIVE_MINUTE,), **options):
-        jobs.keep_summaries(spark, inbox.topic, into, checkpoint_dir, grains=grains, **options)
+        keep_summaries(spark, inbox.topic, into, checkpoint_dir, grains=grains, **options)
 
     return run
 
@@ -106,7 +107,7 @@ def test_when_either_query_fails_both_stop(spark, inbox, store, checkpoints, fai
     inbox.send(body("00:01", 10))
     unreliable = FailingStore(spark, store.folder, failing.table)
     with pytest.raises(StreamingQueryException, match="lost the connection"):
-        jobs.keep_summaries(spark, inbox.topic, unreliable, checkpoints, follow=True)
+        keep_summaries(spark, inbox.topic, unreliable, checkpoints, follow=True)
     assert spark.streams.active == []
 
 
