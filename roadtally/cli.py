@@ -4,7 +4,7 @@ import argparse
 import inspect
 import time
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -71,7 +71,7 @@ def _publish(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job, and print the start of its result or save all of it."""
     job = catalog.all_jobs()[arguments.job]
-    given = {"out_dir": arguments.out_dir, "topic": _topic(arguments), "start": arguments.start}
+    given = {name: getattr(arguments, name) for name in ("out_dir", "since", "start")} | {"topic": _topic(arguments)}
     options = {name: value for name, value in given.items() if value is not None}
     if arguments.every is not None:
         options.update(follow=True, every=arguments.every * SECOND)
@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--save", metavar="PATH", help="a new folder for the result as Parquet")
     run.add_argument("--out-dir", help="folder for the tables and checkpoints of a job that keeps any")
+    run.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="the first UTC day for an upkeep job")
     run.add_argument("--start", choices=_START_POSITIONS, help="where a stream's first start begins")
     run.add_argument("--every", type=float, metavar="SECONDS", help="keep a stream running at this pace")
     _add_topic(run, required=False)

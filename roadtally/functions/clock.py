@@ -4,7 +4,7 @@ Spark's calendar functions follow the session's time zone. Everything here works
 since the epoch instead, so that a job gives the same rows in whatever session it is run.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def from_epoch(epoch_micros: int | None) -> datetime | None:
     return None if epoch_micros is None else EPOCH + epoch_micros * MICROSECOND
 
 
+def midnight(day: date | None) -> datetime | None:
+    """The moment at which a UTC day begins."""
+    return None if day is None else datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def instant(moment: datetime | None) -> Column:
     """A timestamp literal, null for None."""
     return F.timestamp_micros(F.lit(None if moment is None else micros(in_utc(moment) - EPOCH)).cast("long"))

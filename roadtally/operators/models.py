@@ -15,8 +15,8 @@ from roadtally.functions.clock import DAY, HOUR, MINUTE, WEEK, instant, shift, u
 from roadtally.functions.day_parts import RUSH_TRAFFIC
 from roadtally.operators.ordering import between, over_timeline, value_at
 from roadtally.operators.series import HOUR_COLUMNS, MEAN, known_means, means_by_hour_of_day
+from roadtally.operators.timespans import newest
 from roadtally.session import side_by_side
-from roadtally.sources.stores import newest
 from roadtally.sources.workspace import staged
 
 # A fault code can lift a mean into the millions. Model inputs stop at this multiple of the usual level.

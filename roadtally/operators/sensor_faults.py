@@ -71,7 +71,8 @@ def outliers(readings: DataFrame, deviations: float = 6.0, min_readings: int = 1
 
     Far means by more than `deviations` times the median absolute deviation (`mad`), which counts
     as 1 if it is less. Both medians are exact and come from counts per value, so the readings
-    themselves are never sorted; they are only matched against the values found to be wild.
+    themselves are never sorted; they are only matched against the values found to be wild. If those
+    are too many to broadcast, adaptive execution splits a hot value over several tasks of the join.
     """
     group = ["location", "hour"]
     timed = measured_traffic(readings).withColumn("hour", utc_hour("timestamp"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from roadtally.functions.clock import HOUR, ceil_to, floor_to, instant
 from roadtally.grains import FIVE_MINUTE, HOURLY
 from roadtally.operators import arrivals, audits, codec, sensor_faults, versions
+from roadtally.operators.timespans import time_range
 from roadtally.plans.summary_tables import read_current
-from roadtally.sources.stores import time_range
 from roadtally.sources.tables import read_log, read_messages, read_readings, read_sites
 
 

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
-from roadtally.functions.clock import from_epoch, in_utc, instant, utc_date
+from roadtally.functions.clock import from_epoch, midnight, utc_date
+from roadtally.operators.timespans import at_or_after, before, newest
 from roadtally.session import is_local
 from roadtally.sources.files import Location, write_parquet
-from roadtally.sources.tables import table_path
+from roadtally.sources.tables import DAY_COLUMN, read_windows, table_path
 
 JDBC_SETTINGS_PREFIX = "spark.roadtally.jdbc."
 PASSWORD_VARIABLE = "ROADTALLY_JDBC_PASSWORD"
 
-_DAY_COLUMN = "start_date"
 # SQLSTATE of "no such table": PostgreSQL; H2; Derby (table, schema).
 _MISSING_TABLE_STATES = {"42P01", "42S02", "42X05", "42Y07"}
 _JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16", "fetchsize": "10000"}
@@ -42,22 +42,6 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
 
 
-def time_range(rows: DataFrame, column: str) -> tuple[datetime | None, datetime | None]:
-    """The least and the greatest value of a timestamp column, to be used as literals that scans can skip by."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return from_epoch(first), from_epoch(last)
-
-
-def newest(rows: DataFrame, column: str) -> datetime | None:
-    """The greatest value of a timestamp column."""
-    return time_range(rows, column)[1]
-
-
-def oldest(rows: DataFrame, column: str) -> datetime | None:
-    """The least value of a timestamp column."""
-    return time_range(rows, column)[0]
-
-
 class ParquetStore:
     """Tables in one data folder. Those that it writes have a sub-folder per day."""
 
@@ -78,25 +62,22 @@ class ParquetStore:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        by_day = rows.withColumn(_DAY_COLUMN, utc_date("start_time"))
-        write_parquet(by_day, table_path(self.folder, table), _DAY_COLUMN, append=True)
+        by_day = rows.withColumn(DAY_COLUMN, utc_date("start_time"))
+        write_parquet(by_day, table_path(self.folder, table), DAY_COLUMN, append=True)
 
     def read(self, table: str, schema: StructType, since: datetime | None = None) -> DataFrame:
         """The rows that start at or after `since`, or all of them."""
         if not self.exists(table):
             return empty_table(self.spark, schema)
-        rows = _starting_from(self.spark.read.schema(schema).parquet(table_path(self.folder, table)), since)
-        if since is not None and _DAY_COLUMN in rows.columns:
-            rows = rows.where(F.col(_DAY_COLUMN) >= utc_date(instant(since)))
-        return rows.select(*schema.names)
+        return read_windows(self.spark, self.folder, table, schema, since)
 
     def newest_start(self, table: str) -> datetime | None:
         """The greatest start_time; of a table kept by day, only the last day is read."""
         starts = StructType([schemas.SUMMARY_LOG["start_time"]])
         names = Location(self.spark, table_path(self.folder, table)).names()
-        days = [name.removeprefix(f"{_DAY_COLUMN}=") for name in names if name.startswith(f"{_DAY_COLUMN}=")]
+        days = [name.removeprefix(f"{DAY_COLUMN}=") for name in names if name.startswith(f"{DAY_COLUMN}=")]
         if days:
-            last_day = datetime.combine(date.fromisoformat(days[-1]), datetime.min.time())
+            last_day = midnight(date.fromisoformat(days[-1]))
             if found := newest(self.read(table, starts, last_day), "start_time"):
                 return found
         return newest(self.read(table, starts), "start_time")
@@ -164,11 +145,11 @@ class JdbcStore:
         """
         if not self.exists(table):
             return empty_table(self.spark, schema)
-        rows = _starting_from(self._reader().option("dbtable", self._name(table)).load(), since)
+        rows = at_or_after(self._reader().option("dbtable", self._name(table)).load(), "start_time", since)
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(schemas.HAND_LOADED_BATCH))
         bounds = pairwise([None, *self._even_cuts(table, since), None])
-        ranges = [_starting_before(_starting_from(rows, lower), upper) for lower, upper in bounds]
+        ranges = [before(at_or_after(rows, "start_time", lower), "start_time", upper) for lower, upper in bounds]
         return reduce(DataFrame.union, ranges).select(*[F.col(column.name).cast(column.dataType) for column in schema])
 
     def newest_start(self, table: str) -> datetime | None:
@@ -186,7 +167,8 @@ class JdbcStore:
         counts = self._query(f'SELECT "start_time", COUNT(*) AS n FROM {self._name(table)} GROUP BY "start_time"')
         shares = [index / self._connections for index in range(self._connections)]
         cuts = F.percentile(F.unix_micros("start_time"), shares, F.col("n").cast("long")).cast("array<long>")
-        return [from_epoch(cut) for cut in sorted(set(_starting_from(counts, since).agg(cuts).first()[0] or []))[1:]]
+        (found,) = at_or_after(counts, "start_time", since).agg(F.array_distinct(cuts)).first()
+        return [from_epoch(cut) for cut in (found or [])[1:]]
 
     def _query(self, text: str) -> DataFrame:
         return self._reader().option("query", text).load()
@@ -209,11 +191,3 @@ class JdbcStore:
 
 
 Store = ParquetStore | JdbcStore
-
-
-def _starting_from(rows: DataFrame, moment: datetime | None) -> DataFrame:
-    return rows if moment is None else rows.where(F.col("start_time") >= instant(moment))
-
-
-def _starting_before(rows: DataFrame, moment: datetime | None) -> DataFrame:
-    return rows if moment is None else rows.where(F.isnull("start_time") | (F.col("start_time") < instant(moment)))

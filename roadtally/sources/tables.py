@@ -1,12 +1,20 @@
 """The tables of a data folder. Each is `<name>.parquet`, a single file or a folder of files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
+from roadtally.functions.clock import instant, utc_date
 from roadtally.grains import Grain
+from roadtally.operators.timespans import at_or_after
 from roadtally.sources.topics import FolderTopic
 
+# The partition column of tables that have a folder for each UTC day of their start_time.
+DAY_COLUMN = "start_date"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies in a data folder."""
@@ -34,9 +42,19 @@ def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "sensor_sites", schemas.SITES)
 
 
-def read_log(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
+def read_log(spark: SparkSession, data_dir: str, grain: Grain, since: datetime | None = None) -> DataFrame:
     """A summary log with all its versions; it is an error if the table is missing."""
-    return _read(spark, data_dir, grain.table, grain.log_schema)
+    return read_windows(spark, data_dir, grain.table, grain.log_schema, since)
+
+
+def read_windows(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, since: datetime | None = None
+) -> DataFrame:
+    """The rows with a start_time at or after `since`. If there is a folder per day, older ones stay closed."""
+    rows = at_or_after(spark.read.schema(schema).parquet(table_path(data_dir, name)), "start_time", since)
+    if since is not None and DAY_COLUMN in rows.columns:
+        rows = rows.where(F.col(DAY_COLUMN) >= utc_date(instant(since)))
+    return rows.select(*schema.names)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

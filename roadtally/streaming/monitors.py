@@ -12,9 +12,10 @@ from roadtally.functions.measures import headline_measures, traffic_measures
 from roadtally.grains import FIVE_MINUTE, WINDOW_KEY
 from roadtally.operators.joins import join_matching_nulls, with_district
 from roadtally.operators.series import MEAN, known_means
+from roadtally.operators.timespans import newest, oldest
 from roadtally.operators.versions import current_rows
 from roadtally.sources.snapshots import BatchMark, SnapshotTable
-from roadtally.sources.stores import Store, newest, oldest
+from roadtally.sources.stores import Store
 from roadtally.sources.workspace import cached
 from roadtally.streaming.group import StreamGroup
 from roadtally.streaming.summaries import live_summary, log_schema, version_writer

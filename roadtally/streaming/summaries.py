@@ -14,6 +14,7 @@ from roadtally.operators.readings import thin_copies
 from roadtally.operators.windows import aggregate_windows, assign_windows
 from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.stores import Store
+from roadtally.sources.tables import DAY_COLUMN
 from roadtally.streaming.group import BatchHandler, StreamGroup
 
 
@@ -75,6 +76,6 @@ def start_summary_log(
 
 def start_closed_windows(streams: StreamGroup, readings: DataFrame, grain: Grain, path: str) -> StreamingQuery:
     """Publish each window exactly once, when it can no longer change, to a Parquet table kept by day."""
-    summary = live_summary(readings, grain).withColumn("start_date", utc_date("start_time"))
-    writer = summary.writeStream.outputMode("append").format("parquet").partitionBy("start_date").option("path", path)
+    summary = live_summary(readings, grain).withColumn(DAY_COLUMN, utc_date("start_time"))
+    writer = summary.writeStream.outputMode("append").format("parquet").partitionBy(DAY_COLUMN).option("path", path)
     return streams.start(f"{grain.name}_closed_windows", writer, emit_when_idle=True)

@@ -24,6 +24,11 @@ TABLES = {
     FIVE_MINUTE.table: FIVE_MINUTE.log_schema,
     HOURLY.table: HOURLY.log_schema,
 }
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "23",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def at(text: str) -> datetime:

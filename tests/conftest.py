@@ -9,7 +9,7 @@ import pytest
 from roadtally.session import build_session, session_defaults
 from roadtally.sources.stores import ParquetStore
 from tests.awkward import write_awkward_tables
-from tests.building import Inbox, write_tables
+from tests.building import MANY_PARTITIONS, Inbox, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +34,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def many_partitions(spark):
     """Spread even a few rows over many tasks and broadcast nothing, as happens with large tables."""
-    settings = {
-        "spark.sql.shuffle.partitions": "23",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_defaults(spark, {}, settings):
+    with session_defaults(spark, {}, MANY_PARTITIONS):
         yield
 
 

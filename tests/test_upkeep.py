@@ -1,9 +1,11 @@
 """Running the maintenance jobs again, and the repair lists for the sensors."""
 
+from datetime import date
+
 import pytest
 
 from roadtally import schemas
-from roadtally.functions.clock import MICROSECOND, MINUTE, SECOND
+from roadtally.functions.clock import HOUR, MICROSECOND, MINUTE, SECOND
 from roadtally.operators import sensor_faults
 from roadtally.plans.ingest.jobs import deduplicate_readings
 from roadtally.plans.upkeep import jobs
@@ -44,6 +46,21 @@ def test_a_backfill_replaces_only_the_windows_that_it_covers(spark, tmp_path, ou
     )
 
 
+@pytest.mark.parametrize("job", [jobs.backfill_hourly_summary, jobs.compact_summary_logs])
+def test_a_nightly_run_leaves_earlier_days_alone(spark, tmp_path, out_dir, job):
+    def run(value, since):
+        data_dir = write_tables(
+            tmp_path / str(value),
+            sensor_readings=[(start, "a", "traffic", value) for start in starts],
+            hourly_traffic_summary=[(start, start + HOUR, "a", float(value), value) for start in starts],
+        )
+        return job(spark, data_dir, out_dir=out_dir, since=since).select("start_time", "avg_traffic_count")
+
+    starts = [at("2025-04-01T23:00"), at("2025-04-02T00:00")]
+    run(1, None)
+    assert_rows(run(2, date(2025, 4, 2)), zip(starts, [1.0, 2.0], strict=True))
+
+
 def test_a_misspelt_name_is_traced_to_its_site_only_if_there_is_just_one(spark):
     sites = frame(spark, [(name, None, None) for name in ("café", "gate", "twin", "Twin")], schemas.SITES)
     listed_as = {"GATE": "gate", " gate  ": "gate", "CAFÉ": "café", "cafe": None, "TWIN": None, "": None}
