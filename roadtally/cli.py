@@ -1,11 +1,11 @@
 """Traffic analytics for road-sensor streams."""
 
 import argparse
-import inspect
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from roadtally.functions.clock import SECOND
@@ -15,7 +15,7 @@ from roadtally.operators.readings import TRAFFIC
 from roadtally.plans import catalog
 from roadtally.plans.dashboard.jobs import dashboard_refresh
 from roadtally.plans.streams.running import keep_summaries
-from roadtally.session import build_session
+from roadtally.session import MissingSetting, build_session
 from roadtally.sources.files import write_parquet
 from roadtally.sources.stores import JdbcStore, ParquetStore, Store, StoreUnavailable
 from roadtally.sources.tables import read_readings
@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except StoreUnavailable as error:
+    except (AnalysisException, MissingSetting, StoreUnavailable) as error:
         raise SystemExit(f"roadtally: {error}") from error
 
 
@@ -75,10 +75,8 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     if arguments.every is not None:
         options.update(follow=True, every=arguments.every * SECOND)
-    try:
-        inspect.signature(job).bind_partial(**options)
-    except TypeError as error:
-        raise SystemExit(f"roadtally: {arguments.job} {error}") from error
+    if unknown := sorted(options.keys() - catalog.options_of(job)):
+        raise SystemExit(f"roadtally: {arguments.job} has no option {' or '.join(unknown)}")
     result = job(_session(arguments), arguments.data_dir, **options)
     if arguments.save:
         write_parquet(result, arguments.save)
@@ -88,10 +86,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the jobs that `run` takes."""
+    lines = []
     for area in catalog.AREAS:
-        print(area)
-        for name, job in catalog.jobs_of(area).items():
-            print(f"  {name:30} {inspect.getdoc(job).splitlines()[0]}")
+        lines.append(area)
+        lines += [f"  {name:30} {job.__doc__.splitlines()[0]}" for name, job in catalog.jobs_of(area).items()]
+    print("\n".join(lines))
 
 
 def _parser() -> argparse.ArgumentParser:

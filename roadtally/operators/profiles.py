@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import (
-    DAY,
     HOUR,
     MINUTE,
     SECOND,

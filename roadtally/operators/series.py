@@ -111,7 +111,7 @@ def compare_with_past(hourly: DataFrame) -> DataFrame:
 
 def unusual_hours(hourly: DataFrame, z_limit: float = 4.0, history: timedelta = WEEK, min_days: int = 4) -> DataFrame:
     """Hours more than `z_limit` standard deviations from the same time of day on the days before."""
-    judged = over_timeline(
+    with_history = over_timeline(
         known_means(hourly).withColumn("time_of_day", micros_into("start_time", DAY)),
         lambda timeline: {
             name: statistic(MEAN).over(between(timeline, -history, -DAY))
@@ -121,7 +121,7 @@ def unusual_hours(hourly: DataFrame, z_limit: float = 4.0, history: timedelta =
         behind=history,
     )
     return (
-        judged.withColumn("z_score", F.try_divide(F.col(MEAN) - F.col("baseline_mean"), "baseline_std"))
+        with_history.withColumn("z_score", F.try_divide(F.col(MEAN) - F.col("baseline_mean"), "baseline_std"))
         .where((F.col("days") >= min_days) & (F.abs("z_score") > z_limit))
         .drop("time_of_day", "days")
     )

@@ -26,6 +26,10 @@ _SESSION_SETTINGS = {
 }
 
 
+class MissingSetting(ValueError):
+    """The session lacks a setting that has no safe default."""
+
+
 def build_session(app_name: str = "roadtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session; master and sizing are left to spark-submit or to `settings`."""
     return SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()

@@ -37,12 +37,12 @@ class Location:
         status = self._fs.getFileStatus(self._hadoop_path)
         return status.getLen() if status.isFile() else None
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, hidden ones left out; empty if it does not exist."""
+    def names(self, pattern: str = "[!_.]*") -> list[str]:
+        """The sorted names in this folder that match a glob, by default all but hidden ones."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path, matching))
 
     def make_folder(self) -> None:
         """Create this folder unless it exists."""

@@ -7,7 +7,7 @@ and give an empty result for a table that does not exist; any other failure is r
 import os
 import uuid
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
-from roadtally.functions.clock import from_epoch, midnight, utc_date
+from roadtally.functions.clock import from_epoch, utc_date
 from roadtally.operators.timespans import at_or_after, before, newest
-from roadtally.session import is_local
+from roadtally.session import MissingSetting, is_local
 from roadtally.sources.files import Location, write_parquet
-from roadtally.sources.tables import DAY_COLUMN, read_windows, table_path
+from roadtally.sources.tables import DAY_COLUMN, day_folders, read_windows, table_path
 
 JDBC_SETTINGS_PREFIX = "spark.roadtally.jdbc."
 PASSWORD_VARIABLE = "ROADTALLY_JDBC_PASSWORD"
@@ -74,11 +74,8 @@ class ParquetStore:
     def newest_start(self, table: str) -> datetime | None:
         """The greatest start_time; of a table kept by day, only the last day is read."""
         starts = StructType([schemas.SUMMARY_LOG["start_time"]])
-        names = Location(self.spark, table_path(self.folder, table)).names()
-        days = [name.removeprefix(f"{DAY_COLUMN}=") for name in names if name.startswith(f"{DAY_COLUMN}=")]
-        if days:
-            last_day = midnight(date.fromisoformat(days[-1]))
-            if found := newest(self.read(table, starts, last_day), "start_time"):
+        for folder in reversed(day_folders(self.spark, table_path(self.folder, table))):
+            if found := newest(self.spark.read.schema(starts).parquet(folder), "start_time"):
                 return found
         return newest(self.read(table, starts), "start_time")
 
@@ -109,7 +106,7 @@ class JdbcStore:
         names = {key.removeprefix("table."): settings.pop(key) for key in list(settings) if key.startswith("table.")}
         if "url" not in settings:
             if not (or_embedded and is_local(spark)):
-                raise ValueError(f"set {JDBC_SETTINGS_PREFIX}url to a database that all executors can reach")
+                raise MissingSetting(f"set {JDBC_SETTINGS_PREFIX}url to a database that all executors can reach")
             settings = {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "numPartitions": "4", **settings}
         elif PASSWORD_VARIABLE in os.environ:
             settings.setdefault("password", os.environ[PASSWORD_VARIABLE])

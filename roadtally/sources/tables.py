@@ -3,13 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
-from roadtally.functions.clock import instant, utc_date
+from roadtally.functions.clock import in_utc
 from roadtally.grains import Grain
 from roadtally.operators.timespans import at_or_after
+from roadtally.sources.files import Location
 from roadtally.sources.topics import FolderTopic
 
 # The partition column of tables that have a folder for each UTC day of their start_time.
@@ -50,11 +50,21 @@ def read_log(spark: SparkSession, data_dir: str, grain: Grain, since: datetime |
 def read_windows(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, since: datetime | None = None
 ) -> DataFrame:
-    """The rows with a start_time at or after `since`. If there is a folder per day, older ones stay closed."""
-    rows = at_or_after(spark.read.schema(schema).parquet(table_path(data_dir, name)), "start_time", since)
-    if since is not None and DAY_COLUMN in rows.columns:
-        rows = rows.where(F.col(DAY_COLUMN) >= utc_date(instant(since)))
-    return rows.select(*schema.names)
+    """The rows with a start_time at or after `since`, or all of them.
+
+    Spark lists every file of a table before it prunes partitions, and a stream adds files all the
+    time. So if there is a folder per day, Spark is given only those that can hold such rows.
+    """
+    path = table_path(data_dir, name)
+    paths = [path]
+    if since is not None and (days := day_folders(spark, path)):
+        paths = [folder for folder in days if folder >= f"{path}/{DAY_COLUMN}={in_utc(since).date()}"] or days[-1:]
+    return at_or_after(spark.read.schema(schema).parquet(*paths), "start_time", since).select(*schema.names)
+
+
+def day_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that is kept by day, oldest first; none for any other table."""
+    return [f"{path}/{name}" for name in Location(spark, path).names(f"{DAY_COLUMN}=*")]
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

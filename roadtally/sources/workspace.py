@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.session import is_local
+from roadtally.session import MissingSetting, is_local
 from roadtally.sources.files import write_parquet
 
 
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+            raise MissingSetting("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="roadtally-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

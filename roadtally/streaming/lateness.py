@@ -29,7 +29,7 @@ def start_late_capture(
 ) -> StreamingQuery:
     """Append each micro-batch's late traffic readings to a table, once for every grain that drops them.
 
-    Spark only counts what it drops, so its rule is applied here again: a micro-batch judges by the
+    Spark only counts what it drops, so its rule is applied here again: a micro-batch goes by the
     newest reading of all batches before the previous one. That frontier is saved after each batch.
     The outcome matches a summary stream that is given the same micro-batches.
     """

@@ -69,12 +69,12 @@ def start_offline_monitor(
             stored = presence.read().drop("online")
             before = newest(stored, "last_seen")
             everyone = stored.join(changed, "location", "left_anti").unionByName(changed)
-            judged = everyone.withColumn("online", online_at(max(reached, before or reached)))
+            assessed = everyone.withColumn("online", online_at(max(reached, before or reached)))
             went_offline = online_at(before) & ~F.col("online")
-            alerts = judged.where(went_offline).withColumn("start_time", shift("last_seen", silence))
+            alerts = assessed.where(went_offline).withColumn("start_time", shift("last_seen", silence))
             # Alerts go first: a failure in between repeats them, and never loses them.
             store.append(OFFLINE_ALERTS, alerts.select("start_time", "location", "last_seen", "last_value"))
-            presence.replace(judged, mark)
+            presence.replace(assessed, mark)
 
     return streams.start_batches("offline_monitor", totals, update)
 
@@ -100,12 +100,12 @@ def start_surge_alerts(
 ) -> StreamingQuery:
     """Raise an alert while a 5-minute window's mean is more than `ratio` times its baseline.
 
-    Windows are judged as they fill, not when they close. If later readings bring one back under
+    Windows are assessed as they fill, not when they close. If later readings bring one back under
     the limit, a version that withdraws its alert is appended.
     """
     write = version_writer(streams, store, SURGE_ALERTS)
 
-    def judge(changed: DataFrame, mark: BatchMark) -> None:
+    def assess(changed: DataFrame, mark: BatchMark) -> None:
         with cached(changed):
             since = oldest(changed, "start_time")
             if since is None:
@@ -122,7 +122,7 @@ def start_surge_alerts(
             )
             write(verdicts.select(*WINDOW_KEY, MEAN, "data_points", "baseline", "ratio", "raised"), mark)
 
-    return streams.start_batches(SURGE_ALERTS, _live_means(readings), judge)
+    return streams.start_batches(SURGE_ALERTS, _live_means(readings), assess)
 
 
 def read_surge_alerts(store: Store, since: datetime | None = None) -> DataFrame:

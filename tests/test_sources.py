@@ -58,11 +58,13 @@ def test_a_store_reads_only_from_the_given_start(spark, any_store):
     assert any_store.newest_start("hours") == at("10:00:00.000001")
 
 
-def test_older_days_of_a_parquet_table_are_never_opened(spark, store):
+def test_older_days_of_a_parquet_table_are_neither_listed_nor_opened(spark, store):
     store.append("hours", frame(spark, HOURS, HOURLY.log_schema))
     # A made-up damaged file, which fails any scan that opens it.
     Path(store.folder, "hours.parquet", "start_date=2025-03-31", "damaged.parquet").write_text("not parquet")
-    assert store.read("hours", HOURLY.log_schema, at("00:00")).count() == 2
+    recent = store.read("hours", HOURLY.log_schema, at("00:00"))
+    assert recent.count() == 2
+    assert all("start_date=2025-04-02" in listed for listed in recent.inputFiles())
     assert store.newest_start("hours") == at("10:00:00.000001")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         store.read("hours", HOURLY.log_schema).count()

@@ -66,6 +66,43 @@ def test_each_batch_appends_a_version_until_the_window_closes(spark, inbox, stor
     )
 
 
+@pytest.mark.parametrize(
+    ("batches", "written"),
+    [
+        pytest.param(
+            [
+                {"00:01": 10, "00:02": 20},
+                {"00:03": 30, "00:12": 5},
+                {"00:04": 99, "00:30": 1},
+                {"00:04": 77, "01:40": 2},
+                {"00:31": 8, "01:41": 3},
+            ],
+            [
+                {"00:00": 15.0},
+                {"00:00": 20.0, "00:10": 5.0},
+                {"00:00": 39.75, "00:30": 1.0},
+                {"00:00": 47.2, "01:40": 2.0},
+                {"00:30": 4.5, "01:40": 2.5},
+            ],
+            id="one batch behind",
+        ),
+        pytest.param(
+            [{"00:01": 10}, {"01:00": 1}, {"01:01": 1}, {"00:02": 77, "00:52": 5, "01:02": 1}],
+            [{"00:00": 10.0}, {"01:00": 1.0}, {"01:00": 1.0}, {"00:50": 5.0, "01:00": 1.0}],
+            id="two batches behind",
+        ),
+    ],
+)
+def test_a_jump_in_time_makes_readings_late_only_two_batches_on(spark, inbox, store, checkpoints, batches, written):
+    with StreamGroup(spark, checkpoints, follow=True) as streams:
+        start_summary_log(streams, traffic(decode(streams.subscribe(inbox.topic))), FIVE_MINUTE, store)
+        for batch in batches:
+            inbox.send(*(body(time, value) for time, value in batch.items()))
+            streams.catch_up()
+    expected = [(number, at(start), mean) for number, batch in enumerate(written) for start, mean in batch.items()]
+    assert_rows(versions(store), expected)
+
+
 def test_the_late_capture_holds_just_what_the_summaries_drop(spark, inbox, store, checkpoints):
     for batch in ([body("03:00", 1)], [b"noise"], [body("01:59", 2), body("02:00", 3), body("02:50", 4)]):
         inbox.send(*batch)
