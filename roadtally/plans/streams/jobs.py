@@ -18,7 +18,7 @@ from roadtally.plans.streams.running import StreamOptions, StreamRun
 from roadtally.plans.summary_tables import current_summary, latest_start, read_current, recent_summary
 from roadtally.sources.snapshots import SnapshotTable
 from roadtally.sources.stores import JdbcStore
-from roadtally.sources.tables import read_sites
+from roadtally.sources.tables import archive_path, read_sites
 from roadtally.sources.workspace import staged
 from roadtally.streaming import health, landing, merging, monitors, summaries
 
@@ -88,9 +88,12 @@ def stream_summary_upsert(spark: SparkSession, data_dir: str, **options: Unpack[
 
 
 def stream_archive_readings(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
-    """Archive traffic readings by day and quarantine all other messages; return the archive."""
+    """Archive traffic readings by day and quarantine all other messages; return the archive.
+
+    Its `out_dir` can then serve as the data folder of the backfills and of the reports on the archive.
+    """
     run = StreamRun(spark, data_dir, **options)
-    path = f"{run.folder}/landed"
+    path = archive_path(run.folder)
     with run.subscription() as (streams, messages):
         landing.start_landing(streams, messages, path)
     return landing.read_archive(spark, path)

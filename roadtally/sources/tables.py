@@ -32,14 +32,19 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.share_out(topic.read(spark))
 
 
+def archive_path(data_dir: str) -> str:
+    """Where the archive of decoded readings lies."""
+    return table_path(data_dir, "sensor_readings")
+
+
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of decoded readings of all sensor types."""
-    return _read(spark, data_dir, "sensor_readings", schemas.READINGS)
+    return _read(spark, archive_path(data_dir), schemas.READINGS)
 
 
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that are expected to report."""
-    return _read(spark, data_dir, "sensor_sites", schemas.SITES)
+    return _read(spark, table_path(data_dir, "sensor_sites"), schemas.SITES)
 
 
 def read_log(spark: SparkSession, data_dir: str, grain: Grain, since: datetime | None = None) -> DataFrame:
@@ -67,5 +72,5 @@ def day_folders(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{name}" for name in Location(spark, path).names(f"{DAY_COLUMN}=*")]
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -20,7 +20,8 @@ def start_landing(streams: StreamGroup, messages: DataFrame, path: str) -> Strea
     """Write every message to `route=archive` or to `route=quarantine` under `path`.
 
     Both go through one file sink. Each body is decoded once, and the sink's single commit log
-    puts each message in exactly one of the two, also across failures and restarts.
+    puts each message in exactly one of the two, also across failures and restarts. Read as a
+    whole, the table has the columns of `schemas.READINGS` and every reading of every sensor type.
     """
     accepted = is_usable()
     routed = diagnose(messages.withColumn("body", F.col("value"))).select(
@@ -29,6 +30,7 @@ def start_landing(streams: StreamGroup, messages: DataFrame, path: str) -> Strea
         "arrived_at",
         "timestamp",
         "location",
+        "sensor_type",
         "value",
         "fault",
         F.when(~accepted, F.col("body")).alias("body"),

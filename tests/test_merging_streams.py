@@ -9,8 +9,9 @@ from roadtally.operators.codec import decode
 from roadtally.operators.readings import traffic
 from roadtally.plans.replays import jobs as replays
 from roadtally.plans.streams import jobs
+from roadtally.plans.upkeep.jobs import backfill_five_minute_summary
 from roadtally.sources.snapshots import SnapshotTable
-from roadtally.sources.tables import read_messages
+from roadtally.sources.tables import archive_path, read_messages
 from roadtally.streaming import landing, merging
 from roadtally.streaming.group import StreamGroup
 from roadtally.streaming.replay import Replay
@@ -102,7 +103,13 @@ def test_the_quarantine_keeps_the_other_messages_untouched(spark, inbox, out_dir
     inbox.send(body("00:01", None, None), *rejected)
     archive = jobs.stream_archive_readings(spark, inbox.data_dir, out_dir=out_dir)
     assert_rows(archive, [(0, at("00:01").date(), at("00:01"), None, None)])
-    assert_rows(landing.read_quarantine(spark, f"{out_dir}/landed").select("value", "fault"), rejected.items())
+    assert_rows(landing.read_quarantine(spark, archive_path(out_dir)).select("value", "fault"), rejected.items())
+
+
+def test_a_backfill_from_the_landed_archive_equals_the_streamed_summary(spark, awkward_dir, out_dir):
+    jobs.stream_archive_readings(spark, awkward_dir, out_dir=out_dir)
+    rebuilt = backfill_five_minute_summary(spark, out_dir)
+    assert_matches_definition(jobs.stream_five_minute_summary, rebuilt, awkward_dir)
 
 
 @pytest.mark.parametrize("before_end", [0 * MINUTE, 5 * HOUR, 99 * HOUR], ids=str)
