@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from roadtally import schemas
 
 TRAFFIC = "traffic"
+# Traffic readings that are equal in these columns are copies of one another.
+READING_KEY = ("location", "timestamp", "value")
 
 
 def is_usable(sensor_type: str = TRAFFIC) -> Column:
@@ -26,7 +28,7 @@ def traffic(readings: DataFrame, *required: str, sensor_type: str = TRAFFIC) ->
 
 def measured_traffic(readings: DataFrame) -> DataFrame:
     """The traffic readings that have a time, a location and a value."""
-    return traffic(readings, "location", "value")
+    return traffic(readings, "location", "value").select(*READING_KEY)
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadtally.functions.clock import DAY, MINUTE, SECOND, floor_to, micros, micros_between, on_grid, utc_hour
 from roadtally.grains import FIVE_MINUTE
 from roadtally.operators.quantiles import with_median
-from roadtally.operators.readings import measured_traffic, traffic
-from roadtally.operators.slices import Slice, SliceReducer, reduce_slices, stretches
+from roadtally.operators.readings import READING_KEY, measured_traffic, traffic
+from roadtally.operators.slices import Slice, SliceReducer, reduce_slices, stretches, unless_at_edge
 from roadtally.sources.workspace import staged
 
 _RUNS = """
@@ -46,13 +46,12 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     Runs are found within slices of the time order. Only those that touch the edge of a slice are
     then brought together by location, to be joined with their neighbours.
     """
-    at_edge = F.col("opens_slice") | F.col("closes_slice")
     in_order = Window.partitionBy("location", "apart").orderBy("first_seen", "value", "last_seen", "opens_slice")
     continues = F.col("opens_slice") & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
     shares_reading = continues & (F.lag("last_seen").over(in_order) == F.col("first_seen"))
     return (
-        reduce_slices(measured_traffic(readings), _runs_in_slice(min_readings), _RUNS)
-        .withColumn("apart", F.when(~at_edge, F.col("first_seen")))
+        reduce_slices(measured_traffic(readings), READING_KEY, _runs_in_slice(min_readings), _RUNS)
+        .withColumn("apart", unless_at_edge("first_seen"))
         .withColumns({"continues": continues, "shares_reading": shares_reading})
         .withColumn("run", F.count_if(~F.col("continues")).over(in_order))
         .groupBy("location", "apart", "run", "value")
@@ -139,15 +138,15 @@ def unlisted_names(readings: DataFrame, sites: DataFrame) -> DataFrame:
 
 def _runs_in_slice(min_readings: int) -> SliceReducer:
     def runs(part: Slice) -> dict:
-        first, last = stretches(part.site, part.value)
-        end = last[-1]
+        first, last = stretches(part["location"], part["value"])
+        end = len(part) - 1
         kept = (first == 0) | (last == end) | (last - first + 1 >= min_readings)
         first, last = first[kept], last[kept]
         return {
-            "location": part.names.take(part.site[first]),
-            "first_seen": part.time[first],
-            "last_seen": part.time[last],
-            "value": part.value[first],
+            "location": part.take("location", first),
+            "first_seen": part.take("timestamp", first),
+            "last_seen": part.take("timestamp", last),
+            "value": part.take("value", first),
             "readings": last - first + 1,
             "opens_slice": first == 0,
             "closes_slice": last == end,

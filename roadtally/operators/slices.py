@@ -1,69 +1,86 @@
-"""Work on raw readings that depends on their order, done with a single shuffle.
+"""Work in which each row needs its neighbour, done with a single shuffle however the rows are distributed.
 
-A window per location would put a busy location into one task. Here Spark sorts all readings into
-ranges of about equal size. Each task reduces its range slice by slice to a few rows, and the caller
-joins up what lay at the edges of the slices.
+A window function would put a busy key into one task. Here Spark sorts all rows into ranges of about
+equal size. Each task reduces its range slice by slice to a few rows, and the caller joins up what
+lay at the edges of the slices.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Half a million readings, with Arrow batches of the default size.
+# Half a million rows, with Arrow batches of the default size.
 _BATCHES_PER_SLICE = 50
 
 
-class Slice(NamedTuple):
-    """Distinct readings in order. `site` is an index into `names`, and `time` is in epoch microseconds."""
+class Slice:
+    """Consecutive rows, of which those that are equal in the order's columns count once."""
 
-    names: pa.Array
-    site: np.ndarray
-    time: np.ndarray
-    value: np.ndarray
+    def __init__(self, rows: pa.Table, order: Sequence[str]):
+        self._rows = rows
+        self._numbers = {name: _as_numbers(rows[name]) for name in order}
+        self._distinct, _ = stretches(*self._numbers.values())
 
+    def __len__(self) -> int:
+        return len(self._distinct)
 
-SliceReducer = Callable[[Slice], Mapping[str, np.ndarray | pa.Array]]
+    def __getitem__(self, column: str) -> np.ndarray:
+        """A column of the order as integers: times in epoch microseconds, and a code for each text."""
+        return self._numbers[column][self._distinct]
 
+    def take(self, column: str, positions: np.ndarray) -> pa.ChunkedArray:
+        """The values of any column in the given rows."""
+        return self._rows[column].take(self._distinct[positions])
 
-def reduce_slices(readings: DataFrame, reduce: SliceReducer, columns: str) -> DataFrame:
-    """Order readings by location, time and value, none of them null, and reduce each slice to `columns`.
 
-    A cut can fall anywhere, even between copies of one reading, which then ends one slice and begins
-    the next. Copies are told apart by their input partition, which stays the same if a task is retried.
+SliceReducer = Callable[[Slice], Mapping[str, np.ndarray | pa.ChunkedArray]]
+
+
+def reduce_slices(rows: DataFrame, order: Sequence[str], reduce: SliceReducer, columns: str) -> DataFrame:
+    """Sort the rows by text, timestamp and integer columns, and reduce each slice to `columns`.
+
+    In the order's columns, only text may be null. A cut can fall anywhere, even between copies of
+    one row, which then ends one slice and begins the next. Copies are told apart by their input
+    partition, which stays the same if a task is retried.
     """
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def reduce_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_PER_SLICE)):
-            yield pa.RecordBatch.from_pydict(reduce(_as_slice(pa.Table.from_batches(some))), arrow_schema)
+            reduced = reduce(Slice(pa.Table.from_batches(some), order))
+            yield from pa.Table.from_pydict(reduced, arrow_schema).to_batches()
 
-    order = ["location", "time", "value"]
     return (
-        readings.select("location", F.unix_micros("timestamp").alias("time"), "value")
-        .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order, "origin")
-        .select(*order)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
         .sortWithinPartitions(*order)
         .mapInArrow(reduce_range, schema)
     )
 
 
+def unless_at_edge(column: str) -> Column:
+    """The column, or null in reduced rows that have `opens_slice` or `closes_slice` set.
+
+    As part of a window's key, it brings a group's few edge rows together and keeps its many others apart.
+    """
+    return F.when(~F.col("opens_slice") & ~F.col("closes_slice"), F.col(column))
+
+
 def stretches(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last index of each stretch of rows in which none of the columns changes."""
     changes = np.flatnonzero(np.logical_or.reduce([column[1:] != column[:-1] for column in columns]))
     return np.append(0, changes + 1), np.append(changes, len(columns[0]) - 1)
 
 
-def _as_slice(rows: pa.Table) -> Slice:
-    locations = rows["location"].dictionary_encode().combine_chunks()
-    columns = [locations.indices.to_numpy(), rows["time"].to_numpy(), rows["value"].to_numpy()]
-    distinct, _ = stretches(*columns)
-    return Slice(locations.dictionary, *(column[distinct] for column in columns))
+def _as_numbers(column: pa.ChunkedArray) -> np.ndarray:
+    if column.type in (pa.string(), pa.large_string()):
+        return column.dictionary_encode("encode").combine_chunks().indices.to_numpy()
+    return column.cast(pa.int64()).to_numpy()

@@ -2,12 +2,24 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.grains import WINDOW_KEY
+from roadtally.operators.slices import Slice, reduce_slices, stretches, unless_at_edge
 
-_BLOCK_BITS = 16
+# The columns of a version, and their names in the version before it.
+_PREVIOUS = {
+    "batch_id": "previous_batch_id",
+    "data_points": "previous_data_points",
+    "avg_traffic_count": "previous_avg",
+}
+_STEPS = """
+    start_time TIMESTAMP, location STRING, batch_id BIGINT, data_points BIGINT, avg_traffic_count DOUBLE,
+    previous_batch_id BIGINT, previous_data_points BIGINT, previous_avg DOUBLE,
+    opens_slice BOOLEAN, closes_slice BOOLEAN
+"""
 
 
 def current_rows(log: DataFrame, key: Sequence[str] = WINDOW_KEY, *, with_batch_id: bool = False) -> DataFrame:
@@ -27,36 +39,38 @@ def compact(log: DataFrame) -> DataFrame:
 def falling_counts(log: DataFrame) -> DataFrame:
     """Versions with fewer data points than the version before, the trace of a restart without state.
 
-    Versions are compared within blocks of 65,536 batch ids, and then only each block's first with
-    the last of the block before. A window with very many versions is thus shared by many tasks.
+    Versions are compared within slices of their order, and then only each slice's first with the
+    last of the slice before. A window with very many versions is thus shared by many tasks.
     """
-    version = F.struct("batch_id", "data_points", "avg_traffic_count")
-    in_block = Window.partitionBy(*WINDOW_KEY, "block").orderBy("batch_id")
-    versions = (
-        log.select(*WINDOW_KEY, "batch_id", "data_points", "avg_traffic_count")
-        .distinct()
-        .withColumn("block", F.shiftright("batch_id", _BLOCK_BITS))
-        .repartition(*WINDOW_KEY, "block")
-    )
-    inside = versions.select(*WINDOW_KEY, version.alias("this"), F.lag(version).over(in_block).alias("previous"))
-    across = (
-        versions.groupBy(*WINDOW_KEY, "block")
-        .agg(F.min(version).alias("this"), F.max(version).alias("last"))
-        .withColumn("previous", F.lag("last").over(Window.partitionBy(*WINDOW_KEY).orderBy("block")))
-    )
+    order = [*WINDOW_KEY, "batch_id", "data_points"]
+    edges = Window.partitionBy(*WINDOW_KEY, unless_at_edge("batch_id")).orderBy("batch_id", "opens_slice")
+    previous = {
+        name: F.when(F.col("opens_slice"), F.lag(column).over(edges)).otherwise(F.col(name))
+        for column, name in _PREVIOUS.items()
+    }
     return (
-        inside.unionByName(across.select(*inside.columns))
-        .where(F.col("this.data_points") < F.col("previous.data_points"))
-        .select(
-            *WINDOW_KEY,
-            "this.*",
-            F.col("previous.batch_id").alias("previous_batch_id"),
-            F.col("previous.data_points").alias("previous_data_points"),
-            F.col("previous.avg_traffic_count").alias("previous_avg"),
-        )
+        reduce_slices(log.select(*WINDOW_KEY, *_PREVIOUS), order, _falls_and_edges, _STEPS)
+        .withColumns(previous)
+        .where(F.col("data_points") < F.col("previous_data_points"))
+        .drop("opens_slice", "closes_slice")
     )
 
 
+def _falls_and_edges(part: Slice) -> dict:
+    # A window's first version in the slice is compared with itself.
+    earlier = np.arange(len(part)) - 1
+    first, _ = stretches(part["start_time"], part["location"])
+    earlier[first] = first
+    counts, end = part["data_points"], len(part) - 1
+    kept = np.union1d(np.flatnonzero(counts < counts[earlier]), [0, end])
+    return {
+        **{column: part.take(column, kept) for column in (*WINDOW_KEY, *_PREVIOUS)},
+        **{name: part.take(column, earlier[kept]) for column, name in _PREVIOUS.items()},
+        "opens_slice": kept == 0,
+        "closes_slice": kept == end,
+    }
+
+
 def _newest_version(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
     """One max_by per column rather than one of a struct, which Spark could only aggregate by sorting.
 

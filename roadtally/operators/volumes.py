@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import DAY, MINUTE, micros, micros_between, micros_into, utc_date
-from roadtally.operators.readings import measured_traffic
+from roadtally.operators.readings import READING_KEY, measured_traffic
 from roadtally.operators.slices import Slice, SliceReducer, reduce_slices, stretches
 
 # Rates of one location and day. `held` (microseconds) and `flow` (rate times held) leave out the last one.
@@ -26,7 +26,7 @@ def vehicles_per_day(readings: DataFrame, max_hold: timedelta = 5 * MINUTE) -> D
     valid = measured_traffic(readings).where(F.col("value") >= 0)
     next_seen = F.lead("first_seen").over(Window.partitionBy("location").orderBy("first_seen"))
     return (
-        reduce_slices(valid, _pieces_of_slice(micros(max_hold)), _PIECES)
+        reduce_slices(valid, READING_KEY, _pieces_of_slice(micros(max_hold)), _PIECES)
         .repartition("location")
         .groupBy("location", "first_seen", "last_seen", "held")
         .agg(F.expr("avg(DISTINCT last_rate)").alias("last_rate"), F.sum("flow").alias("flow"))
@@ -43,22 +43,22 @@ def vehicles_per_day(readings: DataFrame, max_hold: timedelta = 5 * MINUTE) -> D
 
 def _pieces_of_slice(max_hold_micros: int) -> SliceReducer:
     def pieces(part: Slice) -> dict:
+        site, time = part["location"], part["timestamp"]
         # The first and the last instant may have more values in other slices, so each of theirs is a piece.
-        first, last = stretches(part.site, part.time)
-        apart = np.arange(len(part.time))
+        first, last = stretches(site, time)
+        apart = np.arange(len(part))
         apart[last[0] + 1 : first[-1]] = -1
 
-        first, last = stretches(part.site, part.time, apart)
-        rate = np.add.reduceat(part.value, first, dtype=float) / (last - first + 1)
-        site, time = part.site[first], part.time[first]
+        first, last = stretches(site, time, apart)
+        rate = np.add.reduceat(part["value"], first) / (last - first + 1)
 
-        begin, end = stretches(site, time // micros(DAY), apart[first])
-        held = np.minimum(np.diff(time, append=time[-1]), max_hold_micros)
+        begin, end = stretches(site[first], time[first] // micros(DAY), apart[first])
+        held = np.minimum(np.diff(time[first], append=time[-1]), max_hold_micros)
         held[end] = 0
         return {
-            "location": part.names.take(site[begin]),
-            "first_seen": time[begin],
-            "last_seen": time[end],
+            "location": part.take("location", first[begin]),
+            "first_seen": part.take("timestamp", first[begin]),
+            "last_seen": part.take("timestamp", first[end]),
             "last_rate": rate[end],
             "held": np.add.reduceat(held, begin),
             "flow": np.add.reduceat(rate * held, begin),

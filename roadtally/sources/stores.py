@@ -122,7 +122,7 @@ class JdbcStore:
     def exists(self, table: str) -> bool:
         """Whether the table is stored."""
         try:
-            self._reader().option("dbtable", self._name(table)).load()
+            self._table(table)
         except (Py4JJavaError, PySparkException) as error:
             if self._sql_states(error) & _MISSING_TABLE_STATES:
                 return False
@@ -135,6 +135,12 @@ class JdbcStore:
         writer = rows.repartition(self._connections).write.format("jdbc").options(**self._options)
         writer.option("dbtable", self._name(table)).mode("append").save()
 
+    def load_by_hand(self, table: str, rows: DataFrame) -> None:
+        """Add rows that have no batch_id. In a table that a stream writes, they give way to its versions."""
+        if self.exists(table) and "batch_id" in self._table(table).columns:
+            rows = _as_hand_loaded(rows)
+        self.append(table, rows)
+
     def read(self, table: str, schema: StructType, since: datetime | None = None) -> DataFrame:
         """The rows that start at or after `since`, fetched in parallel ranges of start_time.
 
@@ -142,9 +148,9 @@ class JdbcStore:
         """
         if not self.exists(table):
             return empty_table(self.spark, schema)
-        rows = at_or_after(self._reader().option("dbtable", self._name(table)).load(), "start_time", since)
+        rows = at_or_after(self._table(table), "start_time", since)
         if "batch_id" not in rows.columns:
-            rows = rows.withColumn("batch_id", F.lit(schemas.HAND_LOADED_BATCH))
+            rows = _as_hand_loaded(rows)
         bounds = pairwise([None, *self._even_cuts(table, since), None])
         ranges = [before(at_or_after(rows, "start_time", lower), "start_time", upper) for lower, upper in bounds]
         return reduce(DataFrame.union, ranges).select(*[F.col(column.name).cast(column.dataType) for column in schema])
@@ -167,6 +173,9 @@ class JdbcStore:
         (found,) = at_or_after(counts, "start_time", since).agg(F.array_distinct(cuts)).first()
         return [from_epoch(cut) for cut in (found or [])[1:]]
 
+    def _table(self, table: str) -> DataFrame:
+        return self._reader().option("dbtable", self._name(table)).load()
+
     def _query(self, text: str) -> DataFrame:
         return self._reader().option("query", text).load()
 
@@ -188,3 +197,7 @@ class JdbcStore:
 
 
 Store = ParquetStore | JdbcStore
+
+
+def _as_hand_loaded(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(schemas.HAND_LOADED_BATCH).cast("long"))

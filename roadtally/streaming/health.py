@@ -66,12 +66,7 @@ class ProgressRecorder:
 
     def record(self, queries: Iterable[StreamingQuery]) -> None:
         """Append the micro-batches that have finished since the last call."""
-        reports = [json.loads(progress.json) for query in queries for progress in query.recentProgress]
-        finished = [
-            report
-            for report in reports
-            if "addBatch" in report["durationMs"] and report["batchId"] > self._recorded.get(report["runId"], -1)
-        ]
+        finished = [report for query in queries for report in self._unrecorded(query)]
         if finished:
             schema = StructType.fromDDL(_PROGRESS)
             rows = pa.Table.from_pylist(list(map(_row, finished, self._backlogs(finished))), to_arrow_schema(schema))
@@ -82,6 +77,15 @@ class ProgressRecorder:
         """All recorded micro-batches."""
         return self._store.read(STREAM_PROGRESS, StructType.fromDDL(_PROGRESS))
 
+    def _unrecorded(self, query: StreamingQuery) -> list[dict[str, Any]]:
+        """The reports of finished micro-batches. The slow list of recent ones is fetched only after a gap."""
+        last, recorded = query.lastProgress, self._recorded.get(query.runId, -1)
+        if last is None:
+            return []
+        candidates = [last] if last.batchId <= recorded + 1 else query.recentProgress
+        reports = [json.loads(progress.json) for progress in candidates]
+        return [report for report in reports if "addBatch" in report["durationMs"] and report["batchId"] > recorded]
+
     def _backlogs(self, reports: list[dict[str, Any]]) -> list[int | None]:
         """For each micro-batch, the messages in the topic beyond those that it has read."""
         if isinstance(self._topic, KafkaTopic):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from roadtally import schemas
 from roadtally.functions.clock import EPOCH, SECOND, instant, interval, utc_date
 from roadtally.grains import Grain
-from roadtally.operators.readings import thin_copies
+from roadtally.operators.readings import READING_KEY, thin_copies
 from roadtally.operators.windows import aggregate_windows, assign_windows
 from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.stores import Store
@@ -29,16 +29,15 @@ def live_summary(
     The watermark follows the start of windows, so its delay includes their width. It begins at
     1970, and windows up to then count as just after: a reset clock must not be late from the outset.
     """
-    identity = ["timestamp", "location", "value"]
     if drop_repeats:
-        readings = thin_copies(readings.select(*identity))
+        readings = thin_copies(readings.select(*READING_KEY))
     windowed = (
         assign_windows(readings, grain)
         .withColumn("opened_at", F.greatest("start_time", instant(EPOCH + SECOND)))
         .withWatermark("opened_at", interval(grain.width + grain.lateness))
     )
     if drop_repeats:
-        windowed = windowed.dropDuplicates(["opened_at", "start_time", *identity])
+        windowed = windowed.dropDuplicates(["opened_at", "start_time", *READING_KEY])
     return aggregate_windows(windowed, grain, measures, also_by=["opened_at"])
 
 

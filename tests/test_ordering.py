@@ -1,25 +1,27 @@
 """Order-dependent work gives the same rows wherever its ranges, slices and blocks are cut."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import DAY, HOUR, MINUTE
-from roadtally.operators import sensor_faults, slices, volumes
+from roadtally.grains import FIVE_MINUTE
+from roadtally.operators import sensor_faults, slices, versions, volumes
 from roadtally.operators.ordering import between, number_rows, over_timeline
-from roadtally.operators.readings import thin_copies
-from roadtally.plans.quality.jobs import stuck_sensor_runs
+from roadtally.operators.readings import READING_KEY, thin_copies
+from roadtally.plans.quality.jobs import state_loss_audit, stuck_sensor_runs
 from roadtally.plans.reports.jobs import daily_vehicle_volume
-from roadtally.sources.tables import read_readings
+from roadtally.sources.tables import read_log, read_readings
 from tests.building import at, frame, write_tables
 from tests.comparing import assert_matches_definition, assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
-    """Long runs, instants with many values and readings with many copies, around a midnight."""
+    """Long runs around a midnight, instants with many values, windows with many versions, and many copies."""
     dice, rows = random.Random(11), []
     for location in ("", "a", "b"):
         time, value = at("2025-04-01T20:00"), 0
@@ -29,7 +31,12 @@ def crowded_dir(tmp_path_factory):
             values = range(20) if dice.random() < 0.02 else [value]
             rows += [(time, location, "traffic", each) for each in values] * dice.choice([1, 1, 1, 2, 15])
     dice.shuffle(rows)
-    return write_tables(tmp_path_factory.mktemp("crowded"), sensor_readings=rows)
+    log = []
+    for location, batch_id in product((None, "", "a"), range(-1, 150)):
+        measures = dice.choice([None, 1.5, 2.5]), 9, 1, dice.randrange(4)
+        log += [(at("00:00"), at("00:05"), location, *measures, batch_id)] * dice.choice([1, 1, 2, 15])
+    dice.shuffle(log)
+    return write_tables(tmp_path_factory.mktemp("crowded"), sensor_readings=rows, realtime_traffic_summary=log)
 
 
 def with_one_hot_reading(spark):
@@ -42,21 +49,22 @@ def with_one_hot_reading(spark):
 
 @pytest.mark.usefixtures("many_partitions", "tiny_batches")
 @pytest.mark.parametrize("batches_per_slice", [1, 4, 50])
-@pytest.mark.parametrize(
-    ("operator", "job"),
-    [(sensor_faults.stuck_runs, stuck_sensor_runs), (volumes.vehicles_per_day, daily_vehicle_volume)],
-)
-def test_slices_are_joined_up_wherever_they_were_cut(spark, crowded_dir, monkeypatch, operator, job, batches_per_slice):
+def test_slices_are_joined_up_wherever_they_were_cut(spark, crowded_dir, monkeypatch, batches_per_slice):
+    def thrice(rows):
+        return rows.withColumn("copy", F.explode(F.lit([1, 2, 3]))).repartition(5, "copy")
+
     monkeypatch.setattr(slices, "_BATCHES_PER_SLICE", batches_per_slice)
-    thrice = read_readings(spark, crowded_dir).withColumn("copy", F.explode(F.lit([1, 2, 3]))).repartition(5, "copy")
-    assert assert_matches_definition(job, operator(thrice), crowded_dir) > 5
+    readings, log = thrice(read_readings(spark, crowded_dir)), thrice(read_log(spark, crowded_dir, FIVE_MINUTE))
+    assert assert_matches_definition(stuck_sensor_runs, sensor_faults.stuck_runs(readings), crowded_dir) > 5
+    assert assert_matches_definition(daily_vehicle_volume, volumes.vehicles_per_day(readings), crowded_dir) > 5
+    assert assert_matches_definition(state_loss_audit, versions.falling_counts(log), crowded_dir) > 5
 
 
 def test_copies_of_one_reading_are_spread_over_several_tasks(spark, many_partitions):
     def hot_readings(part):
-        return {"found": [int((part.time == 0).sum())]}
+        return {"found": [int((part["timestamp"] == 0).sum())]}
 
-    per_slice = slices.reduce_slices(with_one_hot_reading(spark), hot_readings, "found INT")
+    per_slice = slices.reduce_slices(with_one_hot_reading(spark), READING_KEY, hot_readings, "found INT")
     assert per_slice.where("found = 1").count() >= 5
 
 

@@ -15,7 +15,7 @@ from roadtally.sources.stores import JdbcStore, StoreUnavailable
 from roadtally.streaming.group import StreamGroup
 from roadtally.streaming.lateness import read_late_readings, start_late_capture
 from roadtally.streaming.summaries import start_summary_log
-from tests.building import FailingStore, at, body
+from tests.building import FailingStore, at, body, frame
 from tests.comparing import assert_rows
 
 
@@ -198,6 +198,15 @@ def test_versions_go_to_a_database_as_they_go_to_files(spark, inbox, catch_up):
     assert_rows(means(database), [(at("00:00"), 30.0)])
 
 
+def test_rows_loaded_by_hand_fill_gaps_and_give_way_to_the_stream(spark, inbox, catch_up):
+    database = JdbcStore.from_settings(spark, or_embedded=True)
+    inbox.send(body("00:01", 10))
+    catch_up(into=database)
+    rows = [(start, start + FIVE_MINUTE.width, "a", 77.0, 80, 70, 5) for start in (at("00:00"), at("00:05"))]
+    database.load_by_hand(FIVE_MINUTE.table, frame(spark, rows, FIVE_MINUTE.schema))
+    assert_rows(means(database), [(at("00:00"), 10.0), (at("00:05"), 77.0)])
+
+
 def test_a_closed_window_is_published_once_and_never_changes(spark, inbox, out_dir):
     def published():
         closed = jobs.stream_closed_windows(spark, inbox.data_dir, out_dir=out_dir)
