@@ -19,7 +19,8 @@ def vehicles_per_day(readings: DataFrame, max_hold: timedelta = 5 * MINUTE) -> D
 
     The rate at an instant is the mean of the distinct values there. Rates are added up in pieces
     that end with a slice of the time order, or at midnight. Only the last rate of a piece needs to
-    know the next piece, and only that one can run into the next day.
+    know the next piece, and only that one can run into the next day. So all that is brought together
+    by location is one piece per day and a few per slice.
     """
     if max_hold > DAY:
         raise ValueError("a rate cannot hold for more than a day")

@@ -6,8 +6,6 @@ import re
 from contextlib import suppress
 from datetime import UTC, datetime
 
-import pytest
-
 from roadtally import schemas
 from roadtally.functions.clock import EPOCH, HOUR, SECOND, in_utc
 from roadtally.operators.codec import decode, encode
@@ -183,7 +181,6 @@ def test_encoding_writes_the_wire_format(spark):
     ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_decoding_restores_what_was_encoded(spark, request, tables):
-    readings = read_readings(spark, request.getfixturevalue(tables))
+def test_decoding_restores_what_was_encoded(spark, any_dir):
+    readings = read_readings(spark, any_dir)
     assert_rows(decode(encode(readings)), readings)

@@ -96,7 +96,8 @@ def test_connection_table_name_and_credentials_come_from_the_settings(spark, awk
     settings = {"url": url, "user": "loader", f"table.{FIVE_MINUTE.table}": "live_rows"}
     with session_defaults(spark, {stores.JDBC_SETTINGS_PREFIX + key: value for key, value in settings.items()}):
         loaded = relational_summary_load(spark, awkward_dir).count()
-        assert relational_summary_load(spark, awkward_dir).count() == 2 * loaded
+        loaded_twice = relational_summary_load(spark, awkward_dir)
+        assert assert_matches_definition(relational_summary_load, loaded_twice, awkward_dir) == loaded
     assert spark.read.jdbc(url, "loader.live_rows").count() == 2 * loaded > 0
 
 

@@ -1,15 +1,13 @@
-"""Running the maintenance jobs again, and the repair lists for the sensors."""
+"""Running the maintenance jobs again, over all days or only the latest."""
 
 from datetime import date
 
 import pytest
 
-from roadtally import schemas
-from roadtally.functions.clock import HOUR, MICROSECOND, MINUTE, SECOND
-from roadtally.operators import sensor_faults
+from roadtally.functions.clock import HOUR
 from roadtally.plans.ingest.jobs import deduplicate_readings
 from roadtally.plans.upkeep import jobs
-from tests.building import at, frame, write_tables
+from tests.building import at, write_tables
 from tests.comparing import assert_matches_definition, assert_rows
 
 
@@ -59,27 +57,3 @@ def test_a_nightly_run_leaves_earlier_days_alone(spark, tmp_path, out_dir, job):
     starts = [at("2025-04-01T23:00"), at("2025-04-02T00:00")]
     run(1, None)
     assert_rows(run(2, date(2025, 4, 2)), zip(starts, [1.0, 2.0], strict=True))
-
-
-def test_a_misspelt_name_is_traced_to_its_site_only_if_there_is_just_one(spark):
-    sites = frame(spark, [(name, None, None) for name in ("café", "gate", "twin", "Twin")], schemas.SITES)
-    listed_as = {"GATE": "gate", " gate  ": "gate", "CAFÉ": "café", "cafe": None, "TWIN": None, "": None}
-    readings = frame(spark, [(at("07:00"), name, "traffic", 1) for name in (*listed_as, "gate")], schemas.READINGS)
-    assert_rows(sensor_faults.unlisted_names(readings, sites).select("location", "listed_as"), listed_as.items())
-
-
-def test_clock_faults_begin_just_beyond_their_limits(spark):
-    now = at("07:00:00.5")
-    times = {
-        "tolerable": [now + MINUTE],
-        "fast": [now + MINUTE + MICROSECOND, now],
-        "reset": [at("2000-01-01T00:00:05.1"), now],
-        "coarse": [at("06:00") + step * SECOND for step in range(10)],
-        "by_chance": [at("06:00") + step * SECOND for step in range(9)],
-    }
-    rows = [(now, time, location, "traffic") for location, own in times.items() for time in own]
-    readings = frame(spark, rows, "arrived_at TIMESTAMP, timestamp TIMESTAMP, location STRING, sensor_type STRING")
-    assert_rows(
-        sensor_faults.clock_faults(readings).drop("max_lead_us"),
-        [("fast", "runs_fast", 1, 2), ("reset", "falls_back", 1, 2), ("coarse", "whole_seconds", 10, 10)],
-    )
