@@ -108,8 +108,9 @@ def live_heatmap(
     store: Store | None = None,
 ) -> DataFrame:
     """Write the matrix of traffic by location and time slot for the last two hours, and return its cells."""
-    matrix = panels.heatmap_matrix(_recent(spark, data_dir, store, FIVE_MINUTE, as_of))
-    return panels.heatmap_cells(save(matrix, f"{output_folder(spark, out_dir)}/heatmap"))
+    with cached(_recent(spark, data_dir, store, FIVE_MINUTE, as_of)) as live:
+        matrix = save(panels.heatmap_matrix(live), f"{output_folder(spark, out_dir)}/heatmap")
+    return panels.heatmap_cells(matrix)
 
 
 def chart_series(

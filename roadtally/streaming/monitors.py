@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadtally.functions.clock import instant, shift, utc_hour
+from roadtally.functions.clock import DAY, HOUR, instant, shift, utc_hour
 from roadtally.functions.measures import headline_measures, traffic_measures
 from roadtally.grains import FIVE_MINUTE, WINDOW_KEY
 from roadtally.operators.joins import join_matching_nulls, with_district
 from roadtally.operators.series import MEAN, known_means
-from roadtally.operators.timespans import newest, oldest
+from roadtally.operators.timespans import newest, oldest, time_range
 from roadtally.operators.versions import current_rows
 from roadtally.sources.snapshots import BatchMark, SnapshotTable
 from roadtally.sources.stores import Store
@@ -107,14 +107,16 @@ def start_surge_alerts(
 
     def assess(changed: DataFrame, mark: BatchMark) -> None:
         with cached(changed):
-            since = oldest(changed, "start_time")
+            since, until = time_range(changed, "start_time")
             if since is None:
                 return
+            # A micro-batch spans an hour or two, so most baselines need not take part in the join.
+            in_span = F.pmod(F.col("hour") - since.hour, F.lit(DAY // HOUR)) <= (until - since) // HOUR + 1
             standing = read_surge_alerts(store, since).select(*WINDOW_KEY, F.lit(True).alias("was_raised"))
             verdicts = (
                 changed.where(F.col("data_points") >= min_data_points)
                 .withColumn("hour", utc_hour("start_time"))
-                .join(baselines, ["location", "hour"])
+                .join(baselines.where(in_span), ["location", "hour"])
                 .withColumn("ratio", F.col(MEAN) / F.col("baseline"))
                 .withColumn("raised", F.col("ratio") > ratio)
                 .join(standing, list(WINDOW_KEY), "left")

@@ -62,6 +62,15 @@ def test_a_surge_alert_is_raised_withdrawn_and_raised_again(spark, tmp_path, inb
     assert after(180) == [(5, 3.0)]
 
 
+def test_a_short_batch_around_midnight_meets_the_baselines_of_both_hours(spark, tmp_path, inbox):
+    hours = [at("2025-03-30T23:00"), at("2025-03-31T00:00"), at("2025-03-31T01:00")]
+    history = [(*hours[:2], "a", 10.0, 1), (*hours[1:], "a", 20.0, 1)]
+    data_dir = write_tables(tmp_path / "history", **{HOURLY.table: history})
+    inbox.send(*[body("2025-04-01T23:59", 40), body("00:01", 40)] * 3)
+    alerts = jobs.stream_surge_alerts(spark, data_dir, topic=inbox.topic)
+    assert_rows(alerts.select("start_time", "ratio"), [(at("2025-04-01T23:55"), 4.0), (at("00:00"), 2.0)])
+
+
 def test_district_figures_include_locations_that_the_batch_did_not_change(spark, tmp_path, inbox, out_dir):
     data_dir = write_tables(tmp_path / "sites", sensor_sites=[("a", "north", None), ("b", "north", None)])
     inbox.send(body("07:01", 10), body("07:01", 50, "b"), body("07:01", 5, "unlisted"), body("07:06", 1))

@@ -8,9 +8,9 @@ from tests.comparing import assert_rows
 
 
 def test_a_misspelt_name_is_traced_to_its_site_only_if_there_is_just_one(spark):
-    cafe = "café"
+    cafe = "caf\u00e9"
     sites = frame(spark, [(name, None, None) for name in (cafe, "gate", "twin", "Twin")], schemas.SITES)
-    listed_as = {"GATE": "gate", " gate  ": "gate", "CAFÉ": cafe, "cafe": None, "TWIN": None, "": None}
+    listed_as = {"GATE": "gate", " gate  ": "gate", "CAFE\u0301": cafe, "cafe": None, "TWIN": None, "": None}
     readings = frame(spark, [(at("07:00"), name, "traffic", 1) for name in (*listed_as, "gate")], schemas.READINGS)
     assert_rows(sensor_faults.unlisted_names(readings, sites).select("location", "listed_as"), listed_as.items())
 

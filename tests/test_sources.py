@@ -19,7 +19,7 @@ from roadtally.sources.stores import JdbcStore, StoreUnavailable
 from roadtally.sources.topics import FolderTopic, KafkaTopic, kafka_messages
 from roadtally.sources.workspace import output_folder, shared_folder
 from tests.building import at, frame
-from tests.comparing import assert_rows, physical_plan
+from tests.comparing import assert_matches_definition, assert_rows, physical_plan
 
 HOURS = [(start, start + HOUR, "a", 1.5, 0) for start in (at("2025-03-31T10:00"), at("09:00"), at("10:00:00.000001"))]
 COUNTS = "time TIMESTAMP, n BIGINT"
