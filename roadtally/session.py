@@ -46,19 +46,19 @@ def session_defaults(
     spark: SparkSession, defaults: Mapping[str, str], required: Mapping[str, str] | None = None
 ) -> Iterator[None]:
     """Within the block, apply all `required` settings and those `defaults` that the session leaves open."""
-    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    settings.update(required or {})
-    previous = {key: spark.conf.get(key, None) for key in settings}
+    required = dict(required or {})
+    previous = {key: spark.conf.get(key, None) for key in (*defaults, *required)}
+    settings = {key: value for key, value in defaults.items() if previous[key] is None} | required
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
+        for key in settings:
+            if previous[key] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, previous[key])
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -7,9 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.session import MissingSetting, is_local
+from roadtally.session import MissingSetting, is_local, session_defaults
 from roadtally.sources.files import write_parquet
 
+# Otherwise cached rows keep all shuffle partitions however few they are, and so does every step after them.
+_CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -53,7 +56,9 @@ def staged(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors within the block; what is lost with one is computed again."""
+    with session_defaults(rows.sparkSession, _CACHE_DEFAULTS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
