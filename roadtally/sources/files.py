@@ -26,6 +26,10 @@ class Location:
         """Whether there is a file or a folder here."""
         return self._fs.exists(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The absolute path with its file system, escaped as a URI."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def is_on_local_disk(self) -> bool:
         """Whether the path is on a disk or mount of this machine."""
         return self._fs.getScheme() == "file"
