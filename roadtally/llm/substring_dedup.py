@@ -15,11 +15,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.llm.batches import list_array, run_bounds, sized_batches
 from roadtally.llm.frames import materialised, total_bytes
+from roadtally.llm.spans import SPANS, merged_spans
 from roadtally.llm.words import HashedWords, scrambled, utf8
 
 # The base of the hash that picks a bucket: the first 64 bits of the fraction of the square root of 3.
@@ -52,13 +53,14 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, bucket_
         .groupBy("bucket")
         .applyInArrow(_repeated_windows, "doc_id long, positions array<int>")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
-        .select("doc_id", _maximal_spans(F.col("positions"), window_words).alias("spans"))
+        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("starts"))
+        .withColumn("ends", F.transform("starts", lambda start: start + window_words))
+        .select("doc_id", merged_spans(F.col("starts"), F.col("ends")).alias("spans"))
     )
     return (
         texts.join(spans, "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
-        .mapInArrow(_cut_spans, "doc_id long, text binary, n_words long, n_removed long, spans array<struct<start int, end int>>")
+        .mapInArrow(_cut_spans, f"doc_id long, text binary, n_words long, n_removed long, spans {SPANS}")
         .withColumn("text", F.col("text").cast("string"))
     )
 
@@ -125,13 +127,6 @@ def _unpack(pack: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray
     return records
 
 
-def _maximal_spans(positions: Column, width: int) -> Column:
-    """Windows that begin at the sorted positions, merged wherever they overlap or touch."""
-    firsts = F.filter(positions, lambda at, index: F.coalesce(at - F.get(positions, index - 1) > width, F.lit(True)))
-    lasts = F.filter(positions, lambda at, index: F.coalesce(F.get(positions, index + 1) - at > width, F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + width).alias("end")))
-
-
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sized_batches(batches, "text", _PORTION_BYTES):
         texts, n_words, n_removed = zip(*map(_cut, batch["text"].to_pylist(), batch["spans"].to_pylist()), strict=True)
