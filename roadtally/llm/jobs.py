@@ -1,12 +1,28 @@
-"""The corpus operators, each applied with its production settings to a whole table of a data folder."""
+"""The corpus operators with their production settings, each applied to a whole table of a data folder."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.llm import mixing, token_records, warc
+from roadtally.llm.decontamination import find_contamination
+from roadtally.llm.frames import materialised
+from roadtally.llm.main_text import extract_main_text, fit_block_model
 from roadtally.llm.minhash import MinHash
 from roadtally.llm.near_dedup import near_duplicate_groups
+from roadtally.llm.permutation_index import build_index
+from roadtally.llm.quality import judge_documents
 from roadtally.llm.substring_dedup import remove_repeated_passages
 from roadtally.llm.tables import read_table
+from roadtally.llm.text_classifier import fit_classifier
+from roadtally.llm.url_filter import ALLOW, BLOCK, judge_urls
+from roadtally.sources.workspace import output_folder
+
+WANTED_LABELS = {"quality": True, "toxic": False}
+SOURCE_WEIGHTS = (3, 1, 2)
+TOKENIZER_NAME = "byte_bpe_50k.json"
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +36,89 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=13)
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def web_archive(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC, storing a payload of 1000 bytes or more once, and list what the archives then hold."""
+    folder = output_folder(spark, out_dir)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder, revisit_bytes=1000)
+    payload = F.struct(F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    records = materialised(warc.read_archives(spark, folder).withColumn("payload", payload).drop("url"))
+    responses = records.where(F.col("record_type") == "response")
+    originals = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload")
+    revisits = records.drop("payload").join(originals.distinct(), "refers_to_record")
+    return responses.unionByName(revisits, allowMissingColumns=True).select("page_id", "payload.*", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, data_dir: str, *, docs: DataFrame | None = None) -> DataFrame:
+    """Each document's chance to be of good quality and to be toxic, learnt from `labels`, and whether it is kept.
+
+    Documents have no URL, so their source stands for the host and their language for its sections.
+    """
+    labelled = read_table(spark, data_dir, "documents")
+    classifier = fit_classifier(labelled, read_table(spark, data_dir, "labels"), list(WANTED_LABELS))
+    return judge_documents(docs or labelled, classifier, WANTED_LABELS, host=F.col("source"), path=F.col("lang"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into the training mix, beside its source's size and target."""
+    return training_mix(read_table(spark, data_dir, "documents")).report()
+
+
+def training_mix(docs: DataFrame) -> mixing.Mix:
+    """The mix in which the sources weigh 3, 1, 2 in turn, share 150% of all words and are used at most twice."""
+    sizes = mixing.measure(docs)
+    return mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS), budget_share=1.5, max_epochs=2)
+
+
+def token_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    docs: DataFrame | None = None,
+    out_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as token records that end in id 0, and list each record's place, length and CRC as read back.
+
+    The tokenizer lies in `tokenizer_dir`, by default the folder in the environment variable TOKENIZER_DIR.
+    """
+    folder = output_folder(spark, out_dir)
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    token_records.write_token_records(docs or read_table(spark, data_dir, "documents"), folder, tokenizer_file, end_id=0)
+    n_tokens = F.shiftright(F.octet_length("ids"), 2).cast("long")
+    records = token_records.read_token_records(spark, folder)
+    return records.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str, *, docs: DataFrame | None = None) -> DataFrame:
+    """How many words of each document lie in 10-word windows of benchmark items, and of which items."""
+    docs = docs or read_table(spark, data_dir, "documents")
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"), window_words=10)
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_block_model(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule. A URL that no rule fits is allowed."""
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product that the index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20, skip_own_id=True)
