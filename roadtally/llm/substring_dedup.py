@@ -29,6 +29,7 @@ _PORTION_BYTES = 4 << 20
 # `beaten` marks a window that its own portion has already seen in an earlier document.
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("beaten", "?")])
 _PLACE_BYTES = _WINDOW.itemsize - 8
+_PACKS = "bucket long, pack binary"
 
 
 def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, bucket_bytes: int = 4 << 20) -> DataFrame:
@@ -49,11 +50,11 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, bucket_
     buckets = max(2 * tasks, total_bytes(texts, "text") // bucket_bytes)
     spans = materialised(
         texts.where(F.col("doc_id").isNotNull())
-        .mapInArrow(partial(_deal_windows, window_words, buckets), "bucket long, pack binary")
+        .mapInArrow(partial(_deal_windows, window_words, buckets), _PACKS)
         .groupBy("bucket")
-        .applyInArrow(_repeated_windows, "doc_id long, positions array<int>")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("starts"))
+        .applyInArrow(lambda bucket: _repeated_windows(bucket, buckets // 2), _PACKS)
+        .groupBy("bucket")
+        .applyInArrow(_starts_by_document, "doc_id long, starts array<int>")
         .withColumn("ends", F.transform("starts", lambda start: start + window_words))
         .select("doc_id", merged_spans(F.col("starts"), F.col("ends")).alias("spans"))
     )
@@ -71,7 +72,6 @@ def _deal_windows(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -
     Only a portion's earliest document sends a window to the window's bucket. The later ones already
     know their fate and are spread by document, so no passage makes a bucket large by being common.
     """
-    compressor = zstandard.ZstdCompressor(level=1)
     for batch in sized_batches(batches, "text", _PORTION_BYTES):
         words = HashedWords(batch["text"].to_pylist())
         rows, starts = words.windows(width)
@@ -82,24 +82,24 @@ def _deal_windows(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -
         windows["beaten"] = beaten = _seen_earlier(windows)
         windows["hash"][beaten] = 0
         draw = np.where(beaten, windows["doc_id"].astype(np.uint64), words.rabin_karp(starts, width, _BUCKET_BASE))
-        bucket = (scrambled(draw) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        windows, bucket = windows.take(order), bucket[order]
-        bounds = run_bounds(bucket)
-        packs = [_pack(windows[start:stop], compressor) for start, stop in pairwise(bounds)]
-        yield pa.record_batch({"bucket": bucket[bounds[:-1]].astype(np.int64), "pack": pa.array(packs, pa.binary())})
+        yield _packs(windows, draw, buckets)
 
 
-def _repeated_windows(bucket: pa.Table) -> pa.Table:
-    """The positions, per document, of a bucket's windows that an earlier document holds."""
-    decompressor = zstandard.ZstdDecompressor()
-    records = np.concatenate([_unpack(pack, decompressor) for pack in bucket["pack"].to_pylist()])
-    windows = records.reshape(-1).view(_WINDOW)
+def _repeated_windows(bucket: pa.Table, document_buckets: int) -> pa.Table:
+    """The windows of a bucket that an earlier document holds, packed anew by document."""
+    windows = _windows_in(bucket)
     repeated = windows[windows["beaten"] | _seen_earlier(windows)]
-    repeated = repeated.take(np.argsort(repeated["doc_id"]))
-    bounds = run_bounds(repeated["doc_id"])
-    positions = list_array(np.ascontiguousarray(repeated["position"]), np.diff(bounds))
-    return pa.table({"doc_id": repeated["doc_id"][bounds[:-1]], "positions": positions})
+    repeated["hash"], repeated["beaten"] = 0, True
+    return pa.table(_packs(repeated, repeated["doc_id"].astype(np.uint64), document_buckets))
+
+
+def _starts_by_document(bucket: pa.Table) -> pa.Table:
+    """The sorted positions of each document's windows in a bucket."""
+    windows = _windows_in(bucket)
+    order = np.lexsort((windows["position"], windows["doc_id"]))
+    doc_ids = windows["doc_id"][order]
+    bounds = run_bounds(doc_ids)
+    return pa.table({"doc_id": doc_ids[bounds[:-1]], "starts": list_array(windows["position"][order], np.diff(bounds))})
 
 
 def _seen_earlier(windows: np.ndarray) -> np.ndarray:
@@ -112,6 +112,21 @@ def _seen_earlier(windows: np.ndarray) -> np.ndarray:
     return seen
 
 
+def _packs(windows: np.ndarray, draw: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket to which `draw` sends some of the windows."""
+    bucket = (scrambled(draw) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    windows, bucket, compressor = windows.take(order), bucket[order], zstandard.ZstdCompressor(level=1)
+    bounds = run_bounds(bucket)
+    packs = [_pack(windows[start:stop], compressor) for start, stop in pairwise(bounds)]
+    return pa.record_batch({"bucket": bucket[bounds[:-1]].astype(np.int64), "pack": pa.array(packs, pa.binary())})
+
+
+def _windows_in(bucket: pa.Table) -> np.ndarray:
+    decompressor = zstandard.ZstdDecompressor()
+    return np.concatenate([_unpack(pack, decompressor) for pack in bucket["pack"].to_pylist()]).ravel().view(_WINDOW)
+
+
 def _pack(windows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """The count, the hashes as they are, and the other bytes plane by plane, which shrinks them to about two."""
     records = windows.view(np.uint8).reshape(len(windows), -1)
