@@ -28,38 +28,52 @@ _CUT_AT_QUOTES = (
     )) AS _usual""",
 )
 
-# from_json stops reading after the first complete value. Nested in the envelope, a body with
-# anything after its closing brace is a syntax error, or leaves `complete` unread.
+# The parser fails a whole body for one field of the wrong type, unless all fields are read as text; but then
+# it no longer tells "60" from 60. So strings are first given a leading ~, and numbers are put in quotes
+# with a trailing one. Neither makes a body valid that was not.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"?|(?<![\d.])({_NUMBER})(?=\s*+[,\]}}])'
+_MARKED_FIELDS = ", ".join(f"`~{name}` STRING" for name in schemas.READINGS.names)
+
+# The parser also stops reading after the first complete value. A body is one whole object only if a seal
+# is the very next element after it. No body can forge the seal, as all of its own keys are marked.
 _PARSE_AS_JSON = (
-    """from_json(
-        IF(_usual IS NULL, '{"body":[' || _text || '],"complete":true}', NULL),
-        'body ARRAY<STRUCT<timestamp VARIANT, location STRING, sensor_type STRING, value VARIANT>>,
-         complete BOOLEAN, malformed STRING',
+    rf"""regexp_replace(IF(_usual IS NULL, _text, NULL), r'{_STRING_OR_NUMBER}', '"$2~$1"') AS _marked""",
+    f"""from_json(
+        '{{"parts":[' || _marked || ',{{"seal":true}}]}}',
+        'parts ARRAY<STRUCT<{_MARKED_FIELDS}, seal BOOLEAN>>, malformed STRING',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed')
     ) AS _envelope""",
-    """IF(
-        _envelope.complete AND _envelope.malformed IS NULL AND size(_envelope.body) = 1, get(_envelope.body, 0), NULL
-    ) AS _body""",
+    "IF(_envelope.malformed IS NULL AND get(_envelope.parts, 1).seal, get(_envelope.parts, 0), NULL) AS _body",
 )
 
-# Plain casts would also take a bare year or time of day for a timestamp, and 60.5 or "60" for a value.
+# A calendar date and a time of day, each in the basic or the extended format. Groups 7 to 10 may be missing:
+# minutes, seconds, fraction and zone. A plain cast would also take a bare year or time of day.
+_ISO_TIME = rf"^~((?!0000)\d{{4}})(-?)(\d\d)\2(\d\d)[T ](\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d++))?)?)?({_ZONE})?\z"
+_INTEGER = r"^-?\d{1,18}(?=~\z)"
+_NAME = rf"(?s)^(?:~(.*+)|({_NUMBER})~)\z"
 _CHECK_FIELDS = (
-    "try_cast(_body.timestamp AS STRING) AS _time",
-    rf"""CASE
-        WHEN _time RLIKE r'^{_UP_TO_MINUTES}{_SECONDS}\z' THEN _time || 'Z'
-        WHEN _time RLIKE r'^{_UP_TO_MINUTES}{_SECONDS}{_ZONE}\z' THEN _time
-        WHEN _time RLIKE r'^{_UP_TO_MINUTES}\z' THEN _time || ':00Z'
-        WHEN _time RLIKE r'^{_UP_TO_MINUTES}{_ZONE}\z' THEN overlay(_time, ':00', length('yyyy-MM-ddTHH:mm') + 1, 0)
-    END AS _zoned_time""",
-    "IF(schema_of_variant(_body.timestamp) = 'BIGINT', try_cast(_body.timestamp AS BIGINT), NULL) AS _seconds",
+    f"""IF(
+        _body.`~timestamp` RLIKE r'{_ISO_TIME}',
+        regexp_replace(_body.`~timestamp`, r'{_ISO_TIME}', '$1-$3-$4T$5|$7|$8|$9|$10'),
+        NULL
+    ) AS _time""",
+    """concat(
+        split_part(_time, '|', 1), ':', rpad(split_part(_time, '|', 2), 2, '0'),
+        ':', rpad(split_part(_time, '|', 3), 2, '0'), '.', rpad(split_part(_time, '|', 4), 6, '0'),
+        IF(endswith(_time, '|'), 'Z', split_part(_time, '|', 5))
+    ) AS _zoned_time""",
+    f"bigint(regexp_substr(_body.`~timestamp`, r'{_INTEGER}')) AS _seconds",
     f"""struct(
         coalesce(
             try_cast(_zoned_time AS TIMESTAMP_LTZ),
             timestamp_seconds(IF(_seconds BETWEEN {_FIRST_EPOCH_SECOND} AND {_LAST_EPOCH_SECOND}, _seconds, NULL))
         ) AS timestamp,
-        _body.location AS location,
-        _body.sensor_type AS sensor_type,
-        IF(schema_of_variant(_body.value) = 'BIGINT', try_cast(_body.value AS INT), NULL) AS value
+        IF(_body.`~location` RLIKE r'{_NAME}', regexp_replace(_body.`~location`, r'{_NAME}', '$1$2'), NULL) AS location,
+        IF(
+            _body.`~sensor_type` RLIKE r'{_NAME}', regexp_replace(_body.`~sensor_type`, r'{_NAME}', '$1$2'), NULL
+        ) AS sensor_type,
+        try_cast(regexp_substr(_body.`~value`, r'{_INTEGER}') AS INT) AS value
     ) AS _parsed""",
 )
 

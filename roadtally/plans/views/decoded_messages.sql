@@ -12,8 +12,10 @@ SELECT
         WHEN regexp_full_match(time_text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')
             THEN try_cast(time_text AS TIMESTAMPTZ)
     END AS "timestamp",
-    body ->> '$.location' AS location,
-    body ->> '$.sensor_type' AS sensor_type,
+    CASE WHEN json_type(body, '$.location') NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN body ->> '$.location' END AS location,
+    CASE
+        WHEN json_type(body, '$.sensor_type') NOT IN ('OBJECT', 'ARRAY', 'BOOLEAN') THEN body ->> '$.sensor_type'
+    END AS sensor_type,
     CASE
         WHEN json_type(body, '$.value') IN ('BIGINT', 'UBIGINT') THEN try_cast(body ->> '$.value' AS INTEGER)
     END AS value

@@ -14,6 +14,8 @@ from tests.building import at, body, frame
 from tests.comparing import assert_rows, physical_plan, rows_of
 
 NOTHING = (None, None, None, None)
+# Python reads ISO-8601, but also any separator, a fraction after hours or minutes, and offsets with seconds.
+STANDARD_SHAPE = r"[\d-]{8,10}[T ](\d\d(:?\d\d){0,2}|\d\d(:?\d\d){2}[.,]\d+)(Z|[+-]\d\d(:?[0-5]\d)?)?"
 
 NOT_ONE_OBJECT = [
     None,
@@ -34,6 +36,13 @@ NOT_ONE_OBJECT = [
     b'{"value": 1}{"value": 2}',
     b'{"value": 1},{"value": 2}',
     b'{"value": 1}, "location": "a"',
+    b'{"value": 1}],"x":[1',
+    b'{"value": 1}],"complete":true}',
+    b'{"value": 1},{"seal":true}]}',
+    b'{"value": 1},{"se\\u0061l":true}',
+    b'{"value": 1, 2: 3}',
+    b'{"value": 1, "other": 1.5.5}',
+    b'{"value": 1, "other": +1}',
     b"{'value': 1}",
     b'{"value": 01}',
     b'{"value": 1, "other": NaN}',
@@ -54,6 +63,12 @@ TIMESTAMPS = {
     '"2025-04-02T07:05"': at("07:05"),
     '"2025-04-02T08:05+01"': at("07:05"),
     '"2025-03-09T02:30:00"': at("2025-03-09T02:30"),
+    '"20250402T010000Z"': at("01:00"),
+    '"20250402T0305+0200"': at("01:05"),
+    '"2025-04-02T01:00:00,5"': at("01:00:00.5"),
+    '"2025-04-02T07"': at("07:00"),
+    '"2025-0402T07:05:09"': None,
+    '"2025-04-02T07:0509"': None,
     "1743577509": at("07:05:09"),
     "-1": EPOCH - SECOND,
     '"1743577509"': None,
@@ -87,6 +102,20 @@ VALUES = {
     "true": None,
     "null": None,
     "[60]": None,
+    '"60~"': None,
+    '{"a":1,"a":2}': None,
+    "1" * 1200: None,
+}
+
+NAMES = {
+    '"~"': "~",
+    '"17~"': "17~",
+    '"a\\nb\\\\"': "a\nb\\",
+    f'"{"x" * 50_000}"': "x" * 50_000,
+    "-1.50e3": "-1.50e3",
+    '{"a":1}': None,
+    '["traffic"]': None,
+    "true": None,
 }
 
 
@@ -99,10 +128,14 @@ def with_fields(timestamp='"2025-04-02T07:00:00"', value="5"):
     return f'{{"timestamp": {timestamp}, "location": "a", "sensor_type": "traffic", "value": {value}}}'.encode()
 
 
+class WrittenNumber(str):
+    """A number with a fraction or an exponent, as it was written."""
+
+
 def decode_one_by_one(raw):
     """The rules of decoding, stated with Python's own JSON parser."""
     try:
-        fields = json.loads(raw.decode(), parse_constant=int)
+        fields = json.loads(raw.decode(), parse_constant=int, parse_float=WrittenNumber)
     except (AttributeError, ValueError):
         return NOTHING
     if not isinstance(fields, dict):
@@ -111,11 +144,11 @@ def decode_one_by_one(raw):
     moment = None
     if type(time) is int:
         moment = datetime.fromtimestamp(time, UTC)
-    elif re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?[0-5]\d)?)?", str(time)):
+    elif type(time) is str and re.fullmatch(STANDARD_SHAPE, time):
         with suppress(ValueError):
             parsed = datetime.fromisoformat(time)
             moment = in_utc(parsed) if abs(parsed.utcoffset() or 0 * HOUR) <= 18 * HOUR else None
-    texts = [text if text is None else str(text) for text in (location, sensor_type)]
+    texts = [str(text) if type(text) in (str, int, WrittenNumber) else None for text in (location, sensor_type)]
     return moment, *texts, value if type(value) is int and -(2**31) <= value < 2**31 else None
 
 
@@ -135,6 +168,11 @@ def test_only_a_32_bit_json_integer_is_a_value(spark):
     assert dict(zip(VALUES, got, strict=True)) == {text: (at("07:00"), "a", "traffic", n) for text, n in VALUES.items()}
 
 
+def test_only_text_and_numbers_are_names(spark):
+    got = decoded(spark, [f'{{"location": {text}, "sensor_type":{text} , "value": 5}}'.encode() for text in NAMES])
+    assert got == [(None, name, name, 5) for name in NAMES.values()]
+
+
 def test_fields_come_from_the_last_top_level_key_of_exactly_their_name(spark):
     cases = {
         b'{"value": 1, "value": 2}': (None, None, None, 2),
