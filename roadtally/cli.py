@@ -36,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep the 5-minute and the hourly summary table up to date from a topic."""
+    if arguments.keep_layout and not arguments.jdbc:
+        raise SystemExit("roadtally: --keep-layout needs --jdbc")
     spark = _session(arguments)
     keep_summaries(
         spark,
@@ -47,6 +49,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         follow=not arguments.once,
         every=arguments.every * SECOND,
         record_progress=arguments.record_progress,
+        keep_layout=arguments.keep_layout,
     )
 
 
@@ -105,9 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = add_command("stream", _stream)
     stream.add_argument("out_dir", help="folder for the checkpoints and, without --jdbc, the summary tables")
     stream.add_argument("--jdbc", action="store_true", help="write to the database at spark.roadtally.jdbc.url")
+    stream.add_argument("--keep-layout", action="store_true", help="add no batch_id column to the database's tables")
     stream.add_argument("--start", choices=_START_POSITIONS, default="latest", help="where a first start begins")
     stream.add_argument("--once", action="store_true", help="stop when the backlog is done")
-    stream.add_argument("--every", type=float, default=0, metavar="SECONDS", help="time between micro-batches")
+    stream.add_argument("--every", type=float, default=30, metavar="SECONDS", help="time between micro-batches (30)")
     stream.add_argument("--sensor-type", default=TRAFFIC, help="the readings to summarise (default: %(default)s)")
     stream.add_argument("--record-progress", action="store_true", help="log the metrics of every micro-batch")
     _add_topic(stream, required=True)

@@ -18,6 +18,10 @@ WEEK = timedelta(weeks=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 HOURS_OF_DAY = range(24)
 
+# A datetime, or microseconds since the epoch. Times that come from the data are always the latter,
+# because a sensor's clock can name a year that no datetime holds.
+Moment = datetime | int
+
 # The epoch fell on a Thursday.
 _MONDAY_TO_EPOCH = 3 * DAY
 
@@ -37,9 +41,9 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def from_epoch(epoch_micros: int | None) -> datetime | None:
-    """The UTC moment that lies so many microseconds after the epoch."""
-    return None if epoch_micros is None else EPOCH + epoch_micros * MICROSECOND
+def epoch_micros(moment: Moment | None) -> int | None:
+    """The microseconds from the epoch to the moment."""
+    return micros(in_utc(moment) - EPOCH) if isinstance(moment, datetime) else moment
 
 
 def midnight(day: date | None) -> datetime | None:
@@ -47,9 +51,9 @@ def midnight(day: date | None) -> datetime | None:
     return None if day is None else datetime(day.year, day.month, day.day, tzinfo=UTC)
 
 
-def instant(moment: datetime | None) -> Column:
+def instant(moment: Moment | None) -> Column:
     """A timestamp literal, null for None."""
-    return F.timestamp_micros(F.lit(None if moment is None else micros(in_utc(moment) - EPOCH)).cast("long"))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)).cast("long"))
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

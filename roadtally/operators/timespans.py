@@ -4,35 +4,33 @@ Bounds are fetched as single values and then used as literals, because only thos
 files and row groups, or reach a database as a WHERE clause.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import from_epoch, instant
+from roadtally.functions.clock import Moment, instant
 
 
-def time_range(rows: DataFrame, column: str) -> tuple[datetime | None, datetime | None]:
-    """The least and the greatest value of a timestamp column, None if it has none."""
+def time_range(rows: DataFrame, column: str) -> tuple[int | None, int | None]:
+    """The least and the greatest value of a timestamp column in epoch microseconds, None if it has none."""
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return from_epoch(first), from_epoch(last)
+    return first, last
 
 
-def oldest(rows: DataFrame, column: str) -> datetime | None:
+def oldest(rows: DataFrame, column: str) -> int | None:
     """The least value of a timestamp column."""
     return time_range(rows, column)[0]
 
 
-def newest(rows: DataFrame, column: str) -> datetime | None:
+def newest(rows: DataFrame, column: str) -> int | None:
     """The greatest value of a timestamp column."""
     return time_range(rows, column)[1]
 
 
-def at_or_after(rows: DataFrame, column: str, moment: datetime | None) -> DataFrame:
+def at_or_after(rows: DataFrame, column: str, moment: Moment | None) -> DataFrame:
     """The rows from the moment on, or all of them for None."""
     return rows if moment is None else rows.where(F.col(column) >= instant(moment))
 
 
-def before(rows: DataFrame, column: str, moment: datetime | None) -> DataFrame:
+def before(rows: DataFrame, column: str, moment: Moment | None) -> DataFrame:
     """The rows before the moment and those without a time, or all of them for None."""
     return rows if moment is None else rows.where(F.isnull(column) | (F.col(column) < instant(moment)))

@@ -6,11 +6,12 @@ as empty. `as_of` is the moment from which they look back; it defaults to the ne
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtally.functions.clock import Moment
 from roadtally.grains import FIVE_MINUTE, HOURLY, Grain
 from roadtally.operators import panels
 from roadtally.plans.summary_tables import current_summary, latest_start, lookback_start, recent_log, recent_summary
@@ -29,7 +30,7 @@ def dashboard_refresh(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    as_of: datetime | None = None,
+    as_of: Moment | None = None,
     store: Store | None = None,
 ) -> DataFrame:
     """Write the data of every panel, and return the headline figures."""
@@ -52,7 +53,7 @@ def dashboard_refresh(
 
 
 def headline_cards(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, store: Store | None = None
+    spark: SparkSession, data_dir: str, *, as_of: Moment | None = None, store: Store | None = None
 ) -> DataFrame:
     """Give the headline figures, the state of the store and the refresh time as text that is ready to show."""
     store = store or ParquetStore(spark, data_dir)
@@ -65,7 +66,7 @@ def five_minute_lookback(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = None,
+    as_of: Moment | None = None,
     lookback: timedelta = FIVE_MINUTE.lookback,
     store: Store | None = None,
 ) -> DataFrame:
@@ -77,7 +78,7 @@ def hourly_lookback(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = None,
+    as_of: Moment | None = None,
     lookback: timedelta = HOURLY.lookback,
     store: Store | None = None,
 ) -> DataFrame:
@@ -86,14 +87,14 @@ def hourly_lookback(
 
 
 def live_detail(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, store: Store | None = None
+    spark: SparkSession, data_dir: str, *, as_of: Moment | None = None, store: Store | None = None
 ) -> DataFrame:
     """Give the table below the live chart: mean, maximum and count of the last two hours, newest first."""
     return panels.detail_table(_recent(spark, data_dir, store, FIVE_MINUTE, as_of))
 
 
 def latest_per_location(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, store: Store | None = None
+    spark: SparkSession, data_dir: str, *, as_of: Moment | None = None, store: Store | None = None
 ) -> DataFrame:
     """Give each location's most recent 5-minute figures within the last two hours."""
     return panels.latest_figures(_recent(spark, data_dir, store, FIVE_MINUTE, as_of))
@@ -104,7 +105,7 @@ def live_heatmap(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    as_of: datetime | None = None,
+    as_of: Moment | None = None,
     store: Store | None = None,
 ) -> DataFrame:
     """Write the matrix of traffic by location and time slot for the last two hours, and return its cells."""
@@ -114,7 +115,7 @@ def live_heatmap(
 
 
 def chart_series(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, store: Store | None = None
+    spark: SparkSession, data_dir: str, *, as_of: Moment | None = None, store: Store | None = None
 ) -> DataFrame:
     """Give the points of the live chart and of the 24-hour chart, with one line per location."""
     store = store or ParquetStore(spark, data_dir)
@@ -124,12 +125,12 @@ def chart_series(
 
 
 def location_status(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, store: Store | None = None
+    spark: SparkSession, data_dir: str, *, as_of: Moment | None = None, store: Store | None = None
 ) -> DataFrame:
     """Tell which sites are online, offline or never seen, and which reporting locations are not listed."""
     store = store or ParquetStore(spark, data_dir)
     online_since = lookback_start(FIVE_MINUTE, as_of or latest_start(store, FIVE_MINUTE))
-    log = store.read(FIVE_MINUTE.table, FIVE_MINUTE.log_schema)
+    log = store.read_condensed(FIVE_MINUTE.table, FIVE_MINUTE.log_schema)
     return panels.site_status(log, read_sites(spark, data_dir), online_since)
 
 
@@ -137,7 +138,7 @@ def summary_record_counts(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime | None = None,
+    as_of: Moment | None = None,
     store: Store | None = None,
     grains: Sequence[Grain] = _WATCHED_TABLES,
 ) -> DataFrame:
@@ -161,7 +162,7 @@ def _recent(
     data_dir: str,
     store: Store | None,
     grain: Grain,
-    as_of: datetime | None,
+    as_of: Moment | None,
     lookback: timedelta | None = None,
 ) -> DataFrame:
     store = store or ParquetStore(spark, data_dir)

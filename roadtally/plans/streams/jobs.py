@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.clock import HOUR
 from roadtally.grains import DASHBOARD_GRAINS, FIVE_MINUTE, HOURLY, SLIDING_QUARTER_HOUR
+from roadtally.operators import panels
 from roadtally.operators.codec import decode
-from roadtally.operators.panels import location_cards
 from roadtally.operators.readings import traffic
+from roadtally.operators.timespans import at_or_after
 from roadtally.operators.windows import as_unchanged, stack_grains
 from roadtally.plans.streams.running import StreamOptions, StreamRun
-from roadtally.plans.summary_tables import current_summary, latest_start, read_current, recent_summary
+from roadtally.plans.summary_tables import (
+    current_summary,
+    latest_start,
+    lookback_start,
+    read_current,
+    recent_summary,
+    seed_database,
+)
 from roadtally.sources.snapshots import SnapshotTable
 from roadtally.sources.stores import JdbcStore
 from roadtally.sources.tables import archive_path, read_sites
@@ -55,16 +63,28 @@ def stream_deduplicated_summary(spark: SparkSession, data_dir: str, **options: U
 
 def stream_relational_summaries(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep both summary tables in the relational database that the session's settings name."""
-    database = JdbcStore.from_settings(spark, or_embedded=True)
-    StreamRun(spark, data_dir, **options).summarise(DASHBOARD_GRAINS, into=database)
-    return stack_grains({grain: current_summary(database, grain) for grain in DASHBOARD_GRAINS})
+    return stream_both_summaries(spark, data_dir, **_into_database(spark, options))
+
+
+def relational_application_run(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+    """Run the whole application over the database: load the stored history, stream into it, and serve every panel."""
+    run = StreamRun(spark, data_dir, **_into_database(spark, options))
+    seed_database(run.store, data_dir)
+    database = run.summarise(DASHBOARD_GRAINS)
+    as_of, live_as_of = latest_start(database, *DASHBOARD_GRAINS), latest_start(database, FIVE_MINUTE)
+    own_hours = staged(recent_summary(database, FIVE_MINUTE, live_as_of))
+    live = at_or_after(own_hours, "start_time", lookback_start(FIVE_MINUTE, as_of))
+    trend = staged(recent_summary(database, HOURLY, as_of))
+    cells = panels.heatmap_cells(panels.heatmap_matrix(own_hours))
+    figures = staged(panels.headline(live, trend, read_sites(spark, data_dir), as_of))
+    return panels.all_panels(live, trend, cells, figures)
 
 
 def messages_to_dashboard(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Run the whole application once: from raw messages, through both tables, to each location's card."""
     store = StreamRun(spark, data_dir, **options).summarise(DASHBOARD_GRAINS)
     as_of = latest_start(store, FIVE_MINUTE)
-    return location_cards(recent_summary(store, FIVE_MINUTE, as_of), recent_summary(store, HOURLY, as_of))
+    return panels.location_cards(recent_summary(store, FIVE_MINUTE, as_of), recent_summary(store, HOURLY, as_of))
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
@@ -102,7 +122,7 @@ def stream_archive_readings(spark: SparkSession, data_dir: str, **options: Unpac
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Track the stretches in which each location reported with no silence of more than 10 minutes."""
     run = StreamRun(spark, data_dir, **options)
-    sessions = SnapshotTable(spark, f"{run.folder}/reporting_sessions", "first_seen")
+    sessions = SnapshotTable(spark, f"{run.folder}/reporting_sessions", "first_seen", HOUR)
     with run.subscription() as (streams, messages):
         merging.start_sessions(streams, traffic(decode(messages), "location"), sessions)
     return merging.read_sessions(sessions)
@@ -111,10 +131,9 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str, **options: Unp
 def stream_offline_monitor(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Keep each location's last reading, and write an alert when it has been silent for two hours."""
     run = StreamRun(spark, data_dir, **options)
-    presence = SnapshotTable(spark, f"{run.folder}/presence")
     with run.subscription() as (streams, messages):
-        monitors.start_offline_monitor(streams, traffic(decode(messages), "location"), presence, run.store)
-    return presence.read()
+        monitors.start_offline_monitor(streams, traffic(decode(messages), "location"), run.store)
+    return monitors.read_presence(run.store)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
@@ -141,3 +160,7 @@ def topic_health(spark: SparkSession, data_dir: str, **options: Unpack[StreamOpt
     with run.subscription() as (streams, messages):
         health.start_topic_health(streams, messages, run.store)
     return health.read_topic_health(run.store)
+
+
+def _into_database(spark: SparkSession, options: StreamOptions) -> StreamOptions:
+    return options | {"store": options.get("store") or JdbcStore.from_settings(spark, or_embedded=True)}

@@ -16,7 +16,7 @@ from roadtally.sources.topics import StartPosition, Topic
 from roadtally.sources.workspace import output_folder
 from roadtally.streaming.group import StreamGroup, checkpoints_in
 from roadtally.streaming.health import ProgressRecorder
-from roadtally.streaming.summaries import start_summary_log
+from roadtally.streaming.summaries import start_plain_summary, start_summary_log
 
 
 def keep_summaries(
@@ -32,19 +32,22 @@ def keep_summaries(
     every: timedelta = timedelta(0),
     drop_repeats: bool = False,
     record_progress: bool = False,
+    keep_layout: bool = False,
 ) -> None:
     """Run one named query per grain, each appending its changed windows to its table in the store.
 
     Returns when the backlog is done, or with `follow` only when the queries are stopped. If the
-    store is out of reach nothing is started, and if any query fails all are stopped.
+    store is out of reach nothing is started, and if any query fails all are stopped. With `keep_layout`,
+    the tables of a database get no batch_id.
     """
     store.check()
+    start_query = start_plain_summary if keep_layout else start_summary_log
     recorder = ProgressRecorder(store, topic) if record_progress else None
     with StreamGroup(spark, checkpoint_dir, follow=follow, every=every) as streams:
         messages = streams.subscribe(topic, start)
         readings = traffic(decode(recorder.watch(messages) if recorder else messages), sensor_type=sensor_type)
         for grain in grains:
-            start_summary_log(streams, readings, grain, store, drop_repeats=drop_repeats)
+            start_query(streams, readings, grain, store, drop_repeats=drop_repeats)
         streams.wait(recorder.record if recorder else None)
 
 
@@ -52,6 +55,7 @@ class StreamOptions(TypedDict, total=False):
     """The keyword arguments of every stream job; see `StreamRun`."""
 
     out_dir: str
+    store: Store
     topic: Topic
     start: StartPosition
     follow: bool
@@ -61,9 +65,10 @@ class StreamOptions(TypedDict, total=False):
 class StreamRun:
     """One run of a stream job.
 
-    It reads `topic`, or else the folder topic in `data_dir`. Tables and checkpoints go to `out_dir`.
-    The first run there begins at `start`, and each later one where the last stopped. A run ends when
-    the backlog is done, unless it is to `follow` the topic with a micro-batch `every` so often.
+    It reads `topic`, or else the folder topic in `data_dir`. Checkpoints go to `out_dir`, and so do the
+    tables unless a `store` is given. The first run there begins at `start`, and each later one where the
+    last stopped. A run ends when the backlog is done, unless it is to `follow` the topic with a
+    micro-batch `every` so often.
     """
 
     def __init__(
@@ -72,24 +77,24 @@ class StreamRun:
         data_dir: str,
         *,
         out_dir: str | None = None,
+        store: Store | None = None,
         topic: Topic | None = None,
         start: StartPosition = "earliest",
         follow: bool = False,
         every: timedelta = timedelta(0),
     ):
         self.folder = output_folder(spark, out_dir)
-        self.store = ParquetStore(spark, self.folder)
+        self.store = store or ParquetStore(spark, self.folder)
         self._spark = spark
         self._topic = topic or message_topic(data_dir)
         self._start = start
         self._pace = {"follow": follow, "every": every}
 
-    def summarise(self, grains: Sequence[Grain], into: Store | None = None, *, drop_repeats: bool = False) -> Store:
+    def summarise(self, grains: Sequence[Grain], *, drop_repeats: bool = False) -> Store:
         """Keep the grains' summary tables, and return the store that holds them."""
-        store = into or self.store
         options = {"grains": grains, "start": self._start, "drop_repeats": drop_repeats, **self._pace}
-        keep_summaries(self._spark, self._topic, store, checkpoints_in(self.folder), **options)
-        return store
+        keep_summaries(self._spark, self._topic, self.store, checkpoints_in(self.folder), **options)
+        return self.store
 
     @contextmanager
     def subscription(self) -> Iterator[tuple[StreamGroup, DataFrame]]:

@@ -1,43 +1,51 @@
 """Reading the summary logs the way that all jobs see them: one current row per window and location."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.functions.clock import in_utc
-from roadtally.grains import Grain
+from roadtally.functions.clock import Moment, epoch_micros, micros
+from roadtally.grains import DASHBOARD_GRAINS, Grain
 from roadtally.operators.versions import current_rows
-from roadtally.sources.stores import Store
-from roadtally.sources.tables import read_log
+from roadtally.sources.loads import load_by_hand
+from roadtally.sources.stores import JdbcStore, Store
+from roadtally.sources.tables import read_windows
 
 
 def read_current(spark: SparkSession, data_dir: str, grain: Grain) -> DataFrame:
     """All current rows of a table in the data folder, which must exist."""
-    return current_rows(read_log(spark, data_dir, grain))
+    return current_rows(read_windows(spark, data_dir, grain.table, grain.log_schema, or_compacted=True))
+
+
+def seed_database(database: JdbcStore, data_dir: str) -> None:
+    """Load the current rows of both tables in the data folder, as far as the database lacks them. It must answer."""
+    database.check()
+    for grain in DASHBOARD_GRAINS:
+        load_by_hand(database, grain.table, read_current(database.spark, data_dir, grain))
 
 
 def current_summary(store: Store, grain: Grain) -> DataFrame:
     """All current rows of a table in a store; none if nothing has been written to it yet."""
-    return current_rows(store.read(grain.table, grain.log_schema))
+    return recent_summary(store, grain, None)
 
 
-def latest_start(store: Store, *grains: Grain) -> datetime | None:
+def latest_start(store: Store, *grains: Grain) -> int | None:
     """The newest window start in these tables, which stands for now when looking at stored data."""
-    return max(filter(None, (store.newest_start(grain.table) for grain in grains)), default=None)
+    return max({store.newest_start(grain.table) for grain in grains} - {None}, default=None)
 
 
-def recent_log(store: Store, grain: Grain, as_of: datetime | None, lookback: timedelta | None = None) -> DataFrame:
-    """All versions of the windows that start at or after `as_of` minus the lookback."""
-    return store.read(grain.table, grain.log_schema, lookback_start(grain, as_of, lookback))
+def recent_log(store: Store, grain: Grain, as_of: Moment | None, lookback: timedelta | None = None) -> DataFrame:
+    """The versions of the windows that start at or after `as_of` minus the lookback, with their `stored_rows`."""
+    return store.read_condensed(grain.table, grain.log_schema, lookback_start(grain, as_of, lookback))
 
 
-def recent_summary(store: Store, grain: Grain, as_of: datetime | None, lookback: timedelta | None = None) -> DataFrame:
+def recent_summary(store: Store, grain: Grain, as_of: Moment | None, lookback: timedelta | None = None) -> DataFrame:
     """The current rows of the windows that start at or after `as_of` minus the lookback."""
-    return current_rows(recent_log(store, grain, as_of, lookback))
+    return current_rows(recent_log(store, grain, as_of, lookback).drop("stored_rows"))
 
 
-def lookback_start(grain: Grain, as_of: datetime | None, lookback: timedelta | None = None) -> datetime | None:
-    """Where the lookback begins; `as_of` is None only for tables without rows."""
+def lookback_start(grain: Grain, as_of: Moment | None, lookback: timedelta | None = None) -> int | None:
+    """Where the lookback begins; without an `as_of` it has no beginning."""
     if as_of is None:
         return None
-    return in_utc(as_of) - (grain.lookback if lookback is None else lookback)
+    return epoch_micros(as_of) - micros(grain.lookback if lookback is None else lookback)

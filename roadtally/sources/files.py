@@ -2,13 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.session import PARQUET_DEFAULTS, session_defaults
 
+_NOT_HIDDEN = "[!_.]*"
+
 
 class Location:
     """A path on HDFS, an object store or a local disk."""
@@ -34,19 +36,17 @@ class Location:
         """Whether the path is on a disk or mount of this machine."""
         return self._fs.getScheme() == "file"
 
-    def file_size(self) -> int | None:
-        """The length in bytes, or None unless this is a single file."""
-        if not self.exists():
-            return None
-        status = self._fs.getFileStatus(self._hadoop_path)
-        return status.getLen() if status.isFile() else None
+    def is_file(self) -> bool:
+        """Whether this is a single file."""
+        return self.exists() and self._fs.getFileStatus(self._hadoop_path).isFile()
 
-    def names(self, pattern: str = "[!_.]*") -> list[str]:
+    def names(self, pattern: str = _NOT_HIDDEN) -> list[str]:
         """The sorted names in this folder that match a glob, by default all but hidden ones."""
-        if not self.exists():
-            return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path, matching))
+        return sorted(status.getPath().getName() for status in self._listing(pattern))
+
+    def count(self) -> int:
+        """How many names that are not hidden this folder holds."""
+        return len(self._listing(_NOT_HIDDEN))
 
     def make_folder(self) -> None:
         """Create this folder unless it exists."""
@@ -76,6 +76,12 @@ class Location:
             stream.close()
         draft.move_to(self / name)
 
+    def _listing(self, pattern: str) -> Sequence[Any]:
+        if not self.exists():
+            return []
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._fs.listStatus(self._hadoop_path, matching)
+
 
 def write_parquet(
     rows: DataFrame, path: str, *partition_by: str, append: bool = False, options: Mapping[str, str] | None = None

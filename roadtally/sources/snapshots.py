@@ -55,7 +55,7 @@ class SnapshotTable:
         self._root = Location(spark, path)
         self._commits = self._root / "commits"
         self._time_column = time_column
-        self._period = period
+        self.period = period
         self._known = _Commit()
 
     def exists(self) -> bool:
@@ -113,9 +113,9 @@ class SnapshotTable:
     def _period_of_row(self) -> Column:
         if self._time_column is None:
             return F.lit(_WHOLE_TABLE).alias(_PERIOD)
-        if self._period == DAY:
+        if self.period == DAY:
             return utc_date(self._time_column).alias(_PERIOD)
-        return period_number(self._time_column, self._period).alias(_PERIOD)
+        return period_number(self._time_column, self.period).alias(_PERIOD)
 
     def _last_commit(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last one however many a stream has made."""

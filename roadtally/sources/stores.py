@@ -7,30 +7,37 @@ and give an empty result for a table that does not exist; any other failure is r
 import os
 import uuid
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 from itertools import pairwise
+from operator import and_
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadtally import schemas
-from roadtally.functions.clock import from_epoch, utc_date
+from roadtally.functions.clock import Moment, epoch_micros, instant, utc_date
 from roadtally.operators.timespans import at_or_after, before, newest
-from roadtally.session import MissingSetting, is_local
+from roadtally.session import MissingSetting, is_local, session_defaults
+from roadtally.sources.day_folders import DAY_COLUMN
 from roadtally.sources.files import Location, write_parquet
-from roadtally.sources.tables import DAY_COLUMN, day_folders, read_windows, table_path
+from roadtally.sources.tables import day_folders, read_windows, table_path
+from roadtally.sources.workspace import cached
 
 JDBC_SETTINGS_PREFIX = "spark.roadtally.jdbc."
 PASSWORD_VARIABLE = "ROADTALLY_JDBC_PASSWORD"
+OVERFLOW = "_overflow"
 
 # SQLSTATE of "no such table": PostgreSQL; H2; Derby (table, schema).
 _MISSING_TABLE_STATES = {"42P01", "42S02", "42X05", "42Y07"}
 _JDBC_DEFAULTS = {"batchsize": "10000", "numPartitions": "16", "fetchsize": "10000"}
+# The times that every common database can hold, in any time zone.
+_FIRST_STORABLE, _LAST_STORABLE = datetime(1753, 1, 2, tzinfo=UTC), datetime(9999, 12, 30, tzinfo=UTC)
+_STARTS = StructType([schemas.SUMMARY_LOG["start_time"]])
 
 
 class StoreUnavailable(RuntimeError):
@@ -61,27 +68,46 @@ class ParquetStore:
         return Location(self.spark, table_path(self.folder, table)).exists()
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be."""
-        by_day = rows.withColumn(DAY_COLUMN, utc_date("start_time"))
-        write_parquet(by_day, table_path(self.folder, table), DAY_COLUMN, append=True)
+        """Add rows, creating the table if need be. A day gets one file, or several if it has many rows."""
+        # A stateful stream turns adaptive execution off for its micro-batches, and rebalancing needs it.
+        with session_defaults(rows.sparkSession, {}, {"spark.sql.adaptive.enabled": "true"}):
+            by_day = rows.withColumn(DAY_COLUMN, utc_date("start_time")).hint("rebalance", DAY_COLUMN)
+            write_parquet(by_day, table_path(self.folder, table), DAY_COLUMN, append=True)
 
-    def read(self, table: str, schema: StructType, since: datetime | None = None) -> DataFrame:
+    def allow_versions(self, table: str) -> None:
+        """Let the table take rows with a batch_id, which a folder of files always does."""
+
+    def read(self, table: str, schema: StructType, since: Moment | None = None) -> DataFrame:
         """The rows that start at or after `since`, or all of them."""
         if not self.exists(table):
             return empty_table(self.spark, schema)
         return read_windows(self.spark, self.folder, table, schema, since)
 
-    def newest_start(self, table: str) -> datetime | None:
-        """The greatest start_time; of a table kept by day, only the last day is read."""
-        starts = StructType([schemas.SUMMARY_LOG["start_time"]])
-        for folder in reversed(day_folders(self.spark, table_path(self.folder, table))):
-            if found := newest(self.spark.read.schema(starts).parquet(folder), "start_time"):
+    def read_condensed(self, table: str, schema: StructType, since: Moment | None = None) -> DataFrame:
+        """As `read`, but a compacted day gives only current rows. `stored_rows` tells how many a row stands for."""
+        counted = StructType([*schema, StructField("stored_rows", LongType())])
+        if not self.exists(table):
+            return empty_table(self.spark, counted)
+        return read_windows(self.spark, self.folder, table, counted, since, or_compacted=True).fillna(
+            {"stored_rows": 1}
+        )
+
+    def newest_start(self, table: str) -> int | None:
+        """The greatest start_time in epoch microseconds; of a table kept by day, only the last day is read."""
+        log = day_folders(self.spark, self.folder, table)
+        for day in reversed(log.days()):
+            starts = self.spark.read.schema(_STARTS).parquet(*log.folders([day], or_compacted=True))
+            if (found := newest(starts, "start_time")) is not None:
                 return found
-        return newest(self.read(table, starts), "start_time")
+        return newest(self.read(table, _STARTS), "start_time")
 
 
 class JdbcStore:
-    """Tables in a relational database. `options` are those of Spark's JDBC source."""
+    """Tables in a relational database. `options` are those of Spark's JDBC source.
+
+    A sensor's clock can name a year that the database refuses. Such rows go to a table of the same name
+    with `_overflow` added, which has its times as epoch microseconds, and are read along with the others.
+    """
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str], table_names: Mapping[str, str] | None = None):
         self.spark = spark
@@ -130,57 +156,119 @@ class JdbcStore:
         return True
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows in bulk, creating the table if need be; each task commits one transaction."""
+        """Add rows in bulk, creating the table if need be.
+
+        Each task commits on its own, so one that is run again repeats its rows. A log of versions does not
+        mind; for other tables, see `loads.all_or_nothing`.
+        """
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        in_range = [F.col(name).between(instant(_FIRST_STORABLE), instant(_LAST_STORABLE)) for name in times]
+        storable = ~reduce(and_, in_range, F.lit(True)).eqNullSafe(False)
         # Left to itself Spark would coalesce, and so compute the rows in as few tasks as there are connections.
-        writer = rows.repartition(self._connections).write.format("jdbc").options(**self._options)
-        writer.option("dbtable", self._name(table)).mode("append").save()
+        with cached(rows.repartition(self._connections)) as dealt:
+            self._write(self.name(table), dealt.where(storable))
+            if dealt.where(~storable).count():
+                as_numbers = dealt.where(~storable).withColumns({name: F.unix_micros(name) for name in times})
+                self._write(self.name(table) + OVERFLOW, as_numbers)
+
+    def create(self, table: str, schema: StructType) -> None:
+        """Make an empty table unless there is one."""
+        if not self.exists(table):
+            self._write(self.name(table), empty_table(self.spark, schema))
+
+    def allow_versions(self, table: str) -> None:
+        """Give a stored table a batch_id column unless it has one. The rows that it holds count as loaded by hand."""
+        column = f'"batch_id" BIGINT DEFAULT {schemas.HAND_LOADED_BATCH} NOT NULL'
+        for name in (self.name(table), self.name(table) + OVERFLOW):
+            if self.exists(name) and "batch_id" not in self.schema_of(name).names:
+                self.transaction(f"ALTER TABLE {name} ADD COLUMN {column}")
+
+    def transaction(self, *statements: str) -> None:
+        """Run SQL statements so that all of them take effect or none."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(
+            {key: str(value) for key, value in self._options.items()} | {"dbtable": "-"}
+        )
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
+        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(options.url())
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def name(self, table: str) -> str:
+        """What a table is called in the database."""
+        return self._table_names.get(table, table)
 
-    def load_by_hand(self, table: str, rows: DataFrame) -> None:
-        """Add rows that have no batch_id. In a table that a stream writes, they give way to its versions."""
-        if self.exists(table) and "batch_id" in self._table(table).columns:
-            rows = _as_hand_loaded(rows)
-        self.append(table, rows)
+    def schema_of(self, table: str) -> StructType:
+        """The columns of a stored table."""
+        return self._table(table).schema
 
-    def read(self, table: str, schema: StructType, since: datetime | None = None) -> DataFrame:
+    def query(self, text: str) -> DataFrame:
+        """The result of a query that the database runs."""
+        return self._reader().option("query", text).load()
+
+    def read(self, table: str, schema: StructType, since: Moment | None = None) -> DataFrame:
         """The rows that start at or after `since`, fetched in parallel ranges of start_time.
 
-        In a table that has no batch_id column, all rows count as loaded by hand.
+        A table without batch_id has nothing else to order a window's versions by than their data_points, if that.
         """
         if not self.exists(table):
             return empty_table(self.spark, schema)
-        rows = at_or_after(self._table(table), "start_time", since)
+        bound = None if since is None else _nearest_storable(since)
+        rows = at_or_after(self._table(table), "start_time", bound)
+        bounds = pairwise([None, *self._even_cuts(table, bound), None])
+        parts = [before(at_or_after(rows, "start_time", lower), "start_time", upper) for lower, upper in bounds]
+        rows = reduce(DataFrame.unionByName, [*parts, *self._overflow(table, since)])
         if "batch_id" not in rows.columns:
-            rows = _as_hand_loaded(rows)
-        bounds = pairwise([None, *self._even_cuts(table, since), None])
-        ranges = [before(at_or_after(rows, "start_time", lower), "start_time", upper) for lower, upper in bounds]
-        return reduce(DataFrame.union, ranges).select(*[F.col(column.name).cast(column.dataType) for column in schema])
+            order = F.col("data_points") if "data_points" in rows.columns else F.lit(schemas.HAND_LOADED_BATCH)
+            rows = rows.withColumn("batch_id", order)
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+
+    def read_condensed(self, table: str, schema: StructType, since: Moment | None = None) -> DataFrame:
+        """As `read`, with a `stored_rows` of 1: nothing is compacted in a database."""
+        return self.read(table, schema, since).withColumn("stored_rows", F.lit(1).cast("long"))
 
-    def newest_start(self, table: str) -> datetime | None:
-        """The greatest start_time, as found by the database."""
+    def newest_start(self, table: str) -> int | None:
+        """The greatest start_time in epoch microseconds, as found by the database."""
         if not self.exists(table):
             return None
-        return newest(self._query(f'SELECT MAX("start_time") AS newest FROM {self._name(table)}'), "newest")
+        found = self.query(f'SELECT MAX("start_time") AS "start_time" FROM {self.name(table)}')
+        beyond = [rows.select("start_time") for rows in self._overflow(table, None)]
+        return newest(reduce(DataFrame.union, beyond, found), "start_time")
+
+    def _overflow(self, table: str, since: Moment | None) -> list[DataFrame]:
+        """The rows whose times the table itself cannot hold, if it has any."""
+        name = self.name(table) + OVERFLOW
+        if not self.exists(name):
+            return []
+        times = {
+            column: F.timestamp_micros(column) for column, kind in self._table(table).dtypes if kind == "timestamp"
+        }
+        return [at_or_after(self._table(name).withColumns(times), "start_time", since)]
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options).option("dbtable", name).mode("append").save()
 
-    def _even_cuts(self, table: str, since: datetime | None) -> list[datetime]:
+    def _even_cuts(self, table: str, since: Moment | None) -> list[int]:
         """Start times that give each connection about as many rows.
 
         Spark's own ranges are equally long instead. One sensor whose clock has fallen back by years
         would leave all other rows in the last of them.
         """
-        counts = self._query(f'SELECT "start_time", COUNT(*) AS n FROM {self._name(table)} GROUP BY "start_time"')
+        counts = self.query(f'SELECT "start_time", COUNT(*) AS n FROM {self.name(table)} GROUP BY "start_time"')
         shares = [index / self._connections for index in range(self._connections)]
         cuts = F.percentile(F.unix_micros("start_time"), shares, F.col("n").cast("long")).cast("array<long>")
         (found,) = at_or_after(counts, "start_time", since).agg(F.array_distinct(cuts)).first()
-        return [from_epoch(cut) for cut in (found or [])[1:]]
+        return (found or [])[1:]
 
     def _table(self, table: str) -> DataFrame:
-        return self._reader().option("dbtable", self._name(table)).load()
-
-    def _query(self, text: str) -> DataFrame:
-        return self._reader().option("query", text).load()
-
-    def _name(self, table: str) -> str:
-        return self._table_names.get(table, table)
+        return self._reader().option("dbtable", self.name(table)).load()
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
@@ -199,5 +287,6 @@ class JdbcStore:
 Store = ParquetStore | JdbcStore
 
 
-def _as_hand_loaded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(schemas.HAND_LOADED_BATCH).cast("long"))
+def _nearest_storable(bound: Moment) -> int:
+    """A lower bound that the database accepts and that selects the same of its rows."""
+    return min(max(epoch_micros(bound), epoch_micros(_FIRST_STORABLE)), epoch_micros(_LAST_STORABLE) + 1)

@@ -1,35 +1,42 @@
 """The tables of a data folder. Each is `<name>.parquet`, a single file or a folder of files."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally import schemas
-from roadtally.functions.clock import in_utc
+from roadtally.functions.clock import Moment, midnight
 from roadtally.grains import Grain
 from roadtally.operators.timespans import at_or_after
-from roadtally.sources.files import Location
+from roadtally.sources.day_folders import DayFolders
 from roadtally.sources.topics import FolderTopic
 
-# The partition column of tables that have a folder for each UTC day of their start_time.
-DAY_COLUMN = "start_date"
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def compacted_path(data_dir: str, name: str) -> str:
+    """Where the compacted form of the named log lies in a folder."""
+    return f"{str(data_dir).rstrip('/')}/compacted_{name}"
+
+
+def day_folders(spark: SparkSession, data_dir: str, name: str) -> DayFolders:
+    """The days of the named log."""
+    return DayFolders(spark, table_path(data_dir, name), compacted_path(data_dir, name))
+
+
 def message_topic(data_dir: str) -> FolderTopic:
     """The recorded topic of raw messages."""
     return FolderTopic(table_path(data_dir, "sensor_messages"))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All recorded messages, as a batch that is ready to be decoded."""
-    topic = message_topic(data_dir)
-    return topic.share_out(topic.read(spark))
+    """All recorded messages, as a batch."""
+    return message_topic(data_dir).read(spark)
 
 
 def archive_path(data_dir: str) -> str:
@@ -42,35 +49,49 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, archive_path(data_dir), schemas.READINGS)
 
 
+def read_traffic_since(spark: SparkSession, data_dir: str, since: date | None) -> DataFrame:
+    """Readings among which are all traffic readings from a UTC day on.
+
+    Of an archive that the stream has landed, neither the quarantine nor an earlier day is opened.
+    """
+    stored = spark.read.schema(schemas.READINGS).parquet(archive_path(data_dir))
+    if "route" in stored.columns:
+        stored = stored.where(F.col("route") == "archive")
+    if "reading_date" in stored.columns and since is not None:
+        stored = stored.where(F.col("reading_date").cast("date") >= since)
+    return at_or_after(stored, "timestamp", midnight(since)).select(*schemas.READINGS.names)
+
+
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that are expected to report."""
     return _read(spark, table_path(data_dir, "sensor_sites"), schemas.SITES)
 
 
-def read_log(spark: SparkSession, data_dir: str, grain: Grain, since: datetime | None = None) -> DataFrame:
+def read_log(spark: SparkSession, data_dir: str, grain: Grain, since: Moment | None = None) -> DataFrame:
     """A summary log with all its versions; it is an error if the table is missing."""
     return read_windows(spark, data_dir, grain.table, grain.log_schema, since)
 
 
 def read_windows(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType, since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: StructType,
+    since: Moment | None = None,
+    *,
+    or_compacted: bool = False,
 ) -> DataFrame:
     """The rows with a start_time at or after `since`, or all of them.
 
     Spark lists every file of a table before it prunes partitions, and a stream adds files all the
-    time. So if there is a folder per day, Spark is given only those that can hold such rows.
+    time. So if there is a folder per day, Spark is given only those that can hold such rows. With
+    `or_compacted`, days that have been compacted come without their superseded versions.
     """
-    path = table_path(data_dir, name)
-    paths = [path]
-    if since is not None and (days := day_folders(spark, path)):
-        paths = [folder for folder in days if folder >= f"{path}/{DAY_COLUMN}={in_utc(since).date()}"] or days[-1:]
+    log = day_folders(spark, data_dir, name)
+    days = log.days(since)
+    paths = log.folders(days, or_compacted=or_compacted) if days else [table_path(data_dir, name)]
     return at_or_after(spark.read.schema(schema).parquet(*paths), "start_time", since).select(*schema.names)
 
 
-def day_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a table that is kept by day, oldest first; none for any other table."""
-    return [f"{path}/{name}" for name in Location(spark, path).names(f"{DAY_COLUMN}=*")]
-
-
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)

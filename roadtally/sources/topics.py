@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally import schemas
-from roadtally.functions.clock import from_epoch, instant
 from roadtally.sources.files import Location, write_parquet
 
 StartPosition = Literal["earliest", "latest"]
@@ -21,8 +20,7 @@ StartPosition = Literal["earliest", "latest"]
 MESSAGE_FILE_OPTIONS = {"parquet.block.row.count.limit": "20000"}
 
 _START_NOTE = "start_position.json"
-_FEW_SPLITS_BYTES = 16 * 1024 * 1024
-_SMALL_FILE_TASKS = 8
+_FILE_KEY = "xxhash64(_metadata.file_path)"
 _OFFSET_BITS = 48
 
 
@@ -40,15 +38,15 @@ class FolderTopic:
     def stream(self, spark: SparkSession, checkpoint_dir: str, start: StartPosition = "earliest") -> DataFrame:
         """The messages as a stream.
 
-        "latest" ignores all that has arrived so far. The position is saved in `checkpoint_dir` on
+        "latest" ignores the files that are there now, without opening them. Times and ids play no part,
+        as a later message may tie with an earlier one. The position is saved in `checkpoint_dir` on
         the first start and holds for every restart, whatever `start` is then.
         """
         notes = Location(spark, checkpoint_dir)
         if not (notes / _START_NOTE).exists():
-            notes.write_note(_START_NOTE, self._last_arrival(spark) if _is_latest(start) else None)
-        ignore_through = from_epoch(notes.read_note(_START_NOTE))
-        messages = self._stream_files(spark)
-        return messages if ignore_through is None else messages.where(F.col("arrived_at") > instant(ignore_through))
+            notes.write_note(_START_NOTE, self._file_keys(spark) if _is_latest(start) else [])
+        history, messages = notes.read_note(_START_NOTE), self._stream_files(spark)
+        return messages.where(f"{_FILE_KEY} NOT IN ({', '.join(map(str, history))})") if history else messages
 
     def publish(self, bodies: DataFrame) -> None:
         """Add one message per binary `value`, numbered after those already there."""
@@ -62,15 +60,9 @@ class FolderTopic:
         )
         write_parquet(messages, self.path, append=True, options=MESSAGE_FILE_OPTIONS)
 
-    def share_out(self, messages: DataFrame) -> DataFrame:
-        """Spread this topic's messages if they lie in one small file, which one core would decode alone."""
-        size = Location(messages.sparkSession, self.path).file_size()
-        if size is None or size > _FEW_SPLITS_BYTES:
-            return messages
-        return messages.repartition(_SMALL_FILE_TASKS, "message_id")
-
-    def _last_arrival(self, spark: SparkSession) -> int | None:
-        return self.read(spark).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+    def _file_keys(self, spark: SparkSession) -> list[int]:
+        """One number per file. The stream's own source keeps more than that about each."""
+        return [key for (key,) in self.read(spark).selectExpr(_FILE_KEY).distinct().collect()]
 
     def _stream_files(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
@@ -78,10 +70,10 @@ class FolderTopic:
         reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        if Location(spark, self.path).file_size() is None:
+        if not Location(spark, self.path).is_file():
             return reader.parquet(self.path)
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        return self.share_out(reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path)))
+        return reader.parquet(re.sub(r"([^/]+)$", r"{\1}", self.path))
 
 
 @dataclass(frozen=True)

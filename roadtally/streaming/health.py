@@ -2,9 +2,9 @@
 
 import json
 from collections.abc import Iterable
-from datetime import datetime
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadtally.functions.clock import DAY, from_epoch, instant, interval
+from roadtally.functions.clock import DAY, instant, interval
 from roadtally.operators.arrivals import partition_health
 from roadtally.operators.versions import current_rows
 from roadtally.sources.stores import Store
@@ -90,8 +90,8 @@ class ProgressRecorder:
         """For each micro-batch, the messages in the topic beyond those that it has read."""
         if isinstance(self._topic, KafkaTopic):
             return [sum(map(offsets_behind, report["sources"])) for report in reports]
-        reached = [from_epoch(report.get("observedMetrics", {}).get(_ARRIVALS, {}).get("newest")) for report in reports]
-        known = sorted(set(filter(None, reached)))
+        reached = [report.get("observedMetrics", {}).get(_ARRIVALS, {}).get("newest") for report in reports]
+        known = sorted(set(reached) - {None})
         if not known:
             return [None for _ in reports]
         later = [F.col("arrived_at") > instant(moment) for moment in known]
@@ -114,7 +114,7 @@ def _row(report: dict[str, Any], backlog: int | None) -> dict[str, Any]:
     return {
         "query_name": report["name"],
         "batch_id": report["batchId"],
-        "start_time": datetime.fromisoformat(report["timestamp"]),
+        "start_time": _epoch_micros(report["timestamp"]),
         "messages": report["numInputRows"],
         "duration_ms": report["batchDuration"],
         "messages_per_second": report.get("processedRowsPerSecond"),
@@ -122,5 +122,10 @@ def _row(report: dict[str, Any], backlog: int | None) -> dict[str, Any]:
         "state_rows": sum(operator["numRowsTotal"] for operator in state),
         "state_bytes": sum(operator["memoryUsedBytes"] for operator in state),
         "late_state_updates": sum(operator["numRowsDroppedByWatermark"] for operator in state),
-        "watermark": watermark and datetime.fromisoformat(watermark),
+        "watermark": watermark and _epoch_micros(watermark),
     }
+
+
+def _epoch_micros(text: str) -> int:
+    """A time from a progress report. A watermark follows the sensors' clocks, so it can lie in any year."""
+    return int(np.datetime64(text.removesuffix("Z"), "us").astype(np.int64))

@@ -1,18 +1,18 @@
 """Catching the readings that the summary streams drop for being late."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadtally.functions.clock import floor_to, from_epoch, instant, shift
+from roadtally.functions.clock import Moment, floor_to, instant, shift
 from roadtally.grains import DASHBOARD_GRAINS, Grain
 from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.stores import Store
 from roadtally.sources.workspace import cached
+from roadtally.streaming.frontier import Frontier
 from roadtally.streaming.group import StreamGroup
 
 LATE_READINGS = "late_readings"
@@ -33,22 +33,18 @@ def start_late_capture(
     newest reading of all batches before the previous one. That frontier is saved after each batch.
     The outcome matches a summary stream that is given the same micro-batches.
     """
-
-    def frontier_after(batch_id: int) -> int | None:
-        return streams.remember(f"frontier.{batch_id}", lambda: None) if batch_id >= 0 else None
+    frontier = Frontier(streams, "frontier")
 
     def capture(batch: DataFrame, mark: BatchMark) -> None:
         with cached(batch):
-            so_far = F.lit(frontier_after(mark.batch_id - 1)).cast("long")
-            advanced = batch.agg(F.greatest(F.unix_micros(F.max("timestamp")), so_far))
-            streams.remember(f"frontier.{mark.batch_id}", lambda: advanced.first()[0])
-            if frontier := from_epoch(frontier_after(mark.batch_id - 2)):
-                store.append(LATE_READINGS, late_readings(batch, frontier, grains))
+            frontier.advance(mark.batch_id, batch, "timestamp")
+            if (reached := frontier.after(mark.batch_id - 2)) is not None:
+                store.append(LATE_READINGS, late_readings(batch, reached, grains))
 
     return streams.start_batches(LATE_READINGS, readings.select("message_id", *_READING), capture)
 
 
-def late_readings(readings: DataFrame, frontier: datetime, grains: Sequence[Grain]) -> DataFrame:
+def late_readings(readings: DataFrame, frontier: Moment, grains: Sequence[Grain]) -> DataFrame:
     """Per reading, each grain whose tumbling window ended at least its lateness before the frontier."""
     closed = []
     for grain in grains:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtally.functions.clock import DAY, MINUTE, floor_to
+from roadtally.functions.clock import MINUTE, floor_to
 from roadtally.functions.measures import added_totals, mean_of_totals, value_totals
 from roadtally.grains import Grain
 from roadtally.operators.ordering import chain_spans
@@ -54,24 +54,27 @@ def start_sessions(
     """Keep the stretches in which a location was never silent for more than `gap`.
 
     Readings less than a gap apart always belong together, so each micro-batch is first reduced to
-    one span per bucket of that length. The target, kept by the day of `first_seen`, holds sessions
-    cut at midnight, so that a late reading touches only its own day.
+    one span per bucket of that length. The target, kept in periods of `first_seen`, holds sessions
+    cut at the ends of those periods. So a reading rewrites only its own period, and in that only its
+    own location's sessions are sorted and chained again.
     """
 
     def spans(batch: DataFrame) -> DataFrame:
-        buckets = [floor_to("timestamp", gap).alias("bucket"), floor_to("timestamp", DAY).alias("day")]
+        buckets = [floor_to("timestamp", gap).alias("bucket"), floor_to("timestamp", target.period).alias("period")]
         extent = [F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")]
         counts = [F.count("*").alias("readings"), *value_totals()]
-        return batch.groupBy("location", *buckets).agg(*extent, *counts).drop("bucket", "day")
+        return batch.groupBy("location", *buckets).agg(*extent, *counts).drop("bucket", "period")
 
     def chain(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return _chain_sessions(stored.unionByName(fresh), gap, within=DAY)
+        touched = fresh.select("location").distinct()
+        affected = stored.join(touched, "location", "left_semi").unionByName(fresh)
+        return _chain_sessions(affected, gap, target.period).unionByName(stored.join(touched, "location", "left_anti"))
 
     return _start_merging(streams, "reporting_sessions", readings, target, spans, chain)
 
 
 def read_sessions(target: SnapshotTable, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """All sessions, open ones too, joined across midnight."""
+    """All sessions, open ones too, joined across periods."""
     sessions = _chain_sessions(target.read(), gap, within=None)
     return sessions.select("location", "first_seen", "last_seen", "readings", mean_of_totals())
 

@@ -1,31 +1,33 @@
 """Streams that watch the traffic itself: silent locations, surges and figures per district."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadtally.functions.clock import DAY, HOUR, instant, shift, utc_hour
+from roadtally.functions.clock import DAY, HOUR, Moment, instant, micros, shift, utc_hour
 from roadtally.functions.measures import headline_measures, traffic_measures
 from roadtally.grains import FIVE_MINUTE, WINDOW_KEY
 from roadtally.operators.joins import join_matching_nulls, with_district
 from roadtally.operators.series import MEAN, known_means
-from roadtally.operators.timespans import newest, oldest, time_range
+from roadtally.operators.timespans import before, oldest, time_range
 from roadtally.operators.versions import current_rows
-from roadtally.sources.snapshots import BatchMark, SnapshotTable
+from roadtally.sources.snapshots import BatchMark
 from roadtally.sources.stores import Store
 from roadtally.sources.workspace import cached
+from roadtally.streaming.frontier import Frontier
 from roadtally.streaming.group import StreamGroup
 from roadtally.streaming.summaries import live_summary, log_schema, version_writer
 
+PRESENCE = "presence"
 OFFLINE_ALERTS = "offline_alerts"
 SURGE_ALERTS = "surge_alerts"
 DISTRICT_FIGURES = "district_figures"
 DISTRICT_MEMBERS = "district_member_summary"
 
-_PRESENCE = "location STRING, last_seen TIMESTAMP, last_value INT, readings BIGINT, online BOOLEAN"
+_PRESENCE = "location STRING, start_time TIMESTAMP, last_value INT, readings BIGINT, batch_id BIGINT"
 _OFFLINE = "start_time TIMESTAMP, location STRING, last_seen TIMESTAMP, last_value INT"
 _SURGES = f"""
     start_time TIMESTAMP, location STRING, {MEAN} DOUBLE, data_points BIGINT, baseline DOUBLE, ratio DOUBLE,
@@ -38,47 +40,49 @@ _FIGURES = """
 
 
 def start_offline_monitor(
-    streams: StreamGroup,
-    readings: DataFrame,
-    presence: SnapshotTable,
-    store: Store,
-    silence: timedelta = FIVE_MINUTE.lookback,
+    streams: StreamGroup, readings: DataFrame, store: Store, silence: timedelta = FIVE_MINUTE.lookback
 ) -> StreamingQuery:
-    """Keep each location's last reading in `presence`, and append an alert when it goes offline.
+    """Log each location's last reading when it changes, and append an alert when the location goes offline.
 
     A location is offline once the newest reading of any location is more than `silence` ahead of
     its own. Its totals are a built-in aggregate, which is combined before the shuffle; a custom
     state function would be handed every reading of a busy location in one task.
+
+    The log's start_time is the time of that last reading. So a micro-batch writes only the locations
+    that reported, and reads only the recent part of the log, in which are all that were online.
     """
     totals = readings.groupBy("location").agg(
-        F.max("timestamp").alias("last_seen"),
+        F.max("timestamp").alias("start_time"),
         F.max(F.when(F.col("value").isNotNull(), F.struct("timestamp", "value")))["value"].alias("last_value"),
         F.count("*").alias("readings"),
     )
-    if not presence.exists():
-        presence.create(StructType.fromDDL(_PRESENCE))
-
-    def online_at(frontier: datetime | None) -> Column:
-        return F.lit(True) if frontier is None else shift("last_seen", silence) >= instant(frontier)
+    write, frontier = version_writer(streams, store, PRESENCE), Frontier(streams, PRESENCE)
 
     def update(changed: DataFrame, mark: BatchMark) -> None:
         with cached(changed):
-            reached = newest(changed, "last_seen")
-            if reached is None or presence.has_applied(mark):
+            earlier, reached = frontier.after(mark.batch_id - 1), frontier.advance(mark.batch_id, changed, "start_time")
+            write(changed, mark)
+            if reached is None:
                 return
-            stored = presence.read().drop("online")
-            before = newest(stored, "last_seen")
-            everyone = stored.join(changed, "location", "left_anti").unionByName(changed)
-            assessed = everyone.withColumn("online", online_at(max(reached, before or reached)))
-            went_offline = online_at(before) & ~F.col("online")
-            alerts = assessed.where(went_offline).withColumn("start_time", shift("last_seen", silence))
-            # Alerts go first: a failure in between repeats them, and never loses them.
-            store.append(OFFLINE_ALERTS, alerts.select("start_time", "location", "last_seen", "last_value"))
-            presence.replace(assessed, mark)
+            online_since = None if earlier is None else earlier - micros(silence)
+            silent = before(_last_readings(store, online_since), "start_time", reached - micros(silence))
+            if earlier is not None:
+                # A location can be offline from its first reading on. All others that were offline have an alert.
+                overdue = before(changed, "start_time", online_since)
+                silent = silent.unionByName(overdue.join(read_offline_alerts(store), "location", "left_anti"))
+            went_offline = shift("start_time", silence).alias("start_time")
+            last_seen = F.col("start_time").alias("last_seen")
+            store.append(OFFLINE_ALERTS, silent.select(went_offline, "location", last_seen, "last_value"))
 
     return streams.start_batches("offline_monitor", totals, update)
 
 
+def read_presence(store: Store, silence: timedelta = FIVE_MINUTE.lookback) -> DataFrame:
+    """Every location's last reading and number of readings, and whether it is online."""
+    latest = _last_readings(store, None).withColumnRenamed("start_time", "last_seen")
+    return latest.withColumn("online", shift("last_seen", silence) >= instant(store.newest_start(PRESENCE)))
+
+
 def read_offline_alerts(store: Store) -> DataFrame:
     """One alert per time that a location went offline, which it did just after `start_time`."""
     return store.read(OFFLINE_ALERTS, StructType.fromDDL(_OFFLINE)).distinct()
@@ -111,7 +115,8 @@ def start_surge_alerts(
             if since is None:
                 return
             # A micro-batch spans an hour or two, so most baselines need not take part in the join.
-            in_span = F.pmod(F.col("hour") - since.hour, F.lit(DAY // HOUR)) <= (until - since) // HOUR + 1
+            first_hour, last_hour = since // micros(HOUR), until // micros(HOUR)
+            in_span = F.pmod(F.col("hour") - first_hour, F.lit(DAY // HOUR)) <= last_hour - first_hour
             standing = read_surge_alerts(store, since).select(*WINDOW_KEY, F.lit(True).alias("was_raised"))
             verdicts = (
                 changed.where(F.col("data_points") >= min_data_points)
@@ -127,7 +132,7 @@ def start_surge_alerts(
     return streams.start_batches(SURGE_ALERTS, _live_means(readings), assess)
 
 
-def read_surge_alerts(store: Store, since: datetime | None = None) -> DataFrame:
+def read_surge_alerts(store: Store, since: Moment | None = None) -> DataFrame:
     """The alerts that stand, each with its window's latest figures."""
     return current_rows(store.read(SURGE_ALERTS, StructType.fromDDL(_SURGES), since)).where("raised").drop("raised")
 
@@ -161,5 +166,9 @@ def read_district_figures(store: Store) -> DataFrame:
     return current_rows(store.read(DISTRICT_FIGURES, StructType.fromDDL(_FIGURES)), ("start_time", "district"))
 
 
+def _last_readings(store: Store, since: Moment | None) -> DataFrame:
+    return current_rows(store.read(PRESENCE, StructType.fromDDL(_PRESENCE), since), ["location"])
+
+
 def _live_means(readings: DataFrame) -> DataFrame:
     return live_summary(readings, FIVE_MINUTE, traffic_measures([MEAN, "data_points"])).drop("end_time")

@@ -1,6 +1,7 @@
 """Streams that keep window summaries in Spark's state and write them out as they change."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from roadtally.functions.clock import EPOCH, SECOND, instant, interval, utc_date
 from roadtally.grains import Grain
 from roadtally.operators.readings import READING_KEY, thin_copies
 from roadtally.operators.windows import aggregate_windows, assign_windows
+from roadtally.sources.day_folders import DAY_COLUMN
+from roadtally.sources.loads import append_once
 from roadtally.sources.snapshots import BatchMark
-from roadtally.sources.stores import Store
-from roadtally.sources.tables import DAY_COLUMN
+from roadtally.sources.stores import JdbcStore, Store
 from roadtally.streaming.group import BatchHandler, StreamGroup
 
 
@@ -46,12 +48,14 @@ def version_writer(streams: StreamGroup, store: Store, table: str) -> BatchHandl
 
     A new checkpoint counts its batches from 0, which would lose against the versions already in
     the table. The ids therefore continue from the table's greatest at the stream's first start.
+    A relational table that has no batch_id yet is given one.
     """
 
     def next_free_id() -> int:
         ids = store.read(table, StructType([schemas.SUMMARY_LOG["batch_id"]]))
         return ids.agg(F.greatest(F.max("batch_id") + 1, F.lit(0))).first()[0]
 
+    store.allow_versions(table)
     first_id = streams.remember(f"{table}.first_batch_id", lambda: next_free_id() if store.exists(table) else 0)
 
     def append(rows: DataFrame, mark: BatchMark) -> None:
@@ -73,6 +77,17 @@ def start_summary_log(
     return streams.start_batches(grain.query_name, summary, version_writer(streams, store, grain.table))
 
 
+def start_plain_summary(
+    streams: StreamGroup, readings: DataFrame, grain: Grain, database: JdbcStore, *, drop_repeats: bool = False
+) -> StreamingQuery:
+    """Append every new version of the grain's windows to a table that has no batch_id, and leave its layout alone.
+
+    Nothing in such a table tells a repeat from a version, so each micro-batch is added exactly once.
+    """
+    summary = live_summary(readings, grain, drop_repeats=drop_repeats)
+    return streams.start_batches(grain.query_name, summary, partial(append_once, database, grain.table))
+
+
 def start_closed_windows(streams: StreamGroup, readings: DataFrame, grain: Grain, path: str) -> StreamingQuery:
     """Publish each window exactly once, when it can no longer change, to a Parquet table kept by day."""
     summary = live_summary(readings, grain).withColumn(DAY_COLUMN, utc_date("start_time"))

@@ -14,6 +14,7 @@ ZONES = ["Europe/Berlin", "Asia/Kathmandu", None, "local time", "PST", "+02:00",
 ZONES += ["Africa/Monrovia", "EST"]
 VALUES = [None, -1, 0, 999, 2**31 - 1, -(2**31)]
 RESET_CLOCKS = [at("1970-01-01"), at("1969-12-31T23:59:59.999999"), at("1969-07-20T20:17"), at("2000-01-01T00:00:05")]
+WILD_TIMES = [b"0001-01-01T00:00:00+01:00", b"9999-12-31T23:59:59-01:00"]
 BROKEN_BODIES = [None, b"", b"{}", b"[]", b"modem ready", b"\x80\xfe", b'{"timestamp": "2025-04', b'{"value": 1}']
 
 
@@ -31,6 +32,21 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     )
 
 
+def write_wild_clocks(folder: Path) -> str:
+    """Write a topic in which clocks name years before 1 and after 9999, hour after hour among sound readings."""
+    sound = body("07:00", 60, "hot")
+    wild = [sound.replace(b"2025-04-02T07:00:00", time) for time in WILD_TIMES]
+    hours = [[sound, wild[0]], [wild[1], body("07:00", 9, "HOT")], [sound], [sound, *wild]]
+    sent = [(at("07:00") + hour * HOUR, value) for hour, values in enumerate(hours) for value in values * 3]
+    return write_tables(
+        folder,
+        sensor_messages=[(index, 0, *message) for index, message in enumerate(sent)],
+        hourly_traffic_summary=[
+            (at("00:00") + hour * HOUR, at("01:00") + hour * HOUR, "hot", 5.0, 0) for hour in range(24)
+        ],
+    )
+
+
 def _location(dice: random.Random) -> str | None:
     return "hot" if dice.random() < 0.35 else dice.choice([*NAMES, None])
 

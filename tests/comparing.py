@@ -44,7 +44,7 @@ def assert_matches_definition(job: Callable, result: DataFrame, data_dir: str |
     expected, actual = run_sql(sql_definition(job), data_dir), result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert_rows(actual, expected)
+    assert_rows(_with_plain_times(actual), _with_plain_times(expected))
     return actual.num_rows
 
 
@@ -55,6 +55,12 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _with_plain_times(table: pa.Table) -> pa.Table:
+    """Times and dates as the numbers behind them, which hold any year."""
+    numbers = {pa.timestamp("us", "UTC"): pa.int64(), pa.date32(): pa.int32()}
+    return table.cast(pa.schema((column.name, numbers.get(column.type, column.type)) for column in table.schema))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if value is not None and not isinstance(value, float)]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]

@@ -8,7 +8,7 @@ import pytest
 
 from roadtally.session import build_session, session_defaults
 from roadtally.sources.stores import ParquetStore
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_wild_clocks
 from tests.building import MANY_PARTITIONS, Inbox, write_tables
 
 
@@ -57,6 +57,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def wild_clocks_dir(tmp_path_factory):
+    """A topic with times that no Python datetime and no database can hold."""
+    return write_wild_clocks(tmp_path_factory.mktemp("wild_clocks"))
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def any_dir(request):
     """The sample tables, and then the awkward ones."""

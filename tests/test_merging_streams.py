@@ -97,6 +97,17 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, inbox, out_dir
     assert_rows(sessions(), [("a", evening, at("00:08"), 3, 20.0), ("a", later, later, 1, None)])
 
 
+def test_one_reading_rewrites_only_the_sessions_of_its_hour(spark, inbox, out_dir):
+    def folders():
+        assert jobs.stream_reporting_sessions(spark, inbox.data_dir, out_dir=out_dir).count() == 2
+        return set(SnapshotTable(spark, f"{out_dir}/reporting_sessions").folders())
+
+    inbox.send(*(body(at("00:00") + step * 10 * MINUTE, 1, name) for step in range(24) for name in "ab"))
+    before = folders()
+    inbox.send(body("01:05", 1))
+    assert (len(before), len(folders() - before)) == (4, 1)
+
+
 def test_the_quarantine_keeps_the_other_messages_untouched(spark, inbox, out_dir):
     # The broken bodies are made up for the test.
     rejected = {None: "empty", b"\x80\xfe": "unreadable", body("00:01", 1, sensor_type="noise"): "other_type"}

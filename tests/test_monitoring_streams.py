@@ -1,5 +1,7 @@
 """Alerts, district figures and health metrics, as they develop from one micro-batch to the next."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,7 +11,6 @@ from roadtally.operators.readings import traffic
 from roadtally.plans.replays.jobs import stream_health_metrics
 from roadtally.plans.streams import jobs
 from roadtally.plans.streams.running import keep_summaries
-from roadtally.sources.snapshots import SnapshotTable
 from roadtally.sources.topics import FolderTopic
 from roadtally.streaming import health, monitors
 from roadtally.streaming.group import StreamGroup
@@ -32,11 +33,23 @@ def test_a_location_is_reported_each_time_it_goes_offline(spark, inbox, store):
     assert after(body("06:00", 1, "b")) == (False, [first, second])
 
 
-def test_an_offline_alert_survives_a_failure_and_is_read_once(spark, inbox, store, checkpoints, out_dir):
+@pytest.mark.parametrize("cuts", [[], [1], [1, 2, 3]], ids=str)
+def test_a_location_that_is_offline_from_its_first_reading_gets_one_alert(spark, inbox, store, cuts):
+    bodies = [body("05:00", 1, "b"), body("00:00", 7), body("00:30", 8), body("05:01", 1, "b")]
+    for first, end in pairwise([0, *cuts, len(bodies)]):
+        inbox.send(*bodies[first:end])
+        presence = jobs.stream_offline_monitor(spark, inbox.data_dir, out_dir=store.folder)
+    assert_rows(presence.select("location", "online"), [("a", False), ("b", True)])
+    assert_rows(monitors.read_offline_alerts(store).select("location"), [("a",)])
+    written = spark.read.parquet(f"{store.folder}/{monitors.PRESENCE}.parquet")
+    assert written.count() == {0: 2, 1: 3, 3: 4}[len(cuts)]
+
+
+def test_an_offline_alert_survives_a_failure_and_is_read_once(spark, inbox, store, checkpoints):
     def catch_up(alerts):
         with StreamGroup(spark, checkpoints) as streams:
             readings = traffic(decode(streams.subscribe(inbox.topic)), "location")
-            monitors.start_offline_monitor(streams, readings, SnapshotTable(spark, out_dir), alerts)
+            monitors.start_offline_monitor(streams, readings, alerts)
             streams.wait()
 
     inbox.send(body("00:00", 7), body("05:00", 1, "b"))
@@ -44,7 +57,7 @@ def test_an_offline_alert_survives_a_failure_and_is_read_once(spark, inbox, stor
         catch_up(FailingStore(spark, store.folder, monitors.OFFLINE_ALERTS))
     catch_up(store)
     assert_rows(monitors.read_offline_alerts(store), [(at("02:00"), "a", at("00:00"), 7)])
-    assert_rows(SnapshotTable(spark, out_dir).read(), [("a", at("00:00"), 7, 1, False), ("b", at("05:00"), 1, 1, True)])
+    assert_rows(monitors.read_presence(store), [("a", at("00:00"), 7, 1, False), ("b", at("05:00"), 1, 1, True)])
 
 
 def test_a_surge_alert_is_raised_withdrawn_and_raised_again(spark, tmp_path, inbox, out_dir):

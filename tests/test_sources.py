@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally import schemas
-from roadtally.functions.clock import HOUR
+from roadtally.functions.clock import HOUR, epoch_micros
 from roadtally.grains import FIVE_MINUTE, HOURLY
 from roadtally.plans.upkeep.jobs import relational_summary_load
 from roadtally.session import session_defaults
@@ -55,7 +55,7 @@ def test_a_store_reads_only_from_the_given_start(spark, any_store):
     assert_rows(recent, HOURS[1:])
     assert "GreaterThanOrEqual(start_time" in physical_plan(recent)
     assert_rows(any_store.read("hours", HOURLY.log_schema, at("23:00")), [])
-    assert any_store.newest_start("hours") == at("10:00:00.000001")
+    assert any_store.newest_start("hours") == epoch_micros(at("10:00:00.000001"))
 
 
 def test_older_days_of_a_parquet_table_are_neither_listed_nor_opened(spark, store):
@@ -65,7 +65,7 @@ def test_older_days_of_a_parquet_table_are_neither_listed_nor_opened(spark, stor
     recent = store.read("hours", HOURLY.log_schema, at("00:00"))
     assert recent.count() == 2
     assert all("start_date=2025-04-02" in listed for listed in recent.inputFiles())
-    assert store.newest_start("hours") == at("10:00:00.000001")
+    assert store.newest_start("hours") == epoch_micros(at("10:00:00.000001"))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         store.read("hours", HOURLY.log_schema).count()
 
@@ -98,7 +98,7 @@ def test_connection_table_name_and_credentials_come_from_the_settings(spark, awk
         loaded = relational_summary_load(spark, awkward_dir).count()
         loaded_twice = relational_summary_load(spark, awkward_dir)
         assert assert_matches_definition(relational_summary_load, loaded_twice, awkward_dir) == loaded
-    assert spark.read.jdbc(url, "loader.live_rows").count() == 2 * loaded > 0
+    assert spark.read.jdbc(url, "loader.live_rows").count() == loaded > 0
 
 
 def test_a_cluster_gets_neither_an_embedded_database_nor_a_temporary_folder():

@@ -1,5 +1,8 @@
 """The summary streams over several micro-batches: versions, lateness, restarts and failures."""
 
+from pathlib import Path
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,12 +14,16 @@ from roadtally.plans.streams import jobs
 from roadtally.plans.streams.running import keep_summaries
 from roadtally.plans.summary_tables import current_summary
 from roadtally.plans.upkeep.jobs import five_minute_windows
+from roadtally.session import session_defaults
+from roadtally.sources.loads import load_by_hand
 from roadtally.sources.stores import JdbcStore, StoreUnavailable
+from roadtally.sources.tables import read_messages
+from roadtally.sources.topics import kafka_messages
 from roadtally.streaming.group import StreamGroup
 from roadtally.streaming.lateness import read_late_readings, start_late_capture
 from roadtally.streaming.summaries import start_summary_log
 from tests.building import FailingStore, at, body, frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_definition, assert_rows
 
 
 def versions(store, grain=FIVE_MINUTE):
@@ -174,6 +181,42 @@ def test_the_start_position_applies_only_to_the_first_start(inbox, store, catch_
     assert_rows(means(store), [(at("00:00"), 15.0)])
 
 
+def test_a_start_at_the_latest_counts_a_message_that_ties_with_the_history_and_opens_none_of_it(inbox, store, catch_up):
+    inbox.send(body("00:01", 1000), arrived="00:01")
+    with StreamGroup(store.spark, f"{store.folder}/saved") as streams:
+        streams.subscribe(inbox.topic, "latest")
+    # Made-up damage, which fails any scan that opens the file.
+    next(Path(inbox.topic.path).iterdir()).write_text("not parquet")
+    inbox.send(body("00:01", 10), arrived="00:01")
+    catch_up(checkpoint_dir=f"{store.folder}/saved")
+    assert_rows(means(store), [(at("00:00"), 10.0)])
+
+
+def test_a_small_batch_writes_one_file_per_day_however_many_partitions_the_state_has(spark, inbox, store, catch_up):
+    inbox.send(*(body(time, 1, f"site_{number}") for number in range(300) for time in ("2025-04-01T23:59", "00:00")))
+    with session_defaults(spark, {}, {"spark.sql.shuffle.partitions": "64"}):
+        catch_up()
+    assert len(list(Path(store.folder).glob("*/*/*.parquet"))) == 2
+    assert means(store).count() == 600
+
+
+def test_records_in_kafkas_layout_stream_into_both_summaries(spark, awkward_dir, out_dir):
+    records = read_messages(spark, awkward_dir).selectExpr(
+        "binary(NULL) AS key",
+        "value",
+        "'counts' AS topic",
+        "topic_partition AS partition",
+        "message_id DIV 3 AS offset",
+        "arrived_at AS timestamp",
+        "1 AS timestampType",
+    )
+    records.write.parquet(out_dir)
+    topic = SimpleNamespace(stream=lambda *_: kafka_messages(spark.readStream.schema(records.schema).parquet(out_dir)))
+    assert_matches_definition(
+        jobs.stream_both_summaries, jobs.stream_both_summaries(spark, "", topic=topic), awkward_dir
+    )
+
+
 def test_repeats_are_recognised_across_batches_and_spellings(inbox, store, catch_up):
     respelled = b'{"value":10,"sensor_type":"traffic","location":"\\u0061","timestamp":"2025-04-02T02:01:00+02:00"}'
     for batch in ([body("00:01", 10), body("00:11", 1)], [body("00:01", 30)], [respelled, body("00:01", 30)]):
@@ -203,7 +246,7 @@ def test_rows_loaded_by_hand_fill_gaps_and_give_way_to_the_stream(spark, inbox,
     inbox.send(body("00:01", 10))
     catch_up(into=database)
     rows = [(start, start + FIVE_MINUTE.width, "a", 77.0, 80, 70, 5) for start in (at("00:00"), at("00:05"))]
-    database.load_by_hand(FIVE_MINUTE.table, frame(spark, rows, FIVE_MINUTE.schema))
+    load_by_hand(database, FIVE_MINUTE.table, frame(spark, rows, FIVE_MINUTE.schema))
     assert_rows(means(database), [(at("00:00"), 10.0), (at("00:05"), 77.0)])
 
 
