@@ -4,10 +4,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtally.functions.clock import DAY, HOUR, micros, period_number
 from roadtally.operators.series import MEAN, known_means
+from roadtally.operators.timespans import time_range
 from roadtally.sources.workspace import staged
 
 _ESTIMATES = "location STRING, start_time TIMESTAMP, district STRING, estimate DOUBLE, peers BIGINT"
@@ -15,13 +17,15 @@ _DISTRICT_HOUR = ["district", "start_time"]
 
 
 def agreement_with_district(hourly: DataFrame, sites: DataFrame, min_hours: int = 24) -> DataFrame:
-    """Each location's Pearson correlation with the mean of the other locations of its district.
+    """How closely each location's busy and quiet hours are those of the other locations of its district.
 
-    A high value says that the neighbours can stand in for it. The work grows with the number of
-    rows, whereas comparing locations two by two would grow with the square of a district's size.
-    The correlation is null if either series is constant.
+    An hour counts by its rank among its location's hours, from 0 to 1, so a fault code weighs no more
+    than a rush hour. The result is the Pearson correlation of that rank with the others' mean rank, and
+    null if either is constant. A high value says that the neighbours can stand in for the location.
+    The work grows with the rows, not with the square of a district's size.
     """
-    members = _with_known_district(known_means(hourly), sites)
+    rank = F.percent_rank().over(Window.partitionBy("location").orderBy(MEAN))
+    members = staged(_with_known_district(known_means(hourly), sites).withColumn(MEAN, rank))
     totals = members.groupBy(*_DISTRICT_HOUR).agg(F.sum(MEAN).alias("total"), F.count("*").alias("reporting"))
     own, others = F.col(MEAN), F.col("others")
     # Taking a row out of a total leaves rounding noise, which must not pass for variation.
@@ -44,14 +48,15 @@ def estimate_missing_hours(
     Traffic is modelled as a level per location times a factor per district and hour. The two are
     fitted in turn, `sweeps` times. `peers` is the number of locations behind the hour's factor.
 
-    Districts do not affect each other. One whose sites times the stored hours come to no more than
+    Districts do not affect each other. One whose sites times the hours spanned come to no more than
     `max_cells_per_task` is fitted inside a task, which takes a single shuffle. Larger ones get the
     same fit from joins and aggregates.
     """
     if sweeps < 1:
         raise ValueError("the fit needs at least one sweep")
     positive = known_means(hourly).where(F.col(MEAN) > 0)
-    hours = hourly.select("start_time").distinct().count()
+    first, last = time_range(hourly, "start_time")
+    hours = 0 if first is None else (last - first) // micros(HOUR) + 1
     sizes = sites.where(F.col("district").isNotNull()).groupBy("district").count()
     large = sizes.where(F.col("count") * hours > max_cells_per_task)
     estimates = (
@@ -62,7 +67,7 @@ def estimate_missing_hours(
     if large.isEmpty():
         return estimates
     in_large = _with_known_district(positive, sites.join(large, "district", "left_semi"))
-    return estimates.unionByName(_fit_by_joins(staged(in_large), sweeps))
+    return estimates.unionByName(_fit_by_joins(staged(in_large), sweeps, last // micros(DAY)))
 
 
 def _with_known_district(means: DataFrame, sites: DataFrame) -> DataFrame:
@@ -95,8 +100,11 @@ def _fit_in_task(sweeps: int) -> Callable[[pa.Table], pa.Table]:
     return fit
 
 
-def _fit_by_joins(means: DataFrame, sweeps: int) -> DataFrame:
-    """The fit for large districts. There are few of them, so their factors make a small table."""
+def _fit_by_joins(means: DataFrame, sweeps: int, last_day: int) -> DataFrame:
+    """The fit for large districts. There are few of them, so their factors make a small table.
+
+    Levels meet factors day by day, so that no task makes all the hours of a district's sites.
+    """
     factors = staged(means.select(*_DISTRICT_HOUR).distinct().withColumn("factor", F.lit(1.0)))
     for _ in range(sweeps):
         levels = (
@@ -110,7 +118,8 @@ def _fit_by_joins(means: DataFrame, sweeps: int) -> DataFrame:
             .agg((F.sum(MEAN) / F.sum("level")).alias("factor"), F.count("*").alias("peers"))
         )
     return (
-        levels.join(factors, "district")
+        levels.withColumn("day", F.explode(F.sequence(period_number("first_start", DAY), F.lit(last_day))))
+        .join(factors.withColumn("day", period_number("start_time", DAY)), ["district", "day"])
         .where(F.col("start_time") > F.col("first_start"))
         .join(means, ["location", "start_time"], "left_anti")
         .select("location", "start_time", "district", (F.col("level") * F.col("factor")).alias("estimate"), "peers")

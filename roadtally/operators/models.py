@@ -1,7 +1,8 @@
 """Models learned from the summaries with MLlib. All inputs are current rows of a summary."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -19,12 +20,9 @@ from roadtally.operators.timespans import newest
 from roadtally.session import side_by_side
 from roadtally.sources.workspace import staged
 
-# A fault code can lift a mean into the millions. Model inputs stop at this multiple of the usual level.
-_INPUT_CEILING = 5.0
-_FORECAST_HISTORY = 4 * WEEK
-# A load is traffic as a share of the congestion threshold. Its mean is taken so far back, and rounded to this step.
+_FORECAST_INPUTS = ("all_days", "alike_days", "last_alike_day")
+# A load is traffic as a share of the congestion threshold. Its mean is taken so far back.
 _LOAD_SPANS = {"quarter_hour": 10 * MINUTE, "hour": HOUR, "three_hours": 3 * HOUR}
-_LOAD_STEP = 1 / 32
 
 
 def cluster_day_shapes(hourly: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
@@ -55,11 +53,17 @@ def cluster_day_shapes(hourly: DataFrame, clusters: int = 4, attempts: int = 3)
     return placed.select("location", "hours", "cluster", distance.alias("distance"))
 
 
-def backtest_day_ahead(hourly: DataFrame, min_training_hours: int = 72) -> DataFrame:
+def backtest_day_ahead(
+    hourly: DataFrame, min_training_hours: int = 72, history: timedelta = 4 * WEEK, fault_ratio: float = 5.0
+) -> DataFrame:
     """Forecast the last 24 hours from all earlier ones, beside the `actual` and a flat `baseline`.
 
     Traffic is taken relative to each location's median, so that one regression serves them all.
-    It learns how to blend the same hour of earlier days, none of them less than a day old.
+    It learns how to blend the same hour of the days within `history`, none of them less than a day old.
+
+    A fault code can lift a mean into the millions, yet nothing is capped. The inputs are medians, the
+    last day's value is passed over if it is more than `fault_ratio` times off its hour's median, and an
+    example weighs the less the further it lies from that median.
     """
     means = staged(known_means(hourly))
     for_training = F.col("start_time") <= shift(instant(newest(means, "start_time")), -DAY)
@@ -75,19 +79,21 @@ def backtest_day_ahead(hourly: DataFrame, min_training_hours: int = 72) -> DataF
     )
     relative = means.join(locations, "location").withColumns(
         {
-            "label": _bounded(F.col(MEAN) / F.col("usual")),
+            "label": F.col(MEAN) / F.col("usual"),
             "hour": utc_hour("start_time"),
             "weekend": utc_weekend("start_time"),
         }
     )
-    examples = staged(over_timeline(relative, _same_hour_history, keys=("location", "hour"), behind=_FORECAST_HISTORY))
-    examples = _with_features(examples, _forecast_features())
+    same_hour = partial(_same_hour_history, history)
+    described = staged(over_timeline(relative, same_hour, keys=("location", "hour"), behind=history))
+    inputs = described.withColumns(_forecast_inputs(fault_ratio)).withColumn("weight", _example_weight())
+    examples = VectorAssembler(inputCols=list(_FORECAST_INPUTS), outputCol="features").transform(inputs)
     if examples.isEmpty():
         tested = examples.withColumn("prediction", F.lit(0.0))
     else:
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(examples.where(for_training))
+        model = LinearRegression(regParam=1e-4, solver="normal", weightCol="weight").fit(examples.where(for_training))
         tested = model.transform(examples.where(~for_training))
-    forecast = _bounded(F.col("prediction")) * F.col("usual")
+    forecast = F.greatest("prediction", F.lit(0.0)) * F.col("usual")
     return tested.select("location", "start_time", F.col(MEAN).alias("actual"), "baseline", forecast.alias("forecast"))
 
 
@@ -96,16 +102,22 @@ def backtest_congestion(
     horizon: timedelta = 30 * MINUTE,
     test_period: timedelta = 12 * HOUR,
     threshold: float = RUSH_TRAFFIC,
+    load_ceiling: float = 5.0,
+    load_step: float = 1 / 32,
 ) -> DataFrame:
     """For each window of the `test_period`, the chance that traffic is at `threshold` a `horizon` later.
 
     A logistic regression learns it from the location's last three hours. It is trained only on
-    windows whose outcome was already known when the test period began. Windows with nearly the same
-    inputs are counted first, so that the solver's passes do not grow with the number of locations.
+    windows whose outcome was already known when the test period began.
+
+    Its inputs are loads, that is traffic as a share of the threshold. They lie between 0 and `load_ceiling`,
+    so that a fault code looks merely congested; outcomes are not clipped. For training, loads are rounded
+    to `load_step` and counted, so that the solver's passes do not grow with the number of locations.
     """
+    load = F.greatest(F.least(F.col(MEAN) / threshold, F.lit(load_ceiling)), F.lit(0.0))
     described = staged(
         over_timeline(
-            known_means(five_minute).withColumn("load", _bounded(F.col(MEAN) / threshold)),
+            known_means(five_minute).withColumn("load", load),
             lambda timeline: {"congested": value_at(MEAN, timeline, horizon) >= threshold, **_recent_loads(timeline)},
             behind=max(_LOAD_SPANS.values()),
             ahead=horizon,
@@ -117,7 +129,7 @@ def backtest_congestion(
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     training = assembler.transform(
         examples.where(shift("start_time", horizon) <= cut)
-        .groupBy(F.col("congested").cast("double").alias("label"), *[_to_load_step(name) for name in inputs])
+        .groupBy(F.col("congested").cast("double").alias("label"), *[_rounded(name, load_step) for name in inputs])
         .count()
     )
     tested = assembler.transform(examples.where(F.col("start_time") > cut))
@@ -130,40 +142,40 @@ def backtest_congestion(
     return tested.select("location", "start_time", "congested", "probability")
 
 
-def _bounded(ratio: Column) -> Column:
-    return F.greatest(F.least(ratio, F.lit(_INPUT_CEILING)), F.lit(0.0))
-
-
-def _with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.withColumns(dict(features)))
-
-
-def _same_hour_history(timeline: WindowSpec) -> dict[str, Column]:
+def _same_hour_history(history: timedelta, timeline: WindowSpec) -> dict[str, Column]:
     """What this hour of the day looked like before; "alike" days are weekends for a weekend, else working days."""
-    past = between(timeline, -_FORECAST_HISTORY, -DAY)
+    past = between(timeline, -history, -DAY)
     weekend, label = F.col("weekend"), F.col("label")
-    on_weekends, on_workdays = F.when(weekend, label), F.when(~weekend, label)
-    return {
-        "all_days": F.avg(label).over(past),
-        "alike_days": F.when(weekend, F.avg(on_weekends).over(past)).otherwise(F.avg(on_workdays).over(past)),
-        "last_alike_day": F.when(weekend, F.last(on_weekends, True).over(past)).otherwise(
-            F.last(on_workdays, True).over(past)
-        ),
-    }
 
+    def on_alike_days(aggregate: Callable[[Column], Column]) -> Column:
+        on_weekends, on_workdays = (aggregate(F.when(kind, label)).over(past) for kind in (weekend, ~weekend))
+        return F.when(weekend, on_weekends).otherwise(on_workdays)
 
-def _forecast_features() -> dict[str, Column]:
-    """The history columns, each falling back on the next broader one."""
+    # Of two middle values this takes the lower, which a fault code is not.
+    median = partial(F.percentile_approx, percentage=0.5)
     return {
-        "all_days": F.coalesce("all_days", F.lit(1.0)),
-        "alike_days": F.coalesce("alike_days", "all_days", F.lit(1.0)),
-        "last_alike_day": F.coalesce("last_alike_day", "all_days", F.lit(1.0)),
+        "all_days": median(label).over(past),
+        "alike_days": on_alike_days(median),
+        "last_alike_day": on_alike_days(partial(F.last, ignorenulls=True)),
     }
 
 
+def _forecast_inputs(fault_ratio: float) -> dict[str, Column]:
+    """The history columns. One that is missing or looks like a fault falls back on the median of all days."""
+    broadest = F.coalesce("all_days", F.lit(1.0))
+    credible = fault_ratio * F.greatest(broadest, F.lit(1.0))
+    return {name: F.when(F.abs(name) <= credible, F.col(name)).otherwise(broadest) for name in _FORECAST_INPUTS}
+
+
+def _example_weight() -> Column:
+    """Errors count relative to the hour's level, and an example's pull on the fit is bounded however wild it is."""
+    level, surprise = F.greatest(F.abs("all_days"), F.lit(1.0)), F.col("label") - F.col("alike_days")
+    return 1 / (level * level + surprise * surprise)
+
+
 def _recent_loads(timeline: WindowSpec) -> dict[str, Column]:
     return {name: F.avg("load").over(between(timeline, -span)) for name, span in _LOAD_SPANS.items()}
 
 
-def _to_load_step(name: str) -> Column:
-    return (F.rint(F.col(name) / _LOAD_STEP) * _LOAD_STEP).alias(name)
+def _rounded(name: str, step: float) -> Column:
+    return (F.rint(F.col(name) / step) * step).alias(name)

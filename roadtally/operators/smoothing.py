@@ -1,7 +1,10 @@
 """Exponential smoothing of each location's hourly traffic, with a daily season."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,33 +21,34 @@ def smooth(hourly: DataFrame, level_rate: float = 0.05, season_rate: float = 0.3
     A location has a level and an offset per UTC hour of the day. Each hour moves the level by
     `level_rate` of its error, and its offset by `season_rate` of it.
 
-    Every step needs the one before, which no window function can express. Spark partitions and
-    sorts the rows, one per location and hour, and they stream through in Arrow batches with
-    25 numbers of state. No series is ever held in memory.
+    Every step needs the one before, which no window function can express. Spark partitions the rows
+    by location and sorts them by time. They stream through in Arrow batches, and each hour is one
+    step for all locations of the task at once, with 25 numbers of state for each.
     """
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, level, offsets = None, 0.0, []
+        names, levels, offsets = pd.Index([], object), np.empty(0), np.empty((0, len(HOURS_OF_DAY)))
         for batch in batches:
-            expectations, levels = [], []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("location", "hour", MEAN))
-            for location, hour, mean in zip(*columns, strict=True):
-                if location != current:
-                    current, level, offsets = location, mean, [0.0 for _ in HOURS_OF_DAY]
-                expected = level + offsets[hour]
-                level += level_rate * (mean - expected)
-                offsets[hour] += season_rate * (mean - expected)
-                expectations.append(expected)
-                levels.append(level)
-            with_expected = batch.append_column("expected", pa.array(expectations, pa.float64()))
-            yield with_expected.append_column("level", pa.array(levels, pa.float64()))
+            locations, starts, hours, means = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            firsts = (names.get_indexer(locations) < 0) & ~pd.Index(locations, object).duplicated()
+            if firsts.any():
+                names, levels = names.append(pd.Index(locations[firsts], object)), np.append(levels, means[firsts])
+                offsets = np.pad(offsets, ((0, firsts.sum()), (0, 0)))
+            sites, expected, reached = names.get_indexer(locations), np.empty(len(batch)), np.empty(len(batch))
+            for first, end in pairwise([0, *np.flatnonzero(np.diff(starts)) + 1, len(batch)]):
+                site, hour = sites[first:end], hours[first]
+                expected[first:end] = levels[site] + offsets[site, hour]
+                error = means[first:end] - expected[first:end]
+                reached[first:end] = levels[site] = levels[site] + level_rate * error
+                offsets[site, hour] += season_rate * error
+            yield batch.append_column("expected", pa.array(expected)).append_column("level", pa.array(reached))
 
     return (
         known_means(hourly)
         .withColumns({"start_micros": F.unix_micros("start_time"), "hour": utc_hour("start_time")})
         .select("location", "start_micros", "hour", MEAN)
         .repartition("location")
-        .sortWithinPartitions("location", "start_micros")
+        .sortWithinPartitions("start_micros")
         .mapInArrow(follow, _SMOOTHED)
         .select("location", F.timestamp_micros("start_micros").alias("start_time"), MEAN, "expected", "level")
     )

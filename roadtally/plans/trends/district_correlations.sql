@@ -3,11 +3,11 @@ SELECT
     location,
     count(*) AS common_hours,
     CASE
-        WHEN var_pop(avg_traffic_count) > 0 AND var_pop(neighbours) > 0 THEN corr(avg_traffic_count, neighbours)
+        WHEN var_pop(standing) > 0 AND var_pop(neighbours) > 0 THEN corr(standing, neighbours)
     END AS correlation
 FROM (
-    SELECT *, avg(avg_traffic_count) OVER rest_of_district AS neighbours
-    FROM hourly_means
+    SELECT *, avg(standing) OVER rest_of_district AS neighbours
+    FROM (SELECT *, percent_rank() OVER (PARTITION BY location ORDER BY avg_traffic_count) AS standing FROM hourly_means)
     JOIN sensor_sites USING (location)
     WHERE district IS NOT NULL
     WINDOW rest_of_district AS (

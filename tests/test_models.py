@@ -18,6 +18,7 @@ from tests.building import at, frame
 from tests.comparing import assert_rows, rows_of, run_sql
 
 MEANS = "location STRING, start_time TIMESTAMP, avg_traffic_count DOUBLE"
+RUSH = (7, 8, 9, 17, 18, 19)
 
 
 def series_in(data_dir, grain=HOURLY):
@@ -150,6 +151,29 @@ def test_the_forecast_beats_a_flat_baseline_without_seeing_its_day(spark, sample
     assert_rows(models.backtest_day_ahead(scrambled_after(hourly, cut)).drop("actual"), result.drop("actual"))
 
 
+def regular_roads(spark, names, faults=()):
+    """Fifteen days of 120 cars in the rush hours and 2 otherwise, with a fault code in the given (name, hour)s."""
+    rows = [
+        (name, at("2025-03-18") + hour * HOUR, 2e8 if (name, hour) in faults else 120.0 if hour % 24 in RUSH else 2.0)
+        for name in names
+        for hour in range(15 * 24)
+    ]
+    return frame(spark, rows, MEANS)
+
+
+@pytest.mark.parametrize("faults", [[], [("a", 3), ("a", 4 * 24 + 8), ("a", 13 * 24 + 5)]], ids=len)
+def test_a_steep_rush_hour_is_forecast_in_full_whatever_fault_codes_came_before(spark, faults):
+    result = models.backtest_day_ahead(regular_roads(spark, "ab", faults)).collect()
+    assert len(result) == 48
+    assert [row.forecast for row in result] == pytest.approx([row.actual for row in result], rel=0.02, abs=0.5)
+
+
+def test_one_fault_code_barely_moves_the_correlations_of_a_district(spark):
+    sites = frame(spark, [(name, "north") for name in "abc"], "location STRING, district STRING")
+    result = districts.agreement_with_district(regular_roads(spark, "abc", [("a", 3)]), sites).collect()
+    assert [row.correlation for row in result] == pytest.approx([1.0] * 3, abs=0.02)
+
+
 def congestion_examples(series):
     return [
         (location, start, means[start + 30 * MINUTE] >= 80)
