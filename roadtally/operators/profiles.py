@@ -70,30 +70,36 @@ def typical_week(readings: DataFrame) -> DataFrame:
 
 
 def location_days(readings: DataFrame) -> DataFrame:
-    """Each location's UTC day: count, mean, maximum, exact median and 95th percentile, and peak hour."""
+    """Each location's UTC day: count, mean, maximum, exact median and 95th percentile, and peak hour.
+
+    All of it follows from one count per hour and value, which is taken before the shuffle.
+    """
     day = ["location", "day"]
-    dated = measured_traffic(readings).withColumn("day", utc_date("timestamp"))
-    levels = (
-        with_running_counts(dated.groupBy(*day, "value").count(), day, "value")
-        .groupBy(*day)
-        .agg(percentile_of("value", 50).alias("p50"), percentile_of("value", 95).alias("p95"))
+    histogram = (
+        measured_traffic(readings)
+        .groupBy("location", utc_date("timestamp").alias("day"), utc_hour("timestamp").alias("hour"), "value")
+        .count()
     )
-    earliest_highest = F.max(F.struct(mean_of_totals(), (-F.col("hour")).alias("earliness")))
+    peak = F.max(F.struct(mean_of_totals(), (-F.col("hour")).alias("earliness")))
     return (
-        dated.groupBy(*day, utc_hour("timestamp").alias("hour"))
-        .agg(*value_totals(), F.max("value").alias("max_traffic_count"))
+        with_running_counts(histogram, day, "value")
+        .groupBy(*day, "hour")
+        .agg(
+            F.sum(F.col("value").cast("double") * F.col("count")).alias("value_sum"),
+            F.sum("count").alias("data_points"),
+            F.max("value").alias("max_traffic_count"),
+            percentile_of("value", 50).alias("p50"),
+            percentile_of("value", 95).alias("p95"),
+        )
         .groupBy(*day)
-        .agg(*added_totals(), F.max("max_traffic_count").alias("max_traffic_count"), earliest_highest.alias("peak"))
-        .join(levels, day)
-        .select(
-            *day,
-            "data_points",
-            mean_of_totals(),
-            "max_traffic_count",
-            "p50",
-            "p95",
-            (-F.col("peak.earliness")).alias("peak_hour"),
-            F.col("peak.avg_traffic_count").alias("peak_hour_avg"),
+        .agg(
+            F.sum("data_points").alias("data_points"),
+            (F.sum("value_sum") / F.sum("data_points")).alias("avg_traffic_count"),
+            F.max("max_traffic_count").alias("max_traffic_count"),
+            F.min("p50").alias("p50"),
+            F.min("p95").alias("p95"),
+            (-peak["earliness"]).alias("peak_hour"),
+            peak["avg_traffic_count"].alias("peak_hour_avg"),
         )
     )
 

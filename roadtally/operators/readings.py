@@ -5,10 +5,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roadtally import schemas
+from roadtally.functions.clock import DAY, period_number
 
 TRAFFIC = "traffic"
+# Sensors report a fault as a negative number, or as this one or more.
+FIRST_FAULT_CODE = 999
 # Traffic readings that are equal in these columns are copies of one another.
 READING_KEY = ("location", "timestamp", "value")
 
@@ -18,6 +22,11 @@ def is_usable(sensor_type: str = TRAFFIC) -> Column:
     return F.col("sensor_type").eqNullSafe(sensor_type) & F.col("timestamp").isNotNull()
 
 
+def is_plausible() -> Column:
+    """Whether a reading has a value that is no fault code."""
+    return F.col("value").isNotNull() & (F.col("value") >= 0) & (F.col("value") < FIRST_FAULT_CODE)
+
+
 def traffic(readings: DataFrame, *required: str, sensor_type: str = TRAFFIC) -> DataFrame:
     """The usable readings in which none of the `required` columns is null."""
     keep = is_usable(sensor_type)
@@ -31,31 +40,48 @@ def measured_traffic(readings: DataFrame) -> DataFrame:
     return traffic(readings, "location", "value").select(*READING_KEY)
 
 
-def deduplicate(readings: DataFrame) -> DataFrame:
-    """One row per distinct timed reading, with its number of `copies`, in order of time.
+def deduplicate(readings: DataFrame, parts_per_day: int | None = None) -> DataFrame:
+    """One row per distinct timed reading, with its number of `copies`; the rows of a day lie together.
 
-    `conflicting` marks instants at which one sensor gave several values. Copies are counted before
-    the first shuffle, so even a sensor with a stopped clock brings only its different values together.
+    `conflicting` marks instants at which one sensor gave several values. A single shuffle deals each day's
+    instants into `parts_per_day`, by default a quarter of the shuffle partitions. Copies are counted before
+    it, so even a sensor with a stopped clock brings little more than its different values together.
     """
     instant = ["timestamp", "location", "sensor_type"]
+    parts = parts_per_day or max(1, int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    in_instant = Window.partitionBy(*instant, "part").orderBy("value")
+    whole = in_instant.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_value = in_instant.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        readings.where(F.col("timestamp").isNotNull())
-        .groupBy(*schemas.READINGS.names)
-        .agg(F.count("*").alias("copies"))
-        .repartitionByRange(*instant)
-        .withColumn("conflicting", F.count("value").over(Window.partitionBy(*instant)) > 1)
+        count_nearby_copies(readings.where(F.col("timestamp").isNotNull()))
+        .withColumn("part", period_number("timestamp", DAY) * parts + F.pmod(F.xxhash64(*instant), F.lit(parts)))
+        .repartition("part")
+        .select(
+            *schemas.READINGS.names,
+            F.sum("copies").over(same_value).alias("copies"),
+            (F.min("value").over(whole) < F.max("value").over(whole)).eqNullSafe(True).alias("conflicting"),
+            (F.rank().over(in_instant) == F.row_number().over(in_instant)).alias("is_first"),
+        )
+        .where("is_first")
+        .drop("is_first")
     )
 
 
+def count_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Replace the copies of a row that lie in the same Arrow batch by one row with their number, without a shuffle."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+
+    return rows.mapInArrow(count, StructType([*rows.schema, StructField("copies", LongType())]))
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a row that lie in the same Arrow batch, without a shuffle.
+    """Drop the copies of a row that lie in the same Arrow batch.
 
     A stream's dropDuplicates combines nothing before its shuffle, so all copies from a sender that
     is stuck in a retry loop would otherwise go to one task.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+    return count_nearby_copies(rows).drop("copies")

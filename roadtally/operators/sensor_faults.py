@@ -5,18 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import DAY, MINUTE, SECOND, floor_to, micros, micros_between, on_grid, utc_hour
+from roadtally.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, micros, micros_between, on_grid, utc_hour
 from roadtally.grains import FIVE_MINUTE
 from roadtally.operators.quantiles import with_median
-from roadtally.operators.readings import READING_KEY, measured_traffic, traffic
-from roadtally.operators.slices import Slice, SliceReducer, reduce_slices, stretches, unless_at_edge
+from roadtally.operators.readings import measured_traffic, traffic
+from roadtally.operators.runs import RUN_KEY, pieces_of_long_runs, with_pieces
 from roadtally.sources.workspace import staged
 
-_RUNS = """
-    location STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, value INT, readings BIGINT,
-    opens_slice BOOLEAN, closes_slice BOOLEAN
-"""
-
 
 def outages(readings: DataFrame, longer_than: timedelta = FIVE_MINUTE.lookback) -> DataFrame:
     """Each location's silences; one that still lasts is measured up to the archive's newest reading.
@@ -40,27 +35,15 @@ def outages(readings: DataFrame, longer_than: timedelta = FIVE_MINUTE.lookback)
     )
 
 
-def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
+def stuck_runs(readings: DataFrame, min_readings: int = 10, block: timedelta = HOUR) -> DataFrame:
     """Stretches of at least `min_readings` distinct readings in a row that have the same value.
 
-    Runs are found within slices of the time order. Only those that touch the edge of a slice are
-    then brought together by location, to be joined with their neighbours.
+    A task sorts one `block` of a location's time; its length changes no result.
     """
-    in_order = Window.partitionBy("location", "apart").orderBy("first_seen", "value", "last_seen", "opens_slice")
-    continues = F.col("opens_slice") & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
-    shares_reading = continues & (F.lag("last_seen").over(in_order) == F.col("first_seen"))
     return (
-        reduce_slices(measured_traffic(readings), READING_KEY, _runs_in_slice(min_readings), _RUNS)
-        .withColumn("apart", unless_at_edge("first_seen"))
-        .withColumns({"continues": continues, "shares_reading": shares_reading})
-        .withColumn("run", F.count_if(~F.col("continues")).over(in_order))
-        .groupBy("location", "apart", "run", "value")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            (F.sum("readings") - F.count_if("shares_reading")).alias("readings"),
-        )
-        .where(F.col("readings") >= min_readings)
+        pieces_of_long_runs(with_pieces(measured_traffic(readings).distinct(), block), min_readings)
+        .groupBy(*RUN_KEY, "value", "readings")
+        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         .select("location", "first_seen", "last_seen", "value", "readings")
     )
 
@@ -134,22 +117,3 @@ def unlisted_names(readings: DataFrame, sites: DataFrame) -> DataFrame:
         .join(listed, "spelling", "left")
         .select("location", "listed_as", "readings", "last_seen")
     )
-
-
-def _runs_in_slice(min_readings: int) -> SliceReducer:
-    def runs(part: Slice) -> dict:
-        first, last = stretches(part["location"], part["value"])
-        end = len(part) - 1
-        kept = (first == 0) | (last == end) | (last - first + 1 >= min_readings)
-        first, last = first[kept], last[kept]
-        return {
-            "location": part.take("location", first),
-            "first_seen": part.take("timestamp", first),
-            "last_seen": part.take("timestamp", last),
-            "value": part.take("value", first),
-            "readings": last - first + 1,
-            "opens_slice": first == 0,
-            "closes_slice": last == end,
-        }
-
-    return runs

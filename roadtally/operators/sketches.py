@@ -6,28 +6,33 @@ from pyspark.sql import functions as F
 from roadtally.functions.clock import DAY, HOUR, floor_to, week_start
 from roadtally.operators.readings import measured_traffic, traffic
 
-# The rank error of percentile_approx is at most the inverse of this.
-_VALUE_ACCURACY = 1_000
+# A KLL sketch of this size holds about 6,000 values. Its rank error has a standard deviation near 0.04%.
+_VALUE_SKETCH_SIZE = 2048
 # A HyperLogLog sketch with 2^14 registers takes 8 KB and has a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 
 def value_percentiles(readings: DataFrame) -> DataFrame:
-    """Approximate median and high levels per location, and for all of them under a null location."""
+    """Approximate median and high levels per location, and for all of them under a null location.
+
+    The readings go into one sketch per location, and the sketch for all is merged from those.
+    """
     levels = {"p50": 0.5, "p85": 0.85, "p95": 0.95}
-    measures = [
-        F.count("*").alias("data_points"),
-        F.percentile_approx("value", list(levels.values()), _VALUE_ACCURACY).alias("levels"),
-    ]
-    measured = measured_traffic(readings)
-    # A rollup would save the second scan, but then sort every reading twice.
     return (
-        measured.groupBy("location")
-        .agg(*measures)
-        .unionByName(measured.agg(*measures), allowMissingColumns=True)
-        .where(F.col("data_points") > 0)
-        .withColumns({name: F.col("levels")[index] for index, name in enumerate(levels)})
-        .drop("levels")
+        measured_traffic(readings)
+        .groupBy("location")
+        .agg(F.kll_sketch_agg_bigint("value", _VALUE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("location", F.explode(F.array("location", F.lit(None))))
+        .groupBy("location")
+        .agg(F.kll_merge_agg_bigint("sketch", _VALUE_SKETCH_SIZE).alias("sketch"))
+        .select(
+            "location",
+            F.kll_sketch_get_n_bigint("sketch").alias("data_points"),
+            *(
+                F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("int").alias(name)
+                for name, rank in levels.items()
+            ),
+        )
     )
 
 

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.grains import WINDOW_KEY
-from roadtally.operators.slices import Slice, reduce_slices, stretches, unless_at_edge
 
 # The columns of a version, and their names in the version before it.
 _PREVIOUS = {
@@ -15,11 +13,6 @@ _PREVIOUS = {
     "data_points": "previous_data_points",
     "avg_traffic_count": "previous_avg",
 }
-_STEPS = """
-    start_time TIMESTAMP, location STRING, batch_id BIGINT, data_points BIGINT, avg_traffic_count DOUBLE,
-    previous_batch_id BIGINT, previous_data_points BIGINT, previous_avg DOUBLE,
-    opens_slice BOOLEAN, closes_slice BOOLEAN
-"""
 
 
 def current_rows(log: DataFrame, key: Sequence[str] = WINDOW_KEY, *, with_batch_id: bool = False) -> DataFrame:
@@ -36,41 +29,35 @@ def compact(log: DataFrame) -> DataFrame:
     return compacted.select(*log.columns, "versions", "stored_rows")
 
 
-def falling_counts(log: DataFrame) -> DataFrame:
+def falling_counts(log: DataFrame, block_batches: int = 4096) -> DataFrame:
     """Versions with fewer data points than the version before, the trace of a restart without state.
 
-    Versions are compared within slices of their order, and then only each slice's first with the
-    last of the slice before. A window with very many versions is thus shared by many tasks.
+    Versions are compared within blocks of so many batch ids, and then only each block's first with the
+    last of the block before. A window with very many versions is thus shared by many tasks.
     """
-    order = [*WINDOW_KEY, "batch_id", "data_points"]
-    edges = Window.partitionBy(*WINDOW_KEY, unless_at_edge("batch_id")).orderBy("batch_id", "opens_slice")
-    previous = {
-        name: F.when(F.col("opens_slice"), F.lag(column).over(edges)).otherwise(F.col(name))
-        for column, name in _PREVIOUS.items()
-    }
+    block = F.call_function("div", F.col("batch_id"), F.lit(block_batches))
+    in_block = Window.partitionBy(*WINDOW_KEY, "block").orderBy("batch_id")
+    opens, falls = F.col("previous_batch_id").isNull(), F.col("data_points") < F.col("previous_data_points")
+    # Falls inside a block are settled. Their own batch_id keeps them apart, so that only edges come together.
+    edges = Window.partitionBy(*WINDOW_KEY, F.when(~opens & ~F.col("closes"), F.col("batch_id"))).orderBy("batch_id")
     return (
-        reduce_slices(log.select(*WINDOW_KEY, *_PREVIOUS), order, _falls_and_edges, _STEPS)
-        .withColumns(previous)
-        .where(F.col("data_points") < F.col("previous_data_points"))
-        .drop("opens_slice", "closes_slice")
+        log.select(*WINDOW_KEY, *_PREVIOUS)
+        .distinct()
+        .withColumn("block", block)
+        .withColumns({name: F.lag(column).over(in_block) for column, name in _PREVIOUS.items()})
+        .withColumn("closes", F.lead("batch_id").over(in_block).isNull())
+        .where(opens | falls | F.col("closes"))
+        .withColumns(
+            {
+                name: F.when(opens, F.lag(column).over(edges)).otherwise(F.col(name))
+                for column, name in _PREVIOUS.items()
+            }
+        )
+        .where(falls)
+        .drop("block", "closes")
     )
 
 
-def _falls_and_edges(part: Slice) -> dict:
-    # A window's first version in the slice is compared with itself.
-    earlier = np.arange(len(part)) - 1
-    first, _ = stretches(part["start_time"], part["location"])
-    earlier[first] = first
-    counts, end = part["data_points"], len(part) - 1
-    kept = np.union1d(np.flatnonzero(counts < counts[earlier]), [0, end])
-    return {
-        **{column: part.take(column, kept) for column in (*WINDOW_KEY, *_PREVIOUS)},
-        **{name: part.take(column, earlier[kept]) for column, name in _PREVIOUS.items()},
-        "opens_slice": kept == 0,
-        "closes_slice": kept == end,
-    }
-
-
 def _newest_version(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
     """One max_by per column rather than one of a struct, which Spark could only aggregate by sorting.
 

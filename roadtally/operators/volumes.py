@@ -2,36 +2,45 @@
 
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.functions.clock import DAY, MINUTE, micros, micros_between, micros_into, utc_date
-from roadtally.operators.readings import READING_KEY, measured_traffic
-from roadtally.operators.slices import Slice, SliceReducer, reduce_slices, stretches
+from roadtally.functions.clock import DAY, HOUR, MINUTE, micros, micros_between, micros_into, period_number, utc_date
+from roadtally.operators.readings import measured_traffic
 
-# Rates of one location and day. `held` (microseconds) and `flow` (rate times held) leave out the last one.
-_PIECES = "location STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, last_rate DOUBLE, held BIGINT, flow DOUBLE"
 
-
-def vehicles_per_day(readings: DataFrame, max_hold: timedelta = 5 * MINUTE) -> DataFrame:
+def vehicles_per_day(readings: DataFrame, max_hold: timedelta = 5 * MINUTE, block: timedelta = HOUR) -> DataFrame:
     """Vehicles per location and UTC day, each rate holding until the next one but at most `max_hold`.
 
-    The rate at an instant is the mean of the distinct values there. Rates are added up in pieces
-    that end with a slice of the time order, or at midnight. Only the last rate of a piece needs to
-    know the next piece, and only that one can run into the next day. So all that is brought together
-    by location is one piece per day and a few per slice.
+    The rate at an instant is the mean of the distinct values there. Copies are dropped before the
+    shuffle, and rates are added up within blocks of time. Only the last rate of a block needs to know
+    the next block, and only that one can run into the next day. So all that is brought together by
+    location is one row per block.
     """
-    if max_hold > DAY:
-        raise ValueError("a rate cannot hold for more than a day")
-    valid = measured_traffic(readings).where(F.col("value") >= 0)
-    next_seen = F.lead("first_seen").over(Window.partitionBy("location").orderBy("first_seen"))
+    if max_hold > DAY or DAY % block:
+        raise ValueError("a rate cannot hold for more than a day, and blocks must divide a day")
+    in_block = Window.partitionBy("location", "block").orderBy("timestamp")
+    gap, rate, limit = F.col("gap"), F.col("rate"), F.lit(micros(max_hold))
+    held = F.least(F.coalesce(gap, F.lit(0)), limit)
+    next_seen = F.lead("first_seen").over(Window.partitionBy("location").orderBy("block"))
     return (
-        reduce_slices(valid, READING_KEY, _pieces_of_slice(micros(max_hold)), _PIECES)
-        .repartition("location")
-        .groupBy("location", "first_seen", "last_seen", "held")
-        .agg(F.expr("avg(DISTINCT last_rate)").alias("last_rate"), F.sum("flow").alias("flow"))
-        .withColumn("tail", F.least(micros_between("last_seen", next_seen), F.lit(micros(max_hold))))
+        measured_traffic(readings)
+        .where(F.col("value") >= 0)
+        .distinct()
+        .withColumn("block", period_number("timestamp", block))
+        .repartition("location", "block")
+        .groupBy("location", "block", "timestamp")
+        .agg(F.avg("value").alias("rate"))
+        .withColumn("gap", micros_between("timestamp", F.lead("timestamp").over(in_block)))
+        .groupBy("location", "block")
+        .agg(
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+            F.max_by(rate, "timestamp").alias("last_rate"),
+            F.sum(held).alias("held"),
+            F.sum(rate * held).alias("flow"),
+        )
+        .withColumn("tail", F.least(micros_between("last_seen", next_seen), limit))
         .select("location", F.inline(_split_at_midnight()))
         .where(F.col("held") > 0)
         .groupBy("location", "day")
@@ -42,34 +51,8 @@ def vehicles_per_day(readings: DataFrame, max_hold: timedelta = 5 * MINUTE) -> D
     )
 
 
-def _pieces_of_slice(max_hold_micros: int) -> SliceReducer:
-    def pieces(part: Slice) -> dict:
-        site, time = part["location"], part["timestamp"]
-        # The first and the last instant may have more values in other slices, so each of theirs is a piece.
-        first, last = stretches(site, time)
-        apart = np.arange(len(part))
-        apart[last[0] + 1 : first[-1]] = -1
-
-        first, last = stretches(site, time, apart)
-        rate = np.add.reduceat(part["value"], first) / (last - first + 1)
-
-        begin, end = stretches(site[first], time[first] // micros(DAY), apart[first])
-        held = np.minimum(np.diff(time[first], append=time[-1]), max_hold_micros)
-        held[end] = 0
-        return {
-            "location": part.take("location", first[begin]),
-            "first_seen": part.take("timestamp", first[begin]),
-            "last_seen": part.take("timestamp", first[end]),
-            "last_rate": rate[end],
-            "held": np.add.reduceat(held, begin),
-            "flow": np.add.reduceat(rate * held, begin),
-        }
-
-    return pieces
-
-
 def _split_at_midnight() -> Column:
-    """What a piece adds to its own day and to the next, given the `tail` for which its last rate holds."""
+    """What a block adds to its own day and to the next, given the `tail` for which its last rate holds."""
     day, tail, rate = utc_date("last_seen"), F.col("tail"), F.col("last_rate")
     today = F.least(tail, micros(DAY) - micros_into("last_seen", DAY))
     shares = [

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.operators import arrivals, codec, readings
+from roadtally.operators import arrivals, cleaning, codec, readings
+from roadtally.session import side_by_side
 from roadtally.sources.snapshots import save
-from roadtally.sources.tables import message_topic, read_messages, read_readings
+from roadtally.sources.tables import message_topic, read_messages, read_readings, read_sites
 from roadtally.sources.topics import Topic
 from roadtally.sources.workspace import output_folder
 
@@ -42,3 +43,16 @@ def deduplicate_readings(spark: SparkSession, data_dir: str, *, out_dir: str | N
     """Write the archive without resent copies, marking instants at which a sensor contradicted itself."""
     cleaned = readings.deduplicate(read_readings(spark, data_dir))
     return save(cleaned, f"{output_folder(spark, out_dir)}/distinct_readings", "timestamp", in_time_order=True)
+
+
+def clean_and_resummarise(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Mend misspelt names, quarantine fault codes, copies and frozen runs, and publish hourly means of the rest."""
+    folder = output_folder(spark, out_dir)
+    screened = cleaning.screen(read_readings(spark, data_dir), read_sites(spark, data_dir))
+    tables = {
+        "clean_readings": (cleaning.remaining(screened), "timestamp"),
+        "quarantined_readings": (cleaning.removed(screened), "timestamp"),
+        "clean_hourly": (cleaning.hourly_outcome(screened), "start_time"),
+    }
+    saved = side_by_side(spark, lambda name: save(tables[name][0], f"{folder}/{name}", tables[name][1]), tables)
+    return saved["clean_hourly"]

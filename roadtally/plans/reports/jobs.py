@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.operators import profiles, sketches, volumes
+from roadtally.operators import effects, profiles, sketches, volumes
 from roadtally.sources.snapshots import save
 from roadtally.sources.tables import read_readings, read_sites
 from roadtally.sources.workspace import output_folder
@@ -43,6 +43,11 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.chart_outline(read_readings(spark, data_dir))
 
 
+def traffic_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how speed, air quality and noise at each location respond to its traffic of the last 5 minutes."""
+    return effects.responses_to_flow(effects.with_recent_flow(read_readings(spark, data_dir)))
+
+
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each location's median and high traffic, for alert limits and colour scales."""
     return sketches.value_percentiles(read_readings(spark, data_dir))

@@ -1,6 +1,7 @@
-"""Order-dependent work gives the same rows wherever its ranges, slices and blocks are cut."""
+"""Order-dependent work gives the same rows wherever its ranges and blocks are cut."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.clock import DAY, HOUR, MINUTE
 from roadtally.grains import FIVE_MINUTE
-from roadtally.operators import sensor_faults, slices, versions, volumes
+from roadtally.operators import cleaning, effects, runs, sensor_faults, versions, volumes
 from roadtally.operators.ordering import between, number_rows, over_timeline
-from roadtally.operators.readings import READING_KEY, thin_copies
+from roadtally.operators.readings import thin_copies
+from roadtally.plans.ingest.jobs import clean_and_resummarise
 from roadtally.plans.quality.jobs import state_loss_audit, stuck_sensor_runs
-from roadtally.plans.reports.jobs import daily_vehicle_volume
-from roadtally.sources.tables import read_log, read_readings
+from roadtally.plans.reports.jobs import daily_vehicle_volume, traffic_effects
+from roadtally.sources.tables import read_log, read_readings, read_sites
 from tests.building import at, frame, write_tables
 from tests.comparing import assert_matches_definition, assert_rows, rows_of
 
@@ -47,25 +49,37 @@ def with_one_hot_reading(spark):
     )
 
 
-@pytest.mark.usefixtures("many_partitions", "tiny_batches")
-@pytest.mark.parametrize("batches_per_slice", [1, 4, 50])
-def test_slices_are_joined_up_wherever_they_were_cut(spark, crowded_dir, monkeypatch, batches_per_slice):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("size", [1, 4, 30, 1440])
+def test_blocks_are_joined_up_wherever_they_were_cut(spark, crowded_dir, size):
     def thrice(rows):
         return rows.withColumn("copy", F.explode(F.lit([1, 2, 3]))).repartition(5, "copy")
 
-    monkeypatch.setattr(slices, "_BATCHES_PER_SLICE", batches_per_slice)
     readings, log = thrice(read_readings(spark, crowded_dir)), thrice(read_log(spark, crowded_dir, FIVE_MINUTE))
-    assert assert_matches_definition(stuck_sensor_runs, sensor_faults.stuck_runs(readings), crowded_dir) > 5
-    assert assert_matches_definition(daily_vehicle_volume, volumes.vehicles_per_day(readings), crowded_dir) > 5
-    assert assert_matches_definition(state_loss_audit, versions.falling_counts(log), crowded_dir) > 5
-
+    results = {
+        stuck_sensor_runs: sensor_faults.stuck_runs(readings, block=size * MINUTE),
+        daily_vehicle_volume: volumes.vehicles_per_day(readings, block=size * MINUTE),
+        state_loss_audit: versions.falling_counts(log, block_batches=size),
+    }
+    for job, result in results.items():
+        assert assert_matches_definition(job, result, crowded_dir) > 5
+
+
+@pytest.mark.parametrize("minutes", [1, 7])
+def test_frozen_runs_are_removed_and_flows_are_found_across_blocks(spark, crowded_dir, sample_dir, minutes):
+    screened = cleaning.screen(
+        read_readings(spark, crowded_dir), read_sites(spark, crowded_dir), block=minutes * MINUTE
+    )
+    assert_matches_definition(clean_and_resummarise, cleaning.hourly_outcome(screened), crowded_dir)
+    paired = effects.with_recent_flow(read_readings(spark, sample_dir), block=minutes * MINUTE)
+    assert_matches_definition(traffic_effects, effects.responses_to_flow(paired), sample_dir)
 
-def test_copies_of_one_reading_are_spread_over_several_tasks(spark, many_partitions):
-    def hot_readings(part):
-        return {"found": [int((part["timestamp"] == 0).sum())]}
 
-    per_slice = slices.reduce_slices(with_one_hot_reading(spark), READING_KEY, hot_readings, "found INT")
-    assert per_slice.where("found = 1").count() >= 5
+def test_a_busy_location_is_spread_over_many_tasks_and_its_copies_are_not_shuffled(spark, many_partitions):
+    pieced = runs.with_pieces(with_one_hot_reading(spark).distinct(), 5 * MINUTE)
+    sizes = Counter(task for task, _ in rows_of(pieced.select(F.spark_partition_id(), "piece"))).values()
+    assert sum(sizes) == 40_001
+    assert max(sizes) < 4000
 
 
 def test_thinning_keeps_every_distinct_row_and_few_copies(spark):

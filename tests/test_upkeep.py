@@ -1,13 +1,19 @@
 """Running the maintenance jobs again, over all days or only the latest."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from roadtally.functions.clock import HOUR
-from roadtally.plans.ingest.jobs import deduplicate_readings
+from roadtally.grains import DASHBOARD_GRAINS, FIVE_MINUTE
+from roadtally.plans.catalog import jobs_of
+from roadtally.plans.dashboard import jobs as dashboard
+from roadtally.plans.ingest.jobs import clean_and_resummarise, deduplicate_readings
 from roadtally.plans.upkeep import jobs
-from tests.building import at, write_tables
+from roadtally.sources.snapshots import SnapshotTable
+from roadtally.sources.tables import read_log
+from tests.building import at, frame, write_tables
 from tests.comparing import assert_matches_definition, assert_rows
 
 
@@ -19,6 +25,7 @@ from tests.comparing import assert_matches_definition, assert_rows
         jobs.repair_hourly_summary,
         jobs.compact_summary_logs,
         deduplicate_readings,
+        clean_and_resummarise,
     ],
 )
 def test_a_second_run_leaves_the_same_table(spark, awkward_dir, out_dir, job):
@@ -57,3 +64,48 @@ def test_a_nightly_run_leaves_earlier_days_alone(spark, tmp_path, out_dir, job):
     starts = [at("2025-04-01T23:00"), at("2025-04-02T00:00")]
     run(1, None)
     assert_rows(run(2, date(2025, 4, 2)), zip(starts, [1.0, 2.0], strict=True))
+
+
+def test_after_a_compaction_the_dashboard_gives_the_same_rows_without_opening_the_log(spark, awkward_dir, store):
+    for grain in DASHBOARD_GRAINS:
+        store.append(grain.table, read_log(spark, awkward_dir, grain))
+    jobs.compact_summary_logs(spark, store.folder, out_dir=store.folder)
+    # Made-up damage, which fails any scan that opens these files.
+    for file in Path(store.folder).glob("*.parquet/start_date=*/*.parquet"):
+        file.write_text("not parquet")
+    for job in jobs_of("dashboard").values():
+        assert_matches_definition(job, job(spark, awkward_dir, store=store), awkward_dir)
+
+
+def test_a_day_that_gets_more_rows_after_its_compaction_is_read_from_the_log_again(spark, store):
+    def add_version(mean):
+        store.append(
+            FIVE_MINUTE.table,
+            frame(spark, [(at("07:00"), at("07:05"), "a", mean, 9, 1, 2, mean)], FIVE_MINUTE.log_schema),
+        )
+
+    def shown():
+        latest = dashboard.latest_per_location(spark, store.folder)
+        return latest.first().avg_traffic_count, all("/compacted_" in file for file in latest.inputFiles())
+
+    for mean in (1, 2):
+        add_version(mean)
+        assert shown() == (mean, False)
+        jobs.compact_summary_logs(
+            spark, store.folder, out_dir=store.folder, since=date(2025, 4, 2), grains=[FIVE_MINUTE]
+        )
+        assert shown() == (mean, True)
+
+
+def test_cleaning_puts_every_used_reading_in_the_clean_table_or_in_the_quarantine(spark, tmp_path, out_dir):
+    sent = [(" CAFE\u0301", 5)] * 2500 + [("caf\u00e9", 999), ("caf\u00e9", None), ("TWIN", 5), (None, 5)]
+    data_dir = write_tables(
+        tmp_path / "archive",
+        sensor_readings=[(at("07:00"), name, "traffic", value) for name, value in sent]
+        + [(at("08:00") + step * HOUR, "twin", "traffic", 3) for step in range(10)],
+        sensor_sites=[(name, None, None) for name in ("caf\u00e9", "twin", "Twin")],
+    )
+    assert_matches_definition(clean_and_resummarise, clean_and_resummarise(spark, data_dir, out_dir=out_dir), data_dir)
+    clean, quarantine = (SnapshotTable(spark, f"{out_dir}/{name}_readings").read() for name in ("clean", "quarantined"))
+    assert_rows(clean.select("location", "value"), [("caf\u00e9", 5), ("TWIN", 5)])
+    assert_rows(quarantine.groupBy("check").count(), [("copies", 2499), ("bad_values", 2), ("frozen", 10)])
