@@ -12,7 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest node of a component has no row. Each step is a partial aggregate and a join that
     Spark can split, so no task holds all neighbours of a node; each is written to the shared folder.
     """
-    ends = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    ends = links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    )
     edges = materialised(ends.distinct())
     while not _only_stars(edges):
         edges = materialised(_small_star(_large_star(edges)))
@@ -26,14 +28,18 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).count() == 0
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return materialised(edges.groupBy("high").agg(F.min("low").alias("smallest")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
+    smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
     return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = _smallest_neighbours(edges)
     attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return edges.join(smallest, "high").select(attached.alias("high"), F.col("smallest").alias("low")).distinct()

@@ -35,11 +35,13 @@ class MinHash:
     ):
         if shingle_words < 1 or not 0 < threshold < 1 or not 0 < miss_probability < 1 or hashes % hashes_per_look:
             raise ValueError("need shingle_words >= 1, probabilities between 0 and 1, and a whole number of looks")
-        widths = [width for width in range(1, hashes + 1) if (1 - threshold**width) ** (hashes // width) <= miss_probability]
+        widths = [
+            width for width in range(1, hashes + 1) if (1 - threshold**width) ** (hashes // width) <= miss_probability
+        ]
         if not widths:
             raise ValueError(f"{hashes} hashes are too few for this threshold and miss probability")
         self.shingle_words = shingle_words
-        self.threshold = Fraction(str(threshold))
+        self.threshold = Fraction(threshold).limit_denominator()
         self.band_width = max(widths)
         self.bands = hashes // self.band_width
         self.hashes_per_look = hashes_per_look
@@ -76,17 +78,15 @@ class MinHash:
         banded = signatures[:, : self.bands * self.band_width].reshape(-1, self.bands, self.band_width)
         return (banded[left] == banded[right]).all(axis=2).argmax(axis=1)
 
-    def shingles(self, text: bytes) -> set[bytes]:
-        """The full shingle set of a text, without hashing."""
+    def full_sets(self, texts: Iterable[bytes]) -> "ShingleSets":
+        """The shingle sets of texts that have words, without hashing."""
+        return ShingleSets([pa.array(self._shingles(text), pa.large_binary()) for text in texts], self.threshold)
+
+    def _shingles(self, text: bytes) -> set[bytes]:
         words = text.lower().split()
         shifted = (words[offset:] for offset in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted, strict=False)))
 
-    def similar(self, left: set[bytes], right: set[bytes]) -> bool:
-        """Whether the Jaccard similarity reaches the threshold, in exact arithmetic."""
-        shared = len(left & right)
-        return shared * self.threshold.denominator >= (len(left) + len(right) - shared) * self.threshold.numerator
-
     def _hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         words = HashedWords(map(bytes.lower, texts))
         widths = np.minimum(words.counts, self.shingle_words)
@@ -106,6 +106,27 @@ class MinHash:
         return (minima.T >> 1).astype(np.uint8)
 
 
+class ShingleSets:
+    """Sets whose shingles are numbered in common, so that one can be compared with many others at once."""
+
+    def __init__(self, sets: list[pa.Array], threshold: Fraction):
+        numbered = pa.concat_arrays(sets).dictionary_encode()
+        self._members = numbered.indices.to_numpy()
+        self._sizes = np.fromiter(map(len, sets), np.int64)
+        self._starts = offsets_of(self._sizes)
+        self._is_own = np.zeros(len(numbered.dictionary), bool)
+        self._threshold = threshold
+
+    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """For each of the others, whether its Jaccard similarity reaches the threshold, in exact arithmetic."""
+        own, sizes = self._members[self._starts[one] : self._starts[one + 1]], self._sizes[others]
+        self._is_own[own] = True
+        found = self._is_own[self._members[ranges(self._starts[others], sizes)]]
+        self._is_own[own] = False
+        shared = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
+        return shared * self._threshold.denominator >= (len(own) + sizes - shared) * self._threshold.numerator
+
+
 def _least_agreements(seen: int, threshold: float, risk: float) -> int:
     """The fewest agreements among `seen` hashes that leave a posterior chance of `risk` to reach the threshold.
 

@@ -9,10 +9,14 @@ Copies come in groups of any size, so candidate pairs never become rows:
 
 Comparisons run in tiles of two bounded blocks, first on signatures alone. Only documents with a
 surviving pair fetch their text, and a tile returns no more links than it takes to connect them.
+
+Figures per bucket are written out before they are joined back to the members. Spark would otherwise run
+the aggregate and the join in one stage, and then could not split a large bucket over several tasks.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roadtally.llm.batches import portions, ranges, run_bounds, whole_groups
 from roadtally.llm.components import connected_components
-from roadtally.llm.frames import join_on, materialised, without_ids
+from roadtally.llm.frames import materialised, without_ids
 from roadtally.llm.minhash import SKETCH_COLUMNS, MinHash
 from roadtally.llm.words import utf8
 
@@ -30,10 +34,13 @@ _LEFT, _SINGLE, _RIGHT = 0, 1, 2
 # A document weighs this many shingles more than it has, which bounds a block of short texts too.
 _DOCUMENT_WEIGHT = 200
 _PAIRS_AT_ONCE = 50_000
-_SHINGLES_HELD = 750_000
+# Against a leader only the leader is copied from tile to tile, so blocks can be this many times smaller for free.
+_FINER_AGAINST_LEADERS = 8
 
 
-def near_duplicate_groups(docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000
+) -> DataFrame:
     """Per doc_id: n_shingles, component_id (the smallest id reachable over links), kept, and n_rows.
 
     Words lie between ASCII white space, with A-Z in lower case. A text shorter than a shingle is one
@@ -45,7 +52,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash | None = None, *, bl
     return _groups(docs, minhash or MinHash(), block_shingles).drop("text_hash")
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000
+) -> DataFrame:
     """One row, with all its columns, of each group of `near_duplicate_groups`: that with the smallest doc_id."""
     groups = _groups(docs, minhash or MinHash(), block_shingles)
     affected = materialised(groups.where(~F.col("kept") | (F.col("n_rows") > 1)))
@@ -61,7 +70,10 @@ def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame
     sketches = materialised(
         texts.mapInArrow(minhash.sketch, f"doc_id long, text_hash long, {SKETCH_COLUMNS}")
         .groupBy("doc_id")
-        .agg(F.max(F.struct("n_shingles", "text_hash", "digest", "signature")).alias("best"), F.count("*").alias("n_rows"))
+        .agg(
+            F.max(F.struct("n_shingles", "text_hash", "digest", "signature")).alias("best"),
+            F.count("*").alias("n_rows"),
+        )
         .select("doc_id", "n_rows", "best.*")
     )
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -75,11 +87,11 @@ def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame
     in_buckets = distinct_sets.drop("digest").join(members.select("doc_id").distinct(), "doc_id")
     candidates = materialised(texts.join(in_buckets, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
 
-    def components(contests: DataFrame) -> DataFrame:
-        return connected_components(_confirmed_links(contests, candidates, minhash, block_shingles))
+    def components(contests: DataFrame, block: float) -> DataFrame:
+        return connected_components(_confirmed_links(contests, candidates, minhash, block))
 
-    around_leaders = components(_against_leaders(members))
-    across = components(_across_components(members, around_leaders))
+    around_leaders = components(_against_leaders(members), block_shingles / _FINER_AGAINST_LEADERS)
+    across = components(_across_components(members, around_leaders), block_shingles)
     own = distinct_sets.select("digest", F.col("doc_id").alias("component"))
     linked = sketches.where(linkable).join(_relabelled(_relabelled(own, around_leaders), across), "digest")
     return linked.unionByName(sketches.where(~linkable).withColumn("component", F.col("doc_id"))).select(
@@ -99,7 +111,8 @@ def _text_hash() -> Column:
 def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows with `component` replaced by the component into which it has been merged, if any."""
     merges = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    return rows.join(merges, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    joined = rows.join(merges, "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -108,7 +121,7 @@ def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
     bands = sets.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))).alias("band"))
     content = F.xxhash64(F.substring("signature", F.col("band") * width + 1, F.lit(width)))
     postings = bands.select((F.shiftleft(content, band_bits) + F.col("band")).alias("bucket"), "doc_id")
-    leaders = (
+    leaders = materialised(
         postings.groupBy("bucket")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
@@ -132,7 +145,7 @@ def _across_components(members: DataFrame, labels: DataFrame) -> DataFrame:
     """One contest per bucket that spans several components, with all but its largest component as challengers."""
     followers = members.where(F.col("doc_id") != F.col("leader")).withColumn("component", F.col("doc_id"))
     placed = _relabelled(followers, labels)
-    divided = (
+    divided = materialised(
         placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
@@ -140,10 +153,11 @@ def _across_components(members: DataFrame, labels: DataFrame) -> DataFrame:
         .where(F.col("components") > 1)
     )
     challenges = (F.col("component") != F.col("largest")).alias("challenges")
-    return placed.join(divided, "bucket").select(F.col("bucket").alias("contest"), "band", "doc_id", "component", challenges)
+    contest = F.col("bucket").alias("contest")
+    return placed.join(divided, "bucket").select(contest, "band", "doc_id", "component", challenges)
 
 
-def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: float) -> DataFrame:
     """Links between components, from comparing each challenger with everyone else in its contest."""
     entrants = materialised(contests.join(candidates.select("doc_id", "n_shingles", "signature"), "doc_id"))
     tiles = _tiles(entrants, block_shingles)
@@ -152,19 +166,24 @@ def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHas
     return _by_tile(with_texts).mapInArrow(partial(_confirm, minhash), "a long, b long")
 
 
-def _tiles(entrants: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(entrants: DataFrame, block_shingles: float) -> DataFrame:
     """Deal each contest into blocks, those of challengers first, and copy every block to the tiles that need it."""
     challenges, block, other = F.col("challenges"), F.col("block"), F.col("other")
 
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0)) / block_shingles)
 
-    sizes = entrants.groupBy("contest").agg(blocks_for(challenges).alias("active"), blocks_for(~challenges).alias("passive"))
+    sizes = materialised(
+        entrants.groupBy("contest").agg(
+            blocks_for(challenges).alias("active"), blocks_for(~challenges).alias("passive")
+        )
+    )
     active, passive, draw = F.col("active"), F.col("passive"), F.xxhash64("doc_id")
+    opponents = F.when(challenges, active + passive).otherwise(active)
     return (
         entrants.join(sizes, "contest")
         .withColumn("block", F.when(challenges, F.pmod(draw, active)).otherwise(active + F.pmod(draw, passive)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(challenges, active + passive).otherwise(active) - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), opponents - 1)))
         .select(
             F.xxhash64("contest", F.least(block, other), F.greatest(block, other)).alias("tile"),
             F.when(block < other, _LEFT).when(block > other, _RIGHT).otherwise(_SINGLE).alias("side"),
@@ -205,35 +224,14 @@ def _screen(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 def _confirm(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the full sets of surviving pairs, but not of those that earlier links have already connected."""
     for tiles in whole_groups(batches, "tile"):
-        component, shingles = tiles["component"].to_pylist(), _shingle_cache(minhash, tiles["text"])
-        parents: dict[int, int] = {}
+        sets = minhash.full_sets(tiles["text"].to_pylist())
+        components, of_row = np.unique(tiles["component"].to_numpy(), return_inverse=True)
+        merged = components.copy()
         for left, right in _surviving_pairs(minhash, tiles):
-            for one, other in zip(left.tolist(), right.tolist(), strict=True):
-                a, b = _root(parents, component[one]), _root(parents, component[other])
-                if a != b and minhash.similar(shingles(one), shingles(other)):
-                    parents[max(a, b)] = min(a, b)
-        yield pa.record_batch({"a": pa.array(parents.keys(), pa.int64()), "b": pa.array(parents.values(), pa.int64())})
-
-
-def _root(parents: dict[int, int], node: int) -> int:
-    while node in parents:
-        parents[node] = node = parents.get(parents[node], parents[node])
-    return node
-
-
-def _shingle_cache(minhash: MinHash, texts: pa.Array) -> Callable[[int], set[bytes]]:
-    """The shingle set of a row, remembered until too many shingles are held."""
-    sets: dict[int, set[bytes]] = {}
-    held = 0
-
-    def shingles(row: int) -> set[bytes]:
-        nonlocal held
-        if row not in sets:
-            if held > _SHINGLES_HELD:
-                sets.clear()
-                held = 0
-            sets[row] = minhash.shingles(texts[row].as_py())
-            held += len(sets[row])
-        return sets[row]
-
-    return shingles
+            for start, stop in pairwise(run_bounds(left)):
+                own, partners = merged[of_row[left[start]]], right[start:stop]
+                apart = partners[merged[of_row[partners]] != own]
+                if len(apart) and len(linked := apart[sets.similar(left[start], apart)]):
+                    joined = np.append(merged[of_row[linked]], own)
+                    merged[np.isin(merged, joined)] = joined.min()
+        yield pa.record_batch({"a": components, "b": merged}).filter(components != merged)
