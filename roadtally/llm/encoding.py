@@ -2,35 +2,37 @@
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from roadtally.llm.batches import offsets_of
 
 # The first bytes, in UTF-8, of the non-ASCII characters that count as white space.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_WORDS_PER_TEXT = 200
-_WORDS_PER_CALL = 20_000
+_WORDS_PER_CALL = 200
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    A plain byte-level tokenizer never looks across a space that a visible character follows. Texts are
-    cut there, and the ids of up to `remembered_words` pieces are kept. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never looks across a space that a visible character follows. Texts are cut
+    there, and the ids of the first `remembered_bytes` of distinct pieces are kept, among which the common
+    words soon are. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 600_000):
+    def __init__(self, definition: str, remembered_bytes: int = 8 << 20):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered_words = remembered_words
-        self._known: dict[bytes, bytes] = {}
+        self._remembered_bytes = remembered_bytes
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
         settings, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
         self._begins_word = _word_beginnings(settings)
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -40,43 +42,46 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text, which must be valid UTF-8."""
-        data = b"".join(texts)
-        codes, text_bounds = np.frombuffer(data, np.uint8), offsets_of([len(text) for text in texts])
-        is_cut = np.zeros(len(codes) + 1, bool)
-        is_cut[:-2] = (codes[:-1] == 0x20) & self._begins_word[codes[1:]]
+        if not self._begins_word.any():
+            return list(map(self._ids, texts))
+        data, text_bounds = b"".join(texts), offsets_of([len(text) for text in texts])
+        is_cut = self._may_cut(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = pa.array(self._packed_ids(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
-        _, byte_bounds, ids = packed.buffers()
-        id_bounds = np.frombuffer(byte_bounds, np.int64, len(cuts))[np.searchsorted(cuts, text_bounds)] // 4
-        return np.split(np.frombuffer(ids, np.uint32, id_bounds[-1]), id_bounds[1:-1])
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        ids = self._look_up(pieces)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds[1:-1])])
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._remembered_words:
-            # Common words were met first, so the newer half is the one to forget.
-            for _ in range(len(self._known) - self._remembered_words // 2):
-                self._known.popitem()
-        words, others = [], []
-        for piece in (piece for piece in pieces if piece not in self._known):
-            is_word = 1 < len(piece) <= 64 and piece[0] == 0x20 and self._begins_word[piece[1]]
-            (words if is_word else others).append(piece)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            self._learn(words[start : start + _WORDS_PER_CALL])
-        once = {piece: self._ids([piece]).tobytes() for piece in others}
-        return [self._known.get(piece) or once[piece] for piece in pieces]
+    def _may_cut(self, data: bytes) -> np.ndarray:
+        """For each position, the end included, whether a word begins there with its space."""
+        codes = np.frombuffer(data, np.uint8)
+        spaces, may_cut = np.flatnonzero(codes[:-1] == 0x20), np.zeros(len(codes) + 1, bool)
+        may_cut[spaces] = self._begins_word[codes[spaces + 1]]
+        return may_cut
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words end to end, which is twice as fast as one by one, and part the ids by the bytes that they cover."""
-        ids = self._ids([b"".join(words[start : start + _WORDS_PER_TEXT]) for start in range(0, len(words), _WORDS_PER_TEXT)])
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([len(word) for word in words]))
-        packed = ids.tobytes()
-        self._known.update(zip(words, (packed[start:stop] for start, stop in pairwise((4 * bounds).tolist())), strict=True))
+    def _look_up(self, pieces: pa.Array) -> pa.LargeListArray:
+        """The ids of each piece. Distinct values are numbered in order, so those after the known ones are new."""
+        n_known = len(self._known)
+        numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
+        distinct = numbered.dictionary
+        bounds = offsets_of(pc.binary_length(distinct).to_numpy())
+        new_data = distinct.buffers()[2][bounds[n_known] : bounds[-1]].to_pybytes()
+        ids = pa.concat_arrays([self._known_ids, self._ids_of_pieces(new_data, bounds[n_known:] - bounds[n_known])])
+        kept = np.searchsorted(bounds, self._remembered_bytes, "right") - 1
+        self._known, self._known_ids = distinct[:kept], ids[:kept]
+        return ids.take(numbered.indices[n_known:])
 
-    def _ids(self, texts: list[bytes]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+    def _ids_of_pieces(self, data: bytes, bounds: np.ndarray) -> pa.LargeListArray:
+        """Encode words end to end, which is twice as fast as one by one, and part the ids by their bytes."""
+        joins = self._may_cut(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        joins[::_WORDS_PER_CALL] = False
+        calls = pairwise([*bounds[:-1][~joins].tolist(), len(data)])
+        ids = np.concatenate([np.empty(0, np.uint32), *(self._ids(data[start:stop]) for start, stop in calls)])
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
 
 
 def _word_beginnings(settings: dict) -> np.ndarray:

@@ -31,7 +31,7 @@ from roadtally.llm.words import utf8
 from roadtally.sources.files import write_parquet
 
 _HEAD = "<q?B"
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
 
 
 class CorruptRecord(ValueError):
@@ -51,15 +51,21 @@ def write_token_records(
     a hash of their text. Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).withColumn("text", utf8("text"))
+    texts = docs.withColumn("text", F.make_valid_utf8("text")).select(F.col("doc_id").cast("long"), utf8("text"))
     size = total_bytes(docs, "text")
     tasks = max(1, -(-size // shard_bytes), min(size // _BATCH_BYTES, spark.sparkContext.defaultParallelism))
     # The input partition parts rows that are equal, so that even they can be spread over several ranges.
     order = ["doc_id", F.xxhash64("text"), "origin"]
-    ordered = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ordered = (
+        texts.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+    )
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     write = partial(_write_shards, ShardFolder.at(spark, path), definition, end_id, 2 * shard_bytes)
-    write_parquet(ordered.drop("origin").mapInArrow(write, "shard string, n_records long, n_tokens long"), f"{path}/shards")
+    write_parquet(
+        ordered.drop("origin").mapInArrow(write, "shard string, n_records long, n_tokens long"), f"{path}/shards"
+    )
     shards = running_total(spark.read.parquet(f"{path}/shards"), ["shard"], F.col("n_tokens"), "start")
     write_parquet(shards.withColumn("start", F.col("start") - F.col("n_tokens")), f"{path}/manifest")
     return read_manifest(spark, path)
