@@ -2,20 +2,21 @@
 
 Spark deals the windows into hash buckets, finds in each the windows that occur in several documents,
 regroups those by document and merges them into maximal spans. There are as many windows as words,
-so they are shuffled in packs, one per bucket and portion of text, at about ten bytes each.
+so they are shuffled in packs, at about ten bytes each. Where there are so many buckets that packs would
+be tiny, windows get there in several shuffles, each of which settles one digit of the bucket's number.
 
 The number of buckets grows with the corpus, and a second, independent hash picks the bucket. A window
 is therefore confused with another with a chance of about 1e-13, whatever the size of the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roadtally.llm.batches import list_array, run_bounds, sized_batches
@@ -27,12 +28,14 @@ from roadtally.llm.words import HashedWords, scrambled, utf8
 _BUCKET_BASE = 0xBB67AE8584CAA73B
 _PORTION_BYTES = 4 << 20
 # `beaten` marks a window that its own portion has already seen in an earlier document.
-_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("beaten", "?")])
+_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("bucket", "<u4"), ("beaten", "?")])
 _PLACE_BYTES = _WINDOW.itemsize - 8
-_PACKS = "bucket long, pack binary"
+_PACKS = "route long, pack binary"
 
 
-def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, bucket_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, *, window_words: int = 50, bucket_bytes: int = 4 << 20, fan_out: int = 8192
+) -> DataFrame:
     """Per row: doc_id, text without the repeated passages, n_words, n_removed, and the removed spans.
 
     A word is removed if it lies in a window whose words also follow each other in a document with a
@@ -41,19 +44,19 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, bucket_
 
     A null text is empty. Rows that share a doc_id take nothing from each other and lose the same
     positions. A row without an id neither loses nor takes anything. Other columns are ignored, and an
-    empty table gives an empty result. A task holds the windows of `bucket_bytes` of text, or of one text.
+    empty table gives an empty result. A task holds the windows of `bucket_bytes` of text, or of one text,
+    and deals them into at most `fan_out` packs; neither changes a result.
     """
-    if window_words < 1:
-        raise ValueError("window_words must be at least 1")
+    if window_words < 1 or fan_out < 2:
+        raise ValueError("need window_words >= 1 and fan_out >= 2")
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(2 * tasks, total_bytes(texts, "text") // bucket_bytes)
+    routes = _Routes(buckets, fan_out)
+    dealt = texts.where(F.col("doc_id").isNotNull()).mapInArrow(partial(_deal_windows, window_words, routes), _PACKS)
+    repeated = routes.gather(dealt).applyInArrow(lambda bucket: _repeated_windows(bucket, routes), _PACKS)
     spans = materialised(
-        texts.where(F.col("doc_id").isNotNull())
-        .mapInArrow(partial(_deal_windows, window_words, buckets), _PACKS)
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _repeated_windows(bucket, buckets // 2), _PACKS)
-        .groupBy("bucket")
+        routes.gather(repeated)
         .applyInArrow(_starts_by_document, "doc_id long, starts array<int>")
         .withColumn("ends", F.transform("starts", lambda start: start + window_words))
         .select("doc_id", merged_spans(F.col("starts"), F.col("ends")).alias("spans"))
@@ -66,7 +69,29 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50, bucket_
     )
 
 
-def _deal_windows(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Routes:
+    """The way of windows to their buckets. A pack's `route` is its windows' bucket, divided by the current stride."""
+
+    def __init__(self, buckets: int, fan_out: int):
+        self._buckets = buckets
+        self._strides = [1]
+        while self._strides[0] * fan_out < buckets:
+            self._strides.insert(0, self._strides[0] * fan_out)
+
+    def send(self, windows: np.ndarray, draw: np.ndarray) -> pa.RecordBatch:
+        """Give each window the bucket that `draw` picks, and pack them for the first shuffle."""
+        windows["bucket"] = scrambled(draw) % np.uint64(self._buckets)
+        return _packs(windows, self._strides[0])
+
+    def gather(self, packs: DataFrame) -> GroupedData:
+        """The packs, grouped by bucket. On the way, a route to n buckets is shared by n groups."""
+        for stride, finer in pairwise(self._strides):
+            shares = packs.groupBy("route", F.pmod(F.xxhash64("pack"), F.lit(stride)))
+            packs = shares.applyInArrow(_repacker(finer), _PACKS)
+        return packs.groupBy("route")
+
+
+def _deal_windows(width: int, routes: _Routes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash every window and pack the windows by bucket.
 
     Only a portion's earliest document sends a window to the window's bucket. The later ones already
@@ -82,15 +107,15 @@ def _deal_windows(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -
         windows["beaten"] = beaten = _seen_earlier(windows)
         windows["hash"][beaten] = 0
         draw = np.where(beaten, windows["doc_id"].astype(np.uint64), words.rabin_karp(starts, width, _BUCKET_BASE))
-        yield _packs(windows, draw, buckets)
+        yield routes.send(windows, draw)
 
 
-def _repeated_windows(bucket: pa.Table, document_buckets: int) -> pa.Table:
+def _repeated_windows(bucket: pa.Table, routes: _Routes) -> pa.Table:
     """The windows of a bucket that an earlier document holds, packed anew by document."""
     windows = _windows_in(bucket)
     repeated = windows[windows["beaten"] | _seen_earlier(windows)]
     repeated["hash"], repeated["beaten"] = 0, True
-    return pa.table(_packs(repeated, repeated["doc_id"].astype(np.uint64), document_buckets))
+    return pa.table(routes.send(repeated, repeated["doc_id"].astype(np.uint64)))
 
 
 def _starts_by_document(bucket: pa.Table) -> pa.Table:
@@ -112,14 +137,18 @@ def _seen_earlier(windows: np.ndarray) -> np.ndarray:
     return seen
 
 
-def _packs(windows: np.ndarray, draw: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket to which `draw` sends some of the windows."""
-    bucket = (scrambled(draw) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    windows, bucket, compressor = windows.take(order), bucket[order], zstandard.ZstdCompressor(level=1)
-    bounds = run_bounds(bucket)
+def _repacker(stride: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda packs: pa.table(_packs(_windows_in(packs), stride))
+
+
+def _packs(windows: np.ndarray, stride: int) -> pa.RecordBatch:
+    """One row for each route that some of the windows take."""
+    routes = windows["bucket"] // stride
+    order = np.argsort(routes.astype(np.min_scalar_type(routes.max(initial=0))), kind="stable")
+    windows, routes, compressor = windows.take(order), routes[order], zstandard.ZstdCompressor(level=1)
+    bounds = run_bounds(routes)
     packs = [_pack(windows[start:stop], compressor) for start, stop in pairwise(bounds)]
-    return pa.record_batch({"bucket": bucket[bounds[:-1]].astype(np.int64), "pack": pa.array(packs, pa.binary())})
+    return pa.record_batch({"route": routes[bounds[:-1]].astype(np.int64), "pack": pa.array(packs, pa.binary())})
 
 
 def _windows_in(bucket: pa.Table) -> np.ndarray:
@@ -130,7 +159,8 @@ def _windows_in(bucket: pa.Table) -> np.ndarray:
 def _pack(windows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """The count, the hashes as they are, and the other bytes plane by plane, which shrinks them to about two."""
     records = windows.view(np.uint8).reshape(len(windows), -1)
-    return len(windows).to_bytes(4, "little") + records[:, :8].tobytes() + compressor.compress(records[:, 8:].T.tobytes())
+    planes = compressor.compress(records[:, 8:].T.tobytes())
+    return len(windows).to_bytes(4, "little") + records[:, :8].tobytes() + planes
 
 
 def _unpack(pack: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
@@ -138,7 +168,8 @@ def _unpack(pack: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray
     count = int.from_bytes(pack[:4], "little")
     records = np.empty((count, _WINDOW.itemsize), np.uint8)
     records[:, :8] = np.frombuffer(pack, np.uint8, 8 * count, 4).reshape(count, 8)
-    records[:, 8:] = np.frombuffer(decompressor.decompress(pack[4 + 8 * count :]), np.uint8).reshape(_PLACE_BYTES, count).T
+    planes = decompressor.decompress(pack[4 + 8 * count :])
+    records[:, 8:] = np.frombuffer(planes, np.uint8).reshape(_PLACE_BYTES, count).T
     return records
 
 
