@@ -50,7 +50,9 @@ def judge_documents(
         figures[f"{label}_evidence"] = evidence[index]
         figures[f"{label}_prior"] = prior
         figures[f"{label}_posterior"] = _sigmoid(evidence[index] + F.log(prior / (1 - prior)))
-    fits = [figures[f"{label}_posterior"] if value else 1 - figures[f"{label}_posterior"] for label, value in wanted.items()]
+    fits = [
+        figures[f"{label}_posterior"] if value else 1 - figures[f"{label}_posterior"] for label, value in wanted.items()
+    ]
     kept = reduce(and_, (fit >= threshold for fit in fits), F.col("evidence").isNotNull())
     return with_site_priors(scored, chances).select(
         "doc_id", kept.alias("kept"), *(figure.alias(name) for name, figure in figures.items())
@@ -66,7 +68,9 @@ def with_site_priors(rows: DataFrame, chances: Sequence[Column]) -> DataFrame:
     labels = range(len(chances))
     sums = [F.sum(chance).alias(f"sum_{index}") for index, chance in enumerate(chances)]
     squares = [F.sum(chance * chance).alias(f"squares_{index}") for index, chance in enumerate(chances)]
-    paths = staged(rows.groupBy("host", "path").agg(F.count(chances[0]).alias("n"), *sums, *squares).where(F.col("n") > 0))
+    paths = staged(
+        rows.groupBy("host", "path").agg(F.count(chances[0]).alias("n"), *sums, *squares).where(F.col("n") > 0)
+    )
     corpus = paths.agg(*(F.sum(name).alias(name) for name in paths.columns[2:])).first()
     if not corpus["n"]:
         return rows.withColumns({f"prior_{index}": F.lit(None).cast("double") for index in labels})
@@ -78,16 +82,23 @@ def with_site_priors(rows: DataFrame, chances: Sequence[Column]) -> DataFrame:
     host_strengths = _strengths(hosts, [F.lit(rate) for rate in rates], variances)
     host_rates = {
         f"host_rate_{index}": _shrunk(
-            F.col(f"host_sum_{index}") - F.col(f"sum_{index}"), F.col("host_n") - F.col("n"), F.lit(rates[index]), strength
+            F.col(f"host_sum_{index}") - F.col(f"sum_{index}"),
+            F.col("host_n") - F.col("n"),
+            F.lit(rates[index]),
+            strength,
         )
         for index, strength in enumerate(host_strengths)
     }
     host_totals = hosts.withColumnsRenamed({name: f"host_{name}" for name in totals})
-    sites = staged(join_on(paths, host_totals, ["host"]).withColumns(host_rates).select("host", "path", *totals, *host_rates))
+    sites = staged(
+        join_on(paths, host_totals, ["host"]).withColumns(host_rates).select("host", "path", *totals, *host_rates)
+    )
 
     path_strengths = _strengths(sites, [F.col(name) for name in host_rates], variances)
     priors = {
-        f"prior_{index}": _shrunk(F.col(f"sum_{index}") - chances[index], F.col("n") - 1, F.col(f"host_rate_{index}"), strength)
+        f"prior_{index}": _shrunk(
+            F.col(f"sum_{index}") - chances[index], F.col("n") - 1, F.col(f"host_rate_{index}"), strength
+        )
         for index, strength in enumerate(path_strengths)
     }
     return join_on(rows, sites, ["host", "path"], "left").withColumns(priors).select(*rows.columns, *priors)

@@ -1,4 +1,4 @@
-"""A document classifier that learns from labelled texts, on their shape and on the words that mark a class."""
+"""A document classifier that learns from labelled texts, on their shape and on the word stems that mark a class."""
 
 import math
 import string
@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -16,18 +17,24 @@ from pyspark.sql import functions as F
 from roadtally.llm.batches import list_array, sized_batches
 from roadtally.llm.frames import materialised, text_batches
 from roadtally.llm.logistic import fit_logistic
-from roadtally.llm.words import plain, plain_words, utf8
+from roadtally.llm.words import plain, utf8
 
 _CHARACTER_CLASSES = tuple(
     np.frombuffer(characters.encode(), np.uint8)
     for characters in (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+=@^~", "|\\_<>{}[]", "\n")
 )
 _SHAPE_FEATURES = len(_CHARACTER_CLASSES) + 9
+# A stem is the first so many bytes of a word and of the space after it, so it also covers the word's inflections.
+_STEM_BYTES = range(3, 10)
 # A marker occurs in this share of one class's documents, and surely this many times as often there as in the other.
-_MARKER_SUPPORT = 0.05
+_MARKER_SUPPORT = 0.01
 _MARKER_RATIO = 3.0
-# Shape features are standardised, but one that barely varies in the sample is not blown up beyond this.
-_LEAST_SPREAD = 0.02
+# Stems of one word compete for a place, so this many candidates are fetched for each.
+_CANDIDATES_PER_MARKER = 30
+# Markers are counted per this many words.
+_MARKER_SPAN = 1000
+# The unit of a shape feature is this many standard deviations, about the range of a marker, but at least this.
+_DEVIATIONS, _LEAST_SPREAD = 3, 0.05
 _BATCH_BYTES = 1 << 20
 
 
@@ -53,8 +60,8 @@ def fit_classifier(
     names: Sequence[str],
     *,
     max_training_rows: int = 20_000,
-    markers_per_label: int = 64,
-    ridge: float = 0.25,
+    markers_per_label: int = 100,
+    ridge: float = 0.1,
 ) -> TextClassifier:
     """Learn the 0/1 columns `names` of `labels` from the texts of `docs`, which they join on doc_id.
 
@@ -65,12 +72,12 @@ def fit_classifier(
     means = [F.avg(F.col(name).cast("double")).alias(name) for name in names]
     drawn = labels.groupBy("doc_id").agg(*means).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     sample = materialised(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("text").agg(*means))
-    markers = _marker_words(sample, names, markers_per_label)
+    markers = _marker_stems(sample, names, markers_per_label)
     described = sample.select(F.array(*names).alias("labels"), utf8("text")).mapInArrow(
         partial(_describe, markers, None, "features"), "labels array<double>, features array<double>"
     )
     with text_batches(docs.sparkSession):
-        table = described.where(F.col("features").isNotNull()).toArrow()
+        table = described.dropna().withColumn("features", F.col("features").cast("array<float>")).toArrow()
     features = _matrix(table["features"], 1 + _SHAPE_FEATURES + len(markers))
     fitted = [_fit_label(features, column, ridge) for column in _matrix(table["labels"], len(names)).T]
     weights, base_log_odds = zip(*fitted, strict=True)
@@ -84,12 +91,13 @@ def _matrix(rows: pa.ChunkedArray, width: int) -> np.ndarray:
 def _fit_label(features: np.ndarray, labels: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
     """Weights on the raw features from which the sample's own odds are taken out, and those log odds."""
     known = ~np.isnan(labels)
-    features, labels = features[known], labels[known]
+    features, labels = features[known].astype(float), labels[known]
     base_log_odds = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     if len(np.unique(labels)) < 2:
         return np.zeros(features.shape[1]), base_log_odds
     shape = slice(1, 1 + _SHAPE_FEATURES)
-    centre, spread = features[:, shape].mean(axis=0), np.maximum(features[:, shape].std(axis=0), _LEAST_SPREAD)
+    centre = features[:, shape].mean(axis=0)
+    spread = np.maximum(_DEVIATIONS * features[:, shape].std(axis=0), _LEAST_SPREAD)
     features[:, shape] = (features[:, shape] - centre) / spread
     weights = fit_logistic(features, labels, ridge)
     weights[shape] /= spread
@@ -97,37 +105,67 @@ def _fit_label(features: np.ndarray, labels: np.ndarray, ridge: float) -> tuple[
     return weights, base_log_odds
 
 
-def _marker_words(sample: DataFrame, names: Sequence[str], per_label: int) -> tuple[bytes, ...]:
-    """The commonest words whose share of documents differs by class, by two standard errors more than the set ratio."""
-    classes = {(name, value): F.col(name) if value else 1 - F.col(name) for name in names for value in (0, 1)}
-    tallies = [F.coalesce(F.sum(member), F.lit(0.0)).alias(f"{name}_{value}") for (name, value), member in classes.items()]
-    sizes = sample.agg(*tallies).first()
-    words = sample.select(*names, F.explode(F.array_distinct(plain_words("text"))).alias("_word"))
-    counts = materialised(words.groupBy("_word").agg(*tallies, F.count("*").alias("_texts")).where(F.col("_texts") > 1))
+def _marker_stems(sample: DataFrame, names: Sequence[str], per_label: int) -> tuple[bytes, ...]:
+    """For each label, the stems that say most about it, none of which begins with another."""
+    classes = F.array(*(F.coalesce(member, F.lit(0.0)) for name in names for member in (1 - F.col(name), F.col(name))))
+    classed = sample.select(classes.alias("classes"), utf8("text"))
+    tallies = [F.sum(F.col("classes")[index]).alias(f"class_{index}") for index in range(2 * len(names))]
+    sizes = classed.agg(*tallies).first()
+    counts = materialised(
+        classed.mapInArrow(_count_stems, "stem binary, classes array<double>").groupBy("stem").agg(*tallies)
+    )
     markers = set()
-    for name in names:
-        seen = [F.col(f"{name}_{value}") + 0.5 for value in (0, 1)]
-        shares = [count / (sizes[f"{name}_{value}"] + 1) for value, count in enumerate(seen)]
+    for pair in (range(first, first + 2) for first in range(0, len(sizes), 2)):
+        seen = [F.col(f"class_{index}") + 0.5 for index in pair]
+        shares = [count / ((sizes[index] or 0) + 1) for index, count in zip(pair, seen, strict=True)]
         sure_contrast = F.abs(F.log(shares[1] / shares[0])) - 2 * F.sqrt(1 / seen[0] + 1 / seen[1])
         telling = counts.where((F.greatest(*shares) >= _MARKER_SUPPORT) & (sure_contrast >= math.log(_MARKER_RATIO)))
-        best = telling.orderBy(F.desc(F.greatest(*shares)), "_word").limit(per_label)
-        markers.update(bytes(word) for (word,) in best.select(F.col("_word").cast("binary")).collect())
+        chi_square = F.pow(shares[1] - shares[0], 2) / (seen[0] + seen[1])
+        best = telling.orderBy(F.desc(chi_square), F.desc("stem")).limit(_CANDIDATES_PER_MARKER * per_label)
+        markers.update(_unrelated([bytes(row.stem) for row in best.collect()])[:per_label])
     return tuple(sorted(markers))
 
 
+def _unrelated(stems: list[bytes]) -> list[bytes]:
+    chosen: list[bytes] = []
+    for stem in stems:
+        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
+            chosen.append(stem)
+    return chosen
+
+
+def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each stem in a portion of the texts, the sum of `classes` over the texts that have it."""
+    for batch in sized_batches(batches, "text", 4 * _BATCH_BYTES):
+        owners, stems = [], []
+        for text in batch["text"].to_pylist():
+            words = [word + b" " for word in set(plain(text).split())]
+            stems.append(pa.array({word[:size] for word in words for size in _STEM_BYTES}, pa.binary()))
+            owners.append(np.full(len(stems[-1]), len(owners)))
+        numbered, classes = pa.concat_arrays(stems).dictionary_encode(), np.array(batch["classes"].to_pylist())
+        sums = np.column_stack([np.bincount(numbered.indices, column[np.concatenate(owners)]) for column in classes.T])
+        listed = list_array(sums.ravel().astype(float), np.full(len(sums), classes.shape[1]))
+        yield pa.record_batch({"stem": numbered.dictionary, "classes": listed})
+
+
 def _describe(
     markers: tuple[bytes, ...], weights: np.ndarray | None, name: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace `text` by its features (a one, its shape and its markers), or by their product with `weights`."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    columns = {word: 1 + _SHAPE_FEATURES + index for index, word in enumerate(markers)}
+    compressor, finder = zstandard.ZstdCompressor(level=1), ahocorasick.Automaton()
+    for column, stem in enumerate(markers, 1 + _SHAPE_FEATURES):
+        finder.add_word(f" {stem.decode('latin-1')}", column)
+    finder.make_automaton()
     for batch in sized_batches(batches, "text", _BATCH_BYTES):
         features = np.zeros((len(batch), 1 + _SHAPE_FEATURES + len(markers)))
         for row, text in zip(features, batch["text"].to_pylist(), strict=True):
-            if words := Counter(plain(text).split()):
+            spaced = plain(text)
+            if words := Counter(spaced.split()):
                 row[: 1 + _SHAPE_FEATURES] = (1, *_shape(text, words, compressor))
-                for word in columns.keys() & words.keys():
-                    row[columns[word]] = 1 + math.log(words[word])
+                found = Counter(column for _, column in finder.iter(f" {spaced.decode('latin-1')} ")) if markers else {}
+                for column, count in found.items():
+                    # A long text holds any stem by chance, so a marker counts by how dense it is.
+                    row[column] = math.log1p(count * _MARKER_SPAN / (words.total() + _MARKER_SPAN / 4))
         values = features if weights is None else features @ weights
         lists = list_array(values.ravel(), np.full(len(batch), values.shape[1]))
         worded = pa.array(np.arange(len(batch)), mask=features[:, 0] == 0)

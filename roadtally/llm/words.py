@@ -15,7 +15,6 @@ from xxhash import xxh3_64_intdigest
 from roadtally.llm.batches import offsets_of, ranges
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PLAIN_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
 # Any odd number serves as the base of a polynomial hash; this is 2**64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
@@ -41,11 +40,6 @@ def plain(text: bytes) -> bytes:
     return text.translate(_PLAIN_BYTES)
 
 
-def plain_words(text: Column | str) -> Column:
-    """The words of `plain(text)`, as a column of arrays."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_PLAIN_WORD), 0)
-
-
 def scrambled(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, after which overlapping windows have unrelated hashes."""
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
