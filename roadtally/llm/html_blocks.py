@@ -1,24 +1,45 @@
-"""A page as its blocks of visible text, each with its place in the tree of elements."""
+"""A page as its blocks of visible text, each with its place in the tree of elements.
+
+Tags are found by one pattern that never backtracks. The standard library's parser raises errors on
+some broken pages and takes quadratic time on others, and a crawl holds both kinds.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# From the HTML standard: elements that start a new block, that have no end tag, and that show no text of the page's own.
+# From the HTML standard: elements that start a new block, that have no end tag, and that show no text of their own.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot
     th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea title video".split()
-)
+_UNSEEN = frozenset("audio button canvas datalist noscript object select svg template video".split())
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes script style textarea title".split()
+}
 # The open elements that a start tag ends if one of them is the innermost block.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?|<[!?/][^>]*+>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -46,15 +67,32 @@ class Block:
 def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks in order. Any text is accepted, however it is nested."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    for text, closes, tag, attributes in _tokens(_LONG_REFERENCE.sub(r"&#\1", html)):
+        if text:
+            reader.add_text(unescape(text))
+        if closes:
+            reader.close(tag)
+        elif tag:
+            reader.open(tag, attributes)
     reader.end_block()
     return reader.elements, reader.blocks
 
 
-class _BlockReader(HTMLParser):
+def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
+    """For each piece of markup: the text before it, whether it is an end tag, its name if any, and its attributes."""
+    position = 0
+    while markup := _MARKUP.search(html, position):
+        slash, tag, attributes = markup.groups("")
+        tag = tag.lower()
+        yield html[position : markup.start()], bool(slash), tag, attributes
+        position = markup.end()
+        if tag in _RAW_TEXT_ENDS and not slash and not attributes.endswith("/"):
+            position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    yield html[position:], False, "", ""
+
+
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self._current = Element("", "", None)
         self._current.box = self._current
         self.elements, self.blocks = [self._current], []
@@ -65,7 +103,7 @@ class _BlockReader(HTMLParser):
         self._linked = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
             # One line break is white space; two in a row part paragraphs.
             if self._after_break:
@@ -73,15 +111,15 @@ class _BlockReader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         elif tag == "a":
-            self.handle_endtag("a")
+            self.close("a")
         elif tag in _BLOCKS and not self._is_unseen():
             self.end_block()
             while (innermost := self._current.box.tag) == "p" or innermost in _ENDS.get(tag, ()):
-                self.handle_endtag(innermost)
-        if tag not in _VOID:
-            self._enter(tag, dict(attrs))
+                self.close(innermost)
+        if tag not in _VOID and tag not in _RAW_TEXT_ENDS and not (tag in _UNSEEN and attributes.endswith("/")):
+            self._enter(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not self._open[tag]:
             return
         while True:
@@ -94,7 +132,7 @@ class _BlockReader(HTMLParser):
             if ended.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if self._current.hidden:
             return
         self._pieces.append(data)
@@ -104,10 +142,6 @@ class _BlockReader(HTMLParser):
             self._holder, self._after_break = self._outermost, False
             self._linked += visible * self._current.linked
 
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip `<![...>` as browsers do; the standard library's parser fails on most of them."""
-        return self.parse_bogus_comment(i, report)
-
     def end_block(self) -> None:
         if self._holder is not None:
             text = " ".join("".join(self._pieces).split())
@@ -118,7 +152,7 @@ class _BlockReader(HTMLParser):
         """Whether the position is within an inline element that is not shown, whose blocks therefore part nothing."""
         return self._current.hidden and not self._current.box.hidden
 
-    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._current
         names = " ".join(filter(None, map(attributes.get, ("id", "class", "role", "itemprop"))))
         element = Element(tag, names, parent, parent.box, parent.depth, parent.hidden or tag in _UNSEEN, parent.linked)
@@ -126,7 +160,7 @@ class _BlockReader(HTMLParser):
             element.box, element.depth = element, parent.depth + 1
         if attributes and tag not in ("html", "body"):
             element.linked |= tag == "a" and "href" in attributes
-            element.hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
+            element.hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         self._open[tag] += 1
         self.elements.append(element)
         self._current = element

@@ -22,15 +22,16 @@ from roadtally.llm.words import utf8
 
 # What the classifier believes before it has seen a page, in log odds.
 _PRIOR = {
-    "bias": -5.0,
+    "bias": -7.5,
     "log_words": 0.8,
     "linked_share": -9.0,
     "sentence": 0.5,
     "paragraph": 0.7,
     "heading": 1.0,
-    "title": 3.0,
-    "in_body": 4.5,
-    "legal": -4.0,
+    "headline": 6.0,
+    "in_body": 7.5,
+    "legal": -3.0,
+    "in_comments": -9.0,
 }
 # Capacities are whole numbers, in thousandths of a log odd.
 _RESOLUTION = 1000
@@ -40,20 +41,19 @@ _RESOLUTION = 1000
 class BlockModel:
     """The costs of the cut, all in log odds.
 
-    `weights` apply to a block's features. The next three are added where markup declares a block to be content
-    or furniture, or declares only other blocks content. `smoothness` is the cost of parting two siblings.
+    `weights` apply to a block's features. The next two are added where markup declares a block to be content
+    or furniture. `smoothness` is the cost of parting two siblings.
     """
 
     weights: tuple[float, ...] = tuple(_PRIOR[name] for name in FEATURES)
-    content: float = 2.0
+    content: float = 0.5
     furniture: float = -30.0
-    elsewhere: float = -2.0
-    smoothness: float = 1.0
+    smoothness: float = 2.0
 
     def main_text(self, html: str) -> str:
         """The blocks on the content side of the cut, in page order, one per line."""
         page = PageLayout(html)
-        declared = {CONTENT: self.content, FURNITURE: self.furniture, UNMARKED: self.elsewhere * page.declares_content}
+        declared = {CONTENT: self.content, FURNITURE: self.furniture, UNMARKED: 0.0}
         log_odds = page.features @ self.weights + [declared[mark] for mark in page.marks]
         ties = ((a, b, round(closeness * self.smoothness * _RESOLUTION)) for a, b, closeness in page.ties())
         labels = minimum_cut(np.rint(log_odds * _RESOLUTION).astype(int).tolist(), ties)

@@ -39,7 +39,9 @@ def _levels(spare: list[dict[int, int]], source: int) -> dict[int, int]:
 
 def _saturate(spare: list[dict[int, int]], levels: dict[int, int], source: int, sink: int) -> None:
     """Push flow along shortest paths until none is left."""
-    onward = {node: [other for other in spare[node] if levels.get(other) == level + 1] for node, level in levels.items()}
+    onward = {
+        node: [other for other in spare[node] if levels.get(other) == level + 1] for node, level in levels.items()
+    }
     path = [source]
     while path:
         node = path[-1]

@@ -1,39 +1,45 @@
-"""What a page's structure says about its blocks: their features, the markup around them, and which belong together."""
+"""What a page's structure says about its blocks: their features, their markup, and which belong together."""
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from roadtally.llm.html_blocks import HEADINGS, Block, Element, page_blocks
 
-FEATURES = ("bias", "log_words", "linked_share", "sentence", "paragraph", "heading", "title", "in_body", "legal")
+FEATURES = tuple("bias log_words linked_share sentence paragraph heading headline in_body legal in_comments".split())
 CONTENT, UNMARKED, FURNITURE = 1, 0, -1
 
-# Tags, and words in an id, class or role, by which pages commonly mark what surrounds an article, and the article itself.
+# Tags, and words in an id, class or role, by which pages commonly mark an article and what surrounds it.
+_CONTENT_TAGS = frozenset(("article", "main"))
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline
-    complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot footer gdpr header legal login
-    masthead menu menubar modal nav navbar navigation newsletter notice notification pager pagination popup promo
+    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline
+    complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot footer gdpr header legal
+    login masthead menu menubar modal nav navbar navigation newsletter notice notification pager pagination popup promo
     promotion recommended related search share sharing side sidebar signup skip social sponsor sponsored subscribe
     subscription tags toolbar topbar topnav trending widget widgets""".split()
 )
 _COMMENT_NAMES = frozenset("comment commentlist comments discussion replies reply respond responses".split())
-_CONTENT_TAGS = frozenset(("article", "main"))
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
 # Classes that describe a state or a topic, like `has-sidebar` or `tag-social`, and not what the element is.
-_NOT_A_ROLE = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*|[-_](?:has|no|with|without|and)[-_]\S*")
+_NOT_A_ROLE = re.compile(r"(?:(?<!\S)(?:is|tag|category)|(?<![^\s_-])(?:has|no|with|without|and))[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
 _LEGAL = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)", re.IGNORECASE)
+_LONGEST_NOTICE = 300
+_COMMENTS_TITLE = re.compile(
+    r"(?:\d+ |reader |leave a )?(?:comments?|repl(?:y|ies)|kommentare|commentaires|comentarios)[ :(\d)]*", re.IGNORECASE
+)
 _SENTENCE_ENDS = tuple(".!?…。\"”'’)")
 # Elements that are part of a running text, rather than containers of one.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
-_LONGEST_NOTICE = 300
-# An element that holds this share of its parent's prose is where the page's body of text goes on.
-_BODY_SHARE = 0.7
+# In choosing a page's body, prose counts this many times as much for each of: a headline, a mark, an article.
+_HINT = 4
+# The share of its text that a further part of the body must hold as prose of its own.
+_OWN_SHARE = 0.7
 _FARTHEST_TIE = 6
 
 
@@ -42,83 +48,126 @@ class PageLayout:
 
     def __init__(self, html: str):
         self._elements, self.blocks = page_blocks(html)
-        self._prose = self._prose_within(self.blocks)
-        marks = self._marks()
-        self.marks = [marks[block.element] for block in self.blocks]
-        declared = [block for block in self.blocks if marks[block.element] == CONTENT]
-        self.declares_content = bool(declared)
-        body = self._body(declared or [block for block in self.blocks if marks[block.element] == UNMARKED])
-        rows = [_features(block, block.element in body) for block in self.blocks]
+        self._marks, self._articles = self._read_markup()
+        self._containers = self._find_containers()
+        self.marks = [self._marks[block.element] for block in self.blocks]
+        (body, headline), comments = self._find_body(), self._after_comment_titles()
+        rows = [
+            _features(block, block is headline, block.element in body, in_comments)
+            for block, in_comments in zip(self.blocks, comments, strict=True)
+        ]
         self.features = np.array(rows, float).reshape(-1, len(FEATURES))
 
     def ties(self) -> Iterator[tuple[int, int, float]]:
-        """Pairs of blocks with their closeness: each with the next, and with the next of its container if that is another."""
+        """Pairs of blocks with their closeness: each with the next, and with the next of its own container."""
         latest: dict[Element, int] = {}
         for index, block in enumerate(self.blocks):
-            box = block.element.box
-            if index and (distance := _distance(self.blocks[index - 1].element.box, box)) <= _FARTHEST_TIE:
-                yield index - 1, index, 0.5 ** max(0, distance - 2)
-            container = box.parent.box if box.parent else box
+            if index and (steps := _distance(self.blocks[index - 1].element.box, block.element.box)) <= _FARTHEST_TIE:
+                yield index - 1, index, 0.5 ** max(0, steps - 2)
+            container = self._containers[block.element]
             if latest.get(container, index) < index - 1:
                 yield latest[container], index, 0.5
             latest[container] = index
 
-    def _prose_within(self, blocks: list[Block]) -> Counter[Element]:
-        """The characters outside links that each element holds of these blocks."""
-        prose: Counter[Element] = Counter()
-        for block in blocks:
-            prose[block.element] += len(block.text) * (1 - block.linked_share)
+    def _totals(self, measure: Callable[[Block], float]) -> dict[Element, float]:
+        """For every element, the sum of a measure over the blocks within it."""
+        totals = dict.fromkeys(self._elements, 0.0)
+        for block in self.blocks:
+            totals[block.element] += measure(block)
         for element in reversed(self._elements[1:]):
-            prose[element.parent] += prose[element]
-        return prose
+            totals[element.parent] += totals[element]
+        return totals
 
-    def _marks(self) -> dict[Element, int]:
-        """Furniture stays furniture all the way down; otherwise the innermost mark holds."""
-        root, frames = self._elements[0], self._frames()
-        marks, in_article = {root: UNMARKED}, set()
+    def _read_markup(self) -> tuple[dict[Element, int], dict[Element, Element]]:
+        """Each element's mark, where furniture stays furniture all the way down, and the article that it lies in."""
+        marks, articles, frames = {self._elements[0]: UNMARKED}, {}, self._frames()
         for element in self._elements[1:]:
             inherited, names = marks[element.parent], _name_words(element)
+            is_content = element.tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES)
+            if article := element if element.tag == "article" else articles.get(element.parent):
+                articles[element] = article
             furniture = (names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-            if element.tag == "article" or element.parent in in_article:
-                in_article.add(element)
+            if article or names & (_CONTENT_NAMES - {"main"}):
                 # An article's own header holds its headline.
                 furniture -= {"header"}
             if inherited == FURNITURE or names & _COMMENT_NAMES or (furniture and element not in frames):
                 marks[element] = FURNITURE
             else:
-                marks[element] = CONTENT if element.tag in _CONTENT_TAGS or names & _CONTENT_NAMES else inherited
-        return marks
+                marks[element] = CONTENT if is_content else inherited
+        return marks, articles
 
     def _frames(self) -> set[Element]:
         """The elements that wrap the page's main part, whatever they are called, such as a form around everything."""
-        total, frames = self._prose[self._elements[0]], set()
+        prose, frames = self._totals(_prose), set()
         for element in reversed(self._elements[1:]):
-            if element in frames or element.tag in ("h1", "main") or (element.tag == "article" and 2 * self._prose[element] > total):
+            if element in frames or element.tag == "h1" or element.tag in _CONTENT_TAGS:
                 frames.update((element, element.parent))
-        landmarks = _FURNITURE_TAGS - {"form"}
-        return {element for element in frames if 2 * self._prose[element] > total and element.tag not in landmarks}
-
-    def _body(self, blocks: list[Block]) -> set[Element]:
-        """The innermost container that holds most of the prose of these blocks, and everything in it."""
-        prose, body = self._prose_within(blocks), self._elements[0]
-        # A container of a single block is a paragraph by another name.
-        longest = max((len(block.text) * (1 - block.linked_share) for block in blocks), default=0)
-        reached = body
+        landmarks, half = _FURNITURE_TAGS - {"form"}, prose[self._elements[0]] / 2
+        return {element for element in frames if prose[element] > half and element.tag not in landmarks}
+
+    def _find_containers(self) -> dict[Element, Element]:
+        """The nearest container of each element. One that holds a single block is a paragraph by another name."""
+        root, sizes = self._elements[0], self._totals(lambda _: 1)
+        containers = {root: root}
         for element in self._elements[1:]:
-            if element.parent is reached and prose[element] >= _BODY_SHARE * prose[reached] > 0:
-                reached = element
-                if element.tag in _TEXT_TAGS:
-                    break
-                if element.box is element and (prose[element] > longest or element.tag in _CONTENT_TAGS):
-                    body = element
-                if element.tag == "article":
-                    break
-        within = {body}
+            holds_several = element.box is element and element.tag not in _TEXT_TAGS and sizes[element] > 1
+            is_container = holds_several or element.tag in _CONTENT_TAGS
+            containers[element] = element if is_container else containers[element.parent]
+        return containers
+
+    def _find_body(self) -> tuple[set[Element], Block | None]:
+        """The elements of the page's body of text, and its headline.
+
+        Its core is the container with the most prose of its own. Comments and teasers can be longer in
+        sum, but each has a container to itself. The body is the core's article, or else the core and its like.
+        """
+        own: Counter[Element] = Counter()
+        headlines: dict[Element, Block | None] = {}
+        headed, headline, is_first = set(), None, False
+        for block in (block for block in self.blocks if self._marks[block.element] != FURNITURE):
+            container = self._containers[block.element]
+            if block.element.box.tag == "h1":
+                headline, is_first = block, True
+            elif is_first and block.text.endswith(_SENTENCE_ENDS):
+                headed.add(container)
+                is_first = False
+            own[container] += _prose(block)
+            headlines[container] = headlines.get(container) or headline
+        if not own:
+            return set(), None
+        hints = {box: (box in headed) + (self._marks[box] == CONTENT) + (box in self._articles) for box in own}
+        core = max(own, key=lambda box: own[box] * _HINT ** hints[box])
+        if core in self._articles:
+            return self._within({self._articles[core]}), headlines[core]
+        return self._core_and_its_like(core, own, headlines[core]), headlines[core]
+
+    def _core_and_its_like(self, core: Element, own: Counter[Element], headline: Block | None) -> set[Element]:
+        """The core, its siblings of the same kind, and what stands beside them with the headline."""
+        parts = {core}
+        if core.names or core.tag == "section":
+            text = self._totals(lambda block: len(block.text))
+            alike = (box for box in own if (box.parent, box.tag, box.names) == (core.parent, core.tag, core.names))
+            parts.update(box for box in alike if own[box] >= _OWN_SHARE * text[box])
+        body, above = self._within(parts), self._containers[core.parent or core]
+        if headline and self._containers[headline.element] is above and above.tag not in ("", "html", "body"):
+            body.update(element for element in self._elements if self._containers[element] is above)
+        return body
+
+    def _within(self, roots: set[Element]) -> set[Element]:
+        within = set(roots)
         for element in self._elements:
             if element.parent in within:
                 within.add(element)
         return within
 
+    def _after_comment_titles(self) -> list[bool]:
+        """For each block, whether it is or follows a title such as "3 comments" within that title's container."""
+        first = next((index for index, block in enumerate(self.blocks) if _is_comments_title(block)), None)
+        if first is None:
+            return [False] * len(self.blocks)
+        section = self._within({self._containers[self.blocks[first].element]})
+        return [index >= first and block.element in section for index, block in enumerate(self.blocks)]
+
 
 def _name_words(element: Element) -> set[str]:
     if not element.names or element.tag in ("html", "body"):
@@ -126,7 +175,17 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORDS.findall(_NOT_A_ROLE.sub("", element.names))}
 
 
-def _features(block: Block, in_body: bool) -> tuple[float, ...]:
+def _is_comments_title(block: Block) -> bool:
+    tag = block.element.box.tag
+    return tag in HEADINGS and tag != "h1" and _COMMENTS_TITLE.fullmatch(block.text) is not None
+
+
+def _prose(block: Block) -> float:
+    """The characters outside links."""
+    return len(block.text) * (1 - block.linked_share)
+
+
+def _features(block: Block, is_headline: bool, in_body: bool, in_comments: bool) -> tuple[float, ...]:
     text, tag = block.text, block.element.box.tag
     return (
         1,
@@ -135,9 +194,10 @@ def _features(block: Block, in_body: bool) -> tuple[float, ...]:
         text.endswith(_SENTENCE_ENDS),
         tag in ("p", "pre", "blockquote"),
         tag in HEADINGS,
-        tag == "h1",
+        is_headline,
         in_body,
         len(text) <= _LONGEST_NOTICE and _LEGAL.search(text) is not None,
+        in_comments,
     )
 
 
