@@ -11,6 +11,7 @@ or a much-repeated vector is spread evenly, and a task holds one shard and one b
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +21,41 @@ from pyspark.sql import functions as F
 
 from roadtally.llm.batches import list_array, offsets_of, ranges
 from roadtally.llm.frames import materialised
+from roadtally.llm.words import scrambled
 
-_PERMUTED = "vec_id long, embedding array<double>, pivots array<int>"
+_PERMUTED = "vec_id long, embedding array<double>, length double, pivots array<int>"
 _NEARNESSES_AT_ONCE = 1 << 20
+_SAME_DIRECTION = 0.9
 
 
 @dataclass(frozen=True)
 class Rerank:
-    """Which vectors of a shard have their inner product computed; more means a higher recall.
+    """How many of a shard's vectors, the closest by footrule, have their inner product computed.
 
-    These are the closest `share` by footrule but `at_least` so many, and beyond them all whose estimated
-    product is `within` that fraction of the k-th best, however many the footrule cannot tell apart.
+    What is enough depends on the data, so it is measured: `probes` queries of each block are also answered
+    by brute force, and the depth is the one at which they reach `recall`, but `at_least` so many. Beyond
+    it go all whose estimated product is `within` that fraction of the k-th best, however many they are.
     """
 
-    share: float = 0.05
-    at_least: int = 300
+    recall: float = 0.98
+    probes: int = 32
+    at_least: int = 200
     within: float = 0.1
 
 
+class Pivots(NamedTuple):
+    """Unit vectors, and the centre from which they and the indexed vectors are seen.
+
+    Moving all vectors alike changes all of a query's inner products alike, and spreads their directions.
+    """
+
+    directions: np.ndarray
+    centre: np.ndarray
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a table of every usable vector with its nearest pivots."""
+    """The broadcast pivots, and a table of every usable vector with its distance from their centre and its nearest."""
 
     pivots: Broadcast
     entries: DataFrame
@@ -63,15 +78,17 @@ class PermutationIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        asked = _permuted(_usable(queries), self.pivots, query_pivots)
+        asked = _permuted(_usable(queries), self.pivots, query_pivots, centred=False)
         blocks = max(1, -(-asked.count() // block_queries))
         asked = asked.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(self.shards))
         stored = self.entries.withColumn("shard", _dealt(self.shards)).withColumn("block", _each_of(blocks))
-        settings = (len(self.pivots.value), k, rerank or Rerank(), skip_own_id)
+        settings = (len(Pivots(*self.pivots.value).directions), k, rerank or Rerank(), skip_own_id)
         found = (
             asked.groupBy("shard", "block")
             .cogroup(stored.groupBy("shard", "block"))
-            .applyInArrow(lambda block, shard: _search_shard(block, shard, *settings), "query_id long, vec_id long, score double")
+            .applyInArrow(
+                lambda block, shard: _search_shard(block, shard, *settings), "query_id long, vec_id long, score double"
+            )
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -82,7 +99,7 @@ def build_index(
 ) -> PermutationIndex:
     """Index every row (vec_id, embedding) under its `posted_pivots` nearest pivots by angle.
 
-    The pivots are a sample of at most `n_pivots` distinct vectors, drawn by their hash; they are all that is
+    The pivots are a sample of at most `n_pivots` vectors, drawn by the hash of their id; they are all that is
     fetched and broadcast. A shard holds about `shard_values` numbers.
 
     A vector takes no part if it is null or zero, has a null or non-finite component or no vec_id, or has
@@ -92,28 +109,38 @@ def build_index(
     usable = materialised(_usable(vectors))
     commonest = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     length, count = commonest or (1, 0)
-    sample = (
-        usable.where(F.size("embedding") == length)
-        .select("embedding")
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(seed), "embedding"))
-        .limit(n_pivots)
-    )
-    directions, _ = _polar(_matrix(sample.toArrow()["embedding"], length))
-    pivots = vectors.sparkSession.sparkContext.broadcast(directions.astype(np.float32))
-    return PermutationIndex(pivots, _permuted(usable, pivots, posted_pivots), max(1, -(-count * length // shard_values)))
+    draw = F.xxhash64(F.lit(seed), "vec_id")
+    drawn = usable.where((F.size("embedding") == length) & (F.pmod(draw, F.lit(count + 1)) < 2 * n_pivots + 20))
+    sample = drawn.orderBy(draw).limit(n_pivots)
+    chosen = _choose_pivots(_matrix(sample.toArrow()["embedding"], length))
+    # A plain tuple, because executors unpickle a broadcast without this package.
+    pivots = vectors.sparkSession.sparkContext.broadcast(tuple(chosen))
+    entries = _permuted(usable, pivots, posted_pivots, centred=True)
+    return PermutationIndex(pivots, entries, max(1, -(-count * length // shard_values)))
+
+
+def _choose_pivots(sample: np.ndarray) -> Pivots:
+    """The sample's directions, less those that nearly repeat an earlier one and would crowd out the others."""
+    centre = sample.sum(axis=0) / max(1, len(sample))
+    directions = _polar(sample - centre)[0].astype(np.float32)
+    is_new = [(directions[:row] @ directions[row] < _SAME_DIRECTION).all() for row in range(len(directions))]
+    return Pivots(directions[is_new], centre)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>")
     finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
     sound = F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda value: value != 0)
-    return vectors.where(sound).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(embedding).alias("embedding"))
+    return (
+        vectors.where(sound)
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        .agg(F.max(embedding).alias("embedding"))
+    )
 
 
-def _permuted(vectors: DataFrame, pivots: Broadcast, depth: int) -> DataFrame:
-    fitting = vectors.where(F.size("embedding") == pivots.value.shape[1])
-    return materialised(fitting.mapInArrow(partial(_add_nearest_pivots, pivots, depth), _PERMUTED))
+def _permuted(vectors: DataFrame, pivots: Broadcast, depth: int, *, centred: bool) -> DataFrame:
+    fitting = vectors.where(F.size("embedding") == len(Pivots(*pivots.value).centre))
+    return materialised(fitting.mapInArrow(partial(_add_nearest_pivots, pivots, depth, centred), _PERMUTED))
 
 
 def _dealt(parts: int) -> Column:
@@ -129,21 +156,23 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Directions and lengths, computed so that neither huge nor tiny components leave the range of a double."""
-    scale = np.abs(vectors).max(axis=1, keepdims=True)
-    lengths = np.linalg.norm(vectors / scale, axis=1, keepdims=True)
-    return vectors / scale / lengths, (scale * lengths).ravel()
+    """Directions and lengths. A vector at the origin keeps the direction zero."""
+    lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0)
+    return vectors / np.where(lengths > 0, lengths, 1), lengths.ravel()
 
 
-def _add_nearest_pivots(pivots: Broadcast, depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_pivots, width = pivots.value.shape
-    depth, step = min(depth, n_pivots), 1 + _NEARNESSES_AT_ONCE // max(n_pivots, 1)
+def _add_nearest_pivots(
+    shared: Broadcast, depth: int, centred: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    pivots, centre = shared.value
+    depth, step = min(depth, len(pivots)), 1 + _NEARNESSES_AT_ONCE // max(len(pivots), 1)
     for rows in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
-        directions, _ = _polar(_matrix(rows["embedding"], width))
-        distances = -(directions.astype(np.float32) @ pivots.value.T)
+        directions, lengths = _polar(_matrix(rows["embedding"], len(centre)) - centre * centred)
+        distances = -(directions.astype(np.float32) @ pivots.T)
         nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
         ordered = np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, axis=1)), axis=1)
-        yield rows.append_column("pivots", list_array(ordered.astype(np.int32).ravel(), np.full(len(rows), depth)))
+        permutations = list_array(ordered.astype(np.int32).ravel(), np.full(len(rows), depth))
+        yield rows.append_column("length", pa.array(lengths)).append_column("pivots", permutations)
 
 
 class InvertedFiles:
@@ -167,27 +196,49 @@ class InvertedFiles:
         return np.bincount(self._rows[postings], end - later_place, self._n_rows)
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, n_pivots: int, k: int, rerank: Rerank, skip_own_id: bool) -> pa.Table:
-    found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
-    if len(block) and len(shard):
-        ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"], -1)
-        files, (_, lengths) = InvertedFiles(_matrix(shard["pivots"], -1), n_pivots), _polar(vectors)
-        asked = zip(block["vec_id"].to_numpy(), _matrix(block["embedding"], -1), _matrix(block["pivots"], -1), strict=True)
-        for query_id, query, permutation in asked:
-            # Closeness grows about as the square of the cosine. Among vectors of one length, this is the footrule's order.
-            rows = _shortlist(lengths * np.sqrt(1 + files.closeness(permutation)), k + skip_own_id, rerank)
-            rows = rows[ids[rows] != query_id] if skip_own_id else rows
-            scores = (vectors[rows] * query).sum(axis=1)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            found["query_id"].append(np.full(len(best), query_id))
-            found["vec_id"].append(ids[rows[best]])
-            found["score"].append(scores[best])
-    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+class _Shard:
+    """A shard's vectors in order of id, with their inverted files."""
+
+    def __init__(self, entries: pa.Table, n_pivots: int):
+        entries = entries.sort_by("vec_id")
+        self.ids, self._lengths = entries["vec_id"].to_numpy(), entries["length"].to_numpy()
+        self._vectors = _matrix(entries["embedding"], -1)
+        self._files = InvertedFiles(_matrix(entries["pivots"], -1), n_pivots)
+
+    def estimates(self, permutation: np.ndarray) -> np.ndarray:
+        """Closeness grows about as the square of the cosine. For equal lengths, this is the footrule's order."""
+        return self._lengths * np.sqrt(1 + self._files.closeness(permutation))
 
+    def nearest(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k of these rows with the largest inner products, and those. Equal vectors get equal products."""
+        scores = (self._vectors[rows] * query).sum(axis=1)
+        best = np.argsort(-scores, kind="stable")[:k]
+        return rows[best], scores[best]
 
-def _shortlist(estimates: np.ndarray, k: int, rerank: Rerank) -> np.ndarray:
-    depth = max(k, rerank.at_least, round(rerank.share * len(estimates)))
-    if depth >= len(estimates):
-        return np.arange(len(estimates))
-    best = np.sort(np.partition(estimates, -depth)[-depth:])
-    return np.flatnonzero(estimates >= min(best[0], (1 - rerank.within) * best[-k]))
+    def depths_needed(self, query: np.ndarray, permutation: np.ndarray, k: int) -> np.ndarray:
+        """For each of a query's k true neighbours, how far down the order of the estimates it lies."""
+        estimates = self.estimates(permutation)
+        true = np.argpartition(-(self._vectors @ query), k - 1)[:k]
+        return (estimates > estimates[true, None]).sum(axis=1) + 1
+
+
+def _search_shard(
+    block: pa.Table, entries: pa.Table, n_pivots: int, k: int, rerank: Rerank, skip_own_id: bool
+) -> pa.Table:
+    found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
+    if len(block) and len(entries):
+        shard, wanted = _Shard(entries, n_pivots), min(k + skip_own_id, len(entries))
+        # In order of their hash, the first queries are a random sample that reruns agree on.
+        block = block.take(np.argsort(scrambled(block["vec_id"].to_numpy().astype(np.uint64))))
+        asked = list(zip(_matrix(block["embedding"], -1), _matrix(block["pivots"], -1), strict=True))
+        needed = np.quantile([shard.depths_needed(*probe, wanted) for probe in asked[: rerank.probes]], rerank.recall)
+        depth = min(max(wanted, rerank.at_least, round(needed)), len(entries))
+        for query_id, (query, permutation) in zip(block["vec_id"].to_numpy(), asked, strict=True):
+            estimates = shard.estimates(permutation)
+            best = np.sort(np.partition(estimates, -depth)[-depth:])
+            rows = np.flatnonzero(estimates >= min(best[0], (1 - rerank.within) * best[-wanted]))
+            rows, scores = shard.nearest(query, rows[shard.ids[rows] != query_id] if skip_own_id else rows, k)
+            found["query_id"].append(np.full(len(rows), query_id))
+            found["vec_id"].append(shard.ids[rows])
+            found["score"].append(scores)
+    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
