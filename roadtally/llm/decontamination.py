@@ -27,7 +27,9 @@ _HITS = "array<struct<fingerprint long, width int, position int, passage binary>
 _BATCH_BYTES = 1 << 20
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, filter_bits: int = 26) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, filter_bits: int = 26
+) -> DataFrame:
     """Per row of `docs`: doc_id, n_words, n_hit, the maximal spans that are hit, and the item_ids that hit them.
 
     Words are runs of letters and digits, with A-Z in lower case; every non-ASCII character is a letter.
@@ -47,14 +49,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: i
         .groupBy("fingerprint", "width", F.col("words").cast("string").alias("words"))
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
+    fingerprints = materialised(windows.select("fingerprint").distinct())
     widths = sorted(width for (width,) in windows.select("width").distinct().collect())
-    sieve = docs.sparkSession.sparkContext.broadcast(_bit_filter(windows, filter_bits))
+    sieve = docs.sparkSession.sparkContext.broadcast(_bit_filter(fingerprints, filter_bits))
     scanned = materialised(
         docs.select(F.col("doc_id").cast("long"), utf8("text"))
         .mapInArrow(partial(_scan, widths, sieve), f"doc_id long, n_words long, hits {_HITS}")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    hits = scanned.select("row", F.inline("hits")).join(windows.select("fingerprint").distinct(), "fingerprint")
+    hits = scanned.select("row", F.inline("hits")).join(fingerprints, "fingerprint")
     found = (
         _extended(hits)
         .join(windows, ["fingerprint", "width", "words"])
@@ -84,11 +87,11 @@ def _extended(hits: DataFrame) -> DataFrame:
     )
 
 
-def _bit_filter(windows: DataFrame, bits: int) -> np.ndarray:
+def _bit_filter(fingerprints: DataFrame, bits: int) -> np.ndarray:
     """A bit for every value that the last `bits` bits of a fingerprint take. At most its own size is fetched."""
     slot = F.shiftright(F.col("fingerprint").bitwiseAND(2**bits - 1), 6).alias("slot")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("fingerprint").bitwiseAND(63).cast("int"))
-    filled = windows.groupBy(slot).agg(F.bit_or(bit).alias("mask")).toArrow()
+    filled = fingerprints.groupBy(slot).agg(F.bit_or(bit).alias("mask")).toArrow()
     sieve = np.zeros(2**bits // 64, np.int64)
     sieve[filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     return sieve
@@ -120,7 +123,9 @@ def _item_windows(window_words: int, batches: Iterable[pa.RecordBatch]) -> Itera
 
 def _scan(widths: list[int], sieve: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each document's words, and list its fingerprints that pass the filter with the words around them."""
-    hit_type = pa.struct({"fingerprint": pa.int64(), "width": pa.int32(), "position": pa.int32(), "passage": pa.binary()})
+    hit_type = pa.struct(
+        {"fingerprint": pa.int64(), "width": pa.int32(), "position": pa.int32(), "passage": pa.binary()}
+    )
     for batch in sized_batches(batches, "text", _BATCH_BYTES):
         texts = [plain(text) for text in batch["text"].to_pylist()]
         words, places = HashedWords(texts), [[] for _ in texts]
@@ -138,7 +143,7 @@ def _scan(widths: list[int], sieve: Broadcast, batches: Iterable[pa.RecordBatch]
 def _passing_runs(
     rows: np.ndarray, positions: np.ndarray, fingerprints: np.ndarray, sieve: np.ndarray
 ) -> list[tuple[int, int, int, int]]:
-    """The runs of neighbouring windows with one fingerprint that is in the filter: text, fingerprint, first and last position."""
+    """Runs of windows that share a fingerprint in the filter, as text, fingerprint, first and last position."""
     passes = (sieve[(fingerprints >> 6) & (len(sieve) - 1)] >> (fingerprints & 63)) & 1 == 1
     rows, positions, fingerprints = rows[passes], positions[passes], fingerprints[passes]
     begins = np.ones(len(rows), bool)

@@ -42,12 +42,17 @@ def web_archive(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     """Archive all pages as WARC, storing a payload of 1000 bytes or more once, and list what the archives then hold."""
     folder = output_folder(spark, out_dir)
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, revisit_bytes=1000)
-    payload = F.struct(F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    payload = F.struct(
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+    )
     records = materialised(warc.read_archives(spark, folder).withColumn("payload", payload).drop("url"))
     responses = records.where(F.col("record_type") == "response")
-    originals = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload")
+    originals = responses.select(
+        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload"
+    )
     revisits = records.drop("payload").join(originals.distinct(), "refers_to_record")
-    return responses.unionByName(revisits, allowMissingColumns=True).select("page_id", "payload.*", "record_type", "refers_to")
+    resolved = responses.unionByName(revisits, allowMissingColumns=True)
+    return resolved.select("page_id", "payload.*", "record_type", "refers_to")
 
 
 def document_quality(spark: SparkSession, data_dir: str, *, docs: DataFrame | None = None) -> DataFrame:
@@ -83,9 +88,9 @@ def token_files(
 
     The tokenizer lies in `tokenizer_dir`, by default the folder in the environment variable TOKENIZER_DIR.
     """
-    folder = output_folder(spark, out_dir)
+    docs, folder = docs or read_table(spark, data_dir, "documents"), output_folder(spark, out_dir)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_records.write_token_records(docs or read_table(spark, data_dir, "documents"), folder, tokenizer_file, end_id=0)
+    token_records.write_token_records(docs, folder, tokenizer_file, end_id=0)
     n_tokens = F.shiftright(F.octet_length("ids"), 2).cast("long")
     records = token_records.read_token_records(spark, folder)
     return records.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
@@ -119,6 +124,6 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 others with the largest inner product that the index finds."""
+    """For every vector whose id is divisible by 20, the 20 others found to have the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20, skip_own_id=True)

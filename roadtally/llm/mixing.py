@@ -35,7 +35,13 @@ class Mix:
         """Per input row: doc_id, size, source_size, target, taken (words, repeats counted), source and copies."""
         counted = join_on(self.sizes, self._copies("copies"), _DOCUMENT, "left").fillna({"copies": 0})
         return join_on(counted, self.targets, ["source"]).select(
-            "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("size") * F.col("copies")).alias("taken"),
+            "source",
+            "copies",
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -60,8 +66,10 @@ def cyclic_weights(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     return ranked.select("source", weights[((F.col("rank") - 1) % len(cycle)).cast("int")].alias("weight"))
 
 
-def plan_mix(sizes: DataFrame, weights: DataFrame, *, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
-    """Share out `budget_share` times all words by `weights` (source, weight), using no document over `max_epochs` times.
+def plan_mix(
+    sizes: DataFrame, weights: DataFrame, *, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0
+) -> Mix:
+    """Share out `budget_share` times all words by `weights` (source, weight), in at most `max_epochs` passes.
 
     What a source cannot supply goes to the others by weight. Documents are taken whole, and each source
     ends less than one of its documents from its target. The same seed gives the same mix.
@@ -74,9 +82,13 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, *, budget_share: float = 1.0,
         raise ValueError("need max_epochs >= 1 and budget_share >= 0")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0)).alias("weight")
-    sources = staged(join_on(sources, weights.groupBy("source").agg(weight), ["source"], "left").fillna({"weight": 0.0}))
+    sources = staged(
+        join_on(sources, weights.groupBy("source").agg(weight), ["source"], "left").fillna({"weight": 0.0})
+    )
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    targets = staged(running_total(_with_targets(sources, budget, max_epochs), ["source"], F.col("source_size"), "sizes_so_far"))
+    targets = staged(
+        running_total(_with_targets(sources, budget, max_epochs), ["source"], F.col("source_size"), "sizes_so_far")
+    )
 
     copies = (
         sizes.where(F.col("size") > 0)

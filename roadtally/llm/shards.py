@@ -49,7 +49,7 @@ def shard_name(number: int) -> str:
 
 
 def rolling(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The batches in consecutive runs, one per file, each of which ends once it has `max_bytes`. Use up each in turn."""
+    """The batches in consecutive runs, one per file, which end once they have `max_bytes`. Use up each in turn."""
     batches = filter(len, batches)
 
     def run(first: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.frames import unused_name
+from roadtally.llm.frames import join_on, unused_name
 from roadtally.llm.urls import url_host, url_path
 from roadtally.llm.words import ascii_lower
 from roadtally.sources.workspace import staged
@@ -80,10 +80,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = ALLOW, trie
     if unknown or default not in (ALLOW, BLOCK):
         raise ValueError(f"a verdict must be {ALLOW} or {BLOCK}")
     match = unused_name("match", pages.columns)
-    placed = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host("url"), "path": url_path("url")})
-    matched = _match_by_trie(placed, rules, match) if (size or 0) <= trie_bytes else _match_by_join(placed, rules, match)
+    parts = {"host": url_host("url"), "path": url_path("url")}
+    placed = pages.drop(*parts, "rule", "verdict").withColumns(parts)
+    with_match = _match_by_trie if (size or 0) <= trie_bytes else _match_by_join
     verdict = F.coalesce(F.col(match)["verdict"], F.lit(default))
-    return matched.withColumns({"rule": F.col(match)["rule"], "verdict": verdict}).drop(match)
+    return with_match(placed, rules, match).withColumns({"rule": F.col(match)["rule"], "verdict": verdict}).drop(match)
 
 
 def _parsed(rules: DataFrame) -> DataFrame:
@@ -92,7 +93,10 @@ def _parsed(rules: DataFrame) -> DataFrame:
     return staged(
         rules.where(F.col("rule").isNotNull())
         .groupBy(ascii_lower(host).alias("rule_host"), F.substr("rule", F.length(host) + 1).alias("rule_path"))
-        .agg(F.max("verdict").alias("verdict"), F.every(F.col("verdict").isin(ALLOW, BLOCK).eqNullSafe(True)).alias("known"))
+        .agg(
+            F.max("verdict").alias("verdict"),
+            F.every(F.col("verdict").isin(ALLOW, BLOCK).eqNullSafe(True)).alias("known"),
+        )
     )
 
 
@@ -117,7 +121,7 @@ def _match_by_join(placed: DataFrame, rules: DataFrame, name: str) -> DataFrame:
     suffixes = F.array_distinct(F.transform(F.sequence(F.lit(0), labels), lambda count: _last_labels("host", count)))
     lengths = rules.select("rule_host", F.length("rule_path").alias("length")).distinct()
     found = F.struct(F.length("rule_host"), "length", F.concat("rule_host", "rule_path").alias("rule"), "verdict")
-    best = (
+    best = staged(
         placed.select("host", "path")
         .distinct()
         .withColumn("rule_host", F.explode(suffixes))
@@ -128,8 +132,7 @@ def _match_by_join(placed: DataFrame, rules: DataFrame, name: str) -> DataFrame:
         .groupBy("host", "path")
         .agg(F.max(found).alias(name))
     )
-    judged = placed.join(best, ["host", "path"], "left")
-    return judged.select(*(judged[index] for index in range(2, len(placed.columns))), "host", "path", name)
+    return join_on(placed, best, ["host", "path"], "left")
 
 
 def _last_labels(host: str, count: Column) -> Column:

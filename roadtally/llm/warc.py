@@ -7,6 +7,7 @@ import hashlib
 import io
 import struct
 import uuid
+from base64 import b32encode
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -116,7 +117,7 @@ class _Crawl:
     def page(
         self, page_id: int | None, url: bytes, html: bytes, original_id: int | None = None, original_url: bytes = b""
     ) -> bytes:
-        digest = hashlib.sha1(html).hexdigest()
+        digest = b32encode(hashlib.sha1(html).digest()).decode()
         fields = {
             "WARC-Type": _record_type(original_id),
             "WARC-Record-ID": self._id(f"{page_id} {url!r} {digest}"),
@@ -168,7 +169,8 @@ def _with_originals(rows: DataFrame, revisit_bytes: int) -> DataFrame:
     """Add the page_id and url of the page that a row revisits. Only payloads that do repeat are joined."""
     may_repeat = (F.octet_length("html") >= revisit_bytes) & F.col("page_id").isNotNull()
     # Rows that cannot be revisits get keys that match nothing and that spread them evenly.
-    key = F.when(may_repeat, F.unhex(F.sha2("html", 256))).otherwise(F.xxhash64("page_id", "url").cast("string").cast("binary"))
+    unmatched = F.xxhash64("page_id", "url").cast("string").cast("binary")
+    key = F.when(may_repeat, F.unhex(F.sha2("html", 256))).otherwise(unmatched)
     originals = materialised(
         rows.where(may_repeat)
         .groupBy(key.alias("key"))
@@ -195,7 +197,12 @@ def _train_dictionary(rows: DataFrame, crawl: _Crawl, sample_records: int, size:
 
 
 def _write_files(
-    folder: ShardFolder, crawl: _Crawl, dictionary: bytes, level: int, file_bytes: int, batches: Iterable[pa.RecordBatch]
+    folder: ShardFolder,
+    crawl: _Crawl,
+    dictionary: bytes,
+    level: int,
+    file_bytes: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compress = zstandard.ZstdCompressor(level=level, dict_data=trained, write_checksum=True).compress
