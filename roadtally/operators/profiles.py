@@ -72,32 +72,27 @@ def typical_week(readings: DataFrame) -> DataFrame:
 def location_days(readings: DataFrame) -> DataFrame:
     """Each location's UTC day: count, mean, maximum, exact median and 95th percentile, and peak hour.
 
-    All of it follows from one count per hour and value, which is taken before the shuffle.
+    One scan counts the readings both per value and per hour before the shuffle. Counts per hour and value
+    together would be nearly as many as the readings.
     """
-    day = ["location", "day"]
-    histogram = (
+    day, is_hour = ["location", "day"], F.col("hour").isNotNull()
+    counts = (
         measured_traffic(readings)
-        .groupBy("location", utc_date("timestamp").alias("day"), utc_hour("timestamp").alias("hour"), "value")
-        .count()
+        .withColumns({"day": utc_date("timestamp"), "hour": utc_hour("timestamp"), "level": F.col("value")})
+        .groupingSets([[*day, "level"], [*day, "hour"]], *day, "level", "hour")
+        .agg(*value_totals())
+        .withColumn("count", F.when(~is_hour, F.col("data_points")))
     )
-    peak = F.max(F.struct(mean_of_totals(), (-F.col("hour")).alias("earliness")))
+    peak = F.max(F.when(is_hour, F.struct(mean_of_totals(), (-F.col("hour")).alias("earliness"))))
     return (
-        with_running_counts(histogram, day, "value")
-        .groupBy(*day, "hour")
-        .agg(
-            F.sum(F.col("value").cast("double") * F.col("count")).alias("value_sum"),
-            F.sum("count").alias("data_points"),
-            F.max("value").alias("max_traffic_count"),
-            percentile_of("value", 50).alias("p50"),
-            percentile_of("value", 95).alias("p95"),
-        )
+        with_running_counts(counts, day, "level")
         .groupBy(*day)
         .agg(
-            F.sum("data_points").alias("data_points"),
-            (F.sum("value_sum") / F.sum("data_points")).alias("avg_traffic_count"),
-            F.max("max_traffic_count").alias("max_traffic_count"),
-            F.min("p50").alias("p50"),
-            F.min("p95").alias("p95"),
+            F.sum("count").alias("data_points"),
+            (F.sum(F.when(is_hour, F.col("value_sum"))) / F.sum("count")).alias("avg_traffic_count"),
+            F.max("level").alias("max_traffic_count"),
+            percentile_of("level", 50).alias("p50"),
+            percentile_of("level", 95).alias("p95"),
             (-peak["earliness"]).alias("peak_hour"),
             peak["avg_traffic_count"].alias("peak_hour_avg"),
         )
