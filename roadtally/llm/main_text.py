@@ -61,13 +61,13 @@ class BlockModel:
 
 
 def fit_block_model(
-    pages: DataFrame, *, sample_pages: int = 500, max_blocks: int = 20_000, prior_share: float = 0.05
+    pages: DataFrame, *, sample_pages: int = 500, max_blocks: int = 20_000, prior_share: float = 0.5
 ) -> BlockModel:
     """Fit the classifier to pages that label their own blocks through markup, for use on those that don't.
 
     About `sample_pages` are drawn by the hash of their url, and of their labelled blocks at most `max_blocks`.
-    The features do not include the markup. Such labels are crude, so the prior's precision is `prior_share`
-    per block and does not fade. Without labelled blocks, the prior is the result.
+    A block is labelled where its mark agrees with its place in or outside the body. Such labels are crude, so
+    the prior's precision is `prior_share` per block and does not fade. Without labels, the prior is the result.
     """
     stride = max(1, pages.count() // sample_pages)
     sample = pages.where(F.pmod(F.xxhash64("url"), F.lit(stride)) == 0).select(utf8("html"))
@@ -102,6 +102,6 @@ def _labelled_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for html in (html for batch in batches for html in batch["html"]):
         page = PageLayout(html.as_py().decode("utf-8-sig", "replace"))
         marks = np.array(page.marks, int)
-        places = np.flatnonzero(marks != UNMARKED)
+        places = np.flatnonzero(marks == np.where(page.features[:, FEATURES.index("in_body")], CONTENT, FURNITURE))
         features = list_array(page.features[places].ravel(), np.full(len(places), len(FEATURES)))
         yield pa.record_batch({"features": features, "is_content": marks[places] == CONTENT, "place": places})
