@@ -34,8 +34,7 @@ _LEFT, _SINGLE, _RIGHT = 0, 1, 2
 # A document weighs this many shingles more than it has, which bounds a block of short texts too.
 _DOCUMENT_WEIGHT = 200
 _PAIRS_AT_ONCE = 50_000
-# Against a leader only the leader is copied from tile to tile, so blocks can be this many times smaller for free.
-_FINER_AGAINST_LEADERS = 8
+_SMALLEST_BLOCK_SHARE = 1 / 8
 
 
 def near_duplicate_groups(
@@ -87,11 +86,11 @@ def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame
     in_buckets = distinct_sets.drop("digest").join(members.select("doc_id").distinct(), "doc_id")
     candidates = materialised(texts.join(in_buckets, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
 
-    def components(contests: DataFrame, block: float) -> DataFrame:
-        return connected_components(_confirmed_links(contests, candidates, minhash, block))
+    def components(contests: DataFrame) -> DataFrame:
+        return connected_components(_confirmed_links(contests, candidates, minhash, block_shingles))
 
-    around_leaders = components(_against_leaders(members), block_shingles / _FINER_AGAINST_LEADERS)
-    across = components(_across_components(members, around_leaders), block_shingles)
+    around_leaders = components(_against_leaders(members))
+    across = components(_across_components(members, around_leaders))
     own = distinct_sets.select("digest", F.col("doc_id").alias("component"))
     linked = sketches.where(linkable).join(_relabelled(_relabelled(own, around_leaders), across), "digest")
     return linked.unionByName(sketches.where(~linkable).withColumn("component", F.col("doc_id"))).select(
@@ -157,7 +156,7 @@ def _across_components(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(divided, "bucket").select(contest, "band", "doc_id", "component", challenges)
 
 
-def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: float) -> DataFrame:
+def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
     """Links between components, from comparing each challenger with everyone else in its contest."""
     entrants = materialised(contests.join(candidates.select("doc_id", "n_shingles", "signature"), "doc_id"))
     tiles = _tiles(entrants, block_shingles)
@@ -166,18 +165,19 @@ def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHas
     return _by_tile(with_texts).mapInArrow(partial(_confirm, minhash), "a long, b long")
 
 
-def _tiles(entrants: DataFrame, block_shingles: float) -> DataFrame:
-    """Deal each contest into blocks, those of challengers first, and copy every block to the tiles that need it."""
+def _tiles(entrants: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each contest into blocks, those of challengers first, and copy every block to the tiles that need it.
+
+    Challengers are copied once per block of the others. So where they are few, those blocks can be small for free.
+    """
     challenges, block, other = F.col("challenges"), F.col("block"), F.col("other")
 
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0)) / block_shingles)
+    def weight_of(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0)) / block_shingles
 
-    sizes = materialised(
-        entrants.groupBy("contest").agg(
-            blocks_for(challenges).alias("active"), blocks_for(~challenges).alias("passive")
-        )
-    )
+    passive_share = F.least(F.greatest(weight_of(challenges), F.lit(_SMALLEST_BLOCK_SHARE)), F.lit(1.0))
+    blocks = [F.ceil(weight_of(challenges)), F.ceil(weight_of(~challenges) / passive_share)]
+    sizes = materialised(entrants.groupBy("contest").agg(*blocks).toDF("contest", "active", "passive"))
     active, passive, draw = F.col("active"), F.col("passive"), F.xxhash64("doc_id")
     opponents = F.when(challenges, active + passive).otherwise(active)
     return (
