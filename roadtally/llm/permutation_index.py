@@ -69,7 +69,7 @@ class PermutationIndex:
         query_pivots: int = 192,
         rerank: Rerank | None = None,
         skip_own_id: bool = False,
-        block_queries: int = 1024,
+        block_queries: int = 8192,
     ) -> DataFrame:
         """The k nearest found for each query (vec_id, embedding): query_id, rank from 1, vec_id and score.
 
