@@ -13,18 +13,19 @@ from roadtally.llm.batches import offsets_of
 
 # The first bytes, in UTF-8, of the non-ASCII characters that count as white space.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_SPACES, _STOPS = b" \n", b",."
 _WORDS_PER_CALL = 200
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
-    A plain byte-level tokenizer never looks across a space that a visible character follows. Texts are cut
-    there, and the ids of the first `remembered_bytes` of distinct pieces are kept, among which the common
-    words soon are. Other tokenizers get whole texts.
+    A plain byte-level tokenizer starts afresh at a space or line feed that a visible character follows, and
+    at a comma or full stop after a letter. Texts are cut there, and the ids of the first `remembered_bytes`
+    of distinct pieces are kept, among which the common words soon are. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str, remembered_bytes: int = 8 << 20):
+    def __init__(self, definition: str, remembered_bytes: int = 4 << 20):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -46,7 +47,9 @@ class Encoder:
             return list(map(self._ids, texts))
         data, text_bounds = b"".join(texts), offsets_of([len(text) for text in texts])
         is_cut = self._may_cut(data)
-        is_cut[text_bounds] = True
+        # What follows a text's last byte belongs to another text.
+        is_cut[text_bounds - 1] = False
+        is_cut[_after_words(data)] = is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         ids = self._look_up(pieces)
@@ -55,7 +58,7 @@ class Encoder:
     def _may_cut(self, data: bytes) -> np.ndarray:
         """For each position, the end included, whether a word begins there with its space."""
         codes = np.frombuffer(data, np.uint8)
-        spaces, may_cut = np.flatnonzero(codes[:-1] == 0x20), np.zeros(len(codes) + 1, bool)
+        spaces, may_cut = _places(codes[:-1], _SPACES), np.zeros(len(codes) + 1, bool)
         may_cut[spaces] = self._begins_word[codes[spaces + 1]]
         return may_cut
 
@@ -84,6 +87,17 @@ class Encoder:
         return np.array(encoding.ids, np.uint32)
 
 
+def _places(codes: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([codes == code for code in wanted]))
+
+
+def _after_words(data: bytes) -> np.ndarray:
+    """The positions of the commas and full stops that follow a to z."""
+    codes = np.frombuffer(data, np.uint8)
+    before = _places(codes[1:], _STOPS)
+    return before[(codes[before] >= ord("a")) & (codes[before] <= ord("z"))] + 1
+
+
 def _word_beginnings(settings: dict) -> np.ndarray:
     """For each byte, whether a text may be cut before a space that it follows."""
     splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
@@ -96,7 +110,8 @@ def _word_beginnings(settings: dict) -> np.ndarray:
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(set(_SPACES + _STOPS).isdisjoint(token["content"].encode()) for token in added)
     ):
         begins[0x21:0x7F] = begins[0xC2:] = True
         begins[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False

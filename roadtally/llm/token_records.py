@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from roadtally.llm.batches import offsets_of, portions, sized_batches
 from roadtally.llm.crc32c import masked_crc32c
 from roadtally.llm.encoding import Encoder
-from roadtally.llm.frames import running_total, total_bytes
+from roadtally.llm.frames import running_total, text_batches, total_bytes
 from roadtally.llm.shards import ShardFolder, rolling, shard_name
 from roadtally.llm.words import utf8
 from roadtally.sources.files import write_parquet
@@ -63,9 +63,9 @@ def write_token_records(
     )
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     write = partial(_write_shards, ShardFolder.at(spark, path), definition, end_id, 2 * shard_bytes)
-    write_parquet(
-        ordered.drop("origin").mapInArrow(write, "shard string, n_records long, n_tokens long"), f"{path}/shards"
-    )
+    written = ordered.drop("origin").mapInArrow(write, "shard string, n_records long, n_tokens long")
+    with text_batches(spark):
+        write_parquet(written, f"{path}/shards")
     shards = running_total(spark.read.parquet(f"{path}/shards"), ["shard"], F.col("n_tokens"), "start")
     write_parquet(shards.withColumn("start", F.col("start") - F.col("n_tokens")), f"{path}/manifest")
     return read_manifest(spark, path)
@@ -127,6 +127,8 @@ def _write_shards(
                 n_records += len(records)
                 n_tokens += sum(map(len, sequences))
         yield pa.record_batch({"shard": [shard], "n_records": [n_records], "n_tokens": [n_tokens]})
+    # The worker process outlives the task, and would keep what the encoder's hash tables took.
+    pa.default_memory_pool().release_unused()
 
 
 def _serialise(doc_id: int | None, ids: np.ndarray) -> bytes:
