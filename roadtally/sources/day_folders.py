@@ -21,6 +21,7 @@ class DayFolders:
 
     def __init__(self, spark: SparkSession, path: str, compacted_path: str):
         self._log = Location(spark, path)
+        self._compacted_path = compacted_path
         self._notes = Location(spark, f"{compacted_path}/covered")
 
     def days(self, since: Moment | None = None) -> list[str]:
@@ -34,8 +35,10 @@ class DayFolders:
         """The log's folder for each day, or with `or_compacted` the compacted one where that is up to date."""
         covered, folders = self._covered() if or_compacted else {}, []
         for day in days:
-            is_current = day in covered and covered[day]["files"] == self._folder(day).count()
-            folders.append(covered[day]["folder"] if is_current else f"{self._log.path}/{DAY_COLUMN}={day}")
+            if day in covered and covered[day]["files"] == self._folder(day).count():
+                folders.append(self._compacted_path + covered[day]["folder"])
+            else:
+                folders.append(f"{self._log.path}/{DAY_COLUMN}={day}")
         return folders
 
     def file_counts(self, since: Moment | None = None) -> dict[str, int]:
@@ -45,7 +48,7 @@ class DayFolders:
 
     def note_compacted(self, file_counts: Mapping[str, int], folders: Iterable[str]) -> None:
         """Let compacted folders, whose names end in their date, stand in for the days that were counted."""
-        by_day = {folder.rpartition("=")[2]: folder for folder in folders}
+        by_day = {folder.rpartition("=")[2]: folder.removeprefix(self._compacted_path) for folder in folders}
         fresh = {day: {"files": count, "folder": by_day[day]} for day, count in file_counts.items() if day in by_day}
         if fresh:
             self._notes.write_note(_note_name(self._notes.count()), self._covered() | fresh)

@@ -65,7 +65,7 @@ def load_by_hand(database: JdbcStore, table: str, rows: DataFrame) -> None:
 
 
 def append_once(database: JdbcStore, table: str, rows: DataFrame, mark: BatchMark) -> None:
-    """Add a micro-batch unless it is there already, which a ledger tells that is kept in the same transaction."""
+    """Add a micro-batch unless a ledger says that it is there. Its entry is made in the same transaction."""
     with _CREATING:
         if not database.exists(APPLIED_BATCHES):
             columns = "stream_id VARCHAR(64) NOT NULL, batch_id BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id)"
@@ -83,9 +83,8 @@ def append_once(database: JdbcStore, table: str, rows: DataFrame, mark: BatchMar
 def _unstored(database: JdbcStore, table: str, rows: DataFrame) -> DataFrame:
     if not database.exists(table):
         return rows
-    keys = database.read(
-        table, StructType([schemas.SUMMARY_LOG[name] for name in WINDOW_KEY]), oldest(rows, "start_time")
-    )
+    key_schema = StructType([schemas.SUMMARY_LOG[name] for name in WINDOW_KEY])
+    keys = database.read(table, key_schema, oldest(rows, "start_time"))
     fresh = join_matching_nulls(rows, keys, WINDOW_KEY, "left_anti")
     if "batch_id" in database.schema_of(table).names:
         return fresh.withColumn("batch_id", F.lit(schemas.HAND_LOADED_BATCH).cast("long"))
