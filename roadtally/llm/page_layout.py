@@ -40,6 +40,7 @@ _TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure
 _HINT = 4
 # The share of its text that a further part of the body must hold as prose of its own.
 _OWN_SHARE = 0.7
+_NEARLY_ALL = 0.95
 _FARTHEST_TIE = 6
 
 
@@ -99,11 +100,12 @@ class PageLayout:
     def _frames(self) -> set[Element]:
         """The elements that wrap the page's main part, whatever they are called, such as a form around everything."""
         prose, frames = self._totals(_prose), set()
+        total, landmarks = prose[self._elements[0]], _FURNITURE_TAGS - {"form"}
         for element in reversed(self._elements[1:]):
-            if element in frames or element.tag == "h1" or element.tag in _CONTENT_TAGS:
+            holds_all = element.tag == "form" and prose[element] >= _NEARLY_ALL * total > _LONGEST_NOTICE
+            if element in frames or element.tag == "h1" or element.tag in _CONTENT_TAGS or holds_all:
                 frames.update((element, element.parent))
-        landmarks, half = _FURNITURE_TAGS - {"form"}, prose[self._elements[0]] / 2
-        return {element for element in frames if prose[element] > half and element.tag not in landmarks}
+        return {element for element in frames if 2 * prose[element] > total and element.tag not in landmarks}
 
     def _find_containers(self) -> dict[Element, Element]:
         """The nearest container of each element. One that holds a single block is a paragraph by another name."""

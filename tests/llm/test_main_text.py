@@ -32,7 +32,7 @@ LAYOUTS = {
     "headline_apart": """<div><ul>{menu}</ul></div><div><h1>{title}</h1><div>{first}{rest}</div></div><p>{aside}</p>""",
     "table": """<table><tr><td colspan=2><a href="/">Home</a> | <a href="/x">Archive</a><tr><td><ul>{menu}</ul>
         <td><h2>{title}</h2>{first}{rest}<tr><td>Privacy policy</table>""",
-    "all_in_a_form": """<form><ul>{menu}</ul><div><h1>{title}</h1>{first}{rest}</div><div class="newsletter">
+    "all_in_a_form": """<form><ul>{menu}</ul><div><h2>{title}</h2>{first}{rest}</div><div class="newsletter">
         <label>{aside}</label><button>Send</button></div></form>""",
     "unnamed_comments": """<main><article><h1>{title}</h1>{first}<form><p>{aside}</p></form>{rest}</article>
         <section><h2>3 thoughts</h2><div><b>Bade</b><p>{aside}</p></div>
