@@ -43,6 +43,7 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
         for portion in portions(sizes, max_bytes):
             yield batch[portion]
+        _give_back_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -53,11 +54,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         if last_group or (held and held[0][key][0] != batch[key][0]):
             yield pa.concat_batches([*held, batch[:last_group]])
             held = []
+            _give_back_memory()
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+        _give_back_memory()
 
 
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of values as a column of arrays."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
+def _give_back_memory() -> None:
+    """Arrow's allocator keeps what a batch's hash tables took, and the worker process outlives the task."""
+    pa.default_memory_pool().release_unused()

@@ -127,8 +127,6 @@ def _write_shards(
                 n_records += len(records)
                 n_tokens += sum(map(len, sequences))
         yield pa.record_batch({"shard": [shard], "n_records": [n_records], "n_tokens": [n_tokens]})
-    # The worker process outlives the task, and would keep what the encoder's hash tables took.
-    pa.default_memory_pool().release_unused()
 
 
 def _serialise(doc_id: int | None, ids: np.ndarray) -> bytes:
