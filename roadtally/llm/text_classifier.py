@@ -26,9 +26,11 @@ _CHARACTER_CLASSES = tuple(
 _SHAPE_FEATURES = len(_CHARACTER_CLASSES) + 9
 # A stem is the first so many bytes of a word and of the space after it, so it also covers the word's inflections.
 _STEM_BYTES = range(3, 10)
-# A marker occurs in this share of one class's documents, and surely this many times as often there as in the other.
+# A marker gets this many votes per document of one class, and surely this many times as many there as in the other.
 _MARKER_SUPPORT = 0.01
 _MARKER_RATIO = 3.0
+# The most votes that one text gives a stem, so that a text that dwells on a word does not outvote its class.
+_MOST_VOTES = 10
 # Stems of one word compete for a place, so this many candidates are fetched for each.
 _CANDIDATES_PER_MARKER = 30
 # Markers are counted per this many words.
@@ -135,19 +137,33 @@ def _unrelated(stems: list[bytes]) -> list[bytes]:
 
 
 def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each stem in a portion of the texts, the sum of `classes` over the texts that have it."""
-    for batch in sized_batches(batches, "text", 4 * _BATCH_BYTES):
-        owners, stems = [], []
-        for text in batch["text"].to_pylist():
-            words = [word + b" " for word in set(plain(text).split())]
-            stems.append(pa.array({word[:size] for word in words for size in _STEM_BYTES}, pa.binary()))
-            owners.append(np.full(len(stems[-1]), len(owners)))
+    """For each stem in a portion of the texts, the votes that it gets from each of the `classes`."""
+    for batch in sized_batches(batches, "text", 2 * _BATCH_BYTES):
+        stems, votes = zip(*map(_stem_votes, batch["text"].to_pylist()), strict=True)
         numbered, classes = pa.concat_arrays(stems).dictionary_encode(), np.array(batch["classes"].to_pylist())
-        sums = np.column_stack([np.bincount(numbered.indices, column[np.concatenate(owners)]) for column in classes.T])
+        per_text, votes = list(map(len, stems)), np.concatenate(votes)
+        sums = np.column_stack([np.bincount(numbered.indices, votes * member.repeat(per_text)) for member in classes.T])
         listed = list_array(sums.ravel().astype(float), np.full(len(sums), classes.shape[1]))
         yield pa.record_batch({"stem": numbered.dictionary, "classes": listed})
 
 
+def _stem_votes(text: bytes) -> tuple[pa.Array, np.ndarray]:
+    """A text's stems, each with a vote for every different word that has it. Those of a long text weigh less.
+
+    So a stem that comes in many inflections stands out after a few labelled texts, and mere repetition adds nothing.
+    """
+    words = plain(text).split()
+    forms = [word + b" " for word in set(words)]
+    stems = [form[:size] for size in _STEM_BYTES for form in forms if len(form) >= size]
+    distinct, counts = pa.array(stems, pa.binary()).value_counts().flatten()
+    return distinct, np.minimum(_density(counts.to_numpy(), len(words)) / 2, _MOST_VOTES)
+
+
+def _density(counts: np.ndarray | int, n_words: int) -> np.ndarray | float:
+    """A long text holds any stem by chance, so a stem counts by how dense it is. A very short text counts as longer."""
+    return counts * _MARKER_SPAN / (n_words + _MARKER_SPAN / 4)
+
+
 def _describe(
     markers: tuple[bytes, ...], weights: np.ndarray | None, name: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -164,8 +180,7 @@ def _describe(
                 row[: 1 + _SHAPE_FEATURES] = (1, *_shape(text, words, compressor))
                 found = Counter(column for _, column in finder.iter(f" {spaced.decode('latin-1')} ")) if markers else {}
                 for column, count in found.items():
-                    # A long text holds any stem by chance, so a marker counts by how dense it is.
-                    row[column] = math.log1p(count * _MARKER_SPAN / (words.total() + _MARKER_SPAN / 4))
+                    row[column] = math.log1p(_density(count, words.total()))
         values = features if weights is None else features @ weights
         lists = list_array(values.ravel(), np.full(len(batch), values.shape[1]))
         worded = pa.array(np.arange(len(batch)), mask=features[:, 0] == 0)

@@ -14,7 +14,7 @@ from roadtally.llm.text_classifier import fit_classifier
 from roadtally.llm.urls import url_host, url_section
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import TABLES, prose, texts_frame
+from tests.llm.corpus import TABLES, prose, texts_frame, words
 
 SOFT_LABELS = "host STRING, path STRING, chance DOUBLE"
 
@@ -38,6 +38,24 @@ def test_held_out_labels_are_predicted_and_clean_documents_are_kept(spark, sampl
     assert min(scores.first()) >= 0.97
 
 
+def test_an_inflected_insult_is_learnt_from_a_few_texts_although_long_clean_ones_mention_it(spark):
+    # "zonkra" is a made-up insult.
+    def sprinkled(sentences, insults):
+        text = prose(dice, sentences).split()
+        for ending in words(dice, insults):
+            text.insert(dice.randrange(1, len(text)), f"zonkra{ending}")
+        return " ".join(text)
+
+    dice = random.Random(5)
+    kinds = [(25, 6, 1)] * 4 + [(400, 1, 0)] * 30 + [(25, 0, 0)] * 120
+    docs = texts_frame(spark, [(key, sprinkled(*kind[:2])) for key, kind in enumerate(kinds * 2)])
+    labels = frame(spark, [(key, kind[2]) for key, kind in enumerate(kinds)], "doc_id BIGINT, toxic INT")
+    classifier = fit_classifier(docs, labels, ["toxic"])
+    judged = judge_documents(docs, classifier, {"toxic": False}, host=F.lit(None), path=F.lit(None))
+    unseen = judged.where((F.col("doc_id") >= len(kinds)) & ~F.col("kept"))
+    assert_rows(unseen.select("doc_id"), [(len(kinds) + key,) for key in range(4)])
+
+
 def test_a_sparse_site_shrinks_to_the_level_above_and_a_large_one_does_not(spark):
     dice = np.random.default_rng(2)
     rows = []
