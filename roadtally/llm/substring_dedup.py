@@ -5,6 +5,9 @@ regroups those by document and merges them into maximal spans. There are as many
 so they are shuffled in packs, at about ten bytes each. Where there are so many buckets that packs would
 be tiny, windows get there in several shuffles, each of which settles one digit of the bucket's number.
 
+Equal windows are combined before every shuffle. One of them goes on to their bucket and the others are
+spread by document, so no passage makes a bucket large, however often texts share it or repeat it.
+
 The number of buckets grows with the corpus, and a second, independent hash picks the bucket. A window
 is therefore confused with another with a chance of about 1e-13, whatever the size of the corpus.
 """
@@ -19,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roadtally.llm.batches import list_array, run_bounds, sized_batches
+from roadtally.llm.batches import list_array, offsets_of, run_bounds, sized_batches
 from roadtally.llm.frames import materialised, total_bytes
 from roadtally.llm.spans import SPANS, merged_spans
 from roadtally.llm.words import HashedWords, scrambled, utf8
@@ -27,8 +30,10 @@ from roadtally.llm.words import HashedWords, scrambled, utf8
 # The base of the hash that picks a bucket: the first 64 bits of the fraction of the square root of 3.
 _BUCKET_BASE = 0xBB67AE8584CAA73B
 _PORTION_BYTES = 4 << 20
-# `beaten` marks a window that its own portion has already seen in an earlier document.
-_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("bucket", "<u4"), ("beaten", "?")])
+_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("bucket", "<u4"), ("state", "u1")])
+# A window is open until it is beaten by an equal one of an earlier document. An echo repeats a window of its own
+# document and shares its fate; that one stays open as echoed.
+_OPEN, _ECHOED, _ECHO, _BEATEN = range(4)
 _PLACE_BYTES = _WINDOW.itemsize - 8
 _PACKS = "route long, pack binary"
 
@@ -80,65 +85,86 @@ class _Routes:
 
     def send(self, windows: np.ndarray, draw: np.ndarray) -> pa.RecordBatch:
         """Give each window the bucket that `draw` picks, and pack them for the first shuffle."""
-        windows["bucket"] = scrambled(draw) % np.uint64(self._buckets)
+        windows["bucket"] = _drawn(draw, self._buckets)
         return _packs(windows, self._strides[0])
 
     def gather(self, packs: DataFrame) -> GroupedData:
         """The packs, grouped by bucket. On the way, a route to n buckets is shared by n groups."""
         for stride, finer in pairwise(self._strides):
             shares = packs.groupBy("route", F.pmod(F.xxhash64("pack"), F.lit(stride)))
-            packs = shares.applyInArrow(_repacker(finer), _PACKS)
+            packs = shares.applyInArrow(_repacker(stride, finer), _PACKS)
         return packs.groupBy("route")
 
 
 def _deal_windows(width: int, routes: _Routes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash every window and pack the windows by bucket.
-
-    Only a portion's earliest document sends a window to the window's bucket. The later ones already
-    know their fate and are spread by document, so no passage makes a bucket large by being common.
-    """
+    """Hash every window and pack the windows by bucket."""
     for batch in sized_batches(batches, "text", _PORTION_BYTES):
         words = HashedWords(batch["text"].to_pylist())
         rows, starts = words.windows(width)
-        windows = np.empty(len(rows), _WINDOW)
+        windows = np.zeros(len(rows), _WINDOW)
         windows["hash"] = words.rabin_karp(starts, width)
         windows["doc_id"] = batch["doc_id"].to_numpy()[rows]
         windows["position"] = starts - words.firsts[rows]
-        windows["beaten"] = beaten = _seen_earlier(windows)
-        windows["hash"][beaten] = 0
-        draw = np.where(beaten, windows["doc_id"].astype(np.uint64), words.rabin_karp(starts, width, _BUCKET_BASE))
+        draw, closed = words.rabin_karp(starts, width, _BUCKET_BASE), _combine(windows)
+        draw[closed] = windows["doc_id"][closed]
         yield routes.send(windows, draw)
 
 
 def _repeated_windows(bucket: pa.Table, routes: _Routes) -> pa.Table:
-    """The windows of a bucket that an earlier document holds, packed anew by document."""
+    """The beaten windows and the echoes of a bucket, packed anew by document."""
     windows = _windows_in(bucket)
-    repeated = windows[windows["beaten"] | _seen_earlier(windows)]
-    repeated["hash"], repeated["beaten"] = 0, True
-    return pa.table(routes.send(repeated, repeated["doc_id"].astype(np.uint64)))
+    _combine(windows)
+    repeated = windows[windows["state"] >= _ECHO]
+    return pa.table(routes.send(repeated, repeated["doc_id"]))
 
 
 def _starts_by_document(bucket: pa.Table) -> pa.Table:
-    """The sorted positions of each document's windows in a bucket."""
+    """For each document of a bucket, the sorted positions of its beaten windows and of their echoes."""
     windows = _windows_in(bucket)
+    removed, keys = windows["state"] == _BEATEN, windows["hash"] ^ scrambled(windows["doc_id"].astype(np.uint64))
+    removed[~removed] = np.isin(keys[~removed], keys[removed & (windows["hash"] != 0)])
+    windows = windows[removed]
     order = np.lexsort((windows["position"], windows["doc_id"]))
     doc_ids = windows["doc_id"][order]
     bounds = run_bounds(doc_ids)
     return pa.table({"doc_id": doc_ids[bounds[:-1]], "starts": list_array(windows["position"][order], np.diff(bounds))})
 
 
-def _seen_earlier(windows: np.ndarray) -> np.ndarray:
-    """Which of the windows have the hash of one with a smaller doc_id."""
-    hashes = np.ascontiguousarray(windows["hash"])
-    order = np.argsort(hashes)
-    bounds, doc_ids = run_bounds(hashes[order]), windows["doc_id"][order]
-    seen = np.empty(len(windows), bool)
-    seen[order] = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, bounds[:-1]), np.diff(bounds))
-    return seen
+def _combine(windows: np.ndarray) -> np.ndarray:
+    """Of the open windows with one hash, leave just one of the earliest document open. Returns where the others are."""
+    hashes, states = windows["hash"], windows["state"]
+    rivals = np.flatnonzero(states < _ECHO)
+    rivals = rivals[np.argsort(hashes[rivals])]
+    sizes = np.diff(run_bounds(hashes[rivals]))
+    rivals, sizes = rivals[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+
+    def least_among_equals(values: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum.reduceat(values, offsets_of(sizes)[:-1]), sizes)
+
+    doc_ids = windows["doc_id"][rivals]
+    is_later = doc_ids > least_among_equals(doc_ids)
+    winners = least_among_equals(np.where(is_later, len(windows), rivals))
+    is_echo = ~is_later & (rivals != winners)
+    # Only echoes ask for the hash of a beaten window, and zeros take no room in a shuffle.
+    hashes[rivals[is_later & (states[rivals] == _OPEN)]] = 0
+    states[rivals[is_later]], states[rivals[is_echo]], states[winners[is_echo]] = _BEATEN, _ECHO, _ECHOED
+    return rivals[rivals != winners]
+
+
+def _drawn(draw: np.ndarray, choices: int) -> np.ndarray:
+    return scrambled(draw.astype(np.uint64)) % np.uint64(choices)
+
+
+def _repacker(stride: int, finer: int) -> Callable[[pa.Table], pa.Table]:
+    """The step between two shuffles. The windows that it closes are spread over the buckets of their route."""
 
+    def repack(packs: pa.Table) -> pa.Table:
+        windows = _windows_in(packs)
+        buckets, closed = windows["bucket"], _combine(windows)
+        buckets[closed] = buckets[closed] // stride * stride + _drawn(windows["doc_id"][closed], stride)
+        return pa.table(_packs(windows, finer))
 
-def _repacker(stride: int) -> Callable[[pa.Table], pa.Table]:
-    return lambda packs: pa.table(_packs(_windows_in(packs), stride))
+    return repack
 
 
 def _packs(windows: np.ndarray, stride: int) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ from itertools import groupby
 
 import pytest
 
+from roadtally.llm import substring_dedup
 from roadtally.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, texts_frame
@@ -37,6 +38,22 @@ def test_removed_spans_equal_those_of_a_plain_dictionary(spark, width, fan_out):
     assert found == list(removed_by_brute_force(texts, width))
 
 
+@pytest.mark.usefixtures("many_partitions", "tiny_batches")
+@pytest.mark.parametrize(("n_texts", "repeats", "fan_out"), [(90, 300, 8192), (1500, 3, 8)])
+def test_no_bucket_fills_up_with_a_window_that_all_texts_repeat(spark, monkeypatch, n_texts, repeats, fan_out):
+    settle, n_windows = substring_dedup._repeated_windows, n_texts * (repeats - 2)
+
+    def settle_a_small_bucket(bucket, routes):
+        if sum(int.from_bytes(pack[:4], "little") for pack in bucket["pack"].to_pylist()) > n_windows / 6:
+            raise MemoryError("a bucket holds too many of the windows")
+        return settle(bucket, routes)
+
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", settle_a_small_bucket)
+    docs = texts_frame(spark, enumerate(["la " * repeats] * n_texts))
+    cleaned = remove_repeated_passages(docs, window_words=3, bucket_bytes=n_texts * repeats // 20, fan_out=fan_out)
+    assert_rows(cleaned.groupBy("n_removed").count(), [(0, 1), (repeats, n_texts - 1)])
+
+
 def test_the_layout_of_the_rest_stays_and_odd_ids_take_nothing(spark):
     rows = [(None, "p q"), (7, "x y x y"), (7, "x y x y"), (2**62, "p q\n\nx  y\tand\tmore"), (None, "x y")]
     cleaned = remove_repeated_passages(texts_frame(spark, rows), window_words=2)
