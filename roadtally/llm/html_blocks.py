@@ -33,6 +33,9 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# An advert in the middle of a paragraph is no block of its own, so it is left out as the page is read.
+_INLINE_SLOTS = frozenset(("ins", "small", "span"))
+_ADVERT_NAME = re.compile(r"(?<![^\s_-])(?:ad|ads[a-z]*|advert[a-z]*|sponsored)(?![^\s_-])", re.IGNORECASE)
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?|<[!?/][^>]*+>?""",
     re.DOTALL,
@@ -44,7 +47,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. `names` are its id, classes and role; `box` is the nearest block element, which may be itself."""
+    """An element. `names` say what it is for; `box` is the nearest block element, which may be itself."""
 
     tag: str
     names: str
@@ -53,6 +56,7 @@ class Element:
     depth: int = 0
     hidden: bool = False
     linked: bool = False
+    classes: str = ""
 
 
 @dataclass(slots=True)
@@ -91,6 +95,22 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """The id, classes and roles. A heading's id and a label of several words name a topic instead, and are left out."""
+    label = attributes.get("aria-label", "")
+    own = [None if tag in HEADINGS else attributes.get("id"), None if " " in label else label]
+    return " ".join(filter(None, [*own, *map(attributes.get, ("class", "role", "itemprop"))]))
+
+
+def _is_left_out(element: Element, attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or _HIDDEN_STYLE.search(attributes.get("style", "")) is not None
+        or (element.tag in _INLINE_SLOTS and _ADVERT_NAME.search(element.names) is not None)
+    )
+
+
 class _BlockReader:
     def __init__(self) -> None:
         self._current = Element("", "", None)
@@ -153,14 +173,15 @@ class _BlockReader:
         return self._current.hidden and not self._current.box.hidden
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        parent = self._current
-        names = " ".join(filter(None, map(attributes.get, ("id", "class", "role", "itemprop"))))
+        parent, names = self._current, _names(tag, attributes) if attributes else ""
         element = Element(tag, names, parent, parent.box, parent.depth, parent.hidden or tag in _UNSEEN, parent.linked)
         if tag in _BLOCKS:
             element.box, element.depth = element, parent.depth + 1
         if attributes and tag not in ("html", "body"):
-            element.linked |= tag == "a" and "href" in attributes
-            element.hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+            links_to_itself = parent.box.tag in HEADINGS and attributes.get("href", "").startswith("#")
+            element.linked |= tag == "a" and "href" in attributes and not links_to_itself
+            element.hidden |= _is_left_out(element, attributes)
+            element.classes = attributes.get("class", "")
         self._open[tag] += 1
         self.elements.append(element)
         self._current = element

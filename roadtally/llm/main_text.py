@@ -32,6 +32,7 @@ _PRIOR = {
     "in_body": 7.5,
     "legal": -3.0,
     "in_comments": -9.0,
+    "signpost": -8.0,
 }
 # Capacities are whole numbers, in thousandths of a log odd.
 _RESOLUTION = 1000

@@ -4,17 +4,21 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import pairwise, takewhile
 
 import numpy as np
 
 from roadtally.llm.html_blocks import HEADINGS, Block, Element, page_blocks
 
-FEATURES = tuple("bias log_words linked_share sentence paragraph heading headline in_body legal in_comments".split())
+FEATURES = tuple(
+    "bias log_words linked_share sentence paragraph heading headline in_body legal in_comments signpost".split()
+)
 CONTENT, UNMARKED, FURNITURE = 1, 0, -1
 
 # Tags, and words in an id, class or role, by which pages commonly mark an article and what surrounds it.
 _CONTENT_TAGS = frozenset(("article", "main"))
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline
@@ -29,13 +33,22 @@ _NOT_A_ROLE = re.compile(r"(?:(?<!\S)(?:is|tag|category)|(?<![^\s_-])(?:has|no|w
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _LEGAL = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)", re.IGNORECASE)
-_LONGEST_NOTICE = 300
+_LONGEST_NOTICE, _LONGEST_NAME = 300, 60
 _COMMENTS_TITLE = re.compile(
-    r"(?:\d+ |reader |leave a )?(?:comments?|repl(?:y|ies)|kommentare|commentaires|comentarios)[ :(\d)]*", re.IGNORECASE
+    r"(?:\d+ |reader |leave a )?(?:comments?|repl(?:y|ies)|kommentare|commentaires|comentarios)[ :(\d)]*"
+    r"|\d+ (?:comments?|repl(?:y|ies)|responses?|thoughts?)(?: (?:on|to) [\"“].*)?",
+    re.IGNORECASE,
 )
+_ADVERT_LABEL = re.compile(r"\W{0,3}(?:advertisement|sponsored|anzeige|publicité|publicidad)\W{0,3}", re.IGNORECASE)
 _SENTENCE_ENDS = tuple(".!?…。\"”'’)")
 # Elements that are part of a running text, rather than containers of one.
 _TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+_TABLE_TAGS = frozenset("table tbody tfoot thead tr".split())
+# Containers that divide one text, rather than part it from others.
+_DIVISION_TAGS = _TABLE_TAGS | {"section"}
+_PAGE_TAGS = frozenset(("", "html", "body"))
+# So many blocks of links make a menu.
+_MENU_LINKS = 3
 # In choosing a page's body, prose counts this many times as much for each of: a headline, a mark, an article.
 _HINT = 4
 # The share of its text that a further part of the body must hold as prose of its own.
@@ -49,13 +62,14 @@ class PageLayout:
 
     def __init__(self, html: str):
         self._elements, self.blocks = page_blocks(html)
-        self._marks, self._articles = self._read_markup()
+        self._articles = self._find_articles()
+        self._marks = self._read_markup()
         self._containers = self._find_containers()
         self.marks = [self._marks[block.element] for block in self.blocks]
         (body, headline), comments = self._find_body(), self._after_comment_titles()
         rows = [
-            _features(block, block is headline, block.element in body, in_comments)
-            for block, in_comments in zip(self.blocks, comments, strict=True)
+            _features(block, block is headline, block.element in body, in_comments, heads_links)
+            for block, in_comments, heads_links in zip(self.blocks, comments, self._link_titles(), strict=True)
         ]
         self.features = np.array(rows, float).reshape(-1, len(FEATURES))
 
@@ -79,23 +93,53 @@ class PageLayout:
             totals[element.parent] += totals[element]
         return totals
 
-    def _read_markup(self) -> tuple[dict[Element, int], dict[Element, Element]]:
-        """Each element's mark, where furniture stays furniture all the way down, and the article that it lies in."""
-        marks, articles, frames = {self._elements[0]: UNMARKED}, {}, self._frames()
+    def _find_articles(self) -> dict[Element, Element]:
+        """The innermost article of each element that lies in one."""
+        articles: dict[Element, Element] = {}
         for element in self._elements[1:]:
-            inherited, names = marks[element.parent], _name_words(element)
-            is_content = element.tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES)
             if article := element if element.tag == "article" else articles.get(element.parent):
                 articles[element] = article
+        return articles
+
+    def _replies(self) -> set[Element]:
+        """The articles within one that has sentences of its own, which is how HTML marks comments and teasers."""
+        nested = [inner for inner in set(self._articles.values()) if inner.parent in self._articles]
+        if not nested:
+            return set()
+        with_text = {self._articles.get(block.element) for block in self.blocks if block.text.endswith(_SENTENCE_ENDS)}
+        headlines = self._totals(lambda block: block.element.box.tag == "h1")
+        return {inner for inner in nested if self._articles[inner.parent] in with_text and not headlines[inner]}
+
+    def _chapters(self) -> set[Element]:
+        """The sections that are named after their heading, like `search-methods`, and not after their role."""
+        chapters = set()
+        for block in self.blocks:
+            if block.element.box.tag in HEADINGS and (section := block.element.box.parent).tag == "section":
+                names = _name_words(section)
+                if names - _FURNITURE_NAMES and names == set(block.text.lower().split()) and not section.classes:
+                    chapters.add(section)
+        return chapters
+
+    def _read_markup(self) -> dict[Element, int]:
+        """Each element's mark, where furniture stays furniture all the way down."""
+        marks, misnamed, replies = {self._elements[0]: UNMARKED}, self._frames() | self._chapters(), self._replies()
+        for element in self._elements[1:]:
+            inherited, names = marks[element.parent], _name_words(element)
+            is_content = element.tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES)
             furniture = (names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-            if article or names & (_CONTENT_NAMES - {"main"}):
-                # An article's own header holds its headline.
+            if "header" in furniture and self._heads_an_article(element):
                 furniture -= {"header"}
-            if inherited == FURNITURE or names & _COMMENT_NAMES or (furniture and element not in frames):
+            is_comment = element in replies or bool(names & _COMMENT_NAMES)
+            if inherited == FURNITURE or is_comment or (furniture and element not in misnamed):
                 marks[element] = FURNITURE
             else:
                 marks[element] = CONTENT if is_content else inherited
-        return marks, articles
+        return marks
+
+    def _heads_an_article(self, header: Element) -> bool:
+        """Whether a header is that of an article, which holds its headline, and not that of the site."""
+        named = _name_words(header) & (_CONTENT_NAMES - {"main"}) or _name_words(header.parent) & _ARTICLE_NAMES
+        return header in self._articles or header.parent.tag == "main" or bool(named)
 
     def _frames(self) -> set[Element]:
         """The elements that wrap the page's main part, whatever they are called, such as a form around everything."""
@@ -144,16 +188,50 @@ class PageLayout:
         return self._core_and_its_like(core, own, headlines[core]), headlines[core]
 
     def _core_and_its_like(self, core: Element, own: Counter[Element], headline: Block | None) -> set[Element]:
-        """The core, its siblings of the same kind, and what stands beside them with the headline."""
-        parts = {core}
-        if core.names or core.tag == "section":
-            text = self._totals(lambda block: len(block.text))
-            alike = (box for box in own if (box.parent, box.tag, box.names) == (core.parent, core.tag, core.names))
-            parts.update(box for box in alike if own[box] >= _OWN_SHARE * text[box])
-        body, above = self._within(parts), self._containers[core.parent or core]
-        if headline and self._containers[headline.element] is above and above.tag not in ("", "html", "body"):
-            body.update(element for element in self._elements if self._containers[element] is above)
-        return body
+        """The core, its siblings of the same kind, and the other text that stands with them under the headline."""
+        parts, running = {core}, self._running_texts(own)
+        if core.classes or core.tag == "section":
+            kind = (core.parent, core.tag, core.classes)
+            parts.update(box for box in running if (box.parent, box.tag, box.classes) == kind)
+        around, above = self._up_to_headline(core, own, headline), self._containers[core.parent or core]
+        if around:
+            divided = {around[-1], *(box for box in around if box.tag in _DIVISION_TAGS)}
+            inner = (box for box in self._elements[1:] if self._containers[box.parent] in divided)
+            parts.update(box for box in inner if box in running or box.tag in _DIVISION_TAGS)
+        elif headline and self._containers[headline.element] is above and above.tag not in _PAGE_TAGS:
+            around = [above]
+        beside = set(around)
+        return self._within(parts) | {element for element in self._elements if self._containers[element] in beside}
+
+    def _running_texts(self, own: Counter[Element]) -> set[Element]:
+        """The containers of mostly their own prose that open with a heading or a sentence, not with a writer's name."""
+        text = self._totals(lambda block: len(block.text) * (self._marks[block.element] != FURNITURE))
+        unmarked = (block for block in reversed(self.blocks) if self._marks[block.element] != FURNITURE)
+        openings = {self._containers[block.element]: block for block in unmarked}
+        return {box for box in own if own[box] >= _OWN_SHARE * text[box] and _may_open_a_text(openings[box])}
+
+    def _up_to_headline(self, core: Element, own: Counter[Element], headline: Block | None) -> list[Element]:
+        """The containers above the core, up to the first that holds its headline too.
+
+        There are none if the headline seems to be the site's name: if that container is the whole page, a table
+        that lays the page out, or has a menu before the core.
+        """
+        if headline is None:
+            return []
+        holders, sizes = self._totals(lambda block: block is headline), self._totals(lambda _: 1)
+        # A headline with one short block below it is only the head of its story.
+        is_head = sizes[core] == 2 and own[core] <= _LONGEST_NOTICE and holders[core] and core.parent
+        around = [core, self._containers[core.parent]] if is_head else [core]
+        while not holders[around[-1]]:
+            around.append(self._containers[around[-1].parent])
+        story = around[-1]
+        is_page = sizes[story] == len(self.blocks) and self._marks[story] != CONTENT
+        if story is core or is_page or story.tag in _PAGE_TAGS | _TABLE_TAGS:
+            return []
+        in_story = self._within({story})
+        before = takewhile(lambda block: self._containers[block.element] is not core, self.blocks)
+        links = sum(block.element in in_story and _is_link(block) for block in before)
+        return around[1:] if links < _MENU_LINKS else []
 
     def _within(self, roots: set[Element]) -> set[Element]:
         within = set(roots)
@@ -170,6 +248,22 @@ class PageLayout:
         section = self._within({self._containers[self.blocks[first].element]})
         return [index >= first and block.element in section for index, block in enumerate(self.blocks)]
 
+    def _link_titles(self) -> list[bool]:
+        """For each block, whether it is a subheading such as "See also", with only links below it in its container."""
+        titles = [False] * len(self.blocks)
+        headings = [index for index, block in enumerate(self.blocks) if block.element.box.tag in HEADINGS]
+        for index, following in pairwise([*headings, len(self.blocks)]):
+            heading, *below = self.blocks[index:following]
+            container = self._containers[heading.element]
+            links = sum(1 for _ in takewhile(_is_link, below))
+            ends = links == len(below) or not self._lies_in(below[links], container)
+            titles[index] = heading.element.box.tag != "h1" and links > 1 and ends
+        return titles
+
+    def _lies_in(self, block: Block, container: Element) -> bool:
+        """Whether the block lies in the container, and no deeper than a tie reaches."""
+        return _distance(block.element.box, container) == block.element.box.depth - container.depth <= _FARTHEST_TIE
+
 
 def _name_words(element: Element) -> set[str]:
     if not element.names or element.tag in ("html", "body"):
@@ -182,12 +276,22 @@ def _is_comments_title(block: Block) -> bool:
     return tag in HEADINGS and tag != "h1" and _COMMENTS_TITLE.fullmatch(block.text) is not None
 
 
+def _is_link(block: Block) -> bool:
+    return block.linked_share > 0.5
+
+
+def _may_open_a_text(block: Block) -> bool:
+    return block.element.box.tag in HEADINGS or block.text.endswith(_SENTENCE_ENDS) or len(block.text) > _LONGEST_NAME
+
+
 def _prose(block: Block) -> float:
     """The characters outside links."""
     return len(block.text) * (1 - block.linked_share)
 
 
-def _features(block: Block, is_headline: bool, in_body: bool, in_comments: bool) -> tuple[float, ...]:
+def _features(
+    block: Block, is_headline: bool, in_body: bool, in_comments: bool, heads_links: bool
+) -> tuple[float, ...]:
     text, tag = block.text, block.element.box.tag
     return (
         1,
@@ -200,6 +304,7 @@ def _features(block: Block, is_headline: bool, in_body: bool, in_comments: bool)
         in_body,
         len(text) <= _LONGEST_NOTICE and _LEGAL.search(text) is not None,
         in_comments,
+        heads_links or _ADVERT_LABEL.fullmatch(text) is not None,
     )
 
 

@@ -45,6 +45,34 @@ LAYOUTS = {
     "sections": """<div><ul>{menu}</ul></div><div><section><h1>{title}</h1>{first}</section>
         <section>{rest}</section></div>""",
 }
+# In these, {T} is a title of the article, {S} a sentence, {P} a paragraph and {W} a word. All else is not wanted.
+STRUCTURES = {
+    "lists_and_tables": """<div id="nav"><ul>{menu}</ul></div><div id="content"><h1>{T}</h1><p>{P}<h2>{T}</h2>
+        <ul><li>{T}<li>{T}</ul><table><tr><th>{W}<th>{W}<tr><td>{W}<td>{W}</table><pre>{T}</pre></div>""",
+    "mostly_a_table": """<nav>{menu}</nav><div><h1>{T}</h1><p>{S}</p>
+        <table><tr><td>{W}<td>{P}<tr><td>{W}<td>{P}</table></div>""",
+    "split_by_an_advert": """<ul>{menu}</ul><div><h1>{T}</h1><div><p>{P}<p>{P}</div><div class="advert">{aside}</div>
+        <div><p>{P}<p>{P}</div></div><div>{aside}</div>""",
+    "lead_and_text": """<main><h1>{T}</h1><div class="lead"><p>{P}<p>{P}</div><div class="text"><p>{P}<p>{P}</div>
+        <div><b>Bade</b><p>{aside}</div><div><b>Figo</b><p>{aside}</div></main>""",
+    "nested_sections": """<nav>{menu}</nav><main><h1>{T}</h1><p>{P}<section><h2>{T}</h2><p>{P}
+        <section><h3>{T}</h3><p>{P}<p>{P}<p>{P}</section></section><section><h2>{T}</h2><p>{P}</section></main>""",
+    "parts_with_ids": """<div><div class="part" id="one"><h1>{T}</h1><p>{P}</div>
+        <div class="part" id="two"><h2>{T}</h2><p>{P}<p>{P}</div></div>""",
+    "header_in_main": """<header><h1>Site</h1></header><main><header><h1>{T}</h1></header><p>{P}<p>{P}</main>""",
+    "head_and_body": """<nav>{menu}</nav><div><div><h1>{T}</h1><p>{S}</div><div><p>{P}<p>{P}</div></div>""",
+    "site_name_as_h1": """<div><div><h1>Site</h1><ul>{menu}</ul></div><div><h2>{T}</h2><p>{P}<p>{P}</div>
+        <div><h3>About</h3><p>{aside}</div></div><footer>{aside}</footer>""",
+    "related_links": """<article><h1>{T}</h1><p>{P}<div><h3>More stories</h3><ul>{menu}</ul></div><p>{P}
+        <h3>See also</h3><ul>{menu}</ul></article>""",
+    "comments_as_articles": """<article><h1>{T}</h1><p>{P}<p>{P}</p><section><article><footer>Bade</footer><p>{long}
+        </article><article><footer>Figo</footer><p>{aside}</article></section></article>""",
+    "thoughts": """<div><h1>{T}</h1><p>{P}<p>{P}<h2>2 thoughts on “Bade”</h2><p>{aside}<p>{long}</div>""",
+    "adverts_in_the_text": """<article><h1>{T}</h1><p>{P}<span class="ad">{aside}</span></p><div>Advertisement</div>
+        <p>{P}</p><div aria-label="Advertisement">{aside}</div><p aria-hidden="true">{aside}<p>{P}</article>""",
+    "headings_as_anchors": """<article><h1><a href="/own">{T}</a></h1><p>{P}<h2 id="social-life">{T}</h2><p>{P}
+        <h2><a href="#own">{T}</a></h2><p>{P}</article>""",
+}
 BLOCKS = {
     "<p>a <b>b</b>c\n\t d<p>e": ["a bc d", "e"],
     "<p>&lt;b&gt; &amp;amp; &#233;&#x1F6A6;&nbsp;&copy</p>": ["<b> &amp; é\U0001f6a6 ©"],
@@ -92,6 +120,26 @@ def test_the_article_is_found_in_layouts_that_the_model_has_not_seen(fitted, lay
     assert fitted != BlockModel()
 
 
+@pytest.mark.parametrize("structure", STRUCTURES)
+def test_an_article_in_several_parts_is_kept_whole_and_alone(fitted, structure):
+    def fill(slot):
+        sentences = prose(dice, dice.randint(2, 6) if slot[1] == "P" else 1)
+        lines.append({"T": sentences[:-1], "W": sentences.split()[0]}.get(slot[1], sentences))
+        return lines[-1]
+
+    dice, lines = random.Random(structure), []
+    for _ in range(20):
+        lines.clear()
+        page = re.sub(r"\{([TSPW])\}", fill, STRUCTURES[structure])
+        page = page.format(menu=MENU, aside=prose(dice, 1), long=prose(dice, 40))
+        assert fitted.main_text(page) == BlockModel().main_text(page) == "\n".join(lines)
+
+
+def test_a_section_that_is_named_after_its_topic_is_no_furniture():
+    sections = '<section id="search-methods"><h2>Search methods</h2><p>Go.</section><section id="search"><h2>Search'
+    assert BlockModel().main_text(f"<article><p>Bade fi.{sections}") == "Bade fi.\nSearch methods\nGo."
+
+
 def test_neighbours_carry_a_block_that_the_classifier_alone_would_drop():
     dice = random.Random(2)
     page = f"<div><p>{prose(dice, 5)}</p><p>Ja <a href=/>gohu baja</a></p><p>{prose(dice, 5)}</p></div>"
