@@ -50,7 +50,8 @@ def remove_repeated_passages(
     A null text is empty. Rows that share a doc_id take nothing from each other and lose the same
     positions. A row without an id neither loses nor takes anything. Other columns are ignored, and an
     empty table gives an empty result. A task holds the windows of `bucket_bytes` of text, or of one text,
-    and deals them into at most `fan_out` packs; neither changes a result.
+    and deals them into at most `fan_out` packs; neither changes a result. `docs` is read several times, also
+    after a lost executor, and must then give its rows in the same order, as a stored table does.
     """
     if window_words < 1 or fan_out < 2:
         raise ValueError("need window_words >= 1 and fan_out >= 2")
@@ -178,8 +179,9 @@ def _packs(windows: np.ndarray, stride: int) -> pa.RecordBatch:
 
 
 def _windows_in(bucket: pa.Table) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    return np.concatenate([_unpack(pack, decompressor) for pack in bucket["pack"].to_pylist()]).ravel().view(_WINDOW)
+    """The windows in an order of their own, so that a task that is run again sends the same packs the same way."""
+    decompressor, packs = zstandard.ZstdDecompressor(), sorted(bucket["pack"].to_pylist())
+    return np.concatenate([_unpack(pack, decompressor) for pack in packs]).ravel().view(_WINDOW)
 
 
 def _pack(windows: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

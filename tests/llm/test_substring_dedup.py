@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from roadtally.llm import substring_dedup
@@ -54,6 +55,14 @@ def test_no_bucket_fills_up_with_a_window_that_all_texts_repeat(spark, monkeypat
     assert_rows(cleaned.groupBy("n_removed").count(), [(0, 1), (repeats, n_texts - 1)])
 
 
+def test_a_task_that_gets_its_packs_in_another_order_sends_the_same_packs_on():
+    routes = substring_dedup._Routes(buckets=4, fan_out=2)
+    batches = [pa.record_batch({"doc_id": [key], "text": [b"a b c a b d"]}) for key in range(9)]
+    packs = list(substring_dedup._deal_windows(2, routes, batches))
+    sent = [substring_dedup._repeated_windows(pa.Table.from_batches(order), routes) for order in (packs, packs[::-1])]
+    assert len(sent[0]) > 0 and sent[0].equals(sent[1])
+
+
 def test_the_layout_of_the_rest_stays_and_odd_ids_take_nothing(spark):
     rows = [(None, "p q"), (7, "x y x y"), (7, "x y x y"), (2**62, "p q\n\nx  y\tand\tmore"), (None, "x y")]
     cleaned = remove_repeated_passages(texts_frame(spark, rows), window_words=2)
