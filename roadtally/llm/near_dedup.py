@@ -157,12 +157,16 @@ def _across_components(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    """Links between components, from comparing each challenger with everyone else in its contest."""
+    """Links between components, from comparing each challenger with everyone else in its contest.
+
+    Which of several equivalent links a task returns depends on the order of its rows. So they are written out
+    before they are shuffled, where halves from a lost attempt and from its successor might connect less.
+    """
     entrants = materialised(contests.join(candidates.select("doc_id", "n_shingles", "signature"), "doc_id"))
     tiles = _tiles(entrants, block_shingles)
     hopeful = _by_tile(tiles).mapInArrow(partial(_screen, minhash), tiles.schema)
     with_texts = hopeful.join(candidates.select("doc_id", "text"), "doc_id")
-    return _by_tile(with_texts).mapInArrow(partial(_confirm, minhash), "a long, b long")
+    return materialised(_by_tile(with_texts).mapInArrow(partial(_confirm, minhash), "a long, b long"))
 
 
 def _tiles(entrants: DataFrame, block_shingles: int) -> DataFrame:
