@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import (
@@ -11,6 +11,8 @@ from roadtally.functions.clock import (
     SECOND,
     floor_to,
     instant,
+    micros,
+    micros_into,
     utc_date,
     utc_hour,
     utc_weekday,
@@ -24,6 +26,7 @@ from roadtally.operators.readings import measured_traffic, traffic
 
 # Since then, every zone's offset and every change of it has fallen on a whole quarter of an hour.
 _QUARTER_HOUR_ZONES_SINCE = datetime(2012, 1, 1, tzinfo=UTC)
+_INT_VALUES = 2**32
 
 
 def by_day_part(readings: DataFrame) -> DataFrame:
@@ -126,18 +129,32 @@ def chart_outline(readings: DataFrame, bucket: timedelta = 6 * HOUR) -> DataFram
     """Per location and bucket, its first, last, lowest and highest reading; ties go to the earlier one.
 
     A line through these looks like the line through all readings if a bucket is one pixel wide
-    (M4 aggregation; Jugel et al., VLDB 2014).
+    (M4 aggregation; Jugel et al., VLDB 2014). Time and value are compared as one number, because
+    Spark would sort all readings to find the least of a pair.
     """
-    point = F.struct("timestamp", "value")
-    chosen = F.array(
-        F.min(point),
-        F.max(point),
-        F.min_by(point, F.struct("value", "timestamp")),
-        F.min_by(point, F.struct(-F.col("value").cast("long"), "timestamp")),
-    )
+    span, offset = micros(bucket), micros_into("timestamp", bucket)
+    level = F.col("value").cast("long") + _INT_VALUES // 2
+    first, last = (_unpacked(pick(_packed(offset, level, _INT_VALUES)), _INT_VALUES) for pick in (F.min, F.max))
+    lowest, at_lowest = _unpacked(F.min(_packed(level, offset, span)), span)
+    headroom, at_highest = _unpacked(F.min(_packed(_INT_VALUES - level, offset, span)), span)
+    chosen = [
+        F.struct(at.alias("offset"), (height - _INT_VALUES // 2).cast("int").alias("value"))
+        for at, height in (first, last, (at_lowest, lowest), (at_highest, _INT_VALUES - headroom))
+    ]
     return (
         measured_traffic(readings)
         .groupBy("location", floor_to("timestamp", bucket).alias("bucket_start"))
-        .agg(F.array_distinct(chosen).alias("points"))
+        .agg(F.array_distinct(F.array(*chosen)).alias("points"))
         .select("location", F.inline("points"), "bucket_start")
+        .withColumn("timestamp", F.timestamp_micros(F.unix_micros("bucket_start") + F.col("offset")))
+        .select("location", "timestamp", "value", "bucket_start")
     )
+
+
+def _packed(major: Column, minor: Column, base: int) -> Column:
+    """One number that sorts as the pair does. Neither may be negative, and `minor` must be below `base`."""
+    return major.cast("decimal(18,0)") * base + minor
+
+
+def _unpacked(number: Column, base: int) -> tuple[Column, Column]:
+    return F.call_function("div", number, F.lit(base)), (number % base).cast("long")
