@@ -38,6 +38,17 @@ def test_held_out_labels_are_predicted_and_clean_documents_are_kept(spark, sampl
     assert min(scores.first()) >= 0.97
 
 
+def test_a_few_hundred_labels_are_enough_to_reject_unseen_toxic_documents(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    held_out = F.col("doc_id") % 3 == 0
+    classifier = fit_classifier(docs, labels.where(~held_out), list(WANTED_LABELS))
+    judged = judge_documents(docs, classifier, WANTED_LABELS, host=F.col("source"), path=F.col("lang"))
+    scores = judged.join(labels.where(held_out), "doc_id").selectExpr(
+        "avg(int(NOT kept)) FILTER (WHERE toxic = 1)", "avg(int(kept)) FILTER (WHERE quality = 1 AND toxic = 0)"
+    )
+    assert min(scores.first()) >= 0.9
+
+
 def test_an_inflected_insult_is_learnt_from_a_few_texts_although_long_clean_ones_mention_it(spark):
     # "zonkra" is a made-up insult.
     def sprinkled(sentences, insults):
