@@ -6,19 +6,25 @@ some broken pages and takes quadratic time on others, and a crawl holds both kin
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# From the HTML standard: elements that start a new block, that have no end tag, and that show no text of their own.
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADINGS = SUBHEADINGS | {"h1"}
+CONTENT_TAGS = frozenset(("article", "main"))
+# Elements that are part of a running text, rather than containers of one.
+_TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+_SENTENCE_ENDS = tuple(".!?…。\"”'’)")
+_LONGEST_NAME = 60
+# From the HTML standard: elements that start a new block, that have no end tag, and that show no running text.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot
     th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas datalist noscript object select svg template video".split())
+_UNSEEN = frozenset("audio button canvas datalist label noscript object select svg template video".split())
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
     for tag in "iframe noembed noframes script style textarea title".split()
@@ -58,6 +64,18 @@ class Element:
     linked: bool = False
     classes: str = ""
 
+    @property
+    def is_page(self) -> bool:
+        """Whether the element is the page as a whole."""
+        return self.tag in ("", "html", "body")
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and all that enclose it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class Block:
@@ -67,6 +85,64 @@ class Block:
     linked_share: float
     element: Element
 
+    @property
+    def tag(self) -> str:
+        """The tag of the block element in which the text stands."""
+        return self.element.box.tag
+
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.linked_share)
+
+    @property
+    def is_link(self) -> bool:
+        """Whether most of the text lies in links."""
+        return self.linked_share > 0.5
+
+    @property
+    def is_sentence(self) -> bool:
+        """Whether the text ends as a sentence does."""
+        return self.text.endswith(_SENTENCE_ENDS)
+
+    @property
+    def may_open_a_text(self) -> bool:
+        """Whether it is a heading, a sentence or long, and so not the name of a writer."""
+        return self.tag in HEADINGS or self.is_sentence or len(self.text) > _LONGEST_NAME
+
+
+class PageTree:
+    """A page's `elements` and `blocks`, and the nearest of the `containers` of each element.
+
+    A container holds several blocks; an element with a single one is a paragraph by another name.
+    """
+
+    def __init__(self, html: str):
+        self.elements, self.blocks = page_blocks(html)
+        self.sizes = self.totals(lambda _: 1)
+        self.containers = {self.elements[0]: self.elements[0]}
+        for element in self.elements[1:]:
+            holds_several = element.box is element and element.tag not in _TEXT_TAGS and self.sizes[element] > 1
+            is_container = holds_several or element.tag in CONTENT_TAGS
+            self.containers[element] = element if is_container else self.containers[element.parent]
+
+    def totals(self, measure: Callable[[Block], float]) -> dict[Element, float]:
+        """For every element, the sum of a measure over the blocks within it."""
+        totals = dict.fromkeys(self.elements, 0.0)
+        for block in self.blocks:
+            totals[block.element] += measure(block)
+        for element in reversed(self.elements[1:]):
+            totals[element.parent] += totals[element]
+        return totals
+
+    def within(self, roots: set[Element]) -> set[Element]:
+        """The roots and all elements inside them."""
+        within = set(roots)
+        for element in self.elements:
+            if element.parent in within:
+                within.add(element)
+        return within
+
 
 def page_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks in order. Any text is accepted, however it is nested."""
@@ -95,11 +171,12 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
-def _names(tag: str, attributes: dict[str, str]) -> str:
-    """The id, classes and roles. A heading's id and a label of several words name a topic instead, and are left out."""
+def _names(tag: str, attributes: dict[str, str], in_heading: bool) -> str:
+    """A custom tag, the id, classes, roles and advert slots. An id in a heading, or a long label, names a topic."""
     label = attributes.get("aria-label", "")
-    own = [None if tag in HEADINGS else attributes.get("id"), None if " " in label else label]
-    return " ".join(filter(None, [*own, *map(attributes.get, ("class", "role", "itemprop"))]))
+    own = ["-" in tag and tag, not in_heading and attributes.get("id"), " " not in label and label]
+    slots = (name for name in attributes if name.startswith("data-ad-"))
+    return " ".join(filter(None, [*own, *slots, *map(attributes.get, ("class", "role", "itemprop"))]))
 
 
 def _is_left_out(element: Element, attributes: dict[str, str]) -> bool:
@@ -173,7 +250,9 @@ class _BlockReader:
         return self._current.hidden and not self._current.box.hidden
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, names = self._current, _names(tag, attributes) if attributes else ""
+        parent = self._current
+        in_heading = tag in HEADINGS or parent.box.tag in HEADINGS
+        names = _names(tag, attributes, in_heading) if attributes or "-" in tag else ""
         element = Element(tag, names, parent, parent.box, parent.depth, parent.hidden or tag in _UNSEEN, parent.linked)
         if tag in _BLOCKS:
             element.box, element.depth = element, parent.depth + 1

@@ -17,7 +17,8 @@ from roadtally.llm.batches import list_array
 from roadtally.llm.frames import text_batches
 from roadtally.llm.logistic import fit_logistic
 from roadtally.llm.min_cut import minimum_cut
-from roadtally.llm.page_layout import CONTENT, FEATURES, FURNITURE, UNMARKED, PageLayout
+from roadtally.llm.page_layout import FEATURES, PageLayout
+from roadtally.llm.page_markup import CONTENT, FURNITURE, UNMARKED
 from roadtally.llm.words import utf8
 
 # What the classifier believes before it has seen a page, in log odds.

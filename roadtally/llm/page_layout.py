@@ -3,57 +3,33 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise, takewhile
 
 import numpy as np
 
-from roadtally.llm.html_blocks import HEADINGS, Block, Element, page_blocks
+from roadtally.llm.html_blocks import HEADINGS, SUBHEADINGS, Block, Element, PageTree
+from roadtally.llm.page_markup import CONTENT, FURNITURE, LONGEST_NOTICE, PageMarkup
 
 FEATURES = tuple(
     "bias log_words linked_share sentence paragraph heading headline in_body legal in_comments signpost".split()
 )
-CONTENT, UNMARKED, FURNITURE = 1, 0, -1
-
-# Tags, and words in an id, class or role, by which pages commonly mark an article and what surrounds it.
-_CONTENT_TAGS = frozenset(("article", "main"))
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline
-    complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot footer gdpr header legal
-    login masthead menu menubar modal nav navbar navigation newsletter notice notification pager pagination popup promo
-    promotion recommended related search share sharing side sidebar signup skip social sponsor sponsored subscribe
-    subscription tags toolbar topbar topnav trending widget widgets""".split()
-)
-_COMMENT_NAMES = frozenset("comment commentlist comments discussion replies reply respond responses".split())
-# Classes that describe a state or a topic, like `has-sidebar` or `tag-social`, and not what the element is.
-_NOT_A_ROLE = re.compile(r"(?:(?<!\S)(?:is|tag|category)|(?<![^\s_-])(?:has|no|with|without|and))[-_]\S*")
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 _LEGAL = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)", re.IGNORECASE)
-_LONGEST_NOTICE, _LONGEST_NAME = 300, 60
 _COMMENTS_TITLE = re.compile(
     r"(?:\d+ |reader |leave a )?(?:comments?|repl(?:y|ies)|kommentare|commentaires|comentarios)[ :(\d)]*"
     r"|\d+ (?:comments?|repl(?:y|ies)|responses?|thoughts?)(?: (?:on|to) [\"“].*)?",
     re.IGNORECASE,
 )
 _ADVERT_LABEL = re.compile(r"\W{0,3}(?:advertisement|sponsored|anzeige|publicité|publicidad)\W{0,3}", re.IGNORECASE)
-_SENTENCE_ENDS = tuple(".!?…。\"”'’)")
-# Elements that are part of a running text, rather than containers of one.
-_TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _TABLE_TAGS = frozenset("table tbody tfoot thead tr".split())
 # Containers that divide one text, rather than part it from others.
 _DIVISION_TAGS = _TABLE_TAGS | {"section"}
-_PAGE_TAGS = frozenset(("", "html", "body"))
 # So many blocks of links make a menu.
 _MENU_LINKS = 3
 # In choosing a page's body, prose counts this many times as much for each of: a headline, a mark, an article.
 _HINT = 4
 # The share of its text that a further part of the body must hold as prose of its own.
 _OWN_SHARE = 0.7
-_NEARLY_ALL = 0.95
 _FARTHEST_TIE = 6
 
 
@@ -61,10 +37,10 @@ class PageLayout:
     """A page's blocks, each with its row of `features` and with what the markup declares it to be, in `marks`."""
 
     def __init__(self, html: str):
-        self._elements, self.blocks = page_blocks(html)
-        self._articles = self._find_articles()
-        self._marks = self._read_markup()
-        self._containers = self._find_containers()
+        self._page = page = PageTree(html)
+        markup = PageMarkup(page)
+        self._elements, self.blocks, self._containers = page.elements, page.blocks, page.containers
+        self._articles, self._marks = markup.articles, markup.marks
         self.marks = [self._marks[block.element] for block in self.blocks]
         (body, headline), comments = self._find_body(), self._after_comment_titles()
         rows = [
@@ -74,119 +50,58 @@ class PageLayout:
         self.features = np.array(rows, float).reshape(-1, len(FEATURES))
 
     def ties(self) -> Iterator[tuple[int, int, float]]:
-        """Pairs of blocks with their closeness: each with the next, and with the next of its own container."""
+        """Pairs of blocks with their closeness: each with the next, and with the next of its own container.
+
+        Declared furniture has no ties, so a short paragraph between two adverts is not pulled out with them.
+        """
         latest: dict[Element, int] = {}
         for index, block in enumerate(self.blocks):
-            if index and (steps := _distance(self.blocks[index - 1].element.box, block.element.box)) <= _FARTHEST_TIE:
+            if self.marks[index] == FURNITURE:
+                continue
+            follows = index and self.marks[index - 1] != FURNITURE
+            if follows and (steps := _distance(self.blocks[index - 1].element.box, block.element.box)) <= _FARTHEST_TIE:
                 yield index - 1, index, 0.5 ** max(0, steps - 2)
             container = self._containers[block.element]
             if latest.get(container, index) < index - 1:
                 yield latest[container], index, 0.5
             latest[container] = index
 
-    def _totals(self, measure: Callable[[Block], float]) -> dict[Element, float]:
-        """For every element, the sum of a measure over the blocks within it."""
-        totals = dict.fromkeys(self._elements, 0.0)
-        for block in self.blocks:
-            totals[block.element] += measure(block)
-        for element in reversed(self._elements[1:]):
-            totals[element.parent] += totals[element]
-        return totals
-
-    def _find_articles(self) -> dict[Element, Element]:
-        """The innermost article of each element that lies in one."""
-        articles: dict[Element, Element] = {}
-        for element in self._elements[1:]:
-            if article := element if element.tag == "article" else articles.get(element.parent):
-                articles[element] = article
-        return articles
-
-    def _replies(self) -> set[Element]:
-        """The articles within one that has sentences of its own, which is how HTML marks comments and teasers."""
-        nested = [inner for inner in set(self._articles.values()) if inner.parent in self._articles]
-        if not nested:
-            return set()
-        with_text = {self._articles.get(block.element) for block in self.blocks if block.text.endswith(_SENTENCE_ENDS)}
-        headlines = self._totals(lambda block: block.element.box.tag == "h1")
-        return {inner for inner in nested if self._articles[inner.parent] in with_text and not headlines[inner]}
-
-    def _chapters(self) -> set[Element]:
-        """The sections that are named after their heading, like `search-methods`, and not after their role."""
-        chapters = set()
-        for block in self.blocks:
-            if block.element.box.tag in HEADINGS and (section := block.element.box.parent).tag == "section":
-                names = _name_words(section)
-                if names - _FURNITURE_NAMES and names == set(block.text.lower().split()) and not section.classes:
-                    chapters.add(section)
-        return chapters
-
-    def _read_markup(self) -> dict[Element, int]:
-        """Each element's mark, where furniture stays furniture all the way down."""
-        marks, misnamed, replies = {self._elements[0]: UNMARKED}, self._frames() | self._chapters(), self._replies()
-        for element in self._elements[1:]:
-            inherited, names = marks[element.parent], _name_words(element)
-            is_content = element.tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES)
-            furniture = (names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-            if "header" in furniture and self._heads_an_article(element):
-                furniture -= {"header"}
-            is_comment = element in replies or bool(names & _COMMENT_NAMES)
-            if inherited == FURNITURE or is_comment or (furniture and element not in misnamed):
-                marks[element] = FURNITURE
-            else:
-                marks[element] = CONTENT if is_content else inherited
-        return marks
-
-    def _heads_an_article(self, header: Element) -> bool:
-        """Whether a header is that of an article, which holds its headline, and not that of the site."""
-        named = _name_words(header) & (_CONTENT_NAMES - {"main"}) or _name_words(header.parent) & _ARTICLE_NAMES
-        return header in self._articles or header.parent.tag == "main" or bool(named)
-
-    def _frames(self) -> set[Element]:
-        """The elements that wrap the page's main part, whatever they are called, such as a form around everything."""
-        prose, frames = self._totals(_prose), set()
-        total, landmarks = prose[self._elements[0]], _FURNITURE_TAGS - {"form"}
-        for element in reversed(self._elements[1:]):
-            holds_all = element.tag == "form" and prose[element] >= _NEARLY_ALL * total > _LONGEST_NOTICE
-            if element in frames or element.tag == "h1" or element.tag in _CONTENT_TAGS or holds_all:
-                frames.update((element, element.parent))
-        return {element for element in frames if 2 * prose[element] > total and element.tag not in landmarks}
-
-    def _find_containers(self) -> dict[Element, Element]:
-        """The nearest container of each element. One that holds a single block is a paragraph by another name."""
-        root, sizes = self._elements[0], self._totals(lambda _: 1)
-        containers = {root: root}
-        for element in self._elements[1:]:
-            holds_several = element.box is element and element.tag not in _TEXT_TAGS and sizes[element] > 1
-            is_container = holds_several or element.tag in _CONTENT_TAGS
-            containers[element] = element if is_container else containers[element.parent]
-        return containers
-
     def _find_body(self) -> tuple[set[Element], Block | None]:
         """The elements of the page's body of text, and its headline.
 
-        Its core is the container with the most prose of its own. Comments and teasers can be longer in
-        sum, but each has a container to itself. The body is the core's article, or else the core and its like.
+        Its core is the container with the most prose of its own, within an article with a headline if there is
+        one. Comments and teasers can be longer in sum, but each has a container to itself. The body is the core's
+        article, or else the core and its like.
         """
         own: Counter[Element] = Counter()
         headlines: dict[Element, Block | None] = {}
         headed, headline, is_first = set(), None, False
         for block in (block for block in self.blocks if self._marks[block.element] != FURNITURE):
             container = self._containers[block.element]
-            if block.element.box.tag == "h1":
+            if block.tag == "h1":
                 headline, is_first = block, True
-            elif is_first and block.text.endswith(_SENTENCE_ENDS):
+            elif is_first and block.is_sentence:
                 headed.add(container)
                 is_first = False
-            own[container] += _prose(block)
+            own[container] += block.prose
             headlines[container] = headlines.get(container) or headline
         if not own:
             return set(), None
         hints = {box: (box in headed) + (self._marks[box] == CONTENT) + (box in self._articles) for box in own}
-        core = max(own, key=lambda box: own[box] * _HINT ** hints[box])
+        stories = self._headed_articles()
+        core = max(own, key=lambda box: (self._articles.get(box) in stories, own[box] * _HINT ** hints[box]))
         if core in self._articles:
-            return self._within({self._articles[core]}), headlines[core]
+            return self._page.within({self._articles[core]}), headlines[core]
         return self._core_and_its_like(core, own, headlines[core]), headlines[core]
 
+    def _headed_articles(self) -> set[Element]:
+        """The articles with a headline of their own and text besides. A headline that links elsewhere is a teaser's."""
+        titled, worded = set(), set()
+        for block in self.blocks:
+            if block.element in self._articles and self._marks[block.element] != FURNITURE and not block.is_link:
+                (titled if block.tag == "h1" else worded).add(self._articles[block.element])
+        return titled & worded
+
     def _core_and_its_like(self, core: Element, own: Counter[Element], headline: Block | None) -> set[Element]:
         """The core, its siblings of the same kind, and the other text that stands with them under the headline."""
         parts, running = {core}, self._running_texts(own)
@@ -198,17 +113,17 @@ class PageLayout:
             divided = {around[-1], *(box for box in around if box.tag in _DIVISION_TAGS)}
             inner = (box for box in self._elements[1:] if self._containers[box.parent] in divided)
             parts.update(box for box in inner if box in running or box.tag in _DIVISION_TAGS)
-        elif headline and self._containers[headline.element] is above and above.tag not in _PAGE_TAGS:
+        elif headline and self._containers[headline.element] is above and not above.is_page:
             around = [above]
         beside = set(around)
-        return self._within(parts) | {element for element in self._elements if self._containers[element] in beside}
+        return self._page.within(parts) | {element for element, box in self._containers.items() if box in beside}
 
     def _running_texts(self, own: Counter[Element]) -> set[Element]:
         """The containers of mostly their own prose that open with a heading or a sentence, not with a writer's name."""
-        text = self._totals(lambda block: len(block.text) * (self._marks[block.element] != FURNITURE))
+        text = self._page.totals(lambda block: len(block.text) * (self._marks[block.element] != FURNITURE))
         unmarked = (block for block in reversed(self.blocks) if self._marks[block.element] != FURNITURE)
         openings = {self._containers[block.element]: block for block in unmarked}
-        return {box for box in own if own[box] >= _OWN_SHARE * text[box] and _may_open_a_text(openings[box])}
+        return {box for box in own if own[box] >= _OWN_SHARE * text[box] and openings[box].may_open_a_text}
 
     def _up_to_headline(self, core: Element, own: Counter[Element], headline: Block | None) -> list[Element]:
         """The containers above the core, up to the first that holds its headline too.
@@ -218,46 +133,41 @@ class PageLayout:
         """
         if headline is None:
             return []
-        holders, sizes = self._totals(lambda block: block is headline), self._totals(lambda _: 1)
+        holders, sizes = self._page.totals(lambda block: block is headline), self._page.sizes
         # A headline with one short block below it is only the head of its story.
-        is_head = sizes[core] == 2 and own[core] <= _LONGEST_NOTICE and holders[core] and core.parent
+        is_head = sizes[core] == 2 and own[core] <= LONGEST_NOTICE and holders[core] and core.parent
         around = [core, self._containers[core.parent]] if is_head else [core]
         while not holders[around[-1]]:
             around.append(self._containers[around[-1].parent])
         story = around[-1]
         is_page = sizes[story] == len(self.blocks) and self._marks[story] != CONTENT
-        if story is core or is_page or story.tag in _PAGE_TAGS | _TABLE_TAGS:
+        if story is core or is_page or story.is_page or story.tag in _TABLE_TAGS:
             return []
-        in_story = self._within({story})
+        in_story = self._page.within({story})
         before = takewhile(lambda block: self._containers[block.element] is not core, self.blocks)
-        links = sum(block.element in in_story and _is_link(block) for block in before)
+        links = sum(block.element in in_story and block.is_link for block in before)
         return around[1:] if links < _MENU_LINKS else []
 
-    def _within(self, roots: set[Element]) -> set[Element]:
-        within = set(roots)
-        for element in self._elements:
-            if element.parent in within:
-                within.add(element)
-        return within
-
     def _after_comment_titles(self) -> list[bool]:
         """For each block, whether it is or follows a title such as "3 comments" within that title's container."""
         first = next((index for index, block in enumerate(self.blocks) if _is_comments_title(block)), None)
         if first is None:
             return [False] * len(self.blocks)
-        section = self._within({self._containers[self.blocks[first].element]})
+        section = self._page.within({self._containers[self.blocks[first].element]})
         return [index >= first and block.element in section for index, block in enumerate(self.blocks)]
 
     def _link_titles(self) -> list[bool]:
-        """For each block, whether it is a subheading such as "See also", with only links below it in its container."""
+        """For each block, whether it is a subheading such as "See also", over only links or only furniture."""
         titles = [False] * len(self.blocks)
-        headings = [index for index, block in enumerate(self.blocks) if block.element.box.tag in HEADINGS]
+        unmarked = self._page.totals(lambda block: self._marks[block.element] != FURNITURE)
+        headings = [index for index, block in enumerate(self.blocks) if block.tag in HEADINGS]
         for index, following in pairwise([*headings, len(self.blocks)]):
             heading, *below = self.blocks[index:following]
             container = self._containers[heading.element]
-            links = sum(1 for _ in takewhile(_is_link, below))
+            links = sum(1 for _ in takewhile(lambda block: block.is_link, below))
             ends = links == len(below) or not self._lies_in(below[links], container)
-            titles[index] = heading.element.box.tag != "h1" and links > 1 and ends
+            is_alone = unmarked[container] == 1 < self._page.sizes[container]
+            titles[index] = heading.tag in SUBHEADINGS and ((links > 1 and ends) or is_alone)
         return titles
 
     def _lies_in(self, block: Block, container: Element) -> bool:
@@ -272,37 +182,23 @@ def _name_words(element: Element) -> set[str]:
 
 
 def _is_comments_title(block: Block) -> bool:
-    tag = block.element.box.tag
-    return tag in HEADINGS and tag != "h1" and _COMMENTS_TITLE.fullmatch(block.text) is not None
-
-
-def _is_link(block: Block) -> bool:
-    return block.linked_share > 0.5
-
-
-def _may_open_a_text(block: Block) -> bool:
-    return block.element.box.tag in HEADINGS or block.text.endswith(_SENTENCE_ENDS) or len(block.text) > _LONGEST_NAME
-
-
-def _prose(block: Block) -> float:
-    """The characters outside links."""
-    return len(block.text) * (1 - block.linked_share)
+    return block.tag in SUBHEADINGS and _COMMENTS_TITLE.fullmatch(block.text) is not None
 
 
 def _features(
     block: Block, is_headline: bool, in_body: bool, in_comments: bool, heads_links: bool
 ) -> tuple[float, ...]:
-    text, tag = block.text, block.element.box.tag
+    text, tag = block.text, block.tag
     return (
         1,
         math.log1p(len(text) / 6),
         block.linked_share**2,
-        text.endswith(_SENTENCE_ENDS),
+        block.is_sentence,
         tag in ("p", "pre", "blockquote"),
         tag in HEADINGS,
         is_headline,
         in_body,
-        len(text) <= _LONGEST_NOTICE and _LEGAL.search(text) is not None,
+        len(text) <= LONGEST_NOTICE and _LEGAL.search(text) is not None,
         in_comments,
         heads_links or _ADVERT_LABEL.fullmatch(text) is not None,
     )

@@ -71,7 +71,31 @@ STRUCTURES = {
     "adverts_in_the_text": """<article><h1>{T}</h1><p>{P}<span class="ad">{aside}</span></p><div>Advertisement</div>
         <p>{P}</p><div aria-label="Advertisement">{aside}</div><p aria-hidden="true">{aside}<p>{P}</article>""",
     "headings_as_anchors": """<article><h1><a href="/own">{T}</a></h1><p>{P}<h2 id="social-life">{T}</h2><p>{P}
-        <h2><a href="#own">{T}</a></h2><p>{P}</article>""",
+        <h2><a href="#own">{T}</a></h2><p>{P}<h2><span id="Social_work">{T}</span></h2><p>{P}</article>""",
+    "longer_teasers": """<main><article><h1>{T}</h1><p>{P}</article><article><h2>{aside}</h2><p>{long}</article>
+        <article><h1><a href="/other">Other</a></h1><p>{long}</article></main>""",
+    "compound_names": """<div id="mainmenu">{menu}</div><div id="maincontent"><h1>{T}</h1><p>{P}
+        <div class="adbox">{aside}</div><p>{P}<div class="sharebar">{aside}</div><div data-ad-slot="1">{aside}</div>
+        <div id="usercomments"><p>{long}</div></div><div id="pagefooter">{aside}</div>""",
+    "german_names": """<ul>{menu}</ul><div class="inhalt"><h1>{T}</h1><p>{P}<div class="werbung">{aside}</div><p>{P}
+        <div class="kommentare"><p>{long}</div></div>""",
+    "comments_with_reply_links": """<article><h1>{T}</h1><p>{P}<p>{P}<section><h3>Readers say</h3>
+        <div><b>Bade</b><p>{aside}</p><a href="#">Reply</a></div>
+        <div><b>Figo</b><p>{long}</p><a href="#">Reply</a></div></section><a href="#">Reply</a></article>""",
+    "open_for_comments": """<div class="post comments-open"><h1>{T}</h1><p>{P}<p>{P}
+        <div class="comments"><p>{long}</div></div>""",
+    "misnamed_wrapper": """<div class="content-sidebar-wrap"><main><h1>{T}</h1><p>{P}</main><aside>{long}</aside></div>
+        <footer><p>{long}<p>{long}</footer>""",
+    "short_text_in_a_form": """<form><ul>{menu}</ul><div id="content"><h1>{T}</h1><p>{S}</div></form><footer>{long}""",
+    "unclosed_header": """<header><ul>{menu}</ul><article><h1>{T}</h1><p>{P}<p>{P}</article><footer>{aside}</footer>""",
+    "headers_of_the_text": """<nav>{menu}</nav><div><div class="page-header"><h1>{T}</h1></div><p>{P}
+        <h2 class="section-header">{T}</h2><table><tr class="header"><th>{W}<th>{W}<tr><td>{W}<td>{W}</table>
+        <p>{P}</div>""",
+    "custom_elements": """<site-header>{aside}</site-header><app-root><h1>{T}</h1><p>{P}</p><amp-ad><p>{aside}</p>
+        </amp-ad><p>{P}</p></app-root><site-footer>{aside}</site-footer>""",
+    "controls_without_a_form": """<article><h1>{T}</h1><p>{P}<div><label>Name</label><input></div><p>{P}</article>""",
+    "no_article": """<header><h1>Site</h1><p>{aside}</header><main></main>
+        <aside><article><h1><a href="/other">Other</a></h1><p>{aside}</article></aside>""",
 }
 BLOCKS = {
     "<p>a <b>b</b>c\n\t d<p>e": ["a bc d", "e"],
@@ -138,6 +162,8 @@ def test_an_article_in_several_parts_is_kept_whole_and_alone(fitted, structure):
 def test_a_section_that_is_named_after_its_topic_is_no_furniture():
     sections = '<section id="search-methods"><h2>Search methods</h2><p>Go.</section><section id="search"><h2>Search'
     assert BlockModel().main_text(f"<article><p>Bade fi.{sections}") == "Bade fi.\nSearch methods\nGo."
+    divided = sections.replace("<section", '<div class="section"').replace("</section", "</div")
+    assert BlockModel().main_text(f"<article><p>Bade fi.{divided}") == "Bade fi.\nSearch methods\nGo."
 
 
 def test_neighbours_carry_a_block_that_the_classifier_alone_would_drop():
