@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from roadtally.llm.batches import offsets_of, ranges, run_bounds, sized_batches
+from roadtally.llm.batches import list_array, offsets_of, ranges, run_bounds, sized_batches
 from roadtally.llm.words import HashedWords, scrambled
 
 SKETCH_COLUMNS = "n_shingles long, digest binary, signature binary"
@@ -63,6 +63,13 @@ class MinHash:
                 .append_column("signature", pa.array(signed, pa.binary()))
             )
 
+    def list_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the column `text` by the distinct hashes of its `shingles`."""
+        for batch in sized_batches(batches, "text", _TEXT_BYTES):
+            sets = self._hashed_sets(batch["text"].to_pylist())
+            shingles = list_array(np.concatenate(sets).view(np.int64), list(map(len, sets)))
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
     def plausible(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that survive every look. Most unlike pairs cost only the first."""
         agreements = np.zeros(len(left), np.int64)

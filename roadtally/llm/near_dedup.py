@@ -6,6 +6,8 @@ Copies come in groups of any size, so candidate pairs never become rows:
 2. Each member of a band bucket is compared with the bucket's leader, which joins most of a group in linear work.
 3. Where a bucket still spans several components, the members outside its largest one are compared
    with all others. So every pair that shares a band is either tested or connected anyway.
+4. Texts from one template crowd a bucket without being similar enough. Before step 3, such a crowd is
+   thinned by an exact filter on its rarest shingles, which loses no link.
 
 Comparisons run in tiles of two bounded blocks, first on signatures alone. Only documents with a
 surviving pair fetch their text, and a tile returns no more links than it takes to connect them.
@@ -27,6 +29,7 @@ from roadtally.llm.batches import portions, ranges, run_bounds, whole_groups
 from roadtally.llm.components import connected_components
 from roadtally.llm.frames import materialised, without_ids
 from roadtally.llm.minhash import SKETCH_COLUMNS, MinHash
+from roadtally.llm.prefix_filter import rare_shingle_buckets
 from roadtally.llm.words import utf8
 
 # A tile pairs its left block with its right one, or a single block with itself. Rows are sorted in this order.
@@ -38,7 +41,7 @@ _SMALLEST_BLOCK_SHARE = 1 / 8
 
 
 def near_duplicate_groups(
-    docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000
+    docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000, crowd_size: int = 1000
 ) -> DataFrame:
     """Per doc_id: n_shingles, component_id (the smallest id reachable over links), kept, and n_rows.
 
@@ -46,16 +49,17 @@ def near_duplicate_groups(
     shingle. A null or blank text is linked with nothing. Rows that share a doc_id are one document,
     for which the text with the most shingles stands; n_rows counts them. Rows without an id are one
     such document, which is kept and linked with nothing. Other columns are ignored, and an empty
-    table gives an empty result. `block_shingles` bounds a task's memory and changes no result.
+    table gives an empty result. `block_shingles` bounds a task's memory. A bucket is a crowd if more
+    than `crowd_size` members lie outside its largest component. Neither drops a link.
     """
-    return _groups(docs, minhash or MinHash(), block_shingles).drop("text_hash")
+    return _groups(docs, minhash or MinHash(), block_shingles, crowd_size).drop("text_hash")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000
+    docs: DataFrame, minhash: MinHash | None = None, *, block_shingles: int = 250_000, crowd_size: int = 1000
 ) -> DataFrame:
     """One row, with all its columns, of each group of `near_duplicate_groups`: that with the smallest doc_id."""
-    groups = _groups(docs, minhash or MinHash(), block_shingles)
+    groups = _groups(docs, minhash or MinHash(), block_shingles, crowd_size)
     affected = materialised(groups.where(~F.col("kept") | (F.col("n_rows") > 1)))
     others, repeated = without_ids(docs, affected), affected.where("kept")
     if repeated.isEmpty():
@@ -64,7 +68,7 @@ def drop_near_duplicates(
     return others.union(docs.join(repeated, stands_for_id, "left_semi").dropDuplicates(["doc_id"]))
 
 
-def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int, crowd_size: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), _text_hash().alias("text_hash"), utf8("text"))
     sketches = materialised(
         texts.mapInArrow(minhash.sketch, f"doc_id long, text_hash long, {SKETCH_COLUMNS}")
@@ -89,10 +93,19 @@ def _groups(docs: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame
     def components(contests: DataFrame) -> DataFrame:
         return connected_components(_confirmed_links(contests, candidates, minhash, block_shingles))
 
-    around_leaders = components(_against_leaders(members))
-    across = components(_across_components(members, around_leaders))
+    merges = [components(_against_leaders(members))]
+    followers = _followers(members, merges)
+    divided = _divided_buckets(followers)
+    contests = _across_components(followers, divided)
+    crowded = divided.where(F.col("challengers") > crowd_size).select("bucket", "challengers")
+    if not crowded.isEmpty():
+        crowd = materialised(followers.join(crowded, "bucket").groupBy("doc_id").agg(F.max("challengers").alias("met")))
+        rare = rare_shingle_buckets(candidates.join(crowd, "doc_id", "left_semi"), minhash)
+        merges.append(components(_relabelled(_against_leaders(rare), merges)))
+        contests = _thinned_contests(_followers(members, merges), crowded, crowd, _followers(rare, merges))
+    merges.append(components(contests))
     own = distinct_sets.select("digest", F.col("doc_id").alias("component"))
-    linked = sketches.where(linkable).join(_relabelled(_relabelled(own, around_leaders), across), "digest")
+    linked = sketches.where(linkable).join(_relabelled(own, merges), "digest")
     return linked.unionByName(sketches.where(~linkable).withColumn("component", F.col("doc_id"))).select(
         "doc_id",
         "n_shingles",
@@ -107,11 +120,13 @@ def _text_hash() -> Column:
     return F.xxhash64(utf8("text"))
 
 
-def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows with `component` replaced by the component into which it has been merged, if any."""
-    merges = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    joined = rows.join(merges, "component", "left")
-    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+def _relabelled(rows: DataFrame, merges: Iterable[DataFrame]) -> DataFrame:
+    """The rows with `component` replaced by the component into which one step after another has merged it."""
+    for labels in merges:
+        step = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        rows = rows.join(step, "component", "left")
+        rows = rows.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return rows
 
 
 def _shared_buckets(sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -140,20 +155,63 @@ def _against_leaders(members: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _across_components(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """One contest per bucket that spans several components, with all but its largest component as challengers."""
-    followers = members.where(F.col("doc_id") != F.col("leader")).withColumn("component", F.col("doc_id"))
-    placed = _relabelled(followers, labels)
-    divided = materialised(
-        placed.groupBy("bucket", "component")
+def _followers(members: DataFrame, merges: Iterable[DataFrame]) -> DataFrame:
+    """The members with their components, less the leaders, who have been compared with them all."""
+    followers = members.where(F.col("doc_id") != F.col("leader")).drop("leader")
+    return _relabelled(followers.withColumn("component", F.col("doc_id")), merges)
+
+
+def _divided_buckets(followers: DataFrame) -> DataFrame:
+    """The buckets that span several components: the `largest`, and how many `members` and `challengers` outside it."""
+    return materialised(
+        followers.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.sum("count").alias("members"),
+            (F.sum("count") - F.max("count")).alias("challengers"),
+        )
+        .where(F.col("challengers") > 0)
     )
+
+
+def _across_components(followers: DataFrame, divided: DataFrame) -> DataFrame:
+    """One contest per divided bucket, with all but its largest component as challengers."""
     challenges = (F.col("component") != F.col("largest")).alias("challenges")
     contest = F.col("bucket").alias("contest")
-    return placed.join(divided, "bucket").select(contest, "band", "doc_id", "component", challenges)
+    return followers.join(divided, "bucket").select(contest, "band", "doc_id", "component", challenges)
+
+
+def _thinned_contests(by_band: DataFrame, crowded: DataFrame, crowd: DataFrame, by_shingle: DataFrame) -> DataFrame:
+    """The contests that remain if each member of the `crowd` takes the cheaper of two ways to its partners.
+
+    It leaves its `crowded` band buckets and challenges everyone in its shingle buckets, unless those are more
+    than it would have `met`. A similar pair thus meets in a shingle bucket if either left, and else in a band's.
+    """
+    rivals = materialised(by_shingle.join(_divided_buckets(by_shingle), "bucket"))
+    staying = materialised(
+        rivals.groupBy("doc_id")
+        .agg(F.sum("members").alias("members"))
+        .join(crowd, "doc_id")
+        .where(F.col("members") > F.col("met"))
+        .select("doc_id", F.lit(True).alias("stays"))
+    )
+    moved = rivals.join(staying, "doc_id", "left").select(
+        F.col("bucket").alias("contest"),
+        F.lit(0).alias("band"),
+        "doc_id",
+        "component",
+        F.col("stays").isNull().alias("challenges"),
+    )
+    contested = materialised(moved.where("challenges").select("contest").distinct())
+    remaining = materialised(
+        by_band.join(crowded, "bucket", "left")
+        .join(staying, "doc_id", "left")
+        .where(F.col("challengers").isNull() | F.col("stays"))
+        .select(by_band.columns)
+    )
+    return _across_components(remaining, _divided_buckets(remaining)).unionByName(moved.join(contested, "contest"))
 
 
 def _confirmed_links(contests: DataFrame, candidates: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:

@@ -7,10 +7,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roadtally.llm import near_dedup
 from roadtally.llm.minhash import MinHash
 from roadtally.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from roadtally.llm.prefix_filter import rare_shingle_buckets
+from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, texts_frame, words
 
@@ -74,6 +77,47 @@ def test_a_large_group_is_joined_by_a_few_links_per_member_and_not_by_all_pairs(
     assert sum(counts) < 10 * 1500
 
 
+def test_a_thinned_crowd_has_the_groups_of_all_pairs(spark):
+    dice = random.Random(5)
+    template, *bases = (words(dice, 100) for _ in range(3))
+    endings = [words(dice, dice.randint(8, 30)) for _ in range(120)]
+    texts = [edited(dice, template + ending, dice.randint(0, 2)) for ending in endings + endings[:40]]
+    texts += [edited(dice, base, dice.randint(5, 9)) for base in bases * 60]
+    dice.shuffle(texts)
+    expected = groups_by_brute_force(texts, 2)
+    assert 50 < sum(kept for *_, kept in expected) < 220
+    groups = near_duplicate_groups(texts_frame(spark, enumerate(texts)), MinHash(2), crowd_size=3)
+    assert_rows(groups.drop("n_rows"), expected)
+
+
+def test_texts_that_share_only_a_template_cost_a_few_comparisons_each(spark, monkeypatch):
+    def counting(entrants, block_shingles):
+        contests = entrants.groupBy("contest").agg((F.count_if("challenges") * F.count("*")).alias("pairs"))
+        comparisons.extend(contest.pairs for contest in contests.collect())
+        return tiles(entrants, block_shingles)
+
+    dice, comparisons, tiles = random.Random(6), [], near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", counting)
+    template = words(dice, 150)
+    docs = texts_frame(spark, ((key, " ".join(template + words(dice, 28))) for key in range(600)))
+    assert near_duplicate_groups(docs, crowd_size=10).where("kept").count() == 600
+    assert sum(comparisons) < 600 * MinHash().bands
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_every_similar_pair_shares_a_bucket_of_rare_shingles(spark, threshold):
+    dice = random.Random(7)
+    sets = [set(dice.sample("abcdefghijklmn", dice.randint(1, 14))) for _ in range(200)]
+    rows = [(key, len(letters), " ".join(letters).encode()) for key, letters in enumerate(sets)]
+    docs = frame(spark, rows, "doc_id BIGINT, n_shingles BIGINT, text BINARY")
+    buckets = [set() for _ in sets]
+    for member in rare_shingle_buckets(docs, MinHash(1, threshold)).collect():
+        buckets[member.doc_id].add(member.bucket)
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
+    assert len(similar) > 100 and all(buckets[a] & buckets[b] for a, b in similar)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (3, "short"), (3, "a b c d e f"), (4, None), (5, None), (None, "a b")]
     docs = texts_frame(spark, rows)
