@@ -47,7 +47,8 @@ def find_contamination(
     windows = materialised(
         items.mapInArrow(partial(_item_windows, window_words), window_columns)
         .groupBy("fingerprint", "width", F.col("words").cast("string").alias("words"))
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_list", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
     )
     fingerprints = materialised(windows.select("fingerprint").distinct())
     widths = sorted(width for (width,) in windows.select("width").distinct().collect())
@@ -58,24 +59,36 @@ def find_contamination(
         .withColumn("row", F.monotonically_increasing_id())
     )
     hits = scanned.select("row", F.inline("hits")).join(fingerprints, "fingerprint")
-    found = (
+    found = materialised(
         _extended(hits)
         .join(windows, ["fingerprint", "width", "words"])
         .groupBy("row")
         .agg(
             F.sort_array(F.collect_list("start")).alias("starts"),
             F.sort_array(F.collect_list(F.col("start") + F.col("width"))).alias("ends"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.collect_set("item_list").alias("item_lists"),
         )
-        .select("row", merged_spans(F.col("starts"), F.col("ends")).alias("spans"), "item_ids")
+        .select("row", merged_spans(F.col("starts"), F.col("ends")).alias("spans"), "item_lists")
     )
     return (
         scanned.join(found, "row", "left")
+        .join(_listed_items(found, windows), "row", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
         .select("doc_id", "n_words", covered_words("spans").alias("n_hit"), "spans", "item_ids")
     )
 
 
+def _listed_items(found: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each row's item_ids. Thousands of items may share a prompt, so its hits carry only the digest of their list."""
+    lists = materialised(windows.select("item_list", "item_ids").dropDuplicates(["item_list"]))
+    return (
+        found.select("row", F.explode("item_lists").alias("item_list"))
+        .join(lists, "item_list")
+        .groupBy("row")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+    )
+
+
 def _extended(hits: DataFrame) -> DataFrame:
     """Each hit once for every window that chose its fingerprint, with that window's start and words."""
     width, shift = F.col("width"), F.col("shift")

@@ -62,7 +62,8 @@ def document_quality(spark: SparkSession, data_dir: str, *, docs: DataFrame | No
     """
     labelled = read_table(spark, data_dir, "documents")
     classifier = fit_classifier(labelled, read_table(spark, data_dir, "labels"), list(WANTED_LABELS))
-    return judge_documents(docs or labelled, classifier, WANTED_LABELS, host=F.col("source"), path=F.col("lang"))
+    judged = _documents(spark, data_dir, docs)
+    return judge_documents(judged, classifier, WANTED_LABELS, host=F.col("source"), path=F.col("lang"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def token_files(
 
     The tokenizer lies in `tokenizer_dir`, by default the folder in the environment variable TOKENIZER_DIR.
     """
-    docs, folder = docs or read_table(spark, data_dir, "documents"), output_folder(spark, out_dir)
+    docs, folder = _documents(spark, data_dir, docs), output_folder(spark, out_dir)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     token_records.write_token_records(docs, folder, tokenizer_file, end_id=0)
     n_tokens = F.shiftright(F.octet_length("ids"), 2).cast("long")
@@ -98,7 +99,7 @@ def token_files(
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, *, docs: DataFrame | None = None) -> DataFrame:
     """How many words of each document lie in 10-word windows of benchmark items, and of which items."""
-    docs = docs or read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir, docs)
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"), window_words=10)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
@@ -127,3 +128,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others found to have the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20, skip_own_id=True)
+
+
+def _documents(spark: SparkSession, data_dir: str, given: DataFrame | None) -> DataFrame:
+    return read_table(spark, data_dir, "documents") if given is None else given

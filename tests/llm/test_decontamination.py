@@ -43,6 +43,15 @@ def test_every_window_of_an_item_is_found_through_case_and_punctuation_and_no_sh
     assert_rows(found.groupBy("doc_id", "n_hit").count(), [(12, 0, 48), (13, 13, 48)])
 
 
+def test_a_prompt_that_many_items_share_names_each_of_them_once(spark):
+    dice = random.Random(3)
+    prompts = [words(dice, 20), words(dice, 20)]
+    items = [" ".join([*prompts[key % 2], f"question{key}", *words(dice, 15)]) for key in range(400)]
+    docs = texts_frame(spark, enumerate([items[0], f"{items[1]} {items[2]}", "clean"]))
+    found = find_contamination(docs, frame(spark, enumerate(items), TABLES["benchmark"])).sort("doc_id").collect()
+    assert [row.item_ids for row in found] == [[*range(0, 400, 2)], [*range(400)], []]
+
+
 def test_odd_ids_and_a_benchmark_without_items(spark):
     docs = texts_frame(spark, [(None, "p q"), (1, "p q r s"), (1, None)])
     benchmark = frame(
