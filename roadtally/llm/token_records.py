@@ -12,7 +12,8 @@ The Parquet table `manifest` lists the shards, each with its records, its ids an
 import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -174,10 +175,15 @@ def _list_addresses(folder: ShardFolder, batches: Iterable[pa.RecordBatch]) -> I
 
 
 def _fetch_addresses(folder: ShardFolder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def fetch(address: dict) -> bytes:
-        with folder.open(f"{address['shard']}.records") as data:
-            return data.read_at(address["size"], address["offset"])
-
     for batch in batches:
         for portion in portions(batch["size"].to_numpy(), _BATCH_BYTES):
-            yield _deserialise(list(map(fetch, batch[portion].to_pylist())))
+            yield _deserialise(_fetch(folder, batch[portion].to_pylist()))
+
+
+def _fetch(folder: ShardFolder, addresses: list[dict]) -> list[bytes]:
+    """The records in the order of their addresses. Each shard is opened once and read from front to back."""
+    place, records = itemgetter("shard", "offset"), {}
+    for shard, own in groupby(sorted(addresses, key=place), itemgetter("shard")):
+        with folder.open(f"{shard}.records") as data:
+            records.update((place(address), data.read_at(address["size"], address["offset"])) for address in own)
+    return [records[place(address)] for address in addresses]
