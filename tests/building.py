@@ -1,6 +1,7 @@
 """Building small tables and topics. All rows in the tests are made up."""
 
 import json
+import os
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -78,6 +79,9 @@ class Inbox:
         rows = [(self._sent + index, 0, at(arrived), value) for index, value in enumerate(bodies)]
         draft = self._files / f"_{uuid.uuid4().hex}"
         pq.write_table(arrow_table(rows, schemas.MESSAGES), draft)
+        # Streams take files in the order of their times, and quick writes can share a tick of the clock.
+        written = max(file.stat().st_mtime_ns for file in self._files.iterdir()) + 1_000_000
+        os.utime(draft, ns=(written, written))
         draft.rename(self._files / f"{self._sent:06d}.parquet")
         self._sent += len(rows)
 
