@@ -47,21 +47,32 @@ _PARSE_AS_JSON = (
     "IF(_envelope.malformed IS NULL AND get(_envelope.parts, 1).seal, get(_envelope.parts, 0), NULL) AS _body",
 )
 
-# A calendar date and a time of day, each in the basic or the extended format. Groups 7 to 10 may be missing:
-# minutes, seconds, fraction and zone. A plain cast would also take a bare year or time of day.
-_ISO_TIME = rf"^~((?!0000)\d{{4}})(-?)(\d\d)\2(\d\d)[T ](\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d++))?)?)?({_ZONE})?\z"
+# A calendar, ordinal or week date and a time of day, each in the basic or the extended format. Groups 6 to 9 may
+# be missing: minutes, seconds, fraction and zone. A plain cast would also take a bare year or time of day.
+_ISO_DATE = r"((?!0000)\d{4})(-?)(\d\d\2\d\d|\d{3}|W\d\d\2[1-7])"
+_ISO_TIME = rf"^~{_ISO_DATE}[T ](\d\d)(?:(:?)(\d\d)(?:\5(\d\d)(?:[.,](\d++))?)?)?({_ZONE})?\z"
 _INTEGER = r"^-?\d{1,18}(?=~\z)"
 _NAME = rf"(?s)^(?:~(.*+)|({_NUMBER})~)\z"
 _CHECK_FIELDS = (
     f"""IF(
         _body.`~timestamp` RLIKE r'{_ISO_TIME}',
-        regexp_replace(_body.`~timestamp`, r'{_ISO_TIME}', '$1-$3-$4T$5|$7|$8|$9|$10'),
+        regexp_replace(_body.`~timestamp`, r'{_ISO_TIME}', '$1|$3|$4|$6|$7|$8|$9'),
         NULL
     ) AS _time""",
+    "int(left(_time, 4)) AS _year",
+    "split_part(_time, '|', 2) AS _day",
+    # The first week of a year is the one with its 4th of January.
+    """CASE
+        WHEN startswith(_day, 'W')
+            THEN date_add(trunc(make_date(_year, 1, 4), 'week'), 7 * int(substr(_day, 2, 2)) + int(right(_day, 1)) - 8)
+        WHEN length(_day) = 3 THEN date_add(make_date(_year, 1, 1), int(_day) - 1)
+        ELSE try_cast(concat(left(_time, 4), '-', left(_day, 2), '-', right(_day, 2)) AS DATE)
+    END AS _date""",
     """concat(
-        split_part(_time, '|', 1), ':', rpad(split_part(_time, '|', 2), 2, '0'),
-        ':', rpad(split_part(_time, '|', 3), 2, '0'), '.', rpad(split_part(_time, '|', 4), 6, '0'),
-        IF(endswith(_time, '|'), 'Z', split_part(_time, '|', 5))
+        IF(IF(startswith(_day, 'W'), extract(YEAROFWEEK FROM _date), year(_date)) = _year, string(_date), NULL),
+        'T', split_part(_time, '|', 3), ':', rpad(split_part(_time, '|', 4), 2, '0'),
+        ':', rpad(split_part(_time, '|', 5), 2, '0'), '.', rpad(split_part(_time, '|', 6), 6, '0'),
+        IF(endswith(_time, '|'), 'Z', split_part(_time, '|', 7))
     ) AS _zoned_time""",
     f"bigint(regexp_substr(_body.`~timestamp`, r'{_INTEGER}')) AS _seconds",
     f"""struct(

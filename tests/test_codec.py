@@ -15,7 +15,7 @@ from tests.comparing import assert_rows, physical_plan, rows_of
 
 NOTHING = (None, None, None, None)
 # Python reads ISO-8601, but also any separator, a fraction after hours or minutes, and offsets with seconds.
-STANDARD_SHAPE = r"[\d-]{8,10}[T ](\d\d(:?\d\d){0,2}|\d\d(:?\d\d){2}[.,]\d+)(Z|[+-]\d\d(:?[0-5]\d)?)?"
+STANDARD_SHAPE = r"[\dW-]{7,10}[T ](\d\d(:?\d\d){0,2}|\d\d(:?\d\d){2}[.,]\d+)(Z|[+-]\d\d(:?[0-5]\d)?)?"
 
 NOT_ONE_OBJECT = [
     None,
@@ -67,6 +67,18 @@ TIMESTAMPS = {
     '"20250402T0305+0200"': at("01:05"),
     '"2025-04-02T01:00:00,5"': at("01:00:00.5"),
     '"2025-04-02T07"': at("07:00"),
+    '"2025-092T07:05:09"': at("07:05:09"),
+    '"2025092T0905+02"': at("07:05"),
+    '"2024-366T00:00"': at("2024-12-31T00:00"),
+    '"2025-W14-3T07:05:09Z"': at("07:05:09"),
+    '"2025W011T00"': at("2024-12-30T00:00"),
+    '"2020-W53-7T00:00"': at("2021-01-03T00:00"),
+    '"2025-366T00:00"': None,
+    '"2025-000T00:00"': None,
+    '"2025-W53-1T00:00"': None,
+    '"2025-W00-7T00:00"': None,
+    '"2025-W14-8T00:00"': None,
+    '"2025-W143T00:00"': None,
     '"2025-0402T07:05:09"': None,
     '"2025-04-02T07:0509"': None,
     "1743577509": at("07:05:09"),
@@ -132,6 +144,12 @@ class WrittenNumber(str):
     """A number with a fraction or an exponent, as it was written."""
 
 
+def calendar_date(ordinal):
+    """Python's ISO parser lacks dates that are a year and the number of a day."""
+    day = datetime.strptime(ordinal[1] + ordinal[2], "%Y%j").date()
+    return day.isoformat() if day.year == int(ordinal[1]) else "beyond the year"
+
+
 def decode_one_by_one(raw):
     """The rules of decoding, stated with Python's own JSON parser."""
     try:
@@ -146,7 +164,7 @@ def decode_one_by_one(raw):
         moment = datetime.fromtimestamp(time, UTC)
     elif type(time) is str and re.fullmatch(STANDARD_SHAPE, time):
         with suppress(ValueError):
-            parsed = datetime.fromisoformat(time)
+            parsed = datetime.fromisoformat(re.sub(r"^(\d{4})-?(\d{3})(?=[T ])", calendar_date, time))
             moment = in_utc(parsed) if abs(parsed.utcoffset() or 0 * HOUR) <= 18 * HOUR else None
     texts = [str(text) if type(text) in (str, int, WrittenNumber) else None for text in (location, sensor_type)]
     return moment, *texts, value if type(value) is int and -(2**31) <= value < 2**31 else None
