@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.clock import HOUR, floor_to
-from roadtally.operators.readings import READING_KEY, is_plausible, traffic
+from roadtally.operators.readings import READING_KEY, count_nearby_copies, is_plausible, traffic
 from roadtally.operators.runs import PIECE_KEY, pieces_of_long_runs, with_pieces
 from roadtally.sources.workspace import staged
 
@@ -23,7 +23,8 @@ def mend_names(readings: DataFrame, sites: DataFrame) -> DataFrame:
     listed = sites.groupBy(_spelling().alias("spelling")).agg(
         F.count("*").alias("sites"), F.min("location").alias("listed")
     )
-    unlisted = readings.select("location").distinct().join(sites, "location", "left_anti")
+    # Unless the names are written out, Spark moves the join's null check into the scan and spells every reading's.
+    unlisted = staged(readings.select("location").distinct()).join(sites, "location", "left_anti")
     changes = unlisted.withColumn("spelling", _spelling()).join(listed.where(F.col("sites") == 1), "spelling")
     renamed = readings.join(staged(changes.select("location", "listed")), "location", "left")
     return renamed.withColumn("location", F.coalesce("listed", "location")).select(*readings.columns)
@@ -34,17 +35,20 @@ def screen(readings: DataFrame, sites: DataFrame, min_frozen: int = 10, block: t
 
     The checks follow each other. `bad_values` takes missing values and fault codes, `copies` all but one
     of equal rows, and `frozen` runs of `min_frozen` or more equal values. `data_points` is 1 if a row is left.
+    One shuffle of the readings serves both of the last two. Nearby copies are counted before it, so a sender
+    that is stuck in a retry loop floods no task.
     """
-    counted = staged(mend_names(traffic(readings, "location"), sites).groupBy(*READING_KEY).count())
-    pieced = staged(with_pieces(counted.where(is_plausible()), block))
+    mended = mend_names(traffic(readings, "location"), sites).select(*READING_KEY)
+    counted = count_nearby_copies(mended.where(is_plausible()))
+    pieced = staged(with_pieces(counted, block, counted_in="copies").drop("first_seen"))
     frozen = staged(pieces_of_long_runs(pieced, min_frozen).select(*PIECE_KEY, F.lit(1).alias("frozen")))
     plausible = pieced.join(frozen, list(PIECE_KEY), "left").select(
         *READING_KEY,
         F.isnull("frozen").cast("int").alias("data_points"),
-        (F.col("count") - 1).alias("copies"),
+        (F.col("copies") - 1).alias("copies"),
         "frozen",
     )
-    bad = counted.where(~is_plausible()).withColumnRenamed("count", "bad_values")
+    bad = staged(mended.where(~is_plausible()).groupBy(*READING_KEY).agg(F.count("*").alias("bad_values")))
     return plausible.unionByName(bad, allowMissingColumns=True).fillna(0, ["data_points", *CHECKS])
 
 
@@ -55,9 +59,8 @@ def remaining(screened: DataFrame) -> DataFrame:
 
 def removed(screened: DataFrame) -> DataFrame:
     """Every row that was removed, with the `check` that removed it."""
-    counts = screened.unpivot(["timestamp", "location", "value"], list(CHECKS), "check", "rows").where(
-        F.col("rows") > 0
-    )
+    faulty = screened.where(F.greatest(*CHECKS) > 0)
+    counts = faulty.unpivot(["timestamp", "location", "value"], list(CHECKS), "check", "rows").where(F.col("rows") > 0)
     # A reading may have been sent very often, so its rows are made a thousand at a time, and spread before that.
     bundles = counts.withColumn(
         "made", F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(1000)))

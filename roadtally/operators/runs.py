@@ -15,19 +15,41 @@ PIECE_KEY = ("location", "block", "piece")
 RUN_KEY = ("location", "apart", "run")
 
 
-def with_pieces(distinct: DataFrame, block: timedelta) -> DataFrame:
-    """Add to distinct readings their `block`, the number of their `piece` of a run in it, and which one `closes` it."""
+def with_pieces(readings: DataFrame, block: timedelta, counted_in: str | None = None) -> DataFrame:
+    """The distinct readings with their `block`, their `piece` of a run in it, and which one `closes` the block.
+
+    A piece is named by the number of readings before it in the block. Its last reading stands for it, and
+    alone has its `size` and `first_seen`. Equal readings are merged in the same sort; if they are
+    `counted_in` a column, their counts are added up.
+    """
     in_block = Window.partitionBy("location", "block").orderBy("timestamp", "value")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    blocked = readings.withColumn("block", period_number("timestamp", block))
+    neighbours = {
+        "position": F.dense_rank().over(in_block).cast("long"),
+        "previous": F.lag("value").over(in_block),
+        "next": F.lead("value").over(in_block),
+        "next_time": F.lead("timestamp").over(in_block),
+    }
+    if counted_in is not None:
+        neighbours[counted_in] = F.sum(counted_in).over(in_block.rangeBetween(Window.currentRow, Window.currentRow))
+    begins, ends = (~F.col(neighbour).eqNullSafe(F.col("value")) for neighbour in ("previous", "next"))
     return (
-        distinct.withColumn("block", period_number("timestamp", block))
+        blocked.withColumns(neighbours)
         .withColumns(
             {
-                "changes": F.lag("value").over(in_block) != F.col("value"),
-                "closes": F.lead("value").over(in_block).isNull(),
+                "piece": F.max(F.when(begins, F.col("position") - 1)).over(so_far),
+                "first_seen": F.max(F.when(begins, F.col("timestamp"))).over(so_far),
             }
         )
-        .withColumn("piece", F.count_if("changes").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("changes")
+        .where(ends | (F.col("next_time") != F.col("timestamp")))
+        .select(
+            *blocked.columns,
+            F.isnull("next").alias("closes"),
+            "piece",
+            F.when(ends, F.col("position") - F.col("piece")).alias("size"),
+            F.when(ends, F.col("first_seen")).alias("first_seen"),
+        )
     )
 
 
@@ -36,16 +58,10 @@ def pieces_of_long_runs(pieced: DataFrame, min_readings: int) -> DataFrame:
     at_edge = (F.col("piece") == 0) | F.col("closes")
     in_order = Window.partitionBy("location", "apart").orderBy("block", "piece")
     return (
-        pieced.groupBy(*PIECE_KEY, "value")
-        .agg(
-            F.min("timestamp").alias("first_seen"),
-            F.max("timestamp").alias("last_seen"),
-            F.count("*").alias("size"),
-            F.bool_or("closes").alias("closes"),
-        )
-        .where(at_edge | (F.col("size") >= min_readings))
+        pieced.where(F.col("size").isNotNull() & (at_edge | (F.col("size") >= min_readings)))
+        .withColumnRenamed("timestamp", "last_seen")
         # A piece inside a block is a whole run. A key of its own keeps it from joining the edges in their task.
-        .withColumn("apart", F.when(~at_edge, F.col("first_seen")))
+        .withColumn("apart", F.when(~at_edge, F.col("last_seen")))
         .withColumn("begins", (F.col("piece") > 0) | (F.lag("value").over(in_order) != F.col("value")))
         .withColumn("run", F.count_if("begins").over(in_order))
         .withColumn("readings", F.sum("size").over(Window.partitionBy(*RUN_KEY)))

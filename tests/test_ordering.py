@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadtally import schemas
 from roadtally.functions.clock import DAY, HOUR, MINUTE
 from roadtally.grains import FIVE_MINUTE
 from roadtally.operators import cleaning, effects, runs, sensor_faults, versions, volumes
@@ -82,6 +83,17 @@ def test_a_busy_location_is_spread_over_many_tasks_and_its_copies_are_not_shuffl
     assert max(sizes) < 4000
 
 
+@pytest.mark.usefixtures("many_partitions", "tiny_batches")
+def test_copies_that_lie_far_apart_are_counted_together_and_lengthen_no_run(spark):
+    values = [7] * 9 + [8] * 10 + [999]
+    sent = [(at("06:45") + step * MINUTE, "a", "traffic", value) for step, value in enumerate(values)]
+    screened = cleaning.screen(frame(spark, sent * 3, schemas.READINGS), frame(spark, [], schemas.SITES))
+    assert_rows(
+        screened.select("value", "data_points", *cleaning.CHECKS),
+        [(7, 1, 0, 2, 0)] * 9 + [(8, 0, 0, 2, 1)] * 10 + [(999, 0, 3, 0, 0)],
+    )
+
+
 def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
     readings = with_one_hot_reading(spark)
     assert thin_copies(readings).count() == 40_000 + 30
